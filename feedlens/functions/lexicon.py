@@ -1,6 +1,7 @@
 """The terms that make a post worth collecting, and the ways a text can hold them.
 
-Terms are literal text and are compared with the lower-cased post: case does not matter, accents do.
+Terms are literal text and are compared with the lower-cased post: case does not matter, accents do. Null text
+holds none.
 """
 
 from collections.abc import Callable, Mapping

@@ -19,6 +19,15 @@ def _read_tweets(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TWEETS).parquet(path, recursiveFileLookup=True)
 
 
+def _versions(spark: SparkSession, archive: str) -> BatchTable:
+    return BatchTable(spark, f"{archive}/tweets", StructType([*TWEETS, StructField("outcome", StringType())]))
+
+
+def read_archive(spark: SparkSession, archive: str) -> DataFrame:
+    """Read the latest finished version of a merged archive."""
+    return _versions(spark, archive).read_latest()
+
+
 def merge_archive(spark: SparkSession, tweet_files: str, archive: str, initial: str | None = None) -> DataFrame:
     """Merge raw tweet files into the archive, leaving one row per tweet with its highest counters.
 
@@ -26,7 +35,7 @@ def merge_archive(spark: SparkSession, tweet_files: str, archive: str, initial:
     midway leaves the archive as it was and can be repeated. The first run starts from the table ``initial``. Lines
     that are invalid or have no id go to ``<archive>/rejected``.
     """
-    versions = BatchTable(spark, f"{archive}/tweets", StructType([*TWEETS, StructField("outcome", StringType())]))
+    versions = _versions(spark, archive)
     current = _read_tweets(spark, initial) if initial and not versions.batches() else versions.read_latest()
     captured = delimited.validate(read_lines(spark, tweet_files), TWEETS, required=["id"])
     BatchTable(spark, f"{archive}/rejected", captured.rejected.schema).append(captured.rejected)

@@ -103,7 +103,7 @@ def ingest_feed(
 def refresh_author_volume(spark: SparkSession, tweet_files: str, user_files: str, output: str) -> DataFrame:
     """Bring the stored report of tweets per screen name up to date with the raw files that are new in two folders."""
     job = AuthorVolumeRefresh(spark, output)
-    return job.run(job.landed_lines(tweet_files, user_files)).report.read()
+    return job.run(job.landed_lines(tweet_files, user_files)).result()
 
 
 def watch(
@@ -116,7 +116,7 @@ def watch(
     interval: str = "30 seconds",
     once: bool = False,
     source_format: str = "parquet",
-) -> None:
+) -> DataFrame:
     """Keep a table on one subject of the feed current, with that job's default settings.
 
     Subjects: arrivals, topics, hashtag-counts, expressions, first-deliveries, profiles, sessions, replies, targets,
@@ -139,4 +139,4 @@ def watch(
         raise ValueError(f"unknown subject {subject!r}; choose one of {', '.join(jobs)}")
     if subject == "degrees" and not users:
         raise ValueError("degrees needs a users table to resolve handles against")
-    jobs[subject]().run(stream_statuses(spark, source, source_format), None if once else interval)
+    return jobs[subject]().run(stream_statuses(spark, source, source_format), None if once else interval).result()

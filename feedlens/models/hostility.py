@@ -29,10 +29,10 @@ def train(
     Words are hashed, so the model keeps its size however large the vocabulary. ``penalty`` weighs against the sum
     of the losses, not their mean, so it matters less the more labels there are.
     """
-    training = examples.where(F.col("split") == "train").select("text", "hostile")
+    # Laplace smoothing of the base rate, as one wordless example per class: it stays finite if a class has no label.
+    smoothing = examples.sparkSession.range(0, 2, 1, 1).select(F.lit(""), "id")
+    training = examples.where(F.col("split") == "train").select("text", "hostile").union(smoothing)
     size = training.count()
-    if size == 0:
-        raise ValueError("no labelled tweet is in the training split")
     steps = [
         RegexTokenizer(inputCol="text", outputCol="words", pattern=UNICODE_WORD, gaps=False),
         HashingTF(inputCol="words", outputCol="features", numFeatures=features, binary=True),

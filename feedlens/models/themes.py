@@ -13,10 +13,15 @@ from feedlens.plans.ranking import largest_first, top
 from feedlens.plans.sizing import partitions_for
 from feedlens.plans.workspace import ScratchTable
 
+_PASSES = 4
+_MIN_LETTERS = 3
+_MIN_TWEETS = 5
+_MAX_SHARE = 0.3
+
 
 @dataclass(frozen=True)
 class Themes:
-    """``themes`` has each ``theme`` with its leading words; ``mixes`` has each tweet's share of every theme."""
+    """``themes`` has each ``theme`` with its ``leading_words``; ``mixes`` has each tweet's share of every theme."""
 
     themes: DataFrame
     mixes: DataFrame
@@ -32,8 +37,8 @@ def discover_themes(
 ) -> Themes:
     """Fit ``themes`` themes and describe every distinct tweet by them.
 
-    ``mixes`` has the tweet's ``id``, its ``mix`` of all themes, and its main ``theme`` with that theme's ``weight``
-    and ``leading_words``. All but the id are null for a tweet without a word of the vocabulary.
+    ``mixes`` has the tweet's ``id``, its main ``theme`` with that theme's ``weight`` and ``leading_words``, and its
+    ``mix`` of all themes. All but the id are null for a tweet without a word of the vocabulary.
     """
     texts = tweets.groupBy("id").agg(F.coalesce(F.min("text"), F.lit("")).alias("text"))
     table = ScratchTable(
@@ -41,40 +46,37 @@ def discover_themes(
     )
     vocabulary = _telling_words(table.rows, table.measured["tweets"], vocabulary_size)
     if not vocabulary:
-        raise ValueError("the tweets hold too few repeated words to find themes in")
+        return _describe(table.rows.select("id", F.array(F.lit(0.0)).alias("mix")), [])
 
-    # The work of fitting goes by words, not by the much smaller bytes of the table.
-    documents = table.rows.repartition(partitions_for(tweets.sparkSession, table.measured["words"]), "id")
-    counted = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(
-        documents.sortWithinPartitions("id")
-    )
+    # The work of fitting goes by words, not by the much smaller bytes of the table. The order makes it repeatable.
+    partitions = partitions_for(tweets.sparkSession, table.measured["words"])
+    documents = table.rows.repartition(partitions, "id").sortWithinPartitions("id")
+    counted = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(documents)
     model = LDA(
         k=themes,
         maxIter=iterations,
         seed=seed,
-        # Mini-batches of this size take the model through all tweets about four times.
-        subsamplingRate=min(1.0, 4 / iterations),
+        subsamplingRate=min(1.0, _PASSES / iterations),
         learningOffset=1.0,
         optimizeDocConcentration=False,
     ).fit(counted)
 
-    described = [
-        (row.topic, [vocabulary[index] for index in row.termIndices], row.termWeights)
-        for row in model.describeTopics(leading_words).take(themes)
-    ]
-    summary = tweets.sparkSession.createDataFrame(described, "theme int, leading_words array<string>, weights array<double>")
-    inferred = model.transform(counted).select("id", vector_to_array(F.col("topicDistribution")).alias("mix"))
-    mixes = inferred.withColumn("mix", F.when(F.array_max("mix") > 0, F.col("mix")))
-    main = (F.array_position("mix", F.array_max("mix")) - 1).cast("int")
-    words_of_main = F.get(F.lit([words for _, words, _ in described]), main)
-    return Themes(
-        summary,
-        mixes.select("id", main.alias("theme"), F.array_max("mix").alias("weight"), words_of_main.alias("leading_words"), "mix"),
-    )
+    leaders = [[vocabulary[index] for index in row.termIndices] for row in model.describeTopics(leading_words).take(themes)]
+    return _describe(model.transform(counted).select("id", vector_to_array(F.col("topicDistribution")).alias("mix")), leaders)
 
 
-def _telling_words(documents: DataFrame, tweets: int, size: int, min_tweets: int = 5, max_share: float = 0.3) -> list[str]:
-    """The ``size`` most used words of three or more letters that are neither rare nor in a large share of all tweets."""
-    used = documents.select(F.explode(F.array_distinct("words")).alias("word")).where(F.length("word") >= 3)
-    counts = used.groupBy("word").count().where(F.col("count").between(min_tweets, max(min_tweets, max_share * tweets)))
+def _telling_words(documents: DataFrame, tweets: int, size: int) -> list[str]:
+    """The ``size`` most used words that are not very short, not rare, and not in a large share of all tweets."""
+    used = documents.select(F.explode(F.array_distinct("words")).alias("word")).where(F.length("word") >= _MIN_LETTERS)
+    counts = used.groupBy("word").count().where(F.col("count").between(_MIN_TWEETS, _MAX_SHARE * tweets))
     return [row.word for row in top(counts, largest_first("count", "word"), size).collect()]
+
+
+def _describe(inferred: DataFrame, leaders: list[list[str]]) -> Themes:
+    words_by_theme = F.lit(leaders).cast("array<array<string>>")
+    weight = F.array_max("mix")
+    main = (F.array_position("mix", weight) - 1).cast("int")
+    mixes = inferred.withColumn("mix", F.when(weight > 0, F.col("mix"))).select(
+        "id", main.alias("theme"), weight.alias("weight"), F.get(words_by_theme, main).alias("leading_words"), "mix"
+    )
+    return Themes(inferred.sparkSession.tvf.posexplode(words_by_theme).toDF("theme", "leading_words"), mixes)

@@ -16,8 +16,7 @@ from feedlens.plans.workspace import ScratchTable, materialize
 
 def _topic_shares(tweets: DataFrame, lexicon: Lexicon, *group: str) -> DataFrame:
     """Tweets, authors and ``share`` per group and ``topic``; the null topic stands for all tweets of the group."""
-    topics = F.coalesce(lexicon.topics("text"), F.array())
-    rows = tweets.withColumn("topic", F.explode(F.array_append(topics, F.lit(None).cast("string"))))
+    rows = tweets.withColumn("topic", F.explode(F.array_append(lexicon.topics("text"), F.lit(None).cast("string"))))
     counts = rows.groupBy(*group, "topic").agg(*tweets_and_authors())
     return counts.withColumn("share", F.col("tweets") / F.max("tweets").over(Window.partitionBy(*group)))
 

@@ -110,4 +110,5 @@ def _add_held_back(candidates: DataFrame, members: DataFrame, is_held_back: Colu
         join_lookup(probes, owned, ["partner", "item"], "left")
         .groupBy("a", "b", "size_a", "size_b")
         .agg((F.max("met") + found).alias("shared"))
+        .select("a", "b", "shared", "size_a", "size_b")
     )

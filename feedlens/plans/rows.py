@@ -20,7 +20,7 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """
     kept = [name for name in rows.columns if name not in columns]
     values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select(*kept, F.array(values).alias("_values")).select(*kept, F.inline("_values"))
+    return rows.select(*kept, F.inline(F.array(values)))
 
 
 def one_row_each(*variants: dict[str, Column]) -> Column:

@@ -22,7 +22,7 @@ _PANES = f"""(
 def trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every second, the ten most used hashtags of the five minutes before it."""
     job = TrendingHashtags(spark, scratch_path(spark, "trending"))
-    return replay(job, Dataset(spark, data_dir).statuses).all_windows()
+    return replay(job, Dataset(spark, data_dir).statuses).result()
 
 
 TRENDING_HASHTAGS_SQL = f"""
@@ -36,7 +36,7 @@ QUALIFY rank <= 10
 def stream_sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change in every hashtag's five-minute count, second by second."""
     job = SlidingCounts(spark, scratch_path(spark, "sliding"))
-    return replay(job, Dataset(spark, data_dir).statuses).all_windows()
+    return replay(job, Dataset(spark, data_dir).statuses).result()
 
 
 STREAM_SLIDING_COUNTS_SQL = f"""
@@ -50,7 +50,7 @@ FROM (SELECT hashtag, pane + to_seconds(later) AS window_end, sum(step)::BIGINT
 def stream_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statuses received and kept, and the worst delay, per 30 seconds of arrival."""
     data = Dataset(spark, data_dir)
-    return replay(ArrivalCounts(spark, scratch_path(spark, "arrivals"), data.lexicon()), data.statuses).counts.read()
+    return replay(ArrivalCounts(spark, scratch_path(spark, "arrivals"), data.lexicon()), data.statuses).result()
 
 
 STREAM_BATCH_COUNTS_SQL = f"""
@@ -65,7 +65,7 @@ FROM {FEED} GROUP BY batch_start
 def stream_event_time_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statuses on time and late, per topic and five minutes of posting."""
     data = Dataset(spark, data_dir)
-    return replay(TopicCounts(spark, scratch_path(spark, "topics"), data.lexicon()), data.statuses).counts.read()
+    return replay(TopicCounts(spark, scratch_path(spark, "topics"), data.lexicon()), data.statuses).result()
 
 
 STREAM_EVENT_TIME_TOPICS_SQL = f"""
@@ -81,7 +81,7 @@ GROUP BY ALL
 def stream_first_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each status once, without the feed's redeliveries."""
     job = FirstDeliveries(spark, scratch_path(spark, "deliveries"))
-    return replay(job, Dataset(spark, data_dir).statuses).statuses.read()
+    return replay(job, Dataset(spark, data_dir).statuses).result()
 
 
 STREAM_FIRST_DELIVERIES_SQL = f"""
@@ -93,7 +93,7 @@ QUALIFY row_number() OVER (PARTITION BY id ORDER BY arrival_ts, created_at, user
 def stream_author_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each author's sessions of posting, with their statuses and lexicon matches."""
     data = Dataset(spark, data_dir)
-    return replay(AuthorSessions(spark, scratch_path(spark, "sessions"), data.lexicon()), data.statuses).sessions()
+    return replay(AuthorSessions(spark, scratch_path(spark, "sessions"), data.lexicon()), data.statuses).result()
 
 
 STREAM_AUTHOR_SESSIONS_SQL = f"""
@@ -111,7 +111,7 @@ GROUP BY user_id, number
 def stream_user_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's current name and counters, and when it was first and last seen."""
     job = replay(ProfileUpsert(spark, scratch_path(spark, "profiles")), Dataset(spark, data_dir).statuses)
-    return job.profiles.read().select(
+    return job.result().select(
         F.col("id").alias("user_id"),
         "status_id",
         "screen_name",
@@ -136,7 +136,7 @@ QUALIFY 1 = row_number() OVER (
 def stream_reply_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The replies that came within an hour of a matching status, whether or not they match themselves."""
     data = Dataset(spark, data_dir)
-    return replay(ReplyJoin(spark, scratch_path(spark, "replies"), data.lexicon()), data.statuses).pairs.read()
+    return replay(ReplyJoin(spark, scratch_path(spark, "replies"), data.lexicon()), data.statuses).result()
 
 
 STREAM_REPLY_JOIN_SQL = f"""
@@ -154,7 +154,7 @@ WHERE parent.is_match AND parent.id <> reply.id
 def stream_target_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts for handles that five authors addressed within ten minutes, with the final number of senders."""
     job = TargetAlerts(spark, scratch_path(spark, "alerts"))
-    return replay(job, Dataset(spark, data_dir).statuses).targets.read()
+    return replay(job, Dataset(spark, data_dir).statuses).result()
 
 
 STREAM_TARGET_ALERTS_SQL = f"""
@@ -168,7 +168,7 @@ GROUP BY handle, window_start HAVING senders >= 5
 def stream_mention_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's mentions received and sent on the feed, resolved against the known users."""
     data = Dataset(spark, data_dir)
-    return replay(MentionDegrees(spark, scratch_path(spark, "degrees"), data.users), data.statuses).degrees.read()
+    return replay(MentionDegrees(spark, scratch_path(spark, "degrees"), data.users), data.statuses).result()
 
 
 STREAM_MENTION_DEGREES_SQL = f"""
@@ -180,7 +180,7 @@ FROM (SELECT unnest([dst, src]) AS account, unnest([true, false]) AS received FR
 def approx_frequent_expressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expressions that make up a thousandth of the whole feed's, with estimated counts."""
     job = FrequentExpressions(spark, scratch_path(spark, "expressions"))
-    return replay(job, Dataset(spark, data_dir).statuses).frequent()
+    return replay(job, Dataset(spark, data_dir).statuses).result()
 
 
 def refresh_author_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,7 +189,7 @@ def refresh_author_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     job = AuthorVolumeRefresh(spark, scratch_path(spark, "volume"))
     for folders in zip(land_in_waves(data.packed_lines("tweet_lines")), land_in_waves(data.packed_lines("user_lines"))):
         job.run(job.landed_lines(*folders))
-    return job.report.read()
+    return job.result()
 
 
 REFRESH_AUTHOR_VOLUME_SQL = STORED_AUTHOR_VOLUME_SQL

@@ -48,6 +48,8 @@ def read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         multiLine=True,
         lineSep="\n",
         escape='"',
+        # Left unset, this is the NUL character, which would then vanish next to a quote.
+        charToEscapeQuoteEscaping='"',
         mode="FAILFAST",
         # Spark reads any field equal to this as null, quoted or not, so it must be a text that no value has.
         nullValue=uuid.uuid4().hex,

@@ -30,6 +30,9 @@ class ProfileUpsert(StreamJob):
         sightings = StructType.fromDDL("status_id bigint, first_seen timestamp, last_seen timestamp")
         self.profiles = UpsertTable(spark, f"{output}/profiles", StructType([*schemas.AUTHOR, *sightings]), ["id"])
 
+    def result(self) -> DataFrame:
+        return self.profiles.read()
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         tie_breaks = ["arrival_ts", "author.statuses_count", "author.followers_count", "author.screen_name"]
         sighting = F.struct(F.col("created_at").alias("last_seen"), F.col("id").alias("status_id"), *tie_breaks, "author")
@@ -45,7 +48,7 @@ class ProfileUpsert(StreamJob):
 
 
 class AuthorSessions(StreamJob):
-    """Groups each author's statuses into :meth:`sessions`, which a silence of more than ``gap_seconds`` ends.
+    """Groups each author's statuses into sessions, which a silence of more than ``gap_seconds`` ends.
 
     Spark's session windows drop statuses behind the watermark and sort a session's rows in one task. Here a status
     counts however late it is, and may join two sessions into one. Time is cut into cells as long as the gap; a cell
@@ -69,7 +72,7 @@ class AuthorSessions(StreamJob):
             ["user_id", "start", "end"],
         )
 
-    def sessions(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """Every session so far, the open ones included, with its distinct statuses and how many of them match."""
         return self._current().select(
             "user_id",
@@ -157,6 +160,9 @@ class AuthorVolumeRefresh(StreamJob):
         users = delimited.scan(stream_lines(self.spark, user_files), schemas.RAW_USERS).select("id", "screen_name")
         return tweets.unionByName(users, allowMissingColumns=True)
 
+    def result(self) -> DataFrame:
+        return self.report.read()
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream
 

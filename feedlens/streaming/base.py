@@ -21,6 +21,10 @@ class StreamJob(ABC):
         self.spark = spark
         self.output = output
 
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """The job's main table as it stands. The job need not be running, nor have run in this process."""
+
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job."""

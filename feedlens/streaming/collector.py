@@ -23,6 +23,9 @@ class Collector(StreamJob):
         self.users = BatchTable(spark, f"{output}/users", schemas.USERS)
         self.places = BatchTable(spark, f"{output}/places", schemas.PLACES)
 
+    def result(self) -> DataFrame:
+        return self.tweets.read()
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return matching(stream, self.lexicon, self.phrases)
 

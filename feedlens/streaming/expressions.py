@@ -29,7 +29,7 @@ class FrequentExpressions(StreamJob):
         self.summary = BatchTable(spark, f"{output}/summary", "ngram string, est_count bigint")
         self._totals = BatchTable(spark, f"{output}/totals", "seen bigint, cut bigint")
 
-    def frequent(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """Every n-gram at or above the share, and none below three quarters of it. Estimates are never too high."""
         done = self._totals.batches()[-1:]
         seen, cut = self._totals.read_batches(done).first() or (0, 0)

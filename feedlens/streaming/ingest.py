@@ -18,6 +18,9 @@ class FeedIngest(StreamJob):
         self.statuses = BatchTable(spark, f"{output}/statuses", STATUSES)
         self.quarantine = BatchTable(spark, f"{output}/quarantine", "line string, reject_reason string")
 
+    def result(self) -> DataFrame:
+        return self.statuses.read()
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return parse_json_lines(stream).withColumn("line", F.when(F.isnull("status.id"), F.col("line")))
 
@@ -45,6 +48,9 @@ class FirstDeliveries(StreamJob):
         schema = "id bigint, arrival_ts timestamp, created_at timestamp, user_id bigint, text string"
         self.statuses = UpsertTable(spark, f"{output}/statuses", schema, ["id"])
 
+    def result(self) -> DataFrame:
+        return self.statuses.read()
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         # On a stream this is the time of the batch, and it stays the same when the batch is repeated.
         this_batch = F.current_timestamp()

@@ -36,6 +36,9 @@ class ReplyJoin(StreamJob):
         )
         self.pairs = BatchTable(spark, f"{output}/pairs", schema)
 
+    def result(self) -> DataFrame:
+        return self.pairs.read()
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         parents = matching(stream, self.lexicon).select(
             F.col("id").alias("parent_id"),
@@ -85,6 +88,9 @@ class TargetAlerts(StreamJob):
         self.targets = UpsertTable(spark, f"{output}/targets", f"{keys}, alert_at timestamp, senders bigint", self._KEYS)
         self._senders = BatchTable(spark, f"{output}/state", f"{keys}, user_id bigint, at timestamp, is_fresh boolean")
 
+    def result(self) -> DataFrame:
+        return self.targets.read()
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         own = stream.where(F.isnotnull("author.id") & F.isnull("retweeted_status"))
         posts = own.select("text", F.col("author.id").alias("user_id"), F.col("arrival_ts").alias("at"))
@@ -131,6 +137,9 @@ class MentionDegrees(StreamJob):
         schema = "user_id bigint, in_degree bigint, out_degree bigint"
         self.degrees = CounterTable(spark, f"{output}/degrees", schema, ["user_id"])
 
+    def result(self) -> DataFrame:
+        return self.degrees.read()
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("text", F.col("author.id").alias("user_id"))
 

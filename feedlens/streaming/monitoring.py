@@ -31,6 +31,9 @@ class ArrivalCounts(StreamJob):
         )
         self.counts = UpsertTable(spark, f"{output}/counts", schema, ["batch_start"])
 
+    def result(self) -> DataFrame:
+        return self.counts.read()
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         is_match = F.col("is_match")
         return (
@@ -69,6 +72,9 @@ class TopicCounts(StreamJob):
         self.counts = CounterTable(spark, f"{output}/counts", schema, ["window_start", "topic"])
         self.late = BatchTable(spark, f"{output}/late", STATUSES)
 
+    def result(self) -> DataFrame:
+        return self.counts.read()
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         delay = micros_between("created_at", "arrival_ts")
         return stream.withColumn("is_late", delay > self.late_after_seconds * MICROS)

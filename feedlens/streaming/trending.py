@@ -49,7 +49,7 @@ class _HashtagWindows(StreamJob):
         self.published.write(self._summarize(self.panes.read_batches([batch_id]), first, last), batch_id)
         self.panes.forget_before(batch_id - 1)
 
-    def all_windows(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """The published windows, and the open ones as they will be if nothing more arrives."""
         panes = self.panes.read_latest(before=max(self.published.batches(), default=-1) + 1)
         return self.published.read().union(self._summarize(panes, self._first_open(panes), None))
