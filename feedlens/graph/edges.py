@@ -15,6 +15,13 @@ from feedlens.plans.rows import one_row_each
 from feedlens.plans.sizing import MIN_ROWS_PER_TASK, partitions_for, session_settings
 from feedlens.plans.workspace import ScratchTable
 
+_ITERATION_SETTINGS = {
+    # Sizes and skew are settled when the index is built, so the iterations need no replanning.
+    "spark.sql.adaptive.enabled": "false",
+    # Equal steps then share one generated class, which the JVM has to optimize only once.
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
 
 def simple_edges(edges: DataFrame) -> DataFrame:
     """Each edge between two different vertices, once."""
@@ -89,8 +96,7 @@ def indexed(edges: DataFrame) -> Iterator[EdgeIndex]:
     else:
         sharded = _with_shard(stored.rows, hubs, lambda shards: F.pmod(F.xxhash64("dst"), shards))
         placed = sharded.repartition(partitions, "src", "shard")
-    # Sizes and skew are settled here, so the iterations need no replanning, and each is a single shuffle of state.
-    with session_settings(spark, {"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.enabled": "false"}):
+    with session_settings(spark, {**_ITERATION_SETTINGS, "spark.sql.shuffle.partitions": partitions}):
         try:
             yield EdgeIndex(placed.persist(), hubs)
         finally:

@@ -13,7 +13,7 @@ from feedlens.plans.ranking import largest_first, top
 from feedlens.plans.sizing import partitions_for
 from feedlens.plans.workspace import ScratchTable
 
-_PASSES = 4
+_MIN_BATCH_TWEETS = 4_000
 _MIN_LETTERS = 3
 _MIN_TWEETS = 5
 _MAX_SHARE = 0.3
@@ -56,7 +56,8 @@ def discover_themes(
         k=themes,
         maxIter=iterations,
         seed=seed,
-        subsamplingRate=min(1.0, _PASSES / iterations),
+        # The mini-batches add up to one pass over the tweets, or to more where one would make them too small.
+        subsamplingRate=min(1.0, max(1 / iterations, _MIN_BATCH_TWEETS / table.measured["tweets"])),
         learningOffset=1.0,
         optimizeDocConcentration=False,
     ).fit(counted)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.text import ASCII_WORD, UNICODE_WORD, ngrams, tokens, words
-from feedlens.operators.tweets import tweets_and_authors
+from feedlens.operators.tweets import split_repeated
+from feedlens.plans.sizing import spread
 
 
 def explode_ngrams(
@@ -25,13 +26,31 @@ def common_expressions(
 
     With the default pattern an accented letter splits a word; pass ``UNICODE_WORD`` to keep it whole.
     """
-    held = explode_ngrams(tweets, ["id"], longer_than, word_pattern, max_words)
-    return held.groupBy("ngram").agg(F.count_distinct("id").alias("cnt")).where(F.col("cnt") > more_than)
+    single, repeated = (
+        explode_ngrams(spread(rows), ["id"], longer_than, word_pattern, max_words)
+        for rows in split_repeated(tweets.select("id", "text"))
+    )
+    counts = single.union(repeated.distinct()).groupBy("ngram").agg(F.count("*").alias("cnt"))
+    return counts.where(F.col("cnt") > more_than)
 
 
 def ngram_frequencies(tweets: DataFrame, longer_than: int = 6, more_than: int = 20) -> DataFrame:
-    """The common n-grams of whole words in any script, with their length in words, tweets and authors."""
-    counts = explode_ngrams(tweets, ["id", "user_id"], longer_than).groupBy("ngram").agg(*tweets_and_authors())
-    return counts.where(F.col("tweets") > more_than).select(
-        "ngram", F.size(tokens("ngram")).alias("n_words"), F.col("tweets").alias("cnt"), "authors"
+    """The common n-grams of whole words in any script, with their length in words, their tweets and authors."""
+    single, repeated = (
+        explode_ngrams(spread(rows), ["id", "user_id"], longer_than)
+        for rows in split_repeated(tweets.select("id", "user_id", "text"))
+    )
+    # The rows of one id can name different authors, so there the tweet and its authors are counted apart.
+    holders = (
+        single.select("ngram", "user_id", F.lit(1).alias("tweets"))
+        .union(repeated.select("ngram", "id").distinct().select("ngram", F.lit(None), F.lit(1)))
+        .union(repeated.select("ngram", "user_id", F.lit(0)))
+    )
+    return (
+        holders.groupBy("ngram", "user_id")
+        .agg(F.sum("tweets").alias("tweets"))
+        .groupBy("ngram")
+        .agg(F.sum("tweets").alias("cnt"), F.count("user_id").alias("authors"))
+        .where(F.col("cnt") > more_than)
+        .select("ngram", F.size(tokens("ngram")).alias("n_words"), "cnt", "authors")
     )

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from feedlens.functions.lexicon import Lexicon
 from feedlens.functions.text import words
 from feedlens.functions.times import utc_day
-from feedlens.operators.tweets import timed, tweets_and_authors
+from feedlens.operators.tweets import split_repeated, timed, tweets_and_authors
 from feedlens.plans.joins import join_lookup
+from feedlens.plans.sizing import spread
 from feedlens.plans.workspace import ScratchTable, materialize
 
 
@@ -23,7 +24,8 @@ def _topic_shares(tweets: DataFrame, lexicon: Lexicon, *group: str) -> DataFrame
 
 def topic_daily_share(tweets: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Per UTC day and topic: tweets, authors, the share of the day's tweets and the change since the day before."""
-    shares = _topic_shares(timed(tweets).withColumn("day", utc_day("posted_at")), lexicon, "day")
+    rows = timed(spread(tweets.select("id", "user_id", "text", "created_at")))
+    shares = _topic_shares(rows.withColumn("day", utc_day("posted_at")), lexicon, "day")
     day_before = Window.partitionBy("topic").orderBy(F.unix_date("day")).rangeBetween(-1, -1)
     change = F.col("tweets") - F.coalesce(F.sum("tweets").over(day_before), F.lit(0))
     return shares.where(F.isnotnull("topic")).withColumn("day_change", change)
@@ -37,7 +39,7 @@ def community_topic_profile(
     ``communities`` has one row per ``user_id``, with its ``community`` and that community's number of ``members``.
     """
     kept = communities.where(F.col("members") >= min_members)
-    rows = join_lookup(tweets.select("id", "user_id", "text"), kept, "user_id")
+    rows = join_lookup(spread(tweets.select("id", "user_id", "text")), kept, "user_id")
     shares = materialize(_topic_shares(rows, lexicon, "community", "members"))
     all_tweets = shares.where(F.isnull("topic")).agg(F.sum("tweets")).scalar()
     per_topic = shares.groupBy("topic").agg(F.sum("tweets").alias("topic_tweets"))
@@ -52,34 +54,34 @@ def distinctive_words(tweets: DataFrame, lexicon: Lexicon, more_than: int = 20)
     A tweet has the words and topics of all its rows. Half a tweet is added to each count, so that a word never
     seen elsewhere has a finite ``odds_ratio``.
     """
-    tagged = tweets.select("id", F.explode_outer(lexicon.topics("text")).alias("topic"))
-    # A set holds at most the lexicon's topics.
-    topic_sets = ScratchTable(
-        tagged.groupBy("id").agg(F.array_sort(F.collect_set("topic")).alias("topics")), tweets=F.count("*")
-    )
-    sizes = topic_sets.rows.select(F.explode("topics").alias("topic")).groupBy("topic").agg(F.count("*").alias("size"))
-
-    counts = materialize(
-        join_lookup(tweets.select("id", "text"), topic_sets.rows, "id")
-        .select("id", "topics", F.explode(F.array_distinct(words("text"))).alias("word"))
-        .groupBy("word", "topics")
-        .agg(F.count_distinct("id").alias("tweets"))
-    )
-    anywhere = counts.groupBy("word").agg(F.sum("tweets").alias("anywhere"))
-    in_topics = (
-        counts.withColumn("topic", F.explode("topics"))
-        .groupBy("topic", "word")
-        .agg(F.sum("tweets").alias("in_topic"))
-        .where(F.col("in_topic") > more_than)
-    )
+    counts = ScratchTable(_count_words_by_topics(tweets, lexicon), tweets=F.sum(F.when(F.isnull("word"), F.col("count"))))
+    anywhere = counts.rows.groupBy("word").agg(F.sum("count").alias("anywhere"))
+    per_topic = counts.rows.withColumn("topic", F.explode("topics"))
+    sizes = per_topic.where(F.isnull("word")).groupBy("topic").agg(F.sum("count").alias("size"))
+    in_topics = per_topic.groupBy("topic", "word").agg(F.sum("count").alias("in_topic"))
 
     in_topic, elsewhere = F.col("in_topic"), F.col("anywhere") - F.col("in_topic")
-    size, others = F.col("size"), topic_sets.measured["tweets"] - F.col("size")
+    size, others = F.col("size"), counts.measured["tweets"] - F.col("size")
     odds_ratio = ((in_topic + 0.5) * (others - elsewhere + 0.5)) / ((size - in_topic + 0.5) * (elsewhere + 0.5))
-    rows = join_lookup(in_topics.join(anywhere, "word"), sizes, "topic")
+    rows = join_lookup(in_topics.where(in_topic > more_than).join(anywhere, "word"), sizes, "topic")
     return rows.select("topic", "word", "in_topic", elsewhere.alias("elsewhere"), odds_ratio.alias("odds_ratio"))
 
 
+def _count_words_by_topics(tweets: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """The ``count`` of tweets per set of ``topics`` and ``word``; the null word, which all hold, counts the tweets."""
+
+    def explode_words(rows: DataFrame) -> DataFrame:
+        held = F.array_distinct(words(F.coalesce("text", F.lit(""))))
+        return rows.select("id", "topics", F.explode(F.array_append(held, F.lit(None).cast("string"))).alias("word"))
+
+    single, repeated = split_repeated(tweets.select("id", "text"))
+    single = spread(single).withColumn("topics", F.array_sort(lexicon.topics("text")))
+    # A set holds at most the lexicon's topics.
+    tagged = repeated.select("id", F.explode_outer(lexicon.topics("text")).alias("topic"))
+    repeated = join_lookup(repeated, tagged.groupBy("id").agg(F.array_sort(F.collect_set("topic")).alias("topics")), "id")
+    return explode_words(single).union(explode_words(repeated).distinct()).groupBy("topics", "word").count()
+
+
 def follower_quantiles(statuses: DataFrame, lexicon: Lexicon, accuracy: int = 10_000) -> DataFrame:
     """Per topic, quantiles of its authors' follower counts, each within ``n / accuracy`` ranks of the true one."""
     values = statuses.select("text", F.col("author.followers_count").alias("followers")).where(F.isnotnull("followers"))

@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.times import parse_date_text
+from feedlens.plans.joins import join_lookup
 from feedlens.plans.rows import compute_once
+from feedlens.plans.workspace import materialize
 
 
 def with_time(tweets: DataFrame) -> DataFrame:
@@ -30,6 +32,17 @@ def is_reply() -> Column:
     return F.coalesce(~F.col("in_reply_to_status_id_str").isin("", "-1"), F.lit(False))
 
 
+def split_repeated(tweets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that are alone with their id, and the distinct rows of the ids that repeat. Null ids are in neither.
+
+    A distinct count of ids per word would shuffle every word of every text. Nearly all rows are of the first kind,
+    and for those a plain count is exact, which is summed before the shuffle.
+    """
+    rows = tweets.where(F.isnotnull("id"))
+    repeated_ids = materialize(rows.groupBy("id").count().where(F.col("count") > 1).select("id"))
+    return join_lookup(rows, repeated_ids, "id", "left_anti"), join_lookup(rows, repeated_ids, "id", "left_semi").distinct()
+
+
 def tweets_and_authors() -> tuple[Column, Column]:
     """The aggregates ``tweets`` and ``authors``. Spark spreads distinct counts by value, so hot groups do no harm."""
     return F.count_distinct("id").alias("tweets"), F.count_distinct("user_id").alias("authors")

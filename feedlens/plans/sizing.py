@@ -1,10 +1,10 @@
-"""Partition counts for work that adaptive execution cannot resize: cached edges and stream state."""
+"""Partition counts for work that adaptive execution cannot resize: scans, cached edges and stream state."""
 
 import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 MIN_ROWS_PER_TASK = 50_000
 MAX_ROWS_PER_TASK = 2_000_000
@@ -16,6 +16,15 @@ def partitions_for(spark: SparkSession, rows: int) -> int:
     return max(2, worthwhile, math.ceil(rows / MAX_ROWS_PER_TASK))
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Ahead of costly work per row, deal the rows out over all cores if they come from fewer files than that.
+
+    A table large enough to fill the cluster is left as it lies.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if len(rows._jdf.inputFiles()) >= cores else rows.repartition(cores)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
     """Apply settings for the length of a ``with`` block."""

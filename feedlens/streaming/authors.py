@@ -56,7 +56,7 @@ class AuthorSessions(StreamJob):
     Each batch withdraws the stored sessions it touches and adds their successors, counted from the stored posts.
     """
 
-    reads = ("id", "created_at", "text", "author")
+    reads = ("id", "created_at", "text", "author.id")
 
     def __init__(self, spark: SparkSession, output: str, lexicon: Lexicon, gap_seconds: int = 30 * MINUTE):
         super().__init__(spark, output)

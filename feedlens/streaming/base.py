@@ -11,7 +11,7 @@ class StreamJob(ABC):
     """A streaming query whose micro-batches go to tables under ``output``.
 
     Spark hands the last batch over again after a failure, so :meth:`write_batch` must be safe to repeat.
-    :attr:`reads` names the columns of the stream that the job needs.
+    :attr:`reads` names the columns and struct fields of the stream that the job needs.
     """
 
     output_mode = "append"

@@ -40,7 +40,7 @@ class FirstDeliveries(StreamJob):
     that a better one in a later batch still wins and the table does not depend on where batches are cut.
     """
 
-    reads = ("id", "arrival_ts", "created_at", "text", "author")
+    reads = ("id", "arrival_ts", "created_at", "text", "author.id")
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, output: str):

@@ -23,7 +23,7 @@ class ReplyJoin(StreamJob):
     times only. Replies are spread over ``salts`` copies of their parent, so that a viral one fills no partition.
     """
 
-    reads = ("id", "created_at", "text", "author", "in_reply_to_status_id")
+    reads = ("id", "created_at", "text", "author.id", "in_reply_to_status_id")
 
     def __init__(self, spark: SparkSession, output: str, lexicon: Lexicon, within_seconds: int = HOUR, salts: int = 8):
         super().__init__(spark, output)
@@ -73,7 +73,7 @@ class TargetAlerts(StreamJob):
     have passed its end; a status that lands later still counts as arriving in the first open one.
     """
 
-    reads = ("arrival_ts", "text", "author", "retweeted_status")
+    reads = ("arrival_ts", "text", "author.id", "retweeted_status")
     _KEYS = ["handle", "window_start"]
 
     def __init__(
@@ -129,7 +129,7 @@ class TargetAlerts(StreamJob):
 class MentionDegrees(StreamJob):
     """Keeps the table :attr:`degrees` of mentions received and sent, resolving handles against fixed ``users``."""
 
-    reads = ("text", "author")
+    reads = ("text", "author.id")
 
     def __init__(self, spark: SparkSession, output: str, users: DataFrame):
         super().__init__(spark, output)

@@ -17,7 +17,7 @@ class ArrivalCounts(StreamJob):
     The feed comes in order of arrival, so an interval's state is freed once arrivals are ``keep_for`` past it.
     """
 
-    reads = ("arrival_ts", "created_at", "text", "author", "place")
+    reads = ("arrival_ts", "created_at", "text", "author.id", "place.id")
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, output: str, lexicon: Lexicon, seconds: int = 30, keep_for: str = "7 days"):

@@ -1,9 +1,9 @@
 """Play a recorded feed or packed capture files through a stream job, for backfills and rehearsals."""
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.plans.sizing import partitions_for, session_settings
@@ -30,12 +30,22 @@ def replay[Job: StreamJob](job: Job, statuses: DataFrame, slices: int = 2) -> Jo
     with session_settings(spark, {"spark.sql.shuffle.partitions": partitions_for(spark, rows)}):
         for number, (start, end) in enumerate(itertools.pairwise(bounds)):
             arrived = statuses.where((arrival >= start) & (arrival < end))
-            arrived.select(*job.reads).write.parquet(f"{inbox.path}/slice-{number}")
+            _keep_fields(arrived, job.reads).write.parquet(f"{inbox.path}/slice-{number}")
             job.run(stream_statuses(spark, inbox.path))
     inbox.remove()
     return job
 
 
+def _keep_fields(rows: DataFrame, paths: Sequence[str]) -> DataFrame:
+    """Select columns; ``struct.field`` keeps the struct, present or not, with that field alone."""
+
+    def kept(path: str) -> Column:
+        struct, _, field = path.partition(".")
+        return F.when(F.isnotnull(struct), F.struct(path)).alias(struct) if field else F.col(path)
+
+    return rows.select(*map(kept, paths))
+
+
 def land_in_waves(packed_lines: DataFrame, waves: int = 2) -> Iterator[str]:
     """Unpack all capture files into one folder, a share of whole files at a time; yield the folder after each."""
     folder = scratch_path(packed_lines.sparkSession, "landed")
