@@ -81,4 +81,5 @@ def hubs_and_authorities(edges: DataFrame, iterations: int = 20) -> DataFrame:
         for leg in legs(iterations - 1):
             authorities.save(repeat(there_and_back, scaled(authorities), leg), total=F.sum(score))
         hubs = stored(_received(back, scaled(authorities), score))
-    return vertices.join(scaled(authorities, "authority"), "id", "left").join(scaled(hubs, "hub"), "id", "left").fillna(0)
+    with_authority = vertices.join(scaled(authorities, "authority"), "id", "left")
+    return with_authority.join(scaled(hubs, "hub"), "id", "left").fillna(0)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.graph.edges import EdgeIndex, both_ways, indexed, neighbour_counts, repeat, with_ends
-from feedlens.plans.joins import join_lookup
 from feedlens.plans.workspace import ScratchTable, materialize
 
 _STEPS_PER_SAVE = 4
@@ -23,7 +22,8 @@ def triangles(edges: DataFrame) -> DataFrame:
     upward = materialize(with_ends(links, vertices, "neighbours").where(is_upward).select("src", "dst"))
     above = materialize(upward.groupBy(F.col("src").alias("id")).agg(F.collect_list("dst").alias("above")))
 
-    apexes = with_ends(upward, above, "above").withColumn("apex", F.explode(F.array_intersect("src_above", "dst_above")))
+    apex = F.explode(F.array_intersect("src_above", "dst_above"))
+    apexes = with_ends(upward, above, "above").withColumn("apex", apex)
     corners = apexes.select(F.explode(F.array("src", "dst", "apex")).alias("id"))
     counts = corners.groupBy("id").agg(F.count("*").alias("triangles"))
     possible = F.col("neighbours") / 2 * (F.col("neighbours") - 1)

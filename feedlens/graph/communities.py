@@ -1,13 +1,13 @@
 """Communities: groups of vertices with more links among themselves than to the rest."""
 
 import itertools
-from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.graph.components import connected_components
-from feedlens.graph.edges import both_ways, indexed, legs, neighbour_counts, repeat, with_ends
+from feedlens.graph.edges import EdgeIndex, both_ways, indexed, legs, neighbour_counts, repeat, with_ends
 from feedlens.plans.joins import join_lookup
 from feedlens.plans.workspace import ScratchTable, materialize
 
@@ -56,70 +56,79 @@ def modularity_communities(
     to be had. A community that came apart on the way is then split into its pieces, which only raises the value.
     """
     table = ScratchTable(both_ways(edges), ends=F.count("*"))
-    links, all_ends = table.rows, table.measured["ends"]
+    links, mover = table.rows, _Mover(table.measured["ends"], min_gain, max_sweeps)
     level = links.withColumn("weight", F.lit(1).cast("bigint"))
-    assignment, seeds = None, itertools.count()
-    for _ in range(max_levels):
-        moved, sweeps = _move_vertices(level, all_ends, min_gain, max_sweeps, seeds)
-        if assignment is None:
-            assignment = moved
-        else:
-            assignment = join_lookup(assignment.toDF("id", "part"), moved.toDF("part", "community"), "part").drop("part")
-        if sweeps == 1:
-            break
-        merged = with_ends(level, moved, "community").groupBy("src_community", "dst_community").agg(F.sum("weight"))
-        level = materialize(merged.toDF("src", "dst", "weight"))
-
-    assignment = materialize(assignment)
+    groupings = [mover.settle(level)]
+    while mover.found_gain and len(groupings) < max_levels:
+        merged = with_ends(level, groupings[-1], "community").groupBy("src_community", "dst_community")
+        level = materialize(merged.agg(F.sum("weight")).toDF("src", "dst", "weight"))
+        groupings.append(mover.settle(level))
+
+    def follow(higher: DataFrame, lower: DataFrame) -> DataFrame:
+        return join_lookup(lower.toDF("id", "part"), higher.toDF("part", "community"), "part").drop("part")
+
+    assignment = materialize(reduce(follow, reversed(groupings)))
     inner = with_ends(links, assignment, "community").where(F.col("src_community") == F.col("dst_community"))
     communities = materialize(connected_components(inner, assignment).withColumnRenamed("component", "community"))
     return communities.withColumn("modularity", modularity(links, communities).scalar())
 
 
-def _move_vertices(
-    links: DataFrame, all_ends: int, min_gain: float, max_sweeps: int, seeds: Iterator[int]
-) -> tuple[DataFrame, int]:
-    """Start every vertex alone and let them move; return the ``id`` and ``community`` of each, and the sweeps taken."""
-    degrees = links.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("degree"))
-    state = ScratchTable(degrees.withColumn("community", F.col("id")))
-    between = links.where(F.col("src") != F.col("dst"))
-    sweeps = 0
-    for seed in itertools.islice(seeds, max_sweeps):
-        sweeps += 1
-        state.save(_sweep(between, state.rows, all_ends, seed), on_offer=F.sum("on_offer"))
-        if (state.measured["on_offer"] or 0) < min_gain:
-            break
-    return state.rows.select("id", "community"), sweeps
-
+class _Mover:
+    """Moves the vertices of one level after another between communities."""
+
+    def __init__(self, all_ends: int, min_gain: float, max_sweeps: int):
+        self.found_gain = False
+        self._min_gain = min_gain
+        self._max_sweeps = max_sweeps
+        self._seeds = itertools.count()
+
+        degree, is_home = F.col("degree"), F.col("is_home")
+        others = F.col("volume") - F.when(is_home, degree).otherwise(0)
+        gain = (F.col("weight") - degree * (others / all_ends)) * 2 / all_ends
+        option = F.struct(gain.alias("gain"), is_home, F.xxhash64("community"), "community")
+        self._choices = (F.max(option).alias("best"), F.max(F.when(is_home, option)).alias("home"))
+
+    def settle(self, links: DataFrame) -> DataFrame:
+        """Start every vertex alone and let them move; return the ``id`` and ``community`` of each."""
+        degrees = links.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("degree"))
+        state = ScratchTable(degrees.withColumn("community", F.col("id")))
+        receivers = state.rows.select(F.col("id").alias("dst"), "degree")
+        self.found_gain = False
+        with indexed(join_lookup(links.where(F.col("src") != F.col("dst")), receivers, "dst")) as graph:
+            for seed in itertools.islice(self._seeds, self._max_sweeps):
+                state.save(self._sweep(graph, state.rows, seed), on_offer=F.sum("on_offer"))
+                if (state.measured["on_offer"] or 0) < self._min_gain:
+                    break
+                self.found_gain = True
+        return state.rows.select("id", "community")
+
+    def _sweep(self, graph: EdgeIndex, state: DataFrame, seed: int) -> DataFrame:
+        """Move a random half of the vertices to their best community; were all to move, neighbours would just swap.
+
+        ``on_offer`` is the modularity that each vertex's best move would add if it alone were made.
+        """
+        members = _with_volumes(state, graph.partitions)
+        option = ["degree", "community", "volume"]
+        offers = graph.send(members.drop("degree")).select("dst", *option, "weight", F.lit(False))
+        may_move = F.xxhash64("id", F.lit(seed)) < 0
+        return (
+            members.select("id", *option, F.lit(0).alias("weight"), F.lit(True).alias("is_home"))
+            .union(offers)
+            .groupBy("id", *option)
+            .agg(F.sum("weight").alias("weight"), F.max("is_home").alias("is_home"))
+            .groupBy("id", "degree")
+            .agg(*self._choices)
+            .select(
+                "id",
+                "degree",
+                F.when(may_move, F.col("best")).otherwise(F.col("home"))["community"].alias("community"),
+                (F.col("best.gain") - F.col("home.gain")).alias("on_offer"),
+            )
+        )
 
-def _sweep(links: DataFrame, state: DataFrame, all_ends: int, seed: int) -> DataFrame:
-    """Move a random half of the vertices to their best community; were all to move, neighbours would just swap.
 
-    ``on_offer`` is the modularity that each vertex's best move would add if it alone were made.
-    """
-    neighbours = join_lookup(links, state.select(F.col("id").alias("src"), "community"), "src")
-    ties = (
-        neighbours.select(F.col("dst").alias("id"), "community", "weight")
-        .union(state.select("id", "community", F.lit(0)))
-        .groupBy("id", "community")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    volumes = state.groupBy("community").agg(F.sum("degree").alias("volume"))
-    homes = state.select("id", "degree", F.col("community").alias("home"))
-
-    degree, is_home = F.col("degree"), F.col("community") == F.col("home")
-    others = F.col("volume") - F.when(is_home, degree).otherwise(0)
-    gain = (F.col("weight") - degree * (others / all_ends)) * 2 / all_ends
-    option = F.struct(gain.alias("gain"), is_home, F.xxhash64("community"), "community")
-    may_move = F.xxhash64("id", F.lit(seed)) < 0
-    return (
-        join_lookup(join_lookup(ties, volumes, "community"), homes, "id")
-        .groupBy("id", "degree", "home")
-        .agg(F.max(option).alias("best"), F.max(F.when(is_home, gain)).alias("staying"))
-        .select(
-            "id",
-            "degree",
-            F.when(may_move, F.col("best.community")).otherwise(F.col("home")).alias("community"),
-            (F.col("best.gain") - F.col("staying")).alias("on_offer"),
-        )
-    )
+def _with_volumes(state: DataFrame, salts: int) -> DataFrame:
+    """Add the ``volume``, the summed degrees, of each vertex's community. Salting spreads a large community."""
+    salted = state.withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(salts)))
+    volumes = salted.groupBy("community").agg(F.sum("degree").alias("volume"), F.collect_set("salt").alias("salt"))
+    return salted.join(volumes.withColumn("salt", F.explode("salt")), ["community", "salt"]).drop("salt")

@@ -94,7 +94,9 @@ def _rank_possible_members(edges: DataFrame, seed: int) -> DataFrame:
 def _best_relatives(edges: DataFrame, ranks: DataFrame) -> DataFrame:
     """Per ``id``, the lowest rank among the vertices that reach it, ``ancestor``, and it reaches, ``descendant``."""
     src, dst, yes, no = F.col("src"), F.col("dst"), F.lit(True), F.lit(False)
-    directions = one_row_each({"src": src, "dst": dst, "down": yes, "up": no}, {"src": dst, "dst": src, "down": no, "up": yes})
+    directions = one_row_each(
+        {"src": src, "dst": dst, "down": yes, "up": no}, {"src": dst, "dst": src, "down": no, "up": yes}
+    )
     routes = edges.select(directions).union(ranks.select("id", "id", yes, yes))
     labels = ScratchTable(ranks.select("id", F.col("rank").alias("ancestor"), F.col("rank").alias("descendant")))
     with indexed(routes) as graph:

@@ -15,13 +15,6 @@ from feedlens.plans.rows import one_row_each
 from feedlens.plans.sizing import MIN_ROWS_PER_TASK, partitions_for, session_settings
 from feedlens.plans.workspace import ScratchTable
 
-_ITERATION_SETTINGS = {
-    # Sizes and skew are settled when the index is built, so the iterations need no replanning.
-    "spark.sql.adaptive.enabled": "false",
-    # Equal steps then share one generated class, which the JVM has to optimize only once.
-    "spark.sql.codegen.useIdInClassName": "false",
-}
-
 
 def simple_edges(edges: DataFrame) -> DataFrame:
     """Each edge between two different vertices, once."""
@@ -63,6 +56,7 @@ class EdgeIndex:
 
     edges: DataFrame
     hubs: DataFrame | None
+    partitions: int
 
     def send(self, state: DataFrame) -> DataFrame:
         """Deliver the row of each vertex ``id`` along its edges; the result has the columns of both."""
@@ -96,9 +90,16 @@ def indexed(edges: DataFrame) -> Iterator[EdgeIndex]:
     else:
         sharded = _with_shard(stored.rows, hubs, lambda shards: F.pmod(F.xxhash64("dst"), shards))
         placed = sharded.repartition(partitions, "src", "shard")
-    with session_settings(spark, {**_ITERATION_SETTINGS, "spark.sql.shuffle.partitions": partitions}):
+    settings = {
+        "spark.sql.shuffle.partitions": partitions,
+        # Sizes and skew are settled here, so the iterations need no replanning.
+        "spark.sql.adaptive.enabled": False,
+        # Equal steps then share one generated class, which the JVM has to optimize only once.
+        "spark.sql.codegen.useIdInClassName": False,
+    }
+    with session_settings(spark, settings):
         try:
-            yield EdgeIndex(placed.persist(), hubs)
+            yield EdgeIndex(placed.persist(), hubs, partitions)
         finally:
             placed.unpersist()
             stored.discard()

@@ -48,7 +48,8 @@ def approximate_reach(edges: DataFrame, max_hops: int = 3, precision: int = 10)
         receiver = F.col("dst").alias("id")
         sketches = graph.edges.groupBy(receiver).agg(F.hll_sketch_agg("src", precision).alias("sketch"))
         for hops in range(2, max_hops + 1):
-            sketches = materialize(graph.send(sketches).groupBy(receiver).agg(F.hll_union_agg("sketch").alias("sketch")))
+            received = graph.send(sketches).groupBy(receiver)
+            sketches = materialize(received.agg(F.hll_union_agg("sketch").alias("sketch")))
             # A sketch holds its own vertex too.
             others = F.greatest(F.hll_sketch_estimate("sketch") - 1, f"reach_{hops - 1}")
             reach = reach.join(sketches, "id").withColumn(f"reach_{hops}", others).drop("sketch")

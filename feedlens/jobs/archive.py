@@ -75,10 +75,12 @@ def export_delimited(spark: SparkSession, data_dir: str, output: str) -> DataFra
 
     Returns each record as ``entity`` and ``line``. The format is lossy: commas and line breaks in values stay bare.
     """
-    exports = {entity: delimited.serialize(table) for entity, table in _tables(spark, data_dir).items()}
-    for entity, lines in exports.items():
+    records = []
+    for entity, table in _tables(spark, data_dir).items():
+        lines = delimited.serialize(table)
         write_lines(lines, f"{output}/{entity}", mode="overwrite")
-    return reduce(DataFrame.union, (lines.select(F.lit(name).alias("entity"), "line") for name, lines in exports.items()))
+        records.append(lines.select(F.lit(entity).alias("entity"), "line"))
+    return reduce(DataFrame.union, records)
 
 
 def export_quoted(spark: SparkSession, data_dir: str, output: str) -> DataFrame:

@@ -93,7 +93,8 @@ def hits(prediction: Forecast, new_pairs: DataFrame) -> DataFrame:
     came_about = new_pairs.withColumn("is_hit", F.lit(True))
 
     def tally(method: str, lists: DataFrame) -> DataFrame:
-        outcomes = lists.join(came_about, _PAIR, "left")
-        return outcomes.agg(F.lit(method).alias("method"), F.count("*").alias("suggested"), F.count("is_hit").alias("hits"))
+        return lists.join(came_about, _PAIR, "left").agg(
+            F.lit(method).alias("method"), F.count("*").alias("suggested"), F.count("is_hit").alias("hits")
+        )
 
     return tally("model", prediction.predictions).union(tally("popularity", prediction.baseline))

@@ -62,8 +62,9 @@ def discover_themes(
         optimizeDocConcentration=False,
     ).fit(counted)
 
-    leaders = [[vocabulary[index] for index in row.termIndices] for row in model.describeTopics(leading_words).take(themes)]
-    return _describe(model.transform(counted).select("id", vector_to_array(F.col("topicDistribution")).alias("mix")), leaders)
+    described = sorted(model.describeTopics(leading_words).take(themes))
+    inferred = model.transform(counted).select("id", vector_to_array(F.col("topicDistribution")).alias("mix"))
+    return _describe(inferred, [[vocabulary[index] for index in theme.termIndices] for theme in described])
 
 
 def _telling_words(documents: DataFrame, tweets: int, size: int) -> list[str]:

@@ -36,13 +36,14 @@ def word_vectors(sentences: DataFrame, window: int = 2, min_together: int = 2) -
         return F.arrays_zip(F.col("words").alias("first"), later.alias("second"))
 
     first, second = F.col("first"), F.col("second")
-    neighbours = sentences.select(F.inline(F.concat(*map(at_distance, range(1, window + 1))))).where(F.isnotnull(second))
+    nearby = F.concat(*map(at_distance, range(1, window + 1)))
+    neighbours = sentences.select(F.inline(nearby)).where(F.isnotnull(second))
     both_ways = one_row_each({"word": first, "context": second}, {"word": second, "context": first})
     pairs = materialize(neighbours.select(both_ways).groupBy("word", "context").count())
     totals = materialize(pairs.groupBy("word").agg(F.sum("count").alias("total")))
 
     smoothed = F.col("total") ** _SMOOTHING
-    chances = totals.select(F.col("word").alias("context"), (smoothed / totals.agg(F.sum(smoothed)).scalar()).alias("chance"))
+    chances = totals.select("word", smoothed / totals.agg(F.sum(smoothed)).scalar()).toDF("context", "chance")
     seen = join_lookup(join_lookup(pairs.where(F.col("count") >= min_together), totals, "word"), chances, "context")
     weight = F.log(F.col("count") / F.col("total") / F.col("chance"))
     return seen.select("word", "context", weight.alias("weight")).where(F.col("weight") > 0)

@@ -27,7 +27,8 @@ def merge_tweets(archive: DataFrame, captured: DataFrame) -> DataFrame:
 
 def _checks(rows: DataFrame, checked: Column, **violations: Column) -> DataFrame:
     """One row per named check, all from a single aggregation, also if there are no rows."""
-    totals = rows.agg(*(F.coalesce(total, F.lit(0)).alias(name) for name, total in {"n": checked, **violations}.items()))
+    counts = {"n": checked, **violations}
+    totals = rows.agg(*(F.coalesce(count, F.lit(0)).alias(name) for name, count in counts.items()))
     variants = ({"check_name": F.lit(name), "violations": F.col(name), "checked": F.col("n")} for name in violations)
     return totals.select(one_row_each(*variants))
 

@@ -34,7 +34,7 @@ def _climb_to_roots(replies: DataFrame) -> DataFrame:
     Each reply jumps to its ancestor's ancestor, so a chain of length n takes about log2(n) iterations. Replies that
     have arrived are written once and only looked up from then on.
     """
-    climbing = replies.select("id", F.col("parent").alias("ancestor"), F.lit(1).alias("depth"), F.lit(False).alias("done"))
+    climbing = replies.select("id", "parent", F.lit(1), F.lit(False)).toDF("id", "ancestor", "depth", "done")
     arrived: list[DataFrame] = []
     while True:
         above = reduce(DataFrame.union, arrived, climbing).toDF("ancestor", "next", "further", "next_done")

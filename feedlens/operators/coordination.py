@@ -54,7 +54,7 @@ def co_retweet_pairs(tweets: DataFrame, min_together: int = 3, within_seconds: i
 
 def similar_audiences(edges: DataFrame, min_shared: int = 3, min_jaccard: Fraction = Fraction(1, 5)) -> DataFrame:
     """Pairs of accounts that are mentioned by largely the same other accounts."""
-    audiences = edges.where(F.col("src") != F.col("dst")).select(F.col("dst").alias("owner"), F.col("src").alias("item"))
+    audiences = edges.where(F.col("src") != F.col("dst")).select("dst", "src").toDF("owner", "item")
     jaccard = F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))
     pairs = overlapping_pairs(materialize(audiences.distinct()), min_shared, min_jaccard)
     return pairs.select(F.col("a").alias("user_a"), F.col("b").alias("user_b"), "shared", jaccard.alias("jaccard"))

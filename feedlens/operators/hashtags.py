@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.text import hashtags
@@ -19,12 +19,22 @@ def explode_hashtags(posts: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 def hashtag_index(tweets: DataFrame) -> DataFrame:
     """Per ``hashtag`` and ``tweet_id``, the most ``occurrences`` in any one of the tweet's rows."""
-    tagged = tweets.where(F.col("text").contains("#")).select("id", hashtags("text").alias("tags"))
-    occurrences = F.size("tags") - F.size(F.array_remove("tags", F.col("hashtag")))
+
+    def ends_run(position: Column) -> Column:
+        return ~F.get("tags", position - 1).eqNullSafe(F.get("tags", position))
+
+    def run(end: Column, number: Column) -> Column:
+        length = end - F.coalesce(F.get("ends", number - 1), F.lit(0))
+        return F.struct(F.get("tags", end - 1).alias("hashtag"), length.alias("occurrences"))
+
+    # Sorted, a row's equal hashtags form runs, so they are counted within the row.
     return (
-        tagged.withColumn("hashtag", F.explode(F.array_distinct("tags")))
-        .groupBy("hashtag", F.col("id").alias("tweet_id"))
-        .agg(F.max(occurrences).alias("occurrences"))
+        tweets.where(F.col("text").contains("#"))
+        .select(F.col("id").alias("tweet_id"), F.sort_array(hashtags("text")).alias("tags"))
+        .withColumn("ends", F.filter(F.transform("tags", lambda _, index: index + 1), ends_run))
+        .select("tweet_id", F.inline(F.transform("ends", run)))
+        .groupBy("hashtag", "tweet_id")
+        .agg(F.max("occurrences").alias("occurrences"))
     )
 
 
@@ -33,15 +43,14 @@ def hashtag_cooccurrence(tweets: DataFrame, min_together: int = 3) -> DataFrame:
     uses = explode_hashtags(tweets, ["id"]).select(F.col("hashtag").alias("owner"), F.col("id").alias("item"))
     uses = materialize(uses.distinct())
     tagged_tweets = uses.agg(F.count_distinct("item")).scalar()
+    lift = F.col("shared").cast("double") * tagged_tweets / (F.col("size_a").cast("double") * F.col("size_b"))
     return overlapping_pairs(uses, min_together).select(
         F.col("a").alias("tag_a"),
         F.col("b").alias("tag_b"),
         F.col("shared").alias("together"),
         F.col("size_a").alias("tweets_a"),
         F.col("size_b").alias("tweets_b"),
-        (F.col("shared").cast("double") * tagged_tweets / (F.col("size_a").cast("double") * F.col("size_b"))).alias(
-            "lift"
-        ),
+        lift.alias("lift"),
     )
 
 

@@ -54,7 +54,8 @@ def distinctive_words(tweets: DataFrame, lexicon: Lexicon, more_than: int = 20)
     A tweet has the words and topics of all its rows. Half a tweet is added to each count, so that a word never
     seen elsewhere has a finite ``odds_ratio``.
     """
-    counts = ScratchTable(_count_words_by_topics(tweets, lexicon), tweets=F.sum(F.when(F.isnull("word"), F.col("count"))))
+    all_tweets = F.sum(F.when(F.isnull("word"), F.col("count")))
+    counts = ScratchTable(_count_words_by_topics(tweets, lexicon), tweets=all_tweets)
     anywhere = counts.rows.groupBy("word").agg(F.sum("count").alias("anywhere"))
     per_topic = counts.rows.withColumn("topic", F.explode("topics"))
     sizes = per_topic.where(F.isnull("word")).groupBy("topic").agg(F.sum("count").alias("size"))
@@ -76,9 +77,10 @@ def _count_words_by_topics(tweets: DataFrame, lexicon: Lexicon) -> DataFrame:
 
     single, repeated = split_repeated(tweets.select("id", "text"))
     single = spread(single).withColumn("topics", F.array_sort(lexicon.topics("text")))
-    # A set holds at most the lexicon's topics.
     tagged = repeated.select("id", F.explode_outer(lexicon.topics("text")).alias("topic"))
-    repeated = join_lookup(repeated, tagged.groupBy("id").agg(F.array_sort(F.collect_set("topic")).alias("topics")), "id")
+    # A set holds at most the lexicon's topics.
+    topic_sets = tagged.groupBy("id").agg(F.array_sort(F.collect_set("topic")).alias("topics"))
+    repeated = join_lookup(repeated, topic_sets, "id")
     return explode_words(single).union(explode_words(repeated).distinct()).groupBy("topics", "word").count()
 
 

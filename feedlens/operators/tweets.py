@@ -40,7 +40,8 @@ def split_repeated(tweets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     rows = tweets.where(F.isnotnull("id"))
     repeated_ids = materialize(rows.groupBy("id").count().where(F.col("count") > 1).select("id"))
-    return join_lookup(rows, repeated_ids, "id", "left_anti"), join_lookup(rows, repeated_ids, "id", "left_semi").distinct()
+    single, repeated = (join_lookup(rows, repeated_ids, "id", how) for how in ("left_anti", "left_semi"))
+    return single, repeated.distinct()
 
 
 def tweets_and_authors() -> tuple[Column, Column]:

@@ -43,7 +43,7 @@ class SlidingWindow:
 
 
 def hashtag_uses(statuses: DataFrame, window: SlidingWindow) -> DataFrame:
-    """``pane``, ``hashtag`` and 1 as ``uses`` for every use. A status without any gives a null one, to show the time."""
+    """``pane``, ``hashtag`` and 1 as ``uses`` per use. A status without any gives a null one, to show the time."""
     pane = interval_number("arrival_ts", window.slide).alias("pane")
     return statuses.select(pane, F.explode_outer(hashtags("text")).alias("hashtag"), F.lit(1).alias("uses"))
 

@@ -26,7 +26,7 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+def session_settings(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> Iterator[None]:
     """Apply settings for the length of a ``with`` block."""
     before = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():

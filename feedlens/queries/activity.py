@@ -101,7 +101,8 @@ def author_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 AUTHOR_PROFILES_SQL = f"""
 WITH latest AS (
     SELECT id AS user_id, screen_name, followers_count FROM users
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY statuses_count DESC, followers_count DESC, screen_name DESC) = 1)
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY id ORDER BY statuses_count DESC, followers_count DESC, screen_name DESC))
 SELECT user_id, screen_name, followers_count, count(DISTINCT id) AS tweets,
     count(DISTINCT id) FILTER (is_retweet) AS retweets,
     count(DISTINCT id) FILTER (in_reply_to_status_id_str NOT IN ('', '-1')) AS replies,

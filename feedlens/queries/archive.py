@@ -41,7 +41,8 @@ EXPORT_QUOTED_SQL = "SELECT * FROM tweets"
 def merge_tweet_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tweet's counters, author and text after the raw files are merged into the archive, and what befell it."""
     data = Dataset(spark, data_dir)
-    merged = archive.merge_archive(spark, data.unpack("tweet_lines"), scratch_path(spark, "archive"), data.path("tweets"))
+    files = data.unpack("tweet_lines")
+    merged = archive.merge_archive(spark, files, scratch_path(spark, "archive"), initial=data.path("tweets"))
     return merged.select("id", "retweet_count", "favorite_count", "outcome", "user_id", "text")
 
 
@@ -101,7 +102,8 @@ WITH snapshots AS (
 starts AS (
     SELECT * FROM snapshots
     QUALIFY screen_name IS DISTINCT FROM lag(screen_name) OVER (PARTITION BY user_id ORDER BY from_count))
-SELECT user_id, (row_number() OVER runs)::INT AS version, screen_name, from_count, lead(from_count) OVER runs AS to_count
+SELECT user_id, (row_number() OVER runs)::INT AS version, screen_name, from_count,
+    lead(from_count) OVER runs AS to_count
 FROM starts WINDOW runs AS (PARTITION BY user_id ORDER BY from_count)
 """
 

@@ -35,7 +35,8 @@ class ProfileUpsert(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         tie_breaks = ["arrival_ts", "author.statuses_count", "author.followers_count", "author.screen_name"]
-        sighting = F.struct(F.col("created_at").alias("last_seen"), F.col("id").alias("status_id"), *tie_breaks, "author")
+        status = (F.col("created_at").alias("last_seen"), F.col("id").alias("status_id"))
+        sighting = F.struct(*status, *tie_breaks, "author")
         return (
             stream.where(F.isnotnull("author.id"))
             .groupBy(F.col("author.id").alias("user_id"))

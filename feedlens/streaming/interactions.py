@@ -84,8 +84,9 @@ class TargetAlerts(StreamJob):
         self.seconds = seconds
         self.slack_seconds = slack_seconds
         keys = "handle string, window_start timestamp"
-        self.alerts = BatchTable(spark, f"{output}/alerts", f"{keys}, alert_at timestamp")
-        self.targets = UpsertTable(spark, f"{output}/targets", f"{keys}, alert_at timestamp, senders bigint", self._KEYS)
+        alert = f"{keys}, alert_at timestamp"
+        self.alerts = BatchTable(spark, f"{output}/alerts", alert)
+        self.targets = UpsertTable(spark, f"{output}/targets", f"{alert}, senders bigint", self._KEYS)
         self._senders = BatchTable(spark, f"{output}/state", f"{keys}, user_id bigint, at timestamp, is_fresh boolean")
 
     def result(self) -> DataFrame:

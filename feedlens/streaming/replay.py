@@ -6,8 +6,9 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.plans.sizing import partitions_for, session_settings
+from feedlens.plans.sizing import MAX_ROWS_PER_TASK, partitions_for, session_settings
 from feedlens.plans.workspace import scratch_path
+from feedlens.session import DISK_STATE
 from feedlens.sources.feed import stream_statuses
 from feedlens.sources.filesystem import OwnFolder
 from feedlens.sources.lines import write_lines
@@ -27,7 +28,8 @@ def replay[Job: StreamJob](job: Job, statuses: DataFrame, slices: int = 2) -> Jo
         return job
     bounds = [F.timestamp_micros(F.lit(first + (last + 1 - first) * part // slices)) for part in range(slices + 1)]
     inbox = OwnFolder(spark, scratch_path(spark, "inbox"))
-    with session_settings(spark, {"spark.sql.shuffle.partitions": partitions_for(spark, rows)}):
+    state_store = DISK_STATE if rows > MAX_ROWS_PER_TASK else {}
+    with session_settings(spark, {"spark.sql.shuffle.partitions": partitions_for(spark, rows), **state_store}):
         for number, (start, end) in enumerate(itertools.pairwise(bounds)):
             arrived = statuses.where((arrival >= start) & (arrival < end))
             _keep_fields(arrived, job.reads).write.parquet(f"{inbox.path}/slice-{number}")

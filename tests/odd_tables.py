@@ -29,7 +29,7 @@ LEXICON = {"assédio": "harassment", "assedio": "harassment", "a.b": "dots", "re
 _ACCOUNTS = [-(2**63), -7, 0, *range(1, 34), 2**53 + 1, 2**53 + 2, 2**63 - 1]
 _NAMES = ["Ana", "ana", "ANA", "Bé", "", "null", "a:b", "ねこ", "ｚ", "😀", *(f"User{number}" for number in range(30))]
 _PIECES = [
-    *["assédio", "ASSÉDIO", "assedio", "assédio!", "assédio", "#assédio", "a.b", "axb", "rede de amparo"],
+    *["assédio", "ASSÉDIO", "assedio", "assédio!", "asse\u0301dio", "#assédio", "a.b", "axb", "rede de amparo"],
     *["rede  de amparo", "#A", "#a", "#a,", "#", "x#y", "#ｚ", "#😀", "@", "@:", "@ana,", "x@ana", ":@ana", "@a:na"],
     *["palavra comprida", "violência", "número_42", "ねこねこねこねこ", "😀", '"aspas"', "\\", "https://x.example/a", ""],
 ]
@@ -58,7 +58,7 @@ class _Maker:
         names = self.random.choices(_NAMES, [1 / (1 + place) for place in range(len(_NAMES))], k=self.pick(0, 1, 2, 3))
         pieces += [f"@{name}{self.pick('', '', ':')}" for name in names]
         self.random.shuffle(pieces)
-        return "".join(piece + self.pick(*[" "] * 12, "  ", "\t", "\n", "\r\n", " ", ", ") for piece in pieces)[:-1]
+        return "".join(piece + self.pick(*[" "] * 12, "  ", "\t", "\n", "\r\n", "\xa0", ", ") for piece in pieces)[:-1]
 
     def date_text(self, days: tuple[int, ...] = (0, 1, 2, 4, 9, 16)) -> str:
         seconds = self.pick(0, 1, 60, 61, 120, 1800, 3599, 3600, 3601, 7200, 9000)
@@ -164,7 +164,7 @@ class _Maker:
         return self.damaged(json.dumps(row, ensure_ascii=self.pick(True, False)))
 
     def packed(self, records: list[list[str]]) -> list[dict]:
-        return [{"source_file": f"file-{self.random.randrange(6)}", "line": line} for lines in records for line in lines]
+        return [{"source_file": self.pick(*"abcdef"), "line": line} for lines in records for line in lines]
 
 
 def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:

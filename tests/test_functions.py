@@ -24,7 +24,8 @@ def test_hashtags_keep_case_punctuation_and_repeats(spark):
 
 
 def test_mentions_lose_case_and_colons_only(spark):
-    found = apply(spark, lambda post: F.transform(text.mentions(post), text.mentioned_handle), "RT @Ana: @a:na @ana, x@ana :@ana")
+    post = "RT @Ana: @a:na @ana, x@ana :@ana"
+    found = apply(spark, lambda value: F.transform(text.mentions(value), text.mentioned_handle), post)
     assert found == [["@ana", "@ana", "@ana,"]]
 
 

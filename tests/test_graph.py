@@ -55,7 +55,7 @@ def shuffled_path(length):
 
 def test_index_spreads_a_hub_over_partitions_and_still_delivers_once_per_edge(spark):
     size = 300_000
-    edges = spark.range(size).select(F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0).alias("src"), F.col("id").alias("dst"))
+    edges = spark.range(size).selectExpr("if(id % 3 = 0, 0, id) AS src", "id AS dst")
     with graph_edges.indexed(edges) as graph:
         assert [hub.src for hub in graph.hubs.collect()] == [0]
         assert graph.edges.where("src = 0").select(F.spark_partition_id()).distinct().count() > 1
@@ -122,12 +122,14 @@ def test_strong_components_of_a_long_cycle_with_a_long_tail(spark):
 def test_cores_and_distances_along_a_long_tail(spark):
     graph = [*itertools.pairwise(range(45)), (44, 42)]
     assert_rows(cohesion.core_numbers(edge_table(spark, graph)), brute_force.core_numbers(graph))
-    assert_rows(paths.distances_to(edge_table(spark, graph), id_table(spark, [44])), brute_force.distances_to(graph, [44]))
+    distances = paths.distances_to(edge_table(spark, graph), id_table(spark, [44]))
+    assert_rows(distances, brute_force.distances_to(graph, [44]))
 
 
 def test_modularity_finds_cliques_in_a_ring(spark):
     cliques = [range(start, start + 6) for start in range(0, 30, 6)]
-    graph = [edge for clique in cliques for edge in [*itertools.combinations(clique, 2), (clique[-1], (clique[-1] + 1) % 30)]]
+    graph = [edge for clique in cliques for edge in itertools.combinations(clique, 2)]
+    graph += [(clique[-1], (clique[-1] + 1) % 30) for clique in cliques]
     planted = {vertex: clique[0] for clique in cliques for vertex in clique}
     expected = [(vertex, first, 6, brute_force.modularity(graph, planted)) for vertex, first in planted.items()]
     assert_rows(communities.modularity_communities(edge_table(spark, graph)), expected)
@@ -140,7 +142,8 @@ def test_communities_are_followed_from_week_to_week(spark):
         second: [range(0, 6), range(10, 19), range(20, 25), range(30, 41), range(50, 55), range(55, 60), range(80, 85)],
     }
     rows = [(week, *pair) for week, cliques in groups.items() for c in cliques for pair in itertools.combinations(c, 2)]
-    events = evolution.track_communities(evolution.weekly_communities(table(spark, "week date, src bigint, dst bigint", rows)))
+    weekly_edges = table(spark, "week date, src bigint, dst bigint", rows)
+    events = evolution.track_communities(evolution.weekly_communities(weekly_edges))
     assert {row.event for row in events.where(F.col("week") == first).collect()} == {"formed"}
     assert_rows(
         events.where(F.col("week") == second).select("community", "event", "members", "previous_community"),

@@ -99,7 +99,8 @@ def test_rewriting_one_day_leaves_the_others(spark, tmp_path):
     assert len(before) == 3
 
     collect((4, date_text(0)), (5, date_text(DAY)))
-    assert_rows(archive.compact_archive(spark, f"{tmp_path}/small", f"{tmp_path}/out", "2024-03-16"), [(second, 2, 2, 2)])
+    counts = archive.compact_archive(spark, f"{tmp_path}/small", f"{tmp_path}/out", "2024-03-16")
+    assert_rows(counts, [(second, 2, 2, 2)])
     assert {path.parent.name for path in before ^ files()} == {"day=2024-03-16"}
 
 
@@ -169,7 +170,7 @@ def test_the_command_line_runs_and_stores_a_query(spark, odd_dir, tmp_path, caps
 def test_the_command_line_runs_stream_jobs(spark, tmp_path, capsys):
     posts = [status(1, 0, "#old #old #old"), status(2, 31, "#b #a #a", user=7), status(3, 45)]
     table(spark, schemas.STATUSES, posts).write.parquet(f"{tmp_path}/feed")
-    cli.main(["trend", f"{tmp_path}/feed", f"{tmp_path}/top", "--window", "20", "--slide", "10", "--length", "1", "--once"])
+    cli.main(["trend", f"{tmp_path}/feed", f"{tmp_path}/top", *"--window 20 --slide 10 --length 1 --once".split()])
     printed = capsys.readouterr().out
     assert "#a" in printed and "#b" not in printed and "#old" not in printed
 

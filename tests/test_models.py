@@ -19,15 +19,17 @@ from tests.support import assert_rows, run_sql, table
 
 def test_hostility_is_ranked_well_on_test_tweets_and_the_saved_model_agrees(spark, sample_dir, tmp_path):
     scores = {row.id: row for row in models.train_hostility(spark, sample_dir, str(tmp_path)).collect()}
-    labels = dict(run_sql(sample_dir, "SELECT DISTINCT id, hostile FROM tweets LEFT JOIN tweet_labels ON id = tweet_id").fetchall())
-    assert scores.keys() == labels.keys()
-    assert all(row.split == ("unlabeled" if labels[id] is None else "train" if id % 5 else "test") for id, row in scores.items())
+    sql = "SELECT id, hostile FROM tweets LEFT JOIN tweet_labels ON id = tweet_id"
+    labels = dict(run_sql(sample_dir, sql).fetchall())
+    splits = {id: "unlabeled" if label is None else "train" if id % 5 else "test" for id, label in labels.items()}
+    assert {id: row.split for id, row in scores.items()} == splits
 
-    calm, hostile = ([row.score for id, row in scores.items() if row.split == "test" and labels[id] == label] for label in (0, 1))
+    calm, hostile = ([scores[id].score for id in labels if (splits[id], labels[id]) == ("test", n)] for n in (0, 1))
     area = (np.sign(np.subtract.outer(hostile, calm)).mean() + 1) / 2
     assert area >= 0.75
     assert spark.read.parquet(f"{tmp_path}/quality").first().area_under_roc == pytest.approx(area, abs=0.01)
-    assert all(score == scores[id].score for id, score in models.score_hostility(spark, sample_dir, f"{tmp_path}/model").collect())
+    rescored = models.score_hostility(spark, sample_dir, f"{tmp_path}/model")
+    assert all(score == scores[id].score for id, score in rescored.collect())
 
 
 def test_test_labels_do_not_influence_scores(spark, tmp_path):
@@ -45,7 +47,8 @@ def test_test_labels_do_not_influence_scores(spark, tmp_path):
 
 
 def test_without_labels_every_tweet_gets_even_odds(spark, tmp_path):
-    examples = hostility.labelled_texts(table(spark, "id bigint, text string", [(1, "oi")]), table(spark, schemas.TWEET_LABELS, []))
+    tweets = table(spark, "id bigint, text string", [(1, "oi")])
+    examples = hostility.labelled_texts(tweets, table(spark, schemas.TWEET_LABELS, []))
     assert_rows(hostility.score(hostility.train(examples, f"{tmp_path}/model"), examples).select("score"), [(0.5,)])
 
 
@@ -53,7 +56,8 @@ def test_segments_are_tight_and_distances_are_to_their_means(spark, sample_dir,
     logs = ", ".join(f"ln(1 + greatest(max({name}), 0))" for name in segments.COUNTERS)
     raw = np.array(run_sql(sample_dir, f"SELECT {logs} FROM users GROUP BY id ORDER BY id").fetchall())
     features = (raw - raw.mean(axis=0)) / raw.std(axis=0)
-    _, segment, distance = map(np.array, zip(*sorted(models.segment_authors(spark, sample_dir, str(tmp_path)).collect())))
+    accounts = sorted(models.segment_authors(spark, sample_dir, str(tmp_path)).collect())
+    _, segment, distance = map(np.array, zip(*accounts))
 
     means = np.array([features[segment == number].mean(axis=0) for number in range(6)])
     assert distance == pytest.approx(np.linalg.norm(features - means[segment], axis=1))
@@ -63,20 +67,19 @@ def test_segments_are_tight_and_distances_are_to_their_means(spark, sample_dir,
 
 
 def test_equal_accounts_form_one_segment(spark):
-    users = table(spark, schemas.USERS, [{"id": number, "friends_count": 6, "listed_count": -number} for number in range(7)])
+    users = table(spark, schemas.USERS, [{"id": id, "friends_count": 6, "listed_count": -id} for id in range(7)])
     assert_rows(segments.segment_accounts(users).accounts, [(number, 0, 0.0) for number in range(7)])
 
 
 def test_predicted_mentions_beat_popularity_in_the_held_out_week(spark, sample_dir, tmp_path):
-    edges = run_sql(sample_dir, f"SELECT src, dst, epoch(posted_at) FROM {edges_of(TIMED_POSTS)} WHERE src <> dst").fetchall()
+    sql = f"SELECT src, dst, epoch(posted_at) FROM {edges_of(TIMED_POSTS)} WHERE src <> dst"
+    edges = run_sql(sample_dir, sql).fetchall()
     cutoff = max(second for *_, second in edges) - 7 * 86_400
     past = {(src, dst) for src, dst, second in edges if second <= cutoff}
     later = {(src, dst) for src, dst, _ in edges} - past
     senders = Counter(dst for _, dst in past)
     popular = sorted(senders, key=lambda dst: (-senders[dst], dst))
-    baseline = {
-        (src, dst) for src, _ in past for dst in [d for d in popular if d != src and (src, d) not in past][:10]
-    }
+    baseline = {(src, dst) for src, _ in past for dst in [d for d in popular if d != src and (src, d) not in past][:10]}
 
     predicted = {(row.src, row.dst) for row in models.predict_mentions(spark, sample_dir, str(tmp_path)).collect()}
     assert len(predicted) == len(baseline) and not predicted & past
@@ -90,17 +93,21 @@ def test_predictions_are_the_best_of_all_candidates(spark):
     pairs = {tuple(chance.sample(range(40), 2)) for _ in range(70)} | {(0, dst) for dst in range(3, 40)} | {(50, 51)}
     contacts, senders = brute_force.neighbours(list(pairs)), Counter(dst for _, dst in pairs)
 
+    def step(src, dst):
+        return (dst in contacts[src]) / len(contacts[src])
+
     def score(src, dst):
         popularity = senders[dst] / len(pairs)
-        onward = sum(popularity if len(contacts[via]) > 8 else (dst in contacts[via]) / len(contacts[via]) for via in contacts[src])
-        return round((popularity + ((dst in contacts[src]) + onward) / len(contacts[src])) / 3, 14)
+        onward = {via: popularity if len(contacts[via]) > 8 else step(via, dst) for via in contacts[src]}
+        return round((popularity + step(src, dst) + sum(step(src, via) * onward[via] for via in onward)) / 3, 14)
 
     expected = []
     for src in {src for src, _ in pairs}:
         candidates = [dst for dst in senders if dst != src and (src, dst) not in pairs]
         best = sorted(candidates, key=lambda dst: (-score(src, dst), -senders[dst], dst))[:4]
         expected += [(src, rank, dst, score(src, dst)) for rank, dst in enumerate(best, 1)]
-    assert_rows(links.forecast(table(spark, "src bigint, dst bigint", pairs), length=4, hub_contacts=8).predictions, expected)
+    forecast = links.forecast(table(spark, "src bigint, dst bigint", pairs), length=4, hub_contacts=8)
+    assert_rows(forecast.predictions, expected)
 
 
 def planted_texts(subjects: list[list[str]], count: int) -> list[tuple[int, str]]:
@@ -128,12 +135,11 @@ def test_every_tweet_has_a_mix_that_sums_to_one(spark, data_dir):
 def test_planted_slang_is_proposed_first(spark):
     subjects = [[f"{stem}{letter}" for letter in "abcdef"] for stem in ("mar", "sol", "rio", "luz")]
     middles = ["assédio", "rede de amparo", "bolo", "chá", "giria", "abrigo", "pão", "café"]
-    posts = [
-        (" ".join([*text.split()[:2], middles[number % 8], *text.split()[2:4]]),) for number, text in planted_texts(subjects, 1600)
-    ]
+    surroundings = [text.split() for _, text in planted_texts(subjects, 1600)]
+    posts = [(" ".join([*words[:2], middles[number % 8], *words[2:4]]),) for number, words in enumerate(surroundings)]
     lexicon = Lexicon({"assédio": "harassment", "rede de amparo": "help", "nunca": "unused"})
     proposals = vocabulary.propose_terms(table(spark, "text string", [*posts, (None,), ("",)]), lexicon)
-    firsts = proposals.where(F.col("rank") == 1).select("term", "topic", "candidate", F.col("texts") == F.col("missed_texts"))
+    firsts = proposals.where("rank = 1").select("term", "topic", "candidate", F.col("texts") == F.col("missed_texts"))
     assert_rows(firsts, [("assédio", "harassment", "giria", True), ("rede de amparo", "help", "abrigo", True)])
 
 

@@ -109,8 +109,13 @@ def test_panes_equal_counting_every_window(spark, uses):
     ranked = [(at(end), *item, rank) for end, items in best.items() for rank, item in enumerate(items, 1)]
     assert_rows(windows.top_hashtags(panes, window, length=2), ranked)
 
-    steps = [(tag, end, counts[end][tag] - counts[end - 2][tag]) for end in range(2, 200, 2) for tag in counts[end] | counts[end - 2]]
-    assert_rows(windows.count_changes(panes, window), [(tag, at(end), counts[end][tag], by) for tag, end, by in steps if by])
+    changes = [
+        (tag, at(end), now[tag], now[tag] - before[tag])
+        for (_, before), (end, now) in itertools.pairwise(counts.items())
+        for tag in before | now
+        if now[tag] != before[tag]
+    ]
+    assert_rows(windows.count_changes(panes, window), changes)
 
 
 def test_a_window_must_be_a_multiple_of_its_slide():

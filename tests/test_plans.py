@@ -66,7 +66,7 @@ def test_running_totals_carry_across_ranges(spark):
 def test_ranges_of_any_length_explode_completely(spark):
     spans = table(spark, "first bigint, last bigint", [(1, 25_000), (7, 7), (3, 2), (None, None)])
     numbers = explode_range(spans, F.col("first"), F.col("last"), "n")
-    assert_rows(numbers.groupBy("first").agg(F.count("*"), F.count_distinct("n"), F.max("n")), [(1, *[25_000] * 3), (7, 1, 1, 7)])
+    assert_rows(numbers.select("first", "n"), [(7, 7), *((1, n) for n in range(1, 25_001))])
 
 
 @pytest.mark.parametrize(
@@ -86,16 +86,13 @@ def test_overlapping_pairs_equal_comparing_all_pairs(spark, monkeypatch, min_sha
             expected.append((a, b, shared, len(one), len(other)))
     members = [(owner, item, at) for owner, items in sets.items() for item, at in items.items()]
     assert expected
-    assert_rows(
-        overlap.overlapping_pairs(table(spark, "owner int, item bigint, at int", members), min_shared, min_jaccard, max_gap),
-        expected,
-    )
+    rows = table(spark, "owner int, item bigint, at int", members)
+    assert_rows(overlap.overlapping_pairs(rows, min_shared, min_jaccard, max_gap), expected)
 
 
 def test_items_that_everyone_holds_pair_nobody(spark):
     # Pairing through the two common items would make ten billion rows.
-    own_item = F.when(F.col("id") == 1, 0).otherwise(F.col("id"))
-    members = spark.range(100_000).select(F.col("id").alias("owner"), F.explode(F.array(F.lit(-1), F.lit(-2), own_item)).alias("item"))
+    members = spark.range(100_000).selectExpr("id AS owner", "explode(array(-1, -2, if(id = 1, 0, id))) AS item")
     assert_rows(overlap.overlapping_pairs(members, 3), [(0, 1, 3, 3, 3)])
 
 

@@ -27,16 +27,21 @@ def test_lines_are_read_from_a_file_or_nested_folders(spark, tmp_path):
 
 
 def test_scan_keeps_every_line(spark):
-    scanned = delimited.scan(lines(spark, "1,hi", "", ' 2,"a,b",,,,,,, TRUE\t,null,1.5,+7,pt,extra'), schemas.RAW_TWEETS)
+    raw = lines(spark, "1,hi", "", ' 2,"a,b",,,,,,, TRUE\t,null,1.5,+7,pt,extra')
+    scanned = delimited.scan(raw, schemas.RAW_TWEETS)
     shifted = (" 2", '"a', 'b"', *[None] * 6, True, "null", None, 7, "pt")
     assert_rows(scanned, [("1", "hi", *[None] * 12), (None,) * 14, shifted])
 
 
 def test_strict_reading_fills_blanks_and_ignores_extra_fields(spark):
-    result = delimited.validate(lines(spark, "1,hi,d,,,,7,,,,,,,pt", ", a ,d,,,, -7\x01,,,TRUE, ,+0,0,,x"), schemas.TWEETS)
+    raw = lines(spark, "1,hi,d,,,,7,,,,,,,pt", ", a ,d,,,, -7\x01,,,TRUE, ,+0,0,,x")
+    result = delimited.validate(raw, schemas.TWEETS)
     assert_rows(
         result.accepted,
-        [(1, "hi", "d", "", "", "", 7, "", 0, False, 0, 0, 0, "pt"), (0, " a ", "d", "", "", "", -7, "", 0, True, 0, 0, 0, "")],
+        [
+            (1, "hi", "d", "", "", "", 7, "", 0, False, 0, 0, 0, "pt"),
+            (0, " a ", "d", "", "", "", -7, "", 0, True, 0, 0, 0, ""),
+        ],
     )
     assert result.rejected.isEmpty()
 
@@ -70,19 +75,20 @@ def test_a_null_token_lets_the_strict_reading_take_an_export(spark):
 
 
 def test_a_quoting_fault_rejects_only_its_line(spark):
-    faults = [('a,"open', "bad_quoting"), ('a,b"c', "bad_quoting"), ('"a"b,c', "bad_quoting"), ("a,b,c", "wrong_field_count")]
+    faults = [("a,b,c", "wrong_field_count"), *((line, "bad_quoting") for line in ['a,"open', 'a,b"c', '"a"b,c'])]
     long_value = 'x"' * 50_000
     good = ['" a,""b"" ",ã', '"",', '"""",' + '"' + long_value.replace('"', '""') + '"']
-    result = quoted.validate(lines(spark, *(line for line, _ in faults), *good), StructType.fromDDL("a string, b string"))
+    result = quoted.validate(lines(spark, *dict(faults), *good), StructType.fromDDL("a string, b string"))
     assert_rows(result.accepted, [(' a,"b" ', "ã"), (None, None), ('"', long_value)])
     assert_rows(result.rejected, faults)
 
 
-TRICKY_TEXT = st.none() | st.text(',"\\\r\n\t #\x00﻿a😀', max_size=6) | st.text(max_size=6)
+TRICKY_TEXT = st.none() | st.text(',"\\\r\n\t #\x00\ufeffa😀', max_size=6) | st.text(max_size=6)
 
 
 @given(st.lists(st.tuples(TRICKY_TEXT, st.none() | st.integers(-(2**63), 2**63 - 1), TRICKY_TEXT), min_size=40))
-@example([(None, None, None), ("", None, "null"), ("a\r\nb", 1, "\r"), ('"', 2, '""'), ("\\", 3, '\\"'), (" ", 4, "\n")])
+@example([(None, None, None), ("", None, "null"), ("a\r\nb", 1, "\r")])
+@example([('"', 2, '""'), ("\\", 3, '\\"'), (" ", 4, "\n")])
 def test_quoted_files_read_back_without_loss(spark, tmp_path, rows):
     original = table(spark, "a string, n bigint, b string", rows)
     folder = f"{tempfile.mkdtemp(dir=tmp_path)}/files"
@@ -110,9 +116,11 @@ def test_only_one_whole_object_with_an_integer_id_is_a_status(spark):
         ' {"id":1,"text":"\\u00e3\\n","created_at":"Fri Mar 08 22:04:09 +0000 2024","author":{"id":5},"x":[{}]} ',
         '{"author":"someone","retweet_count":"many","created_at":"yesterday","id":-2}',
     ]
+    cut_off = ['{"id":3', '{"id":3,"author":{"id":4}']
+    followed = ['{"id":3} x', '{"id":3}{"id":4}', '{"id":3},"a"]']
     faults = {
         "empty": ["", " "],
-        "not_an_object": ['{"id":3', '{"id":3,"author":{"id":4}', '{"id":3} x', '{"id":3}{"id":4}', '{"id":3},"a"]', "{'id':3}", '[{"id":3}]', "3"],
+        "not_an_object": [*cut_off, *followed, "{'id':3}", '[{"id":3}]', "3"],
         "no_id": ['{"limit":{"id":3}}', '{"id":null}', '{"id":"3"}', '{"id":3.0}', '{"id":9223372036854775808}'],
     }
     rejected = [(line, reason) for reason, found in faults.items() for line in found]
@@ -126,6 +134,14 @@ def test_only_one_whole_object_with_an_integer_id_is_a_status(spark):
     assert_rows(result.rejected, rejected)
 
 
+def test_a_value_of_the_wrong_type_costs_no_other_field(spark):
+    wrong = ['"retweet_count":9999999999', '"quoted_status_id":""', '"place":[{"id":"p"}]', '"quoted_status":{"id":[]}']
+    author = '"author":{"verified":"no","followers_count":{},"id":5,"screen_name":"ana"}'
+    landed = lines(spark, *(f'{{{field},{author},"id":1,"lang":"pt"}}' for field in wrong))
+    statuses = feed.split_statuses(feed.parse_json_lines(landed.withColumn("arrival_ts", F.now()))).accepted
+    assert_rows(statuses.select("id", "lang", "author.id", "author.screen_name"), [(1, "pt", 5, "ana")] * len(wrong))
+
+
 def test_existing_paths_are_neither_replaced_nor_owned(spark, tmp_path):
     write_file(tmp_path / "kept.txt", "precious")
     with pytest.raises(AnalysisException, match="already exists"):

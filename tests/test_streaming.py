@@ -146,7 +146,8 @@ def test_a_redelivery_is_not_written_again_however_late(spark, tmp_path):
     feed.process(status(1, 0, "b"), status(2, 0, "b"))
     job = feed.process(status(1, YEAR, "b"), status(2, 0, "a"), status(3, YEAR, "b"))
     assert_rows(job.statuses.changes(1).select("id"), [(2,), (3,)])
-    assert_rows(job.statuses.read().select("id", "arrival_ts", "text"), [(1, at(0), "b"), (2, at(0), "a"), (3, at(YEAR), "b")])
+    kept = job.result().select("id", "arrival_ts", "text")
+    assert_rows(kept, [(1, at(0), "b"), (2, at(0), "a"), (3, at(YEAR), "b")])
 
 
 def test_late_statuses_are_counted_apart_and_kept(spark, tmp_path):
@@ -193,7 +194,8 @@ def test_an_older_status_never_overwrites_a_profile(spark, tmp_path):
     feed.fail_after_writing()
     profiles = feed.process().profiles.read()
     assert profiles.columns[:18] == schemas.USERS.names
-    assert_rows(profiles.select("name", "url", "status_id", "first_seen", "last_seen"), [("Newer", None, 2, at(0), at(100))])
+    current = profiles.select("name", "url", "status_id", "first_seen", "last_seen")
+    assert_rows(current, [("Newer", None, 2, at(0), at(100))])
 
 
 def test_frequent_expressions_keep_bounded_state_and_their_error_bound(spark, tmp_path):
