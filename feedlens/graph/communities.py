@@ -12,19 +12,21 @@ from feedlens.plans.joins import join_lookup
 from feedlens.plans.workspace import ScratchTable, materialize
 
 
-def propagate_labels(edges: DataFrame, iterations: int = 10, max_voter_neighbours: int = 100) -> DataFrame:
+def propagate_labels(
+    edges: DataFrame, iterations: int = 10, max_voter_neighbours: int = 100, initial: DataFrame | None = None
+) -> DataFrame:
     """Each ``id`` that has a neighbour, with its ``community`` by label propagation and that one's ``members``.
 
     All vertices at once take the label with most votes, the smallest on a tie, so the result is repeatable. A
     vertex votes for itself and for its neighbours, except that a hub votes only for itself: its label would
-    otherwise swallow every community.
+    otherwise swallow every community. Each starts with its own id, or with its ``community`` in ``initial``.
     """
     links = materialize(both_ways(edges))
     vertices = materialize(neighbour_counts(links))
     voters = vertices.where(F.col("neighbours") <= max_voter_neighbours).select(F.col("id").alias("src"))
     ballots = join_lookup(links, voters, "src", "left_semi").union(vertices.select("id", "id"))
 
-    labels = ScratchTable(vertices.select("id", F.col("id").alias("community")))
+    labels = ScratchTable(vertices.select("id", F.col("id").alias("community")) if initial is None else initial)
     winner = F.min(F.struct(-F.col("count"), "community"))["community"].alias("community")
     with indexed(ballots) as graph:
 
@@ -37,6 +39,12 @@ def propagate_labels(edges: DataFrame, iterations: int = 10, max_voter_neighbour
     return join_lookup(labels.rows, sizes, "community").select("id", "community", "members")
 
 
+def connected_pieces(edges: DataFrame, assignment: DataFrame) -> DataFrame:
+    """Split each ``community`` into the pieces that its inner edges hold together, named after their smallest id."""
+    inner = with_ends(edges, assignment, "community").where(F.col("src_community") == F.col("dst_community"))
+    return connected_components(inner, assignment).withColumnRenamed("component", "community")
+
+
 def modularity(links: DataFrame, assignment: DataFrame) -> DataFrame:
     """One row with the ``modularity`` of an assignment of ``id`` to ``community``, for links held both ways."""
     is_inner = F.col("src_community") == F.col("dst_community")
@@ -67,9 +75,7 @@ def modularity_communities(
     def follow(higher: DataFrame, lower: DataFrame) -> DataFrame:
         return join_lookup(lower.toDF("id", "part"), higher.toDF("part", "community"), "part").drop("part")
 
-    assignment = materialize(reduce(follow, reversed(groupings)))
-    inner = with_ends(links, assignment, "community").where(F.col("src_community") == F.col("dst_community"))
-    communities = materialize(connected_components(inner, assignment).withColumnRenamed("component", "community"))
+    communities = materialize(connected_pieces(links, materialize(reduce(follow, reversed(groupings)))))
     return communities.withColumn("modularity", modularity(links, communities).scalar())
 
 

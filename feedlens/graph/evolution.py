@@ -3,17 +3,30 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.graph.communities import propagate_labels
+from feedlens.graph.communities import connected_pieces, propagate_labels
+from feedlens.graph.edges import vertices_of
+from feedlens.plans.joins import join_lookup
 from feedlens.plans.workspace import ScratchTable, materialize
 
 
-def weekly_communities(edges: DataFrame) -> DataFrame:
+def weekly_communities(edges: DataFrame, weekly_iterations: int = 3, max_voter_neighbours: int = 30) -> DataFrame:
     """``week``, ``id``, ``community`` and ``members`` for edges that carry the date ``week``.
 
-    A vertex is a different one in each week, so all weeks are clustered side by side in one run.
+    One week's graph is so sparse that clustering it from scratch gives other groups every week by chance alone. So
+    each week starts from the communities of the whole period, and its own links then move vertices between them and
+    cut them into connected pieces. A vertex is a different one in each week, so all weeks run side by side.
     """
-    apart = edges.select(*(F.struct("week", F.col(end).alias("id")).alias(end) for end in ("src", "dst")))
-    return propagate_labels(apart).select("id.week", "id.id", F.col("community.id").alias("community"), "members")
+
+    def in_week(column: str) -> Column:
+        return F.struct("week", F.col(column).alias("id")).alias(column)
+
+    edges = materialize(edges.where(F.col("src") != F.col("dst")).select("week", "src", "dst").distinct())
+    apart = edges.select(in_week("src"), in_week("dst"))
+    overall = propagate_labels(edges, max_voter_neighbours=max_voter_neighbours)
+    initial = join_lookup(vertices_of(apart).select("id.*"), overall, "id").select(in_week("id"), in_week("community"))
+    labels = materialize(propagate_labels(apart, weekly_iterations, max_voter_neighbours, initial))
+    pieces = connected_pieces(apart, labels)
+    return pieces.select("id.week", "id.id", F.col("community.id").alias("community"), "members")
 
 
 def track_communities(

@@ -1,11 +1,12 @@
-"""The volume of tweets over time."""
+"""The volume of posts over time."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions.times import HOUR, interval_number, utc_day
+from feedlens.functions.times import HOUR, MICROS, interval_number, micros_between, utc_day
 from feedlens.operators.tweets import is_retweet, timed, tweets_and_authors
 from feedlens.plans.joins import join_lookup
+from feedlens.plans.ranking import running_totals
 from feedlens.plans.rows import explode_range
 from feedlens.plans.workspace import ScratchTable
 
@@ -45,3 +46,31 @@ def local_time_activity(tweets: DataFrame, users: DataFrame) -> DataFrame:
     weekday = F.weekday(utc_day(local)) + 1
     hour = F.pmod(interval_number(local, HOUR), F.lit(24)).cast("int")
     return rows.groupBy(weekday.alias("weekday"), hour.alias("hour")).agg(*tweets_and_authors())
+
+
+def feed_outages(statuses: DataFrame, longer_than_seconds: int = 60) -> DataFrame:
+    """The silences of the feed, and how many statuses posted during each were ``delivered_later``.
+
+    A silence with none is a hole in the record. Arrivals are first reduced to the first and last of each interval
+    as long as the threshold, because no longer silence can lie inside one.
+    """
+    intervals = statuses.groupBy(interval_number("arrival_ts", longer_than_seconds).alias("interval"))
+    busy = intervals.agg(F.min("arrival_ts").alias("resumed_at"), F.max("arrival_ts").alias("silent_from"))
+    busy, _ = running_totals(busy, ["interval"], position=F.lit(1))
+    silences = (
+        busy.select((F.col("position") + 1).alias("position"), "silent_from")
+        .join(busy.select("position", "resumed_at"), "position")
+        .select("silent_from", "resumed_at", (micros_between("silent_from", "resumed_at") / MICROS).alias("seconds"))
+        .where(F.col("seconds") > longer_than_seconds)
+    )
+
+    bounds = (interval_number(end, longer_than_seconds) for end in ("silent_from", "resumed_at"))
+    covered = silences.withColumn("interval", F.explode(F.sequence(*bounds)))
+    posted = statuses.select("id", "created_at", interval_number("created_at", longer_than_seconds).alias("interval"))
+    backlog = (
+        join_lookup(posted, covered, "interval")
+        .where((F.col("created_at") > F.col("silent_from")) & (F.col("created_at") < F.col("resumed_at")))
+        .groupBy("silent_from")
+        .agg(F.count_distinct("id").alias("delivered_later"))
+    )
+    return silences.join(backlog, "silent_from", "left").fillna({"delivered_later": 0})

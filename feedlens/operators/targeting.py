@@ -1,4 +1,4 @@
-"""Signs of harassment in who addresses whom: one sender who keeps at it, or many senders at once."""
+"""Signs of harassment in who addresses whom: one sender who keeps at it, many at once, or a whole community."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +10,9 @@ from feedlens.plans.joins import join_lookup
 from feedlens.plans.rows import one_row_each
 from feedlens.plans.workspace import materialize
 
+# The standard deviations either side of the mean that hold 95% of a normal distribution.
+_Z_95 = 1.96
+
 
 def addressed(tweets: DataFrame, users: DataFrame) -> DataFrame:
     """The mentions that senders wrote themselves to someone else, with the tweet's ``id`` and ``posted_at``."""
@@ -87,3 +90,39 @@ def _senders_per_window(edges: DataFrame, width: int) -> DataFrame:
         .where("is_edge")
         .select("dst", "start", "senders")
     )
+
+
+def community_hostility(
+    tweets: DataFrame, users: DataFrame, labels: DataFrame, communities: DataFrame, min_labelled: int = 10
+) -> DataFrame:
+    """How hostile each community's hand-labelled tweets are, and whether their attacks aim inside it or outside.
+
+    ``communities`` has one row per ``user_id`` with its ``community`` and ``members``. ``share_at_least`` is the
+    lower end of the 95% Wilson interval around ``hostile_share``; unlike the share, it is fit to rank communities
+    with few and with many labels together. The targets are the distinct other accounts that hostile tweets mention.
+    """
+    labelled = join_lookup(tweets.select("id", "user_id", "text"), labels.withColumnRenamed("tweet_id", "id"), "id")
+    labelled = materialize(join_lookup(labelled, communities, "user_id"))
+    is_hostile = F.col("hostile") == 1
+    counts = labelled.groupBy("community", "members").agg(
+        F.count_distinct("id").alias("labelled"), F.count_distinct(F.when(is_hostile, F.col("id"))).alias("hostile")
+    )
+
+    attacks = mention_edges(labelled.where(is_hostile), users, ["community"]).where(F.col("src") != F.col("dst"))
+    homes = communities.select(F.col("user_id").alias("dst"), F.col("community").alias("home"))
+    is_inside = F.col("home").eqNullSafe(F.col("community"))
+    targets = (
+        join_lookup(attacks.select("community", "dst").distinct(), homes, "dst", "left")
+        .groupBy("community")
+        .agg(F.count_if(is_inside).alias("targets_inside"), F.count_if(~is_inside).alias("targets_outside"))
+    )
+
+    size, hostile = F.col("labelled"), F.col("hostile")
+    margin = _Z_95 * F.sqrt(hostile * (1 - hostile / size) + _Z_95**2 / 4)
+    return (
+        counts.where(size >= min_labelled)
+        .withColumn("hostile_share", hostile / size)
+        .withColumn("share_at_least", F.greatest((hostile + _Z_95**2 / 2 - margin) / (size + _Z_95**2), F.lit(0.0)))
+        .join(targets, "community", "left")
+        .fillna(0)
+    )

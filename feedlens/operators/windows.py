@@ -56,22 +56,34 @@ def count_panes(uses: DataFrame) -> DataFrame:
 def top_hashtags(
     panes: DataFrame, window: SlidingWindow, length: int = 10, first: int | None = None, last: int | None = None
 ) -> DataFrame:
-    """The most used hashtags of the windows numbered ``first`` to ``last``, or of all, with ``cnt`` and ``rank``.
+    """The most used hashtags of the windows numbered ``first`` to ``last``, or of all, with ``cnt`` and ``rank``."""
+    enters = F.greatest(F.col("pane") + 1, F.lit(first))
+    leaves = F.least(F.col("pane") + window.span, F.lit(last))
+    held = panes.where(F.isnotnull("hashtag") & (enters <= leaves)).withColumns({"enters": enters, "leaves": leaves})
+    # A stream that keeps up asks for only a window or two at a time.
+    is_few = first is not None and last is not None and last - first < _BLOCKS_PER_WINDOW
+    if is_few or window.span <= _BLOCKS_PER_WINDOW:
+        per_window = held.withColumn("end", F.explode(F.sequence("enters", "leaves")))
+        counts = per_window.groupBy("end", "hashtag").agg(F.sum("uses").alias("cnt"))
+    else:
+        counts = _count_contenders(held, window.span // _BLOCKS_PER_WINDOW, length, first, last)
+    ranked = top_per_group(counts, ["end"], largest_first("cnt", "hashtag"), length)
+    return ranked.select(window.end_time(F.col("end")), "hashtag", "cnt", "rank")
+
 
-    Most hashtags are never near the top, so they are ruled out for a block of windows at a time. Throughout a
-    block, a hashtag has at least the uses that all its windows hold and at most those that any holds. One whose
-    most is below the least of ``length`` others cannot be listed; only the rest are counted window by window.
+def _count_contenders(held: DataFrame, size: int, length: int, first: int | None, last: int | None) -> DataFrame:
+    """The ``cnt`` per window ``end`` of every ``hashtag`` that can be among its ``length`` most used.
+
+    Most hashtags are never near the top, so they are ruled out for a block of ``size`` windows at a time. Throughout
+    a block, a hashtag has at least the uses that all its windows hold and at most those that any holds. One whose
+    most ranks below the least of ``length`` others cannot be listed; only the rest are counted window by window.
     """
-    size = max(1, window.span // _BLOCKS_PER_WINDOW)
     enters, leaves, block = F.col("enters"), F.col("leaves"), F.col("block")
     block_first = F.greatest(block * size, F.lit(first))
     block_last = F.least(block * size + (size - 1), F.lit(last))
     is_throughout = (enters <= block_first) & (leaves >= block_last)
     bounds = (
-        panes.withColumn("enters", F.greatest(F.col("pane") + 1, F.lit(first)))
-        .withColumn("leaves", F.least(F.col("pane") + window.span, F.lit(last)))
-        .where(F.isnotnull("hashtag") & (enters <= leaves))
-        .withColumn("block", F.explode(F.sequence(F.floor(enters / size), F.floor(leaves / size))))
+        held.withColumn("block", F.explode(F.sequence(F.floor(enters / size), F.floor(leaves / size))))
         .groupBy("block", "hashtag")
         .agg(
             F.sum("uses").alias("most"),
@@ -80,20 +92,22 @@ def top_hashtags(
             F.collect_list(F.when(~is_throughout, F.struct(enters, leaves, "uses"))).alias("passing"),
         )
     )
-    surest = top_per_group(bounds, ["block"], [F.desc("least")], length)
-    bars = surest.where(F.col("rank") == length).select("block", F.col("least").alias("bar"))
+    surest = top_per_group(bounds, ["block"], largest_first("least", "hashtag"), length)
+    bars = surest.where(F.col("rank") == length).select("block", _standing("least").alias("bar"))
 
     def add_if_held(total: Column, pane: Column) -> Column:
         return F.when(F.col("end").between(pane["enters"], pane["leaves"]), total + pane["uses"]).otherwise(total)
 
-    counts = (
-        join_lookup(bounds, bars, "block", "left")
-        .where(F.col("most") >= F.coalesce("bar", F.lit(0)))
-        .withColumn("end", F.explode(F.sequence(block_first, block_last)))
-        .select("end", "hashtag", F.aggregate("passing", "least", add_if_held).alias("cnt"))
-    )
-    ranked = top_per_group(counts.where(F.col("cnt") > 0), ["end"], largest_first("cnt", "hashtag"), length)
-    return ranked.select(window.end_time(F.col("end")), "hashtag", "cnt", "rank")
+    clears_bar = F.isnull("bar") | (_standing("most") <= F.col("bar"))
+    contenders = join_lookup(bounds, bars, "block", "left").where(clears_bar)
+    per_window = contenders.withColumn("end", F.explode(F.sequence(block_first, block_last)))
+    counts = per_window.select("end", "hashtag", F.aggregate("passing", "least", add_if_held).alias("cnt"))
+    return counts.where(F.col("cnt") > 0)
+
+
+def _standing(count: str) -> Column:
+    """A value that is the smaller the higher a hashtag would rank with this count."""
+    return F.struct((-F.col(count)).alias("behind"), "hashtag")
 
 
 def count_changes(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.operators import accounts, activity, places, reports
-from feedlens.queries.sql_parts import POSTS, TIMED_POSTS, parsed_time
+from feedlens.queries.sql_parts import FEED, POSTS, TIMED_POSTS, parsed_time
 from feedlens.sources.dataset import Dataset
 
 
@@ -58,6 +58,20 @@ SELECT *, avg(tweets) OVER (ORDER BY hour_start ROWS 23 PRECEDING) AS trailing_m
 """
 
 
+def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the feed fell silent for over a minute, and how much of what was posted meanwhile came later."""
+    return activity.feed_outages(Dataset(spark, data_dir).statuses)
+
+
+FEED_OUTAGES_SQL = f"""
+WITH feed AS {FEED},
+gaps AS (SELECT lag(arrival_ts) OVER (ORDER BY arrival_ts) AS silent_from, arrival_ts AS resumed_at FROM feed),
+silences AS (SELECT *, (epoch_us(resumed_at) - epoch_us(silent_from)) / 1e6 AS seconds FROM gaps WHERE seconds > 60)
+SELECT silences.*, count(DISTINCT id) AS delivered_later
+FROM silences LEFT JOIN feed ON created_at > silent_from AND created_at < resumed_at GROUP BY ALL
+"""
+
+
 def local_time_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tweets per weekday and hour on their authors' own clocks."""
     data = Dataset(spark, data_dir)

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.functions.times import utc_week
 from feedlens.graph import centrality, cohesion, communities, components, evolution, paths
-from feedlens.operators import topics
+from feedlens.operators import targeting, topics
 from feedlens.operators.mentions import mention_edges
 from feedlens.operators.tweets import timed
 from feedlens.plans.ranking import largest_first, top
 from feedlens.plans.workspace import materialize
-from feedlens.queries.sql_parts import HAS_TERM, LINKS
+from feedlens.queries.sql_parts import HAS_TERM, LINKS, edges_of
 from feedlens.sources.dataset import Dataset
 from feedlens.sources.sinks import write_table
 
@@ -84,6 +84,31 @@ FROM counts JOIN totals USING (community)
 """
 
 
+def community_hostility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which communities post hostile tweets, by the hand labels, and whether they attack their own or others."""
+    data = Dataset(spark, data_dir)
+    assignment = _per_account(communities.propagate_labels(_edges(spark, data_dir)))
+    return targeting.community_hostility(data.tweets, data.users, data.tweet_labels, assignment)
+
+
+COMMUNITY_HOSTILITY_SQL = f"""
+WITH communities AS ({MENTION_COMMUNITIES_SQL}),
+posts AS (SELECT * FROM tweets JOIN tweet_labels ON tweet_id = id JOIN communities USING (user_id)),
+counts AS (
+    SELECT community, members, count(DISTINCT id) AS n, count(DISTINCT id) FILTER (hostile = 1) AS k, k / n AS p
+    FROM posts GROUP BY community, members HAVING n >= 10),
+attacks AS (
+    SELECT sent.community, dst, sent.community = target.community AS is_inside
+    FROM {edges_of("posts")} sent JOIN communities target ON target.user_id = dst WHERE hostile = 1 AND src <> dst)
+SELECT community, members, n AS labelled, k AS hostile, p AS hostile_share,
+    (p + 1.96 ** 2 / (2 * n) - 1.96 * sqrt(p * (1 - p) / n + 1.96 ** 2 / (4 * n * n))) / (1 + 1.96 ** 2 / n)
+        AS share_at_least,
+    count(DISTINCT dst) FILTER (is_inside) AS targets_inside,
+    count(DISTINCT dst) FILTER (NOT is_inside) AS targets_outside
+FROM counts LEFT JOIN attacks USING (community) GROUP BY community, members, n, k, p
+"""
+
+
 def modularity_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's community in a grouping with many more inner links than chance would give."""
     return _per_account(communities.modularity_communities(_edges(spark, data_dir)))

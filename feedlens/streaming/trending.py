@@ -26,6 +26,7 @@ class _HashtagWindows(StreamJob):
         self.slack = slack
         self.published = BatchTable(spark, f"{output}/windows", schema)
         self.panes = BatchTable(spark, f"{output}/state", "pane bigint, hashtag string, uses bigint")
+        self._first_open_in: dict[int, int] = {}
 
     @abstractmethod
     def _summarize(self, panes: DataFrame, first: int | None, last: int | None) -> DataFrame:
@@ -40,7 +41,7 @@ class _HashtagWindows(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         carried = self.panes.read_latest(before=batch_id)
-        first = self._first_open(carried)
+        first = self._first_open_in.pop(batch_id, None) or self._first_open(carried)
         if first is not None:
             # One pane more than the window holds, because its leaving is a change to publish.
             carried = carried.where(F.col("pane") >= first - self.window.span - 1)
@@ -48,6 +49,9 @@ class _HashtagWindows(StreamJob):
         last = self.panes.write(count_panes(carried.union(batch)), batch_id, last=F.max("pane") - self.slack)["last"]
         self.published.write(self._summarize(self.panes.read_batches([batch_id]), first, last), batch_id)
         self.panes.forget_before(batch_id - 1)
+        if last is not None:
+            # Spares the next batch of this run a look at the state.
+            self._first_open_in[batch_id + 1] = last + 1
 
     def result(self) -> DataFrame:
         """The published windows, and the open ones as they will be if nothing more arrives."""

@@ -2,6 +2,7 @@
 
 import itertools
 from collections import Counter
+from datetime import UTC
 
 import pytest
 from hypothesis import given
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 from feedlens import schemas
 from feedlens.operators import accounts, conversations, expressions, mentions, reports, statuses, targeting, windows
 from feedlens.operators.archive import merge_tweets
-from tests.support import assert_rows, at, date_text, status, table
+from tests.support import START, assert_rows, at, date_text, status, table
 
 
 def tweets(spark, *rows):
@@ -108,6 +109,10 @@ def test_panes_equal_counting_every_window(spark, uses):
     best = {end: sorted(found.items(), key=lambda item: (-item[1], item[0]))[:2] for end, found in counts.items()}
     ranked = [(at(end), *item, rank) for end, items in best.items() for rank, item in enumerate(items, 1)]
     assert_rows(windows.top_hashtags(panes, window, length=2), ranked)
+    origin = int(START.replace(tzinfo=UTC).timestamp()) // 2
+    for first, last in [(30, 32), (13, 58)]:
+        part = [row for row in ranked if at(2 * first) <= row[0] <= at(2 * last)]
+        assert_rows(windows.top_hashtags(panes, window, 2, origin + first, origin + last), part)
 
     changes = [
         (tag, at(end), now[tag], now[tag] - before[tag])
