@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import typing
 from collections.abc import Callable, Sequence
 
@@ -64,6 +65,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     if not all("=" in setting for setting in settings):
         parser.error("--conf takes KEY=VALUE")
 
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("feedlens").setLevel(logging.INFO)
     result = function(create_session(master, dict(setting.split("=", 1) for setting in settings)), **arguments)
     if isinstance(result, DataFrame) and show:
         result.show(show, truncate=80)

@@ -11,6 +11,7 @@ from feedlens.operators.archive import merge_tweets
 from feedlens.schemas import TWEETS
 from feedlens.sources import delimited, quoted
 from feedlens.sources.dataset import Dataset
+from feedlens.sources.filesystem import claim_output
 from feedlens.sources.lines import read_lines, write_lines
 from feedlens.sources.sinks import BatchTable
 
@@ -49,6 +50,7 @@ def compact_archive(spark: SparkSession, tweets: str, output: str, day: str | No
     Under ``<output>/tweets`` only the days that the input has rows for are replaced, or only ``day`` (YYYY-MM-DD),
     so the input must hold those days in full. Rows of unknown time are kept under the null day.
     """
+    claim_output(spark, output, "compact_archive")
     rows = _read_tweets(spark, tweets).withColumn("day", utc_day(parse_date_text("created_at")))
     if day:
         rows = rows.where(F.col("day") == F.to_date(F.lit(day)))
@@ -75,6 +77,7 @@ def export_delimited(spark: SparkSession, data_dir: str, output: str) -> DataFra
 
     Returns each record as ``entity`` and ``line``. The format is lossy: commas and line breaks in values stay bare.
     """
+    claim_output(spark, output, "export_delimited")
     records = []
     for entity, table in _tables(spark, data_dir).items():
         lines = delimited.serialize(table)

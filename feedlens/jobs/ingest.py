@@ -4,15 +4,20 @@ The ingest jobs write two new tables under ``output``: the typed rows as ``accep
 other line with its reason as ``rejected``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens import schemas
-from feedlens.plans.workspace import scratch_path
+from feedlens.plans.workspace import observe, scratch_path
 from feedlens.sources import delimited, quoted
 from feedlens.sources.lines import read_lines
 from feedlens.sources.sinks import write_table
 
+_log = logging.getLogger(__name__)
+
 
 def scan_tweets(spark: SparkSession, tweet_files: str) -> DataFrame:
     """Read raw tweet files leniently: one row per line, with null for what is missing or unreadable."""
@@ -24,29 +29,46 @@ def scan_users(spark: SparkSession, user_files: str) -> DataFrame:
     return delimited.scan(read_lines(spark, user_files), schemas.RAW_USERS)
 
 
-def _store(lines: delimited.Validated, output: str | None) -> DataFrame:
-    output = output or scratch_path(lines.accepted.sparkSession, "ingest")
-    write_table(lines.rejected, f"{output}/rejected")
-    return write_table(lines.accepted, f"{output}/accepted")
+def _counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
+    return observe(rows, lines=F.count("*"))
+
+
+def _ingest(
+    spark: SparkSession, files: str, validate: Callable[[DataFrame], delimited.Validated], output: str | None
+) -> DataFrame:
+    """Write both tables, and check from counts taken on the way that every line is in one of them."""
+    output = output or scratch_path(spark, "ingest")
+    lines = read_lines(spark, files)
+    counted_lines, read = _counted(lines)
+    rejected, refused = _counted(validate(counted_lines).rejected)
+    accepted, taken = _counted(validate(lines).accepted)
+    write_table(rejected, f"{output}/rejected")
+    table = write_table(accepted, f"{output}/accepted")
+
+    total, good, bad = (observation.get["lines"] for observation in (read, taken, refused))
+    if good + bad != total:
+        raise RuntimeError(f"{files} changed while being read: {total} lines, but {good} accepted and {bad} rejected")
+    _log.info("%s: %d lines, %d accepted, %d rejected, kept in %s/rejected", files, total, good, bad, output)
+    return table
 
 
 def ingest_tweets(
     spark: SparkSession, tweet_files: str, output: str | None = None, null_token: str | None = None
 ) -> DataFrame:
     """Validate raw tweet files strictly and write them as a typed table."""
-    return _store(delimited.validate(read_lines(spark, tweet_files), schemas.TWEETS, null_token), output)
+    return _ingest(spark, tweet_files, lambda lines: delimited.validate(lines, schemas.TWEETS, null_token), output)
 
 
 def ingest_users(
     spark: SparkSession, user_files: str, output: str | None = None, null_token: str | None = None
 ) -> DataFrame:
     """Validate raw user files strictly and write them as a typed table."""
-    return _store(delimited.validate(read_lines(spark, user_files), schemas.USERS, null_token), output)
+    return _ingest(spark, user_files, lambda lines: delimited.validate(lines, schemas.USERS, null_token), output)
 
 
 def ingest_places(spark: SparkSession, place_files: str, output: str | None = None) -> DataFrame:
     """Validate quoted place files and write them as a table."""
-    return _store(quoted.validate(read_lines(spark, place_files), schemas.PLACES), output)
+    return _ingest(spark, place_files, lambda lines: quoted.validate(lines, schemas.PLACES), output)
 
 
 def quarantine(spark: SparkSession, tweet_files: str, user_files: str, output: str | None = None) -> DataFrame:

@@ -1,5 +1,7 @@
 """Train and apply the models. Each job reads a folder of tables and writes new tables under ``output``."""
 
+import logging
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +12,8 @@ from feedlens.plans.workspace import materialize
 from feedlens.sources.dataset import Dataset
 from feedlens.sources.sinks import write_table
 
+_log = logging.getLogger(__name__)
+
 
 def train_hostility(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     """Learn hostility from the hand labels; write the ``model``, the ``scores`` of all tweets and their ``quality``."""
@@ -17,7 +21,8 @@ def train_hostility(spark: SparkSession, data_dir: str, output: str) -> DataFram
     examples = materialize(hostility.labelled_texts(data.tweets, data.tweet_labels))
     model = hostility.train(examples, f"{output}/model")
     scores = write_table(hostility.score(model, examples).drop("text"), f"{output}/scores")
-    write_table(hostility.quality(scores), f"{output}/quality")
+    quality = write_table(hostility.quality(scores), f"{output}/quality")
+    _log.info("on the test tweets: %s", quality.first().asDict())
     return scores.select("id", "split", "score")
 
 
@@ -45,7 +50,8 @@ def predict_mentions(
     past, new_pairs = links.split_by_time(mention_edges(timed(data.tweets), data.users, ["posted_at"]), held_out_days)
     forecast = links.forecast(past, length)
     predictions = write_table(forecast.predictions, f"{output}/predictions")
-    write_table(links.hits(links.Forecast(predictions, forecast.baseline), new_pairs), f"{output}/hits")
+    hits = write_table(links.hits(links.Forecast(predictions, forecast.baseline), new_pairs), f"{output}/hits")
+    _log.info("hits in the held-out days: %s", dict(hits.select("method", "hits").take(2)))
     return predictions
 
 

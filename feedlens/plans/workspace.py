@@ -8,16 +8,14 @@ import os
 import tempfile
 import uuid
 from typing import Any
-from weakref import WeakKeyDictionary
 
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from feedlens.sources.filesystem import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_run_folders: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
+_run_folders: dict[str, OwnFolder] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,12 +31,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path in this application's own part of the shared folder, which is removed when the application ends."""
-    context = spark.sparkContext
-    if context not in _run_folders:
-        run_folder = OwnFolder(spark, f"{shared_folder(spark).rstrip('/')}/feedlens-{uuid.uuid4().hex}")
-        run_folder.keep_until_exit()
-        _run_folders[context] = run_folder.path
-    return f"{_run_folders[context]}/{label}-{uuid.uuid4().hex[:12]}"
+    shared = shared_folder(spark).rstrip("/")
+    if shared not in _run_folders:
+        _run_folders[shared] = OwnFolder(spark, f"{shared}/feedlens-{uuid.uuid4().hex}")
+        _run_folders[shared].keep_until_exit()
+    return f"{_run_folders[shared].path}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def observe(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:

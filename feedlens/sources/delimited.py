@@ -50,7 +50,8 @@ def validate(
         text = F.get("fields", index)
         return text if null_token is None else F.when(text == null_token, "").otherwise(text)
 
-    split = lines.select("line", F.split(F.rtrim("line", F.lit(",")), ",", len(schema) + 1).alias("fields"))
+    trimmed = F.expr("trim(TRAILING ',' FROM line)")
+    split = lines.select("line", F.split(trimmed, ",", len(schema) + 1).alias("fields"))
     values = {field.name: strict_value(field_at(index), field.dataType) for index, field in enumerate(schema)}
     values |= {name: F.nullifzero(values[name]) for name in required}
     parsed = compute_once(split, is_complete=F.size("fields") >= len(schema), **values)

@@ -7,6 +7,7 @@ from feedlens.functions.times import parse_date_text
 from feedlens.plans.rows import compute_once
 from feedlens.schemas import JSON_STATUSES, STATUSES
 from feedlens.sources.delimited import Validated
+from feedlens.sources.lines import landing_reader
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -17,7 +18,7 @@ def stream_statuses(spark: SparkSession, source: str, source_format: str = "parq
     JSON lines that are no status are passed over here; ``streaming.ingest.FeedIngest`` quarantines them.
     """
     if source_format == "parquet":
-        return spark.readStream.schema(STATUSES).parquet(source, recursiveFileLookup=True)
+        return landing_reader(spark).schema(STATUSES).parquet(source)
     if source_format == "json":
         return split_statuses(parse_json_lines(stream_json_lines(spark, source))).accepted
     raise ValueError(f"the feed is read from 'parquet' or 'json' files, not {source_format!r}")
@@ -25,7 +26,7 @@ def stream_statuses(spark: SparkSession, source: str, source_format: str = "parq
 
 def stream_json_lines(spark: SparkSession, source: str) -> DataFrame:
     """Each ``line`` of the files that land in ``source``, with the time its file was written as ``arrival_ts``."""
-    files = spark.readStream.text(source, recursiveFileLookup=True)
+    files = landing_reader(spark).text(source)
     return files.select(F.col("value").alias("line"), F.col("_metadata.file_modification_time").alias("arrival_ts"))
 
 

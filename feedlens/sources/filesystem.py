@@ -26,6 +26,20 @@ def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
     return [marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or []]
 
 
+def claim_output(spark: SparkSession, folder: str, job: str) -> None:
+    """Mark a new or empty folder as the output of a job that replaces its earlier results, and refuse any other.
+
+    A mistyped path then cannot make the job overwrite data that it did not write.
+    """
+    file_system, location = _resolve(spark, folder)
+    _, marker = _resolve(spark, f"{folder}/_{job}")
+    if file_system.exists(marker):
+        return
+    if file_system.exists(location) and file_system.listStatusIterator(location).hasNext():
+        raise FileExistsError(f"{folder} is neither empty nor an earlier output of {job}")
+    file_system.createNewFile(marker)
+
+
 class OwnFolder:
     """A folder that this process is about to make. No other kind can be removed through this module."""
 

@@ -1,6 +1,7 @@
 """Headerless UTF-8 text files as tables with the column ``line``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -8,9 +9,15 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, recursiveFileLookup=True).toDF("line")
 
 
+def landing_reader(spark: SparkSession) -> DataStreamReader:
+    """A stream reader for all files that land under a folder."""
+    # By default Spark passes over a file that is a week older than the newest, as one moved in late may well be.
+    return spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+
+
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the files that land under a folder, each file once."""
-    return spark.readStream.text(folder, recursiveFileLookup=True).toDF("line")
+    return landing_reader(spark).text(folder).toDF("line")
 
 
 def write_lines(lines: DataFrame, folder: str, mode: str = "errorifexists") -> None:

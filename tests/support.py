@@ -61,8 +61,12 @@ def _is_close(one: object, other: object) -> bool:
 
 
 def assert_rows(actual: DataFrame, expected: Iterable[Sequence]) -> None:
+    assert_same_rows(actual.collect(), expected)
+
+
+def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """The same rows as often, in any order, with floats equal to nine digits."""
-    found = sorted(map(tuple, actual.collect()), key=_sort_key)
+    found = sorted(map(tuple, actual), key=_sort_key)
     wanted = sorted(map(tuple, expected), key=_sort_key)
     for one, other in zip(found, wanted):
         assert len(one) == len(other) and all(map(_is_close, one, other)), f"found {one}, wanted {other}"

@@ -1,6 +1,7 @@
 """The entry points and the command line, on files. All posts and profiles here are made up for the tests."""
 
 import json
+import os
 from datetime import date
 from pathlib import Path
 
@@ -112,6 +113,21 @@ def test_a_second_export_replaces_the_first(spark, odd_dir, tmp_path):
     assert read_lines(spark, f"{tmp_path}/export").count() == 1
 
 
+def test_jobs_that_replace_their_output_refuse_a_folder_of_other_data(spark, odd_dir, tmp_path):
+    precious = Path(write_file(tmp_path / "tweets" / "batch=0" / "part-0", "precious"))
+    with pytest.raises(FileExistsError):
+        archive.export_delimited(spark, odd_dir, str(tmp_path))
+    with pytest.raises(FileExistsError):
+        archive.compact_archive(spark, f"{odd_dir}/tweets.parquet", str(tmp_path))
+    assert precious.exists()
+
+
+def test_a_recorded_feed_may_be_a_folder_of_files(spark, tmp_path):
+    data = Dataset(spark, str(tmp_path))
+    table(spark, schemas.STATUSES, [status(n, n, "estupro") for n in range(9)]).write.parquet(data.path("statuses"))
+    assert live.collect(spark, data.feed_source, f"{tmp_path}/out", once=True).result().count() == 9
+
+
 def test_a_quoted_export_that_loses_values_fails(spark, odd_dir, tmp_path, monkeypatch):
     serialize = quoted.serialize
     monkeypatch.setattr(quoted, "serialize", lambda rows: serialize(rows.fillna("")))
@@ -128,7 +144,8 @@ def test_a_refresh_reads_only_new_files_and_credits_late_names(spark, tmp_path):
     assert_rows(refresh(), [("ana", 2), (None, 2)])
 
     write_file(tmp_path / "tweets" / "1.csv", *[tweet_line(1, 7)] * 50)
-    write_file(tmp_path / "tweets" / "2.csv", tweet_line(4, 7))
+    long_ago = (DAY, DAY)
+    os.utime(write_file(tmp_path / "tweets" / "2.csv", tweet_line(4, 7)), long_ago)
     write_file(tmp_path / "users" / "2.csv", user_line(7, ""), user_line(7, "nova"), user_line(8, "ana"))
     expected = [("ana", 4), (None, 3), ("nova", 3)]
     assert_rows(refresh(), expected)

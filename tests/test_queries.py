@@ -1,11 +1,14 @@
 """Every query that has SQL returns what the SQL does: on sample tables, on awkward ones and on empty ones."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 import pytest
+from pyspark.sql import Row
 
 from feedlens.catalog import all_queries
-from tests.support import assert_rows, run_sql
+from tests.support import assert_same_rows, run_sql
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if query.sql]
@@ -14,22 +17,44 @@ WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
 UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|CollectLimit")
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_query_equals_its_sql(spark, data_dir, name):
-    result = QUERIES[name].run(spark, data_dir)
-    stated = run_sql(data_dir, QUERIES[name].sql)
-    assert result.columns == [column[0] for column in stated.description]
-    expected = stated.fetchall()
-    assert expected, "a comparison of empty results shows nothing"
-    assert_rows(result, expected)
-    assert not UNSCALABLE.search(result._jdf.queryExecution().executedPlan().toString())
+class Outcome(NamedTuple):
+    columns: list[str]
+    rows: list[Row]
+    plan: str
+
+
+@pytest.fixture(scope="module")
+def folders(sample_dir, odd_dir, empty_dir):
+    return {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, folders):
+    """The selected queries, run a few at a time in sessions of their own: one small query leaves most cores idle."""
+
+    def run(name, tables):
+        result = QUERIES[name].run(spark.newSession(), folders[tables])
+        return Outcome(result.columns, result.collect(), result._jdf.queryExecution().executedPlan().toString())
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_equals_its_sql_on_empty_tables(spark, empty_dir, name):
-    assert_rows(QUERIES[name].run(spark, empty_dir), run_sql(empty_dir, QUERIES[name].sql).fetchall())
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+def test_query_equals_its_sql(outcomes, folders, name, tables):
+    outcome = outcomes[name, tables].result()
+    stated = run_sql(folders[tables], QUERIES[name].sql)
+    assert outcome.columns == [column[0] for column in stated.description]
+    expected = stated.fetchall()
+    assert expected or tables == "empty", "a comparison of empty results shows nothing"
+    assert_same_rows(outcome.rows, expected)
+    assert not UNSCALABLE.search(outcome.plan)
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)
-def test_query_finds_nothing_in_empty_tables(spark, empty_dir, name):
-    assert QUERIES[name].run(spark, empty_dir).collect() == []
+@pytest.mark.parametrize("tables", ["empty"])
+def test_query_finds_nothing_in_empty_tables(outcomes, name, tables):
+    assert outcomes[name, tables].result().rows == []
