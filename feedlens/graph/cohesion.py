@@ -53,7 +53,8 @@ def core_numbers(edges: DataFrame) -> DataFrame:
 
 def _h_index(graph: EdgeIndex, estimates: DataFrame) -> DataFrame:
     # A vertex sorts a histogram of its neighbours' estimates, which is short even for a hub, not the neighbours.
-    at_least = F.sum("count").over(Window.partitionBy("dst").orderBy(F.desc("estimate")))
+    higher = Window.partitionBy("dst").orderBy(F.desc("estimate")).rowsBetween(Window.unboundedPreceding, 0)
+    at_least = F.sum("count").over(higher)
     histogram = graph.send(estimates).groupBy("dst", "estimate").count()
-    supported = histogram.select(F.col("dst").alias("id"), F.least("estimate", at_least).alias("estimate"))
-    return supported.groupBy("id").agg(F.max("estimate").alias("estimate"))
+    supported = histogram.withColumn("supported", F.least("estimate", at_least))
+    return supported.groupBy("dst").agg(F.max("supported")).toDF("id", "estimate")

@@ -90,6 +90,7 @@ def indexed(edges: DataFrame) -> Iterator[EdgeIndex]:
     else:
         sharded = _with_shard(stored.rows, hubs, lambda shards: F.pmod(F.xxhash64("dst"), shards))
         placed = sharded.repartition(partitions, "src", "shard")
+    placed = placed.sortWithinPartitions("src")
     settings = {
         "spark.sql.shuffle.partitions": partitions,
         # Sizes and skew are settled here, so the iterations need no replanning.

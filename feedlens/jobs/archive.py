@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from feedlens.functions.times import parse_date_text, utc_day
-from feedlens.operators.archive import merge_tweets
+from feedlens.operators.archive import merge_tweets, update_merged
 from feedlens.schemas import TWEETS
 from feedlens.sources import delimited, quoted
 from feedlens.sources.dataset import Dataset
@@ -37,10 +37,12 @@ def merge_archive(spark: SparkSession, tweet_files: str, archive: str, initial:
     that are invalid or have no id go to ``<archive>/rejected``.
     """
     versions = _versions(spark, archive)
-    current = _read_tweets(spark, initial) if initial and not versions.batches() else versions.read_latest()
     captured = delimited.validate(read_lines(spark, tweet_files), TWEETS, required=["id"])
     BatchTable(spark, f"{archive}/rejected", captured.rejected.schema).append(captured.rejected)
-    versions.append(merge_tweets(current, captured.accepted))
+    if initial and not versions.batches():
+        versions.append(merge_tweets(_read_tweets(spark, initial), captured.accepted))
+    else:
+        versions.append(update_merged(versions.read_latest(), captured.accepted))
     return versions.read_latest()
 
 

@@ -19,12 +19,13 @@ from feedlens.operators.windows import SlidingWindow
 from feedlens.plans.ranking import largest_first, top_per_group
 from feedlens.sources.feed import stream_json_lines, stream_statuses
 from feedlens.sources.sinks import BatchTable
-from feedlens.streaming.authors import AuthorSessions, AuthorVolumeRefresh, ProfileUpsert
+from feedlens.streaming.authors import AuthorVolumeRefresh, ProfileUpsert
 from feedlens.streaming.collector import Collector
 from feedlens.streaming.expressions import FrequentExpressions
 from feedlens.streaming.ingest import FeedIngest, FirstDeliveries
 from feedlens.streaming.interactions import MentionDegrees, ReplyJoin, TargetAlerts
 from feedlens.streaming.monitoring import ArrivalCounts, TopicCounts
+from feedlens.streaming.sessions import AuthorSessions
 from feedlens.streaming.trending import SlidingCounts, TrendingHashtags
 
 

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.times import parse_date_text
 from feedlens.operators.mentions import handle_lookup
+from feedlens.plans.joins import join_lookup
 from feedlens.plans.rows import one_row_each
+from feedlens.plans.workspace import materialize
 from feedlens.schemas import TWEETS
 
 
@@ -25,6 +27,17 @@ def merge_tweets(archive: DataFrame, captured: DataFrame) -> DataFrame:
     return merged.select("id", "was_known", "winner.*").select(*TWEETS.names, outcome.alias("outcome"))
 
 
+def update_merged(merged: DataFrame, captured: DataFrame) -> DataFrame:
+    """:func:`merge_tweets` for an archive that has one row per id already.
+
+    Only the captured ids are merged. While these are few enough to broadcast, the archive is not shuffled at all.
+    """
+    captured = materialize(captured)
+    ids = materialize(captured.select("id").distinct())
+    touched, untouched = (join_lookup(merged, ids, "id", how) for how in ("left_semi", "left_anti"))
+    return merge_tweets(touched, captured).union(untouched.select(*TWEETS.names, F.lit("unchanged")))
+
+
 def _checks(rows: DataFrame, checked: Column, **violations: Column) -> DataFrame:
     """One row per named check, all from a single aggregation, also if there are no rows."""
     counts = {"n": checked, **violations}

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.text import ASCII_WORD, UNICODE_WORD, ngrams, tokens, words
 from feedlens.operators.tweets import split_repeated
-from feedlens.plans.sizing import spread
 
 
 def explode_ngrams(
@@ -27,7 +26,7 @@ def common_expressions(
     With the default pattern an accented letter splits a word; pass ``UNICODE_WORD`` to keep it whole.
     """
     single, repeated = (
-        explode_ngrams(spread(rows), ["id"], longer_than, word_pattern, max_words)
+        explode_ngrams(rows, ["id"], longer_than, word_pattern, max_words)
         for rows in split_repeated(tweets.select("id", "text"))
     )
     counts = single.union(repeated.distinct()).groupBy("ngram").agg(F.count("*").alias("cnt"))
@@ -37,7 +36,7 @@ def common_expressions(
 def ngram_frequencies(tweets: DataFrame, longer_than: int = 6, more_than: int = 20) -> DataFrame:
     """The common n-grams of whole words in any script, with their length in words, their tweets and authors."""
     single, repeated = (
-        explode_ngrams(spread(rows), ["id", "user_id"], longer_than)
+        explode_ngrams(rows, ["id", "user_id"], longer_than)
         for rows in split_repeated(tweets.select("id", "user_id", "text"))
     )
     # The rows of one id can name different authors, so there the tweet and its authors are counted apart.

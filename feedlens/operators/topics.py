@@ -76,7 +76,7 @@ def _count_words_by_topics(tweets: DataFrame, lexicon: Lexicon) -> DataFrame:
         return rows.select("id", "topics", F.explode(F.array_append(held, F.lit(None).cast("string"))).alias("word"))
 
     single, repeated = split_repeated(tweets.select("id", "text"))
-    single = spread(single).withColumn("topics", F.array_sort(lexicon.topics("text")))
+    single = single.withColumn("topics", F.array_sort(lexicon.topics("text")))
     tagged = repeated.select("id", F.explode_outer(lexicon.topics("text")).alias("topic"))
     # A set holds at most the lexicon's topics.
     topic_sets = tagged.groupBy("id").agg(F.array_sort(F.collect_set("topic")).alias("topics"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from feedlens.functions.times import parse_date_text
 from feedlens.plans.joins import join_lookup
 from feedlens.plans.rows import compute_once
+from feedlens.plans.sizing import spread
 from feedlens.plans.workspace import materialize
 
 
@@ -40,7 +41,7 @@ def split_repeated(tweets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     rows = tweets.where(F.isnotnull("id"))
     repeated_ids = materialize(rows.groupBy("id").count().where(F.col("count") > 1).select("id"))
-    single, repeated = (join_lookup(rows, repeated_ids, "id", how) for how in ("left_anti", "left_semi"))
+    single, repeated = (join_lookup(spread(rows), repeated_ids, "id", how) for how in ("left_anti", "left_semi"))
     return single, repeated.distinct()
 
 

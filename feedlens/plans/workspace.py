@@ -11,7 +11,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from feedlens.sources.filesystem import OwnFolder
+from feedlens.sources.filesystem import MARKER_OPTION, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -60,7 +60,7 @@ class ScratchTable:
         observation = None
         if measures:
             rows, observation = observe(rows, **measures)
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder.path)
+        rows.write.option(MARKER_OPTION, False).parquet(folder.path)
         self.discard()
         self._folder = folder
         self.rows = spark.read.schema(rows.schema).parquet(folder.path)

@@ -7,12 +7,13 @@ from feedlens.plans.workspace import scratch_path
 from feedlens.queries.captures import STORED_AUTHOR_VOLUME_SQL
 from feedlens.queries.sql_parts import FEED, HAS_TERM, edges_of, hashtags_of, mentions_of
 from feedlens.sources.dataset import Dataset
-from feedlens.streaming.authors import AuthorSessions, AuthorVolumeRefresh, ProfileUpsert
+from feedlens.streaming.authors import AuthorVolumeRefresh, ProfileUpsert
 from feedlens.streaming.expressions import FrequentExpressions
 from feedlens.streaming.ingest import FirstDeliveries
 from feedlens.streaming.interactions import MentionDegrees, ReplyJoin, TargetAlerts
 from feedlens.streaming.monitoring import ArrivalCounts, TopicCounts
 from feedlens.streaming.replay import land_in_waves, replay
+from feedlens.streaming.sessions import AuthorSessions
 from feedlens.streaming.trending import SlidingCounts, TrendingHashtags
 
 _PANES = f"""(

@@ -3,6 +3,9 @@
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Whether a write leaves the file _SUCCESS in its folder when it is done.
+MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -62,14 +62,16 @@ class BatchTable:
         if measures:
             rows, observation = observe(rows, **measures)
         folder = self.folder(batch_id)
+        # A batch counts as finished by its marker, which a cluster's settings may have turned off.
+        writer = rows.write.option(filesystem.MARKER_OPTION, True)
         if not filesystem.exists(self.spark, folder):
             self._own_folders[batch_id] = filesystem.OwnFolder(self.spark, folder)
-            rows.write.parquet(folder)
+            writer.parquet(folder)
         elif filesystem.is_finished(self.spark, folder):
             # The rows are computed all the same: a stream stores its state only as they are consumed.
             rows.write.format("noop").mode("append").save()
         else:
-            rows.write.mode("overwrite").parquet(folder)
+            writer.mode("overwrite").parquet(folder)
         return observation.get if observation else {}
 
     def append(self, rows: DataFrame) -> None:

@@ -1,15 +1,11 @@
-"""What the stream says about each author: their current profile, their sessions, and their volume."""
+"""What the stream says about each author: their current profile and their volume."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedlens import schemas
-from feedlens.functions.lexicon import Lexicon
-from feedlens.functions.times import MICROS, MINUTE
 from feedlens.operators.reports import credit_names, rows_per_author
-from feedlens.plans.joins import join_lookup
-from feedlens.plans.workspace import ScratchTable
 from feedlens.sources import delimited
 from feedlens.sources.lines import stream_lines
 from feedlens.streaming.base import StreamJob
@@ -48,98 +44,6 @@ class ProfileUpsert(StreamJob):
         self.profiles.write(batch, batch_id)
 
 
-class AuthorSessions(StreamJob):
-    """Groups each author's statuses into sessions, which a silence of more than ``gap_seconds`` ends.
-
-    Spark's session windows drop statuses behind the watermark and sort a session's rows in one task. Here a status
-    counts however late it is, and may join two sessions into one. Time is cut into cells as long as the gap; a cell
-    always lies within one session, so an author's sessions are found from one row per cell, however busy they are.
-    Each batch withdraws the stored sessions it touches and adds their successors, counted from the stored posts.
-    """
-
-    reads = ("id", "created_at", "text", "author.id")
-
-    def __init__(self, spark: SparkSession, output: str, lexicon: Lexicon, gap_seconds: int = 30 * MINUTE):
-        super().__init__(spark, output)
-        self.lexicon = lexicon
-        self._gap = gap_seconds * MICROS
-        self._posts = CounterTable(
-            spark, f"{output}/posts", "user_id bigint, id bigint, at bigint, matches bigint", ["user_id", "id", "at"]
-        )
-        self._sessions = CounterTable(
-            spark,
-            f"{output}/sessions",
-            "user_id bigint, start bigint, end bigint, statuses bigint, matched bigint",
-            ["user_id", "start", "end"],
-        )
-
-    def result(self) -> DataFrame:
-        """Every session so far, the open ones included, with its distinct statuses and how many of them match."""
-        return self._current().select(
-            "user_id",
-            F.timestamp_micros("start").alias("session_start"),
-            F.timestamp_micros("end").alias("session_end"),
-            "statuses",
-            "matched",
-        )
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(F.isnotnull("author.id") & F.isnotnull("created_at")).select(
-            F.col("author.id").alias("user_id"),
-            "id",
-            F.unix_micros("created_at").alias("at"),
-            self.lexicon.matches("text").alias("is_match"),
-        )
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        posts = batch.groupBy("user_id", "id", "at").agg(F.count_if("is_match").alias("matches"))
-        earliest = self._posts.write(posts, batch_id, earliest=F.min("at"))["earliest"]
-        nearby = self._current(batch_id).where(F.col("end") >= F.lit(earliest).cast("bigint") - self._gap)
-        spans = ScratchTable(self._touched_spans(self._posts.changes(batch_id), nearby), since=F.min("start"))
-
-        withdrawn = spans.rows.where(F.isnotnull("statuses")).select(
-            "user_id", "start", "end", -F.col("statuses"), -F.col("matched")
-        )
-        recent = self._posts.addends(batch_id + 1).where(F.col("at") >= F.lit(spans.measured["since"]))
-        self._sessions.write(self._count(spans.rows, recent).union(withdrawn), batch_id)
-        spans.discard()
-
-    def _current(self, before: int | None = None) -> DataFrame:
-        return self._sessions.read(before).where(F.col("statuses") > 0)
-
-    def _cell(self, micros: str) -> Column:
-        return F.col(micros) - F.pmod(micros, F.lit(self._gap))
-
-    def _touched_spans(self, posts: DataFrame, stored: DataFrame) -> DataFrame:
-        """The cells of new posts, which have no counts, and the stored sessions they join, numbered by ``session``."""
-        cells = posts.groupBy("user_id", self._cell("at").alias("cell")).agg(
-            F.min("at").alias("start"), F.max("at").alias("end")
-        )
-        in_order = Window.partitionBy("user_id").orderBy("start", "end")
-        silence = F.col("start") - F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        return (
-            cells.drop("cell")
-            .unionByName(stored, allowMissingColumns=True)
-            .withColumn("is_new_session", silence > self._gap)
-            .withColumn("session", F.count_if("is_new_session").over(in_order))
-            .withColumn("is_touched", F.max(F.isnull("statuses")).over(Window.partitionBy("user_id", "session")))
-            .where("is_touched")
-            .drop("is_new_session", "is_touched")
-        )
-
-    def _count(self, spans: DataFrame, posts: DataFrame) -> DataFrame:
-        sessions = spans.groupBy("user_id", "session").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-        cells = sessions.withColumn("cell", F.explode(F.sequence(self._cell("start"), "end", F.lit(self._gap))))
-        return (
-            join_lookup(posts.withColumn("cell", self._cell("at")), cells, ["user_id", "cell"])
-            .groupBy("user_id", "start", "end")
-            .agg(
-                F.count_distinct("id").alias("statuses"),
-                F.count_distinct(F.when(F.col("matches") > 0, F.col("id"))).alias("matched"),
-            )
-        )
-
-
 class AuthorVolumeRefresh(StreamJob):
     """Keeps the :attr:`report` of tweets per screen name current from :meth:`landed_lines`, reading each file once.
 

@@ -57,7 +57,7 @@ class ArrivalCounts(StreamJob):
 class TopicCounts(StreamJob):
     """Keeps :attr:`counts` per topic and interval of posting, and copies very late statuses to :attr:`late`.
 
-    A status is late by its own delay alone. A watermark would judge it by what happened to arrive before it, and
+    A status is late by its own delay alone. A watermark would go by what happened to arrive before it, and
     would drop it uncounted.
     """
 

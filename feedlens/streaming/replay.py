@@ -48,7 +48,7 @@ def _keep_fields(rows: DataFrame, paths: Sequence[str]) -> DataFrame:
     return rows.select(*map(kept, paths))
 
 
-def land_in_waves(packed_lines: DataFrame, waves: int = 2) -> Iterator[str]:
+def land_in_waves(packed_lines: DataFrame, waves: int = 3) -> Iterator[str]:
     """Unpack all capture files into one folder, a share of whole files at a time; yield the folder after each."""
     folder = scratch_path(packed_lines.sparkSession, "landed")
     for wave in range(waves):

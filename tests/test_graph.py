@@ -62,6 +62,13 @@ def test_index_spreads_a_hub_over_partitions_and_still_delivers_once_per_edge(sp
         assert graph.send(spark.range(size)).count() == size
 
 
+def test_index_survives_the_loss_of_everything_cached(spark):
+    with graph_edges.indexed(edge_table(spark, [(1, 2), (2, 3)])) as graph:
+        assert graph.send(id_table(spark, [1, 2])).count() == 2
+        spark.catalog.clearCache()
+        assert_rows(graph.send(id_table(spark, [2])), [(2, 3)])
+
+
 def test_index_restores_the_session(spark):
     before = spark.conf.getAll
     with graph_edges.indexed(edge_table(spark, [(1, 2)])):

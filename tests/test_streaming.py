@@ -13,12 +13,13 @@ from feedlens.operators.windows import SlidingWindow
 from feedlens.queries import collection, streams
 from feedlens.sources.dataset import Dataset
 from feedlens.sources.feed import stream_statuses
-from feedlens.streaming.authors import AuthorSessions, ProfileUpsert
+from feedlens.streaming.authors import ProfileUpsert
 from feedlens.streaming.collector import Collector
 from feedlens.streaming.expressions import FrequentExpressions
 from feedlens.streaming.ingest import FirstDeliveries
 from feedlens.streaming.interactions import MentionDegrees, ReplyJoin, TargetAlerts
 from feedlens.streaming.monitoring import ArrivalCounts, TopicCounts
+from feedlens.streaming.sessions import AuthorSessions
 from feedlens.streaming.tables import CounterTable, UpsertTable
 from feedlens.streaming.trending import SlidingCounts, TrendingHashtags
 from tests.support import assert_rows, at, run_sql, status, table
@@ -166,6 +167,15 @@ def test_a_late_status_joins_two_sessions(spark, tmp_path):
     assert_rows(job.result(), [(7, at(0), at(3600), 2, 1), (7, at(5401), at(5401), 1, 0)])
 
 
+def test_sessions_do_not_depend_on_the_order_of_landing(spark, tmp_path, odd_dir):
+    data = Dataset(spark, odd_dir)
+    feed = Feed(spark, tmp_path, AuthorSessions, data.lexicon())
+    rows = data.statuses.collect()
+    for part in range(4):
+        job = feed.process(*rows[part::4], *rows[:50])
+    assert_rows(job.result(), run_sql(odd_dir, streams.STREAM_AUTHOR_SESSIONS_SQL).fetchall())
+
+
 def test_a_reply_waits_for_its_parent_across_restarts(spark, tmp_path):
     feed = Feed(spark, tmp_path, ReplyJoin, LEXICON)
     feed.process(status(2, 3600, user=8, in_reply_to_status_id=1), status(3, 3600.5, in_reply_to_status_id=1))
