@@ -62,13 +62,12 @@ def track_communities(
     closest = F.min(F.struct(-shared, "previous_community", "previous_members", "shared")).alias("closest")
     ancestry = descents.groupBy("week", "community").agg(F.count("*").alias("ancestors"), closest)
 
-    living = (
+    traced = (
         kept.select("week", "community", "members")
         .distinct()
         .join(ancestry.select("week", "community", "ancestors", "closest.*"), ["week", "community"], "left")
-        .join(heirs, ["week", "previous_community"], "left")
-        .withColumn("event", _event(min_change))
     )
+    living = join_lookup(traced, heirs, ["week", "previous_community"], "left").withColumn("event", _event(min_change))
     faded = (
         earlier.drop("id")
         .distinct()

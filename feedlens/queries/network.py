@@ -101,7 +101,7 @@ attacks AS (
     SELECT sent.community, dst, sent.community = target.community AS is_inside
     FROM {edges_of("posts")} sent JOIN communities target ON target.user_id = dst WHERE hostile = 1 AND src <> dst)
 SELECT community, members, n AS labelled, k AS hostile, p AS hostile_share,
-    (p + 1.96 ** 2 / (2 * n) - 1.96 * sqrt(p * (1 - p) / n + 1.96 ** 2 / (4 * n * n))) / (1 + 1.96 ** 2 / n)
+    if(k = 0, 0, p + 1.96 ** 2 / (2 * n) - 1.96 * sqrt(p * (1 - p) / n + 1.96 ** 2 / (4 * n * n))) / (1 + 1.96 ** 2 / n)
         AS share_at_least,
     count(DISTINCT dst) FILTER (is_inside) AS targets_inside,
     count(DISTINCT dst) FILTER (NOT is_inside) AS targets_outside

@@ -21,6 +21,7 @@ class ReplyJoin(StreamJob):
 
     Either may arrive first and at any time, so neither side of the join has a watermark; their state holds ids and
     times only. Replies are spread over ``salts`` copies of their parent, so that a viral one fills no partition.
+    That number is part of the state and must stay the same across restarts.
     """
 
     reads = ("id", "created_at", "text", "author.id", "in_reply_to_status_id")
@@ -44,7 +45,6 @@ class ReplyJoin(StreamJob):
             F.col("id").alias("parent_id"),
             F.col("author.id").alias("parent_user_id"),
             F.col("created_at").alias("parent_at"),
-            F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1))).alias("salt"),
         )
         parent_id = F.col("in_reply_to_status_id")
         replies = stream.where((parent_id != _NO_PARENT) & (parent_id != F.col("id"))).select(
@@ -53,8 +53,10 @@ class ReplyJoin(StreamJob):
             F.col("author.id").alias("reply_user_id"),
             F.col("created_at").alias("reply_at"),
             self.lexicon.matches("text").alias("reply_matches"),
-            F.pmod(F.hash("id"), F.lit(self.salts)).alias("salt"),
         )
+        # Redeliveries go before the join, where those of a parent and of its replies would multiply.
+        parents = parents.dropDuplicates().withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1))))
+        replies = replies.dropDuplicates().withColumn("salt", F.pmod(F.hash("reply_id"), F.lit(self.salts)))
         delay = micros_between("parent_at", "reply_at")
         pairs = replies.join(parents, ["parent_id", "salt"]).where(delay.between(0, self.within_seconds * MICROS))
         return pairs.withColumn("delay_seconds", whole_seconds(delay)).select(*self.pairs.schema.names).dropDuplicates()

@@ -184,6 +184,14 @@ def test_a_reply_waits_for_its_parent_across_restarts(spark, tmp_path):
     assert_rows(job.pairs.read(), [(2, 1, 8, 7, 3600, False)])
 
 
+def test_copies_of_a_parent_and_its_reply_do_not_multiply(spark, tmp_path):
+    feed = Feed(spark, tmp_path, ReplyJoin, LEXICON)
+    pair = table(spark, schemas.STATUSES, [status(1, 0, "estupro"), status(2, 5, in_reply_to_status_id=1)])
+    copies = pair.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(100_000)))).drop("copy")
+    copies.write.mode("append").parquet(str(feed.inbox))
+    assert_rows(feed.process().result(), [(2, 1, None, None, 5, False)])
+
+
 def test_an_alert_is_raised_at_once_and_only_once(spark, tmp_path):
     feed = Feed(spark, tmp_path, TargetAlerts)
     ignored = [status(0, 0, "@ana"), status(0, 0, "@ana", user=9, retweeted_status={"id": 1})]
