@@ -12,6 +12,8 @@ from feedlens.catalog import all_jobs, all_queries
 from feedlens.session import create_session
 from feedlens.sources.sinks import write_table
 
+_INTERRUPTED = 130
+
 
 def query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> DataFrame:
     """Run one of the analyses that ``list`` shows on a folder of tables, and optionally store its whole result."""
@@ -67,6 +69,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(message)s")
     logging.getLogger("feedlens").setLevel(logging.INFO)
-    result = function(create_session(master, dict(setting.split("=", 1) for setting in settings)), **arguments)
+    try:
+        result = function(create_session(master, dict(setting.split("=", 1) for setting in settings)), **arguments)
+    except KeyboardInterrupt:
+        parser.exit(_INTERRUPTED, "stopped\n")
     if isinstance(result, DataFrame) and show:
         result.show(show, truncate=80)

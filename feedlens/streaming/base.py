@@ -1,5 +1,6 @@
 """What all stream jobs share: one output folder that also holds the checkpoint, and two ways to run."""
 
+import time
 from abc import ABC, abstractmethod
 from typing import Self
 
@@ -49,6 +50,9 @@ class StreamJob(ABC):
         """:meth:`start`, and wait until the query has caught up or is stopped."""
         query = self.start(stream, interval)
         try:
+            # An interrupt that strikes during a call into the JVM breaks the connection, so a live job waits here.
+            while interval and query.isActive:
+                time.sleep(1)
             query.awaitTermination()
         finally:
             query.stop()

@@ -122,6 +122,15 @@ def test_the_collector_keeps_running_on_an_interval(spark, tmp_path):
         query.stop()
 
 
+def test_a_failure_ends_a_job_that_runs_on_an_interval(spark, tmp_path):
+    feed = Feed(spark, tmp_path, Collector, LEXICON)
+    feed.land(status(1, 0, "estupro"))
+    job = feed.new_job()
+    job.users = None
+    with pytest.raises(StreamingQueryException):
+        job.run(feed.stream(), "1 second")
+
+
 def test_windows_are_published_as_they_close_and_old_hashtags_are_forgotten(spark, tmp_path):
     feed = Feed(spark, tmp_path, TrendingHashtags)
     job = feed.process(status(1, 0, "#a"), status(2, 10.5))
