@@ -18,7 +18,7 @@ SYMBOLS = "#*$%&|<>"
 WINDOW_WORDS = 5
 
 # A token is a run of ASCII punctuation, or a run of anything else between blanks. Case is kept: shouting is a sign.
-_TOKEN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+|\p{Punct}+"
+_TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
 
 
 @dataclass(frozen=True)
@@ -32,11 +32,15 @@ class LikelihoodRatios:
         # Spark folds this into one constant; a literal per bucket would take minutes to plan.
         ratios = F.from_json(F.lit(json.dumps(self.by_bucket)), "array<double>")
 
-        def mean(hashes: Column) -> Column:
-            total = F.aggregate(hashes, F.lit(0.0), lambda sum_, gram: sum_ + ratios[F.pmod(gram, len(self.by_bucket))])
-            return total / F.greatest(F.size(hashes), F.lit(1))
+        def mean(tokens: Column) -> Column:
+            def both_ratios(token: Column, place: Column) -> Column:
+                single, pair = _buckets(tokens, token, place, len(self.by_bucket))
+                return ratios[single] + ratios[pair]
 
-        return bind(_ngram_hashes(text), mean)
+            total = F.aggregate(F.transform(tokens, both_ratios), F.lit(0.0), lambda so_far, ratio: so_far + ratio)
+            return total / F.greatest(2 * F.size(tokens), F.lit(1))
+
+        return bind(_tokens(text), mean)
 
 
 def fit_likelihood_ratios(
@@ -49,10 +53,11 @@ def fit_likelihood_ratios(
     """
 
     def bucket_uses(docs: DataFrame, is_trusted: bool) -> DataFrame:
-        hashes = docs.select(F.explode(_ngram_hashes(text_or_empty(text))).alias("hash"))
-        return hashes.select(F.pmod("hash", buckets).alias("bucket"), F.lit(is_trusted).alias("is_trusted"))
+        tokens = docs.select(_tokens(text_or_empty(text)).alias("tokens")).select("*", F.posexplode_outer("tokens"))
+        ngrams = F.array(*_buckets(F.col("tokens"), F.col("col"), F.col("pos"), buckets))
+        return tokens.where(F.isnotnull("pos")).select(F.explode(ngrams), F.lit(is_trusted))
 
-    uses = bucket_uses(trusted, True).union(bucket_uses(raw, False))
+    uses = bucket_uses(trusted, True).union(bucket_uses(raw, False)).toDF("bucket", "is_trusted")
     counts = uses.groupBy("bucket").agg(F.count_if("is_trusted"), F.count_if(~F.col("is_trusted"))).collect()
     trusted_total, raw_total = sum(row[1] for row in counts), sum(row[2] for row in counts)
     ratios = [0.0] * buckets
@@ -103,12 +108,14 @@ def apply_quality_rules(
     return with_fields(docs, bind(words_of(content), measures)).withColumns(verdicts)
 
 
-def _ngram_hashes(text: Column) -> Column:
-    def with_pairs(singles: Column) -> Column:
-        seconds = F.slice(singles, 2, F.size(singles))
-        return F.concat(singles, F.transform(seconds, lambda second, place: F.hash(singles[place], second)))
+def _tokens(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+
 
-    return bind(F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), lambda token: F.hash(token)), with_pairs)
+def _buckets(tokens: Column, token: Column, place: Column, buckets: int) -> tuple[Column, Column]:
+    """The buckets of the two n-grams that end with a token. The first token pairs with the start of the text."""
+    previous = F.coalesce(F.get(tokens, place - 1), F.lit(""))
+    return F.pmod(F.hash(token), buckets), F.pmod(F.hash(previous, token), buckets)
 
 
 def _repeated_lines(text: Column) -> Column:
@@ -117,8 +124,10 @@ def _repeated_lines(text: Column) -> Column:
 
 
 def _window_hashes(words: Column) -> Column:
-    lasts = F.slice(words, WINDOW_WORDS, F.size(words))
-    return F.transform(lasts, lambda last, start: F.xxhash64(F.slice(words, start + 1, WINDOW_WORDS - 1), last))
+    def window_hash(last: Column, start: Column) -> Column:
+        return F.xxhash64(*(words[start + step] for step in range(WINDOW_WORDS - 1)), last)
+
+    return F.transform(F.slice(words, WINDOW_WORDS, F.size(words)), window_hash)
 
 
 def _words_in_repeated_windows(windows: Column) -> Column:
