@@ -179,4 +179,5 @@ def _baskets(uses: DataFrame, max_tokens: int) -> DataFrame:
 def _closed(rules: DataFrame) -> DataFrame:
     """The rules to which no token can be added without losing support."""
     shorter = F.explode(F.transform("tokens", lambda token: F.array_except("tokens", F.array(token))))
-    return rules.join(rules.withColumn("tokens", shorter), ["tokens", "verdict", "support"], "left_anti")
+    extendable = rules.withColumn("tokens", shorter)
+    return rules.join(extendable, ["tokens", "verdict", "support"], "left_anti").select(*rules.columns)
