@@ -5,6 +5,8 @@ return the columns they were given. Null and empty texts pass the first three st
 counts words, takes none of them. An empty table passes through all five.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from feedlens.llm.mixing import cyclic_weights, mix_sources
 from feedlens.llm.secrets import redact_secrets
 from feedlens.llm.toxicity import score_toxicity
 from feedlens.plans.workspace import ScratchTable
+from feedlens.session import create_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,3 +77,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _packed(docs: DataFrame) -> DataFrame:
     """The ``text`` beside the whole ``row``, where the columns that an operator adds cannot replace any of it."""
     return docs.select("text", F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("corpus", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the table of token ids")
+    arguments = parser.parse_args()
+    run(create_session(), arguments.corpus).write.parquet(arguments.output)

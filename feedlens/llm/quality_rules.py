@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.llm.columns import BLANKS, bind, text_or_empty, with_fields, words_of
+from feedlens.llm.columns import bind, text_or_empty, with_fields, words_of
 
 SYMBOLS = "#*$%&|<>"
 WINDOW_WORDS = 5
