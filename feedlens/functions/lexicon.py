@@ -45,11 +45,11 @@ class Lexicon:
         return cls(DEFAULT_TOPICS_BY_TERM)
 
     @classmethod
-    def from_table(cls, table: DataFrame) -> Self:
-        """Load a table of ``term`` and ``topic``; one of more than ``MAX_TERMS`` rows is refused."""
-        rows = table.select("term", "topic").take(MAX_TERMS + 1)
-        if len(rows) > MAX_TERMS:
-            raise ValueError(f"a lexicon holds at most {MAX_TERMS} terms")
+    def from_table(cls, table: DataFrame, max_terms: int = MAX_TERMS) -> Self:
+        """Load a table of ``term`` and ``topic``; one of more than ``max_terms`` rows is refused."""
+        rows = table.select("term", "topic").take(max_terms + 1)
+        if len(rows) > max_terms:
+            raise ValueError(f"a lexicon holds at most {max_terms} terms unless max_terms allows more")
         return cls({row.term: row.topic for row in rows})
 
     @property

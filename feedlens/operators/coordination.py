@@ -10,13 +10,12 @@ from feedlens.operators.tweets import is_retweet, timed
 from feedlens.plans.joins import join_lookup
 from feedlens.plans.overlap import overlapping_pairs
 from feedlens.plans.rows import compute_once
-from feedlens.plans.sizing import spread
 from feedlens.plans.workspace import materialize
 
 
 def copy_paste_campaigns(tweets: DataFrame, min_authors: int = 5, min_tokens: int = 5) -> DataFrame:
     """Messages that many accounts posted as their own, whatever the case, spacing, addressees and links."""
-    own = spread(tweets.where(F.isnotnull("user_id") & ~is_retweet()).select("id", "user_id", "text"))
+    own = tweets.where(F.isnotnull("user_id") & ~is_retweet()).select("id", "user_id", "text")
     messages = (
         compute_once(own, tokens=message_tokens("text"))
         .where(F.size("tokens") >= min_tokens)

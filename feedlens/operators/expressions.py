@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.text import ASCII_WORD, UNICODE_WORD, ngrams, tokens, words
-from feedlens.operators.tweets import split_repeated
+from feedlens.operators.tweets import by_tweet
 
 
 def explode_ngrams(
@@ -25,29 +25,20 @@ def common_expressions(
 
     With the default pattern an accented letter splits a word; pass ``UNICODE_WORD`` to keep it whole.
     """
-    single, repeated = (
-        explode_ngrams(rows, ["id"], longer_than, word_pattern, max_words)
-        for rows in split_repeated(tweets.select("id", "text"))
-    )
-    counts = single.union(repeated.distinct()).groupBy("ngram").agg(F.count("*").alias("cnt"))
+    held = explode_ngrams(by_tweet(tweets.select("id", "text")), ["id"], longer_than, word_pattern, max_words)
+    counts = held.distinct().groupBy("ngram").agg(F.count("*").alias("cnt"))
     return counts.where(F.col("cnt") > more_than)
 
 
 def ngram_frequencies(tweets: DataFrame, longer_than: int = 6, more_than: int = 20) -> DataFrame:
     """The common n-grams of whole words in any script, with their length in words, their tweets and authors."""
-    single, repeated = (
-        explode_ngrams(rows, ["id", "user_id"], longer_than)
-        for rows in split_repeated(tweets.select("id", "user_id", "text"))
-    )
-    # The rows of one id can name different authors, so there the tweet and its authors are counted apart.
-    holders = (
-        single.select("ngram", "user_id", F.lit(1).alias("tweets"))
-        .union(repeated.select("ngram", "id").distinct().select("ngram", F.lit(None), F.lit(1)))
-        .union(repeated.select("ngram", "user_id", F.lit(0)))
-    )
+    held = explode_ngrams(by_tweet(tweets.select("id", "user_id", "text")), ["id", "user_id"], longer_than)
+    # The rows of one id can name different authors: all of these count, but the tweet only once.
+    is_first = F.row_number().over(Window.partitionBy("id", "ngram").orderBy("user_id")) == 1
     return (
-        holders.groupBy("ngram", "user_id")
-        .agg(F.sum("tweets").alias("tweets"))
+        held.withColumn("is_first", is_first)
+        .groupBy("ngram", "user_id")
+        .agg(F.count_if("is_first").alias("tweets"))
         .groupBy("ngram")
         .agg(F.sum("tweets").alias("cnt"), F.count("user_id").alias("authors"))
         .where(F.col("cnt") > more_than)

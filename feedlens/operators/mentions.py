@@ -126,7 +126,7 @@ def named_degrees(edges: DataFrame, users: DataFrame) -> DataFrame:
         {"list": F.lit("influencers"), "degree": F.col("in_degree")},
         {"list": F.lit("influenced"), "degree": F.col("out_degree")},
     )
-    named = join_lookup(account_names(users), degrees(edges).withColumnRenamed("user_id", "id"), "id")
+    named = account_names(users).join(degrees(edges).withColumnRenamed("user_id", "id"), "id")
     return named.select("screen_name", lists).where(F.col("degree") > 0).distinct()
 
 

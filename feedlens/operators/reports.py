@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.times import written_hour
-from feedlens.plans.joins import join_lookup
 
 
 def tweets_per_hour(tweets: DataFrame) -> DataFrame:
@@ -25,12 +24,12 @@ def account_names(users: DataFrame) -> DataFrame:
 def active_authors(users: DataFrame, tweets: DataFrame) -> DataFrame:
     """The distinct ``id``, ``name`` and ``screen_name`` of the users who wrote at least one tweet."""
     identities = users.select("id", "name", "screen_name").distinct()
-    return join_lookup(identities, tweets.select(F.col("user_id").alias("id")).distinct(), "id", "left_semi")
+    return identities.join(tweets.select(F.col("user_id").alias("id")).distinct(), "id", "left_semi")
 
 
 def credit_names(names: DataFrame, volumes: DataFrame) -> DataFrame:
     """Sum the ``qty`` of ids by screen name. A renamed account counts in full under each of its names."""
-    return join_lookup(names, volumes, "id").groupBy("screen_name").agg(F.sum("qty").alias("qty"))
+    return names.join(volumes, "id").groupBy("screen_name").agg(F.sum("qty").alias("qty"))
 
 
 def tweets_per_name(users: DataFrame, tweets: DataFrame) -> DataFrame:

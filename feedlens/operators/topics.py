@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from feedlens.functions.lexicon import Lexicon
 from feedlens.functions.text import words
 from feedlens.functions.times import utc_day
-from feedlens.operators.tweets import split_repeated, timed, tweets_and_authors
+from feedlens.operators.tweets import by_tweet, timed, tweets_and_authors
 from feedlens.plans.joins import join_lookup
-from feedlens.plans.sizing import spread
 from feedlens.plans.workspace import ScratchTable, materialize
 
 
@@ -24,7 +23,7 @@ def _topic_shares(tweets: DataFrame, lexicon: Lexicon, *group: str) -> DataFrame
 
 def topic_daily_share(tweets: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Per UTC day and topic: tweets, authors, the share of the day's tweets and the change since the day before."""
-    rows = timed(spread(tweets.select("id", "user_id", "text", "created_at")))
+    rows = timed(tweets.select("id", "user_id", "text", "created_at"))
     shares = _topic_shares(rows.withColumn("day", utc_day("posted_at")), lexicon, "day")
     day_before = Window.partitionBy("topic").orderBy(F.unix_date("day")).rangeBetween(-1, -1)
     change = F.col("tweets") - F.coalesce(F.sum("tweets").over(day_before), F.lit(0))
@@ -39,7 +38,7 @@ def community_topic_profile(
     ``communities`` has one row per ``user_id``, with its ``community`` and that community's number of ``members``.
     """
     kept = communities.where(F.col("members") >= min_members)
-    rows = join_lookup(spread(tweets.select("id", "user_id", "text")), kept, "user_id")
+    rows = join_lookup(tweets.select("id", "user_id", "text"), kept, "user_id")
     shares = materialize(_topic_shares(rows, lexicon, "community", "members"))
     all_tweets = shares.where(F.isnull("topic")).agg(F.sum("tweets")).scalar()
     per_topic = shares.groupBy("topic").agg(F.sum("tweets").alias("topic_tweets"))
@@ -70,18 +69,11 @@ def distinctive_words(tweets: DataFrame, lexicon: Lexicon, more_than: int = 20)
 
 def _count_words_by_topics(tweets: DataFrame, lexicon: Lexicon) -> DataFrame:
     """The ``count`` of tweets per set of ``topics`` and ``word``; the null word, which all hold, counts the tweets."""
-
-    def explode_words(rows: DataFrame) -> DataFrame:
-        held = F.array_distinct(words(F.coalesce("text", F.lit(""))))
-        return rows.select("id", "topics", F.explode(F.array_append(held, F.lit(None).cast("string"))).alias("word"))
-
-    single, repeated = split_repeated(tweets.select("id", "text"))
-    single = single.withColumn("topics", F.array_sort(lexicon.topics("text")))
-    tagged = repeated.select("id", F.explode_outer(lexicon.topics("text")).alias("topic"))
-    # A set holds at most the lexicon's topics.
-    topic_sets = tagged.groupBy("id").agg(F.array_sort(F.collect_set("topic")).alias("topics"))
-    repeated = join_lookup(repeated, topic_sets, "id")
-    return explode_words(single).union(explode_words(repeated).distinct()).groupBy("topics", "word").count()
+    rows = by_tweet(tweets.select("id", "text"))
+    of_all_rows = F.flatten(F.collect_set(lexicon.topics("text")).over(Window.partitionBy("id")))
+    held = F.array_append(words(F.coalesce("text", F.lit(""))), F.lit(None).cast("string"))
+    tagged = rows.withColumn("topics", F.array_sort(F.array_distinct(of_all_rows)))
+    return tagged.select("id", "topics", F.explode(held).alias("word")).distinct().groupBy("topics", "word").count()
 
 
 def follower_quantiles(statuses: DataFrame, lexicon: Lexicon, accuracy: int = 10_000) -> DataFrame:

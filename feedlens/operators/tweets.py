@@ -7,10 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.times import parse_date_text
-from feedlens.plans.joins import join_lookup
 from feedlens.plans.rows import compute_once
-from feedlens.plans.sizing import spread
-from feedlens.plans.workspace import materialize
 
 
 def with_time(tweets: DataFrame) -> DataFrame:
@@ -33,16 +30,13 @@ def is_reply() -> Column:
     return F.coalesce(~F.col("in_reply_to_status_id_str").isin("", "-1"), F.lit(False))
 
 
-def split_repeated(tweets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows that are alone with their id, and the distinct rows of the ids that repeat. Null ids are in neither.
+def by_tweet(tweets: DataFrame) -> DataFrame:
+    """The rows that have an id, with those of one id in the same partition.
 
-    A distinct count of ids per word would shuffle every word of every text. Nearly all rows are of the first kind,
-    and for those a plain count is exact, which is summed before the shuffle.
+    A distinct count of ids per word would shuffle every word of every text. After this one shuffle of the texts,
+    each tweet's words are made distinct where they lie, and only their counts move on.
     """
-    rows = tweets.where(F.isnotnull("id"))
-    repeated_ids = materialize(rows.groupBy("id").count().where(F.col("count") > 1).select("id"))
-    single, repeated = (join_lookup(spread(rows), repeated_ids, "id", how) for how in ("left_anti", "left_semi"))
-    return single, repeated.distinct()
+    return tweets.where(F.isnotnull("id")).repartition("id")
 
 
 def tweets_and_authors() -> tuple[Column, Column]:

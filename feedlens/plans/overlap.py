@@ -15,7 +15,6 @@ from feedlens.plans.joins import join_lookup
 from feedlens.plans.workspace import materialize
 
 OWNERS_PER_SALT = 1_000
-MAX_SALTS = 64
 
 
 def overlapping_pairs(
@@ -73,7 +72,7 @@ def _meet(offered: DataFrame, max_gap: int, sizes_fit: Column) -> DataFrame:
     Whatever else they share is held back by the one with the lower cutoff, the ``holder``. The join is salted in
     proportion to an item's popularity, and time slots keep apart what lies further than ``max_gap``.
     """
-    salts = F.least(F.ceil(F.col("popularity") / OWNERS_PER_SALT), F.lit(MAX_SALTS))
+    salts = F.ceil(F.col("popularity") / OWNERS_PER_SALT)
 
     def slot(shift: int) -> Column:
         return F.floor((F.col("at") + shift) / (max_gap + 1))

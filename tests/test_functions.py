@@ -75,6 +75,7 @@ def test_an_oversized_lexicon_is_refused_not_cut(spark):
     terms = spark.range(lexicons.MAX_TERMS + 1).selectExpr("string(id) AS term", "'all' AS topic")
     with pytest.raises(ValueError, match="at most"):
         Lexicon.from_table(terms)
+    assert len(Lexicon.from_table(terms, max_terms=20_000).terms) == lexicons.MAX_TERMS + 1
 
 
 def test_date_text_is_read_with_its_offset_and_any_weekday(spark):
