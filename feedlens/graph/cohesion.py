@@ -1,12 +1,14 @@
 """How tightly the neighbourhood of a vertex is knit. Direction, parallel edges and loops are ignored."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.graph.edges import EdgeIndex, both_ways, indexed, neighbour_counts, repeat, with_ends
-from feedlens.plans.workspace import ScratchTable, materialize
+from feedlens.graph.edges import both_ways, indexed, neighbour_counts, with_ends
+from feedlens.plans.rows import one_row_each
+from feedlens.plans.workspace import ScratchLog, materialize
 
-_STEPS_PER_SAVE = 4
+# What a vertex assumes of a neighbour that it has not heard from yet.
+_UNBOUNDED = 2**62
 
 
 def triangles(edges: DataFrame) -> DataFrame:
@@ -36,25 +38,33 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     That is the greatest k for which the vertex lies in a set whose members all have k neighbours inside it. Every
     vertex starts from its degree and keeps lowering its estimate to the h-index of its neighbours' estimates,
     which settles on the core numbers for all k at once (Montresor, De Pellegrini and Miorandi, 2013).
+
+    Each vertex has a histogram of its neighbours' estimates, which is short even for a hub. Only a vertex whose
+    estimate fell sends corrections, and only the histograms that were corrected are looked at again.
     """
     links = materialize(both_ways(edges))
     vertices = materialize(neighbour_counts(links))
-    estimates = ScratchTable(vertices.toDF("id", "estimate"), total=F.sum("estimate"))
+    histograms = ScratchLog(vertices.select("id", F.lit(_UNBOUNDED).alias("estimate"), "neighbours"))
+    corrections = one_row_each(
+        {"estimate": F.col("before"), "change": F.lit(-1)}, {"estimate": F.col("now"), "change": F.lit(1)}
+    )
     with indexed(links) as graph:
-        while True:
-            before = estimates.measured["total"]
-            lowered = repeat(lambda state: _h_index(graph, state), estimates.rows, _STEPS_PER_SAVE)
-            estimates.save(lowered, total=F.sum("estimate"))
-            # No estimate ever rises, so an unchanged sum means that none changed.
-            if estimates.measured["total"] == before:
-                break
-    return vertices.join(estimates.rows.select("id", F.col("estimate").cast("int").alias("core_number")), "id")
-
-
-def _h_index(graph: EdgeIndex, estimates: DataFrame) -> DataFrame:
-    # A vertex sorts a histogram of its neighbours' estimates, which is short even for a hub, not the neighbours.
-    higher = Window.partitionBy("dst").orderBy(F.desc("estimate")).rowsBetween(Window.unboundedPreceding, 0)
-    at_least = F.sum("count").over(higher)
-    histogram = graph.send(estimates).groupBy("dst", "estimate").count()
-    supported = histogram.withColumn("supported", F.least("estimate", at_least))
-    return supported.groupBy("dst").agg(F.max("supported")).toDF("id", "estimate")
+        while histograms.added:
+            estimates = _estimates(histograms.earlier.join(histograms.latest, "id", "left_semi"), histograms.latest)
+            sent = graph.send(estimates.where(F.col("now") < F.col("before"))).select("dst", corrections)
+            received = sent.groupBy(F.col("dst").alias("id"), "estimate")
+            histograms.append(received.agg(F.sum("change").alias("neighbours")))
+    settled = _estimates(histograms.earlier, histograms.latest)
+    return vertices.join(settled.select("id", F.col("now").cast("int").alias("core_number")), "id")
+
+
+def _estimates(earlier: DataFrame, latest: DataFrame) -> DataFrame:
+    """The h-index of each ``id``'s histogram ``before`` the latest corrections and ``now``."""
+    entries = earlier.withColumn("before", F.col("neighbours")).union(latest.withColumn("before", F.lit(0)))
+    at_least = Window.partitionBy("id").orderBy(F.desc("estimate"))
+    counted = entries.withColumns({"before": F.sum("before").over(at_least), "now": F.sum("neighbours").over(at_least)})
+
+    def h_index(count: str) -> Column:
+        return F.coalesce(F.nullifzero(F.max(F.least("estimate", count))), F.lit(_UNBOUNDED)).alias(count)
+
+    return counted.groupBy("id").agg(h_index("before"), h_index("now"))

@@ -1,7 +1,7 @@
 """Communities: groups of vertices with more links among themselves than to the rest."""
 
 import itertools
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,22 +11,22 @@ from feedlens.graph.edges import EdgeIndex, both_ways, indexed, legs, neighbour_
 from feedlens.plans.joins import join_lookup
 from feedlens.plans.workspace import ScratchTable, materialize
 
+_VOTES_PER_SAVE = 5
 
-def propagate_labels(
-    edges: DataFrame, iterations: int = 10, max_voter_neighbours: int = 100, initial: DataFrame | None = None
-) -> DataFrame:
+
+def propagate_labels(edges: DataFrame, iterations: int = 10, max_voter_neighbours: int = 100) -> DataFrame:
     """Each ``id`` that has a neighbour, with its ``community`` by label propagation and that one's ``members``.
 
     All vertices at once take the label with most votes, the smallest on a tie, so the result is repeatable. A
     vertex votes for itself and for its neighbours, except that a hub votes only for itself: its label would
-    otherwise swallow every community. Each starts with its own id, or with its ``community`` in ``initial``.
+    otherwise swallow every community. Each starts with its own id.
     """
     links = materialize(both_ways(edges))
     vertices = materialize(neighbour_counts(links))
     voters = vertices.where(F.col("neighbours") <= max_voter_neighbours).select(F.col("id").alias("src"))
     ballots = join_lookup(links, voters, "src", "left_semi").union(vertices.select("id", "id"))
 
-    labels = ScratchTable(vertices.select("id", F.col("id").alias("community")) if initial is None else initial)
+    labels = ScratchTable(vertices.select("id", F.col("id").alias("community")))
     winner = F.min(F.struct(-F.col("count"), "community"))["community"].alias("community")
     with indexed(ballots) as graph:
 
@@ -39,6 +39,41 @@ def propagate_labels(
     return join_lookup(labels.rows, sizes, "community").select("id", "community", "members")
 
 
+def settle_labels(edges: DataFrame) -> DataFrame:
+    """Each ``id`` that has a neighbour, with its ``community`` by weighted votes, once no vertex wants to change.
+
+    Every link votes, with a weight of one over the geometric mean of the degrees at its ends. So a hub's label
+    does not swallow the groups around it, while a dense group of any size holds together. The weights are the same
+    both ways, so a change made alone always adds agreement; a hashed quarter of the vertices sits out each vote,
+    which ends any swapping. The result for one part of the graph does not depend on parts not connected with it.
+    """
+    links = materialize(both_ways(edges))
+    vertices = materialize(neighbour_counts(links))
+    # Whole numbers add up the same in any order.
+    weight = F.ceil(2**30 / (F.sqrt("src_neighbours") * F.sqrt("dst_neighbours"))).alias("weight")
+    ballots = with_ends(links, vertices, "neighbours").select("src", "dst", weight)
+    labels = ScratchTable(vertices.select("id", F.col("id").alias("community"), F.xxhash64("id").alias("luck")))
+    with indexed(ballots.union(vertices.select("id", "id", F.lit(0)))) as graph:
+        while labels.measured.get("restless", True):
+            voted = repeat(partial(_weighted_vote, graph), labels.rows, _VOTES_PER_SAVE)
+            labels.save(voted, restless=F.count_if("is_restless"))
+    return labels.rows.select("id", "community")
+
+
+def _weighted_vote(graph: EdgeIndex, labels: DataFrame) -> DataFrame:
+    """A vertex's ballot to itself has no weight; it brings along the label and the luck that the vertex has."""
+    options = graph.send(labels).groupBy(F.col("dst").alias("id"), "community")
+    own_luck = F.max(F.when(F.col("weight") == 0, F.col("luck")))
+    tallies = options.agg(F.sum("weight").alias("votes"), own_luck.alias("luck")).groupBy("id")
+    best = F.max(F.struct("votes", F.xxhash64("community"), "community"))["community"]
+    home, luck = F.max_by("community", "luck"), F.max("luck")
+    return tallies.agg(
+        F.when(F.pmod(luck, 4) > 0, best).otherwise(home).alias("community"),
+        F.xxhash64(luck).alias("luck"),
+        (best != home).alias("is_restless"),
+    )
+
+
 def connected_pieces(edges: DataFrame, assignment: DataFrame) -> DataFrame:
     """Split each ``community`` into the pieces that its inner edges hold together, named after their smallest id."""
     inner = with_ends(edges, assignment, "community").where(F.col("src_community") == F.col("dst_community"))
@@ -54,9 +89,7 @@ def modularity(links: DataFrame, assignment: DataFrame) -> DataFrame:
     return sums.agg((F.sum("inner") / all_ends - F.sum(F.col("ends") ** 2) / all_ends**2).alias("modularity"))
 
 
-def modularity_communities(
-    edges: DataFrame, min_gain: float = 0.01, max_sweeps: int = 8, max_levels: int = 10
-) -> DataFrame:
+def modularity_communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
     """Each ``id`` that has a neighbour, with its ``community`` and ``members``, and the grouping's ``modularity``.
 
     This is the Louvain method (Blondel and others, 2008): vertices move to the neighbouring community that raises
@@ -64,10 +97,10 @@ def modularity_communities(
     to be had. A community that came apart on the way is then split into its pieces, which only raises the value.
     """
     table = ScratchTable(both_ways(edges), ends=F.count("*"))
-    links, mover = table.rows, _Mover(table.measured["ends"], min_gain, max_sweeps)
+    links, mover = table.rows, _Mover(table.measured["ends"], min_gain)
     level = links.withColumn("weight", F.lit(1).cast("bigint"))
     groupings = [mover.settle(level)]
-    while mover.found_gain and len(groupings) < max_levels:
+    while mover.found_gain:
         merged = with_ends(level, groupings[-1], "community").groupBy("src_community", "dst_community")
         level = materialize(merged.agg(F.sum("weight")).toDF("src", "dst", "weight"))
         groupings.append(mover.settle(level))
@@ -82,10 +115,9 @@ def modularity_communities(
 class _Mover:
     """Moves the vertices of one level after another between communities."""
 
-    def __init__(self, all_ends: int, min_gain: float, max_sweeps: int):
+    def __init__(self, all_ends: int, min_gain: float):
         self.found_gain = False
         self._min_gain = min_gain
-        self._max_sweeps = max_sweeps
         self._seeds = itertools.count()
 
         degree, is_home = F.col("degree"), F.col("is_home")
@@ -101,7 +133,7 @@ class _Mover:
         receivers = state.rows.select(F.col("id").alias("dst"), "degree")
         self.found_gain = False
         with indexed(join_lookup(links.where(F.col("src") != F.col("dst")), receivers, "dst")) as graph:
-            for seed in itertools.islice(self._seeds, self._max_sweeps):
+            for seed in self._seeds:
                 state.save(self._sweep(graph, state.rows, seed), on_offer=F.sum("on_offer"))
                 if (state.measured["on_offer"] or 0) < self._min_gain:
                     break

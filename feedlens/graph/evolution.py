@@ -3,18 +3,19 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.graph.communities import connected_pieces, propagate_labels
+from feedlens.graph.communities import connected_pieces, settle_labels
 from feedlens.graph.edges import vertices_of
 from feedlens.plans.joins import join_lookup
 from feedlens.plans.workspace import ScratchTable, materialize
 
 
-def weekly_communities(edges: DataFrame, weekly_iterations: int = 3, max_voter_neighbours: int = 30) -> DataFrame:
+def weekly_communities(edges: DataFrame, remembered_weeks: int = 3) -> DataFrame:
     """``week``, ``id``, ``community`` and ``members`` for edges that carry the date ``week``.
 
-    One week's graph is so sparse that clustering it from scratch gives other groups every week by chance alone. So
-    each week starts from the communities of the whole period, and its own links then move vertices between them and
-    cut them into connected pieces. A vertex is a different one in each week, so all weeks run side by side.
+    One week's graph is so sparse that clustering it alone gives other groups every week by chance. So a week is
+    clustered together with the links of the ``remembered_weeks`` before it, and its own links then cut the groups
+    into connected pieces. Later weeks play no part. A vertex is a different one in each week, so all weeks run
+    side by side.
     """
 
     def in_week(column: str) -> Column:
@@ -22,10 +23,10 @@ def weekly_communities(edges: DataFrame, weekly_iterations: int = 3, max_voter_n
 
     edges = materialize(edges.where(F.col("src") != F.col("dst")).select("week", "src", "dst").distinct())
     apart = edges.select(in_week("src"), in_week("dst"))
-    overall = propagate_labels(edges, max_voter_neighbours=max_voter_neighbours)
-    initial = join_lookup(vertices_of(apart).select("id.*"), overall, "id").select(in_week("id"), in_week("community"))
-    labels = materialize(propagate_labels(apart, weekly_iterations, max_voter_neighbours, initial))
-    pieces = connected_pieces(apart, labels)
+    weeks_on = F.explode(F.sequence("week", F.date_add("week", 7 * remembered_weeks), F.expr("INTERVAL 7 DAYS")))
+    remembered = join_lookup(edges.withColumn("week", weeks_on), edges.select("week").distinct(), "week", "left_semi")
+    labels = settle_labels(remembered.select(in_week("src"), in_week("dst")))
+    pieces = connected_pieces(apart, materialize(labels.join(vertices_of(apart), "id", "left_semi")))
     return pieces.select("id.week", "id.id", F.col("community.id").alias("community"), "members")
 
 

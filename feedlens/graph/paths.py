@@ -1,37 +1,25 @@
 """Directed paths: how far a vertex is from a set of targets, and how many vertices lead to it."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.graph.edges import indexed, simple_edges, vertices_of
-from feedlens.plans.workspace import ScratchTable, materialize
-
-_HOPS_PER_SAVE = 4
+from feedlens.plans.workspace import ScratchLog, materialize
 
 
 def distances_to(edges: DataFrame, targets: DataFrame) -> DataFrame:
     """Each ``id`` with a path to one of the ``targets``: the fewest ``hops``, and the smallest such ``target``.
 
-    This is one breadth-first search from all targets, against the edges, for as many hops as it takes.
+    This is one breadth-first search from all targets, against the edges, for as many hops as it takes. A hop
+    expands only the vertices that it is the first to reach, and writes only where it arrives.
     """
-
-    def nearest(paths: DataFrame) -> DataFrame:
-        return paths.groupBy("id").agg(F.min(F.struct("hops", "target")).alias("best")).select("id", "best.*")
-
-    reached = ScratchTable(targets.select("id", F.lit(0).alias("hops"), F.col("id").alias("target")), far=F.max("hops"))
-    depth = 0
+    arrivals = ScratchLog(targets.select("id", F.lit(0).alias("hops"), F.col("id").alias("target")))
     with indexed(simple_edges(edges).toDF("dst", "src")) as graph:
-        while reached.measured["far"] == depth:
-            frontier, paths = reached.rows.where(F.col("hops") == depth), [reached.rows]
-            for _ in range(_HOPS_PER_SAVE):
-                depth += 1
-                arrivals = graph.send(frontier).groupBy(F.col("dst").alias("id"))
-                frontier = arrivals.agg(F.lit(depth).alias("hops"), F.min("target").alias("target"))
-                paths.append(frontier)
-            reached.save(nearest(reduce(DataFrame.union, paths)), far=F.max("hops"))
-    return reached.rows
+        while arrivals.added:
+            known = arrivals.earlier.join(arrivals.latest, "id", "left_semi")
+            received = graph.send(arrivals.latest.join(known, "id", "left_anti")).groupBy(F.col("dst").alias("id"))
+            arrivals.append(received.agg((F.min("hops") + 1).alias("hops"), F.min("target").alias("target")))
+    return arrivals.rows.groupBy("id").agg(F.min(F.struct("hops", "target")).alias("best")).select("id", "best.*")
 
 
 def approximate_reach(edges: DataFrame, max_hops: int = 3, precision: int = 10) -> DataFrame:

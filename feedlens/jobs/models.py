@@ -55,8 +55,8 @@ def predict_mentions(
     return predictions
 
 
-def discover_themes(spark: SparkSession, data_dir: str, output: str, number: int = 8) -> DataFrame:
+def discover_themes(spark: SparkSession, data_dir: str, output: str, number: int = 8, width: int = 2**15) -> DataFrame:
     """Find the themes of the tweets without labels; write the ``themes`` and each tweet's share of them, ``mixes``."""
-    result = themes.discover_themes(Dataset(spark, data_dir).tweets, number)
+    result = themes.discover_themes(Dataset(spark, data_dir).tweets, number, width=width)
     write_table(result.themes, f"{output}/themes")
     return write_table(result.mixes, f"{output}/mixes")

@@ -1,11 +1,12 @@
 """Predict whom each account will start to mention.
 
 The model is a short random walk on past contacts, whichever way the mention went. With equal chances an account
-turns to one of its contacts, to a contact of a contact, or to anyone in proportion to their popularity. A hub's
-contacts are too many to say anything about one of them, so a walk through a hub goes on by popularity as well.
+turns to one of its contacts, to a contact of a contact, or to anyone in proportion to their popularity. Where
+several walks along contacts lead to an account, the likeliest counts.
 
-Every candidate has a score and the lists are the exact best ones, though few candidates are ever looked at: one
-that no walk along contacts reaches scores by popularity alone, so only the most popular of those can be listed.
+Every candidate has a score by this one rule, and the lists are the exact best ones, though few candidates are ever
+looked at. All walks through one contact are equally likely, so only the most popular at their ends can be listed
+on that account. A hub therefore offers a sender no more candidates than any other contact could.
 """
 
 from dataclasses import dataclass
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.times import DAY
-from feedlens.graph.edges import both_ways, neighbour_counts, with_ends
+from feedlens.graph.edges import both_ways, neighbour_counts
 from feedlens.plans.joins import join_lookup
 from feedlens.plans.ranking import largest_first, running_totals, top_per_group
 from feedlens.plans.rows import explode_range
@@ -40,35 +41,30 @@ def split_by_time(edges: DataFrame, held_out_days: int = 7) -> tuple[DataFrame,
     return table.rows.where(is_past).select(*_PAIR), table.rows.where(~is_past).select(*_PAIR)
 
 
-def forecast(past: DataFrame, length: int = 10, hub_contacts: int = 100) -> Forecast:
+def forecast(past: DataFrame, length: int = 10) -> Forecast:
     """For every sender of the distinct ``past`` pairs, the best accounts that others, but not they, have mentioned."""
     senders = past.groupBy("dst").agg(F.count("*").alias("senders"))
     ranked, totals = running_totals(senders, largest_first("senders", "dst"), place=F.lit(1), pairs=F.col("senders"))
     popularity = materialize(ranked.select("dst", "place", (F.col("senders") / totals["pairs"]).alias("popularity")))
-    baseline = materialize(_most_popular_strangers(past, popularity, length))
+    # A sender can rule out only themselves and those they have mentioned, so that many more places suffice.
+    needs = materialize(past.groupBy("src").agg((F.count("*") + 1 + length).alias("places")))
+    baseline = materialize(_most_popular_strangers(past, needs, popularity, length))
 
     contacts = materialize(both_ways(past))
-    contacts = materialize(with_ends(contacts, neighbour_counts(contacts), "neighbours"))
-    steps = contacts.select(*_PAIR, (1 / F.col("src_neighbours")).alias("chance"), "dst_neighbours")
-    first_steps = join_lookup(steps, past.select("src").distinct(), "src", "left_semi")
-    second_steps = contacts.where(F.col("src_neighbours") <= hub_contacts).select(
-        F.col("src").alias("via"), "dst", (1 / F.col("src_neighbours")).alias("onward")
-    )
-    two_steps = join_lookup(first_steps.withColumnRenamed("dst", "via"), second_steps, "via")
+    chances = neighbour_counts(contacts).select(F.col("id").alias("src"), (1 / F.col("neighbours")).alias("chance"))
+    steps = materialize(join_lookup(contacts, chances, "src"))
+    first_steps = join_lookup(steps, needs, "src")
     walks = (
         first_steps.select(*_PAIR, "chance")
-        .union(two_steps.select(*_PAIR, F.col("chance") * F.col("onward")))
+        .union(_second_steps(first_steps, steps, popularity))
         .union(baseline.select(*_PAIR, F.lit(0.0)))
         .groupBy(*_PAIR)
-        .agg(F.sum("chance").alias("chance"))
-    )
-    through_hubs = first_steps.groupBy("src").agg(
-        F.avg((F.col("dst_neighbours") > hub_contacts).cast("int")).alias("through_hubs")
+        .agg(F.max("chance").alias("chance"))
     )
 
-    candidates = join_lookup(join_lookup(_strangers(walks, past), popularity, "dst"), through_hubs, "src")
-    # The last digits of a sum depend on the order of its terms; cutting them keeps ties, and so ranks, repeatable.
-    score = F.round((F.col("chance") + (1 + F.col("through_hubs")) * F.col("popularity")) / 3, 14)
+    candidates = join_lookup(_strangers(walks, past), popularity, "dst")
+    # Cutting the last digits keeps equal scores tied, however their terms were rounded.
+    score = F.round((F.col("chance") + F.col("popularity")) / 3, 14)
     best = top_per_group(candidates.withColumn("score", score), ["src"], largest_first("score", "place"), length)
     return Forecast(best.select("src", "rank", "dst", "score"), baseline)
 
@@ -77,12 +73,19 @@ def _strangers(pairs: DataFrame, past: DataFrame) -> DataFrame:
     return pairs.where(F.col("src") != F.col("dst")).join(past, _PAIR, "left_anti")
 
 
-def _most_popular_strangers(past: DataFrame, popularity: DataFrame, length: int) -> DataFrame:
-    """Per sender, the most popular accounts that are new to them.
+def _second_steps(first_steps: DataFrame, steps: DataFrame, popularity: DataFrame) -> DataFrame:
+    """Go on from each first step to as many of the contact's most popular contacts as the sender has ``places``."""
+    onward = join_lookup(steps.select(*_PAIR, "chance").toDF("via", "dst", "onward"), popularity, "dst")
+    listed, _ = running_totals(onward, ["via", "place"], position=F.lit(1))
+    listed = materialize(listed.select("position", "via", "dst", "onward"))
+    stretches = listed.groupBy("via").agg(F.min("position").alias("first"), F.max("position").alias("last"))
+    walks = join_lookup(first_steps.withColumnRenamed("dst", "via"), stretches, "via")
+    positions = explode_range(walks, F.col("first"), F.least("last", F.col("first") + F.col("places") - 1), "position")
+    return join_lookup(positions, listed.drop("via"), "position").select(*_PAIR, F.col("chance") * F.col("onward"))
+
 
-    A sender can rule out only themselves and those they have mentioned, so that many places beyond ``length`` suffice.
-    """
-    needs = past.groupBy("src").agg((F.count("*") + 1 + length).alias("places"))
+def _most_popular_strangers(past: DataFrame, needs: DataFrame, popularity: DataFrame, length: int) -> DataFrame:
+    """Per sender, the most popular accounts that are new to them."""
     places = explode_range(needs, F.lit(1).cast("bigint"), F.col("places"), "place")
     strangers = _strangers(join_lookup(places, popularity, "place"), past)
     return top_per_group(strangers, ["src"], ["place"], length).select("src", "rank", "dst")

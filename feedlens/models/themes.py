@@ -3,19 +3,17 @@
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.text import content_words
-from feedlens.plans.ranking import largest_first, top
+from feedlens.plans.ranking import largest_first, top_per_group
 from feedlens.plans.sizing import partitions_for
-from feedlens.plans.workspace import ScratchTable
+from feedlens.plans.workspace import ScratchTable, materialize
 
-_MIN_BATCH_TWEETS = 4_000
 _MIN_LETTERS = 3
-_MIN_TWEETS = 5
 _MAX_SHARE = 0.3
 
 
@@ -31,47 +29,61 @@ def discover_themes(
     tweets: DataFrame,
     themes: int = 8,
     leading_words: int = 10,
-    vocabulary_size: int = 20_000,
+    width: int = 2**15,
     iterations: int = 20,
     seed: int = 0,
 ) -> Themes:
     """Fit ``themes`` themes and describe every distinct tweet by them.
 
     ``mixes`` has the tweet's ``id``, its main ``theme`` with that theme's ``weight`` and ``leading_words``, and its
-    ``mix`` of all themes. All but the id are null for a tweet without a word of the vocabulary.
+    ``mix`` of all themes. All but the id are null for a tweet that has only very short or very common words.
+
+    Words are hashed to ``width`` features, so none is left out for being rare, and every iteration of the fit
+    draws on the whole table.
     """
     texts = tweets.groupBy("id").agg(F.coalesce(F.min("text"), F.lit("")).alias("text"))
-    table = ScratchTable(
-        texts.select("id", content_words("text").alias("words")), tweets=F.count("*"), words=F.sum(F.size("words"))
-    )
-    vocabulary = _telling_words(table.rows, table.measured["tweets"], vocabulary_size)
-    if not vocabulary:
+    words = F.filter(content_words("text"), lambda word: F.length(word) >= _MIN_LETTERS)
+    table = ScratchTable(texts.select("id", words.alias("words")), tweets=F.count("*"), words=F.sum(F.size("words")))
+    if not table.measured["words"]:
         return _describe(table.rows.select("id", F.array(F.lit(0.0)).alias("mix")), [])
 
     # The work of fitting goes by words, not by the much smaller bytes of the table. The order makes it repeatable.
     partitions = partitions_for(tweets.sparkSession, table.measured["words"])
-    documents = table.rows.repartition(partitions, "id").sortWithinPartitions("id")
-    counted = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(documents)
+    documents = _without_common_words(table.rows, table.measured["tweets"]).repartition(partitions, "id")
+    hashing = HashingTF(numFeatures=width, inputCol="words", outputCol="features")
+    counted = hashing.transform(documents.sortWithinPartitions("id"))
     model = LDA(
-        k=themes,
-        maxIter=iterations,
-        seed=seed,
-        # The mini-batches add up to one pass over the tweets, or to more where one would make them too small.
-        subsamplingRate=min(1.0, max(1 / iterations, _MIN_BATCH_TWEETS / table.measured["tweets"])),
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
+        k=themes, maxIter=iterations, seed=seed, subsamplingRate=1.0, learningOffset=1.0, optimizeDocConcentration=False
     ).fit(counted)
 
-    described = sorted(model.describeTopics(leading_words).take(themes))
-    inferred = model.transform(counted).select("id", vector_to_array(F.col("topicDistribution")).alias("mix"))
-    return _describe(inferred, [[vocabulary[index] for index in theme.termIndices] for theme in described])
+    mix = vector_to_array(F.col("topicDistribution")).alias("mix")
+    inferred = materialize(model.transform(counted).select("id", "words", mix))
+    return _describe(inferred, _leading_words(inferred, themes, leading_words))
+
+
+def _without_common_words(documents: DataFrame, tweets: int) -> DataFrame:
+    """Drop the words of a large share of all tweets. There can be only a few times as many as a mean tweet has."""
+    counts = documents.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
+    common = [row.word for row in counts.where(F.col("count") > _MAX_SHARE * tweets).collect()]
+    return documents.withColumn("words", F.filter("words", lambda word: ~word.isin(common)))
 
 
-def _telling_words(documents: DataFrame, tweets: int, size: int) -> list[str]:
-    """The ``size`` most used words that are not very short, not rare, and not in a large share of all tweets."""
-    used = documents.select(F.explode(F.array_distinct("words")).alias("word")).where(F.length("word") >= _MIN_LETTERS)
-    counts = used.groupBy("word").count().where(F.col("count").between(_MIN_TWEETS, _MAX_SHARE * tweets))
-    return [row.word for row in top(counts, largest_first("count", "word"), size).collect()]
+def _leading_words(inferred: DataFrame, themes: int, length: int) -> list[list[str]]:
+    """Per theme, the words with most uses in it, weighted by the logarithm of their lift over the corpus.
+
+    A tweet's words are shared among the themes as the tweet is. A word leads only where its lift is greatest.
+    """
+    shares = inferred.select(F.explode("words").alias("word"), "mix").select("word", F.posexplode("mix"))
+    uses = ScratchTable(
+        shares.groupBy("word", F.col("pos").alias("theme")).agg(F.sum("col").alias("uses")).where(F.col("uses") > 0),
+        sizes=F.array(*(F.sum(F.when(F.col("theme") == theme, F.col("uses"))) for theme in range(themes))),
+    )
+    sizes = [size or 0.0 for size in uses.measured["sizes"]]
+    lift = F.col("uses") / F.sum("uses").over(Window.partitionBy("word")) * sum(sizes) / F.lit(sizes)[F.col("theme")]
+    owned = top_per_group(uses.rows.withColumn("lift", lift), ["word"], largest_first("lift", "theme"), 1)
+    weighted = owned.withColumn("weight", F.col("uses") * F.log("lift"))
+    leaders = top_per_group(weighted, ["theme"], largest_first("weight", "word"), length).orderBy("rank").collect()
+    return [[row.word for row in leaders if row.theme == theme] for theme in range(themes)]
 
 
 def _describe(inferred: DataFrame, leaders: list[list[str]]) -> Themes:

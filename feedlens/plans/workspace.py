@@ -10,7 +10,9 @@ import uuid
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from feedlens.plans.rows import empty_table
 from feedlens.sources.filesystem import MARKER_OPTION, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -73,6 +75,31 @@ class ScratchTable:
             self._folder = None
 
 
+class ScratchLog:
+    """The state of a loop that only ever adds rows, so that a step writes no more than what it changed.
+
+    :attr:`latest` is a table of its own size. The planner broadcasts it once that is small, and the rows written
+    :attr:`earlier` can then be looked up without being shuffled.
+    """
+
+    def __init__(self, rows: DataFrame):
+        self._path = scratch_path(rows.sparkSession, "log")
+        self._files: set[str] = set()
+        self.rows = self.earlier = self.latest = empty_table(rows.sparkSession, rows.schema)
+        self.added = 0
+        self.append(rows)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows with the same columns; they become :attr:`latest`, and their number :attr:`added`."""
+        spark, schema = rows.sparkSession, self.rows.schema
+        counted, observation = observe(rows, added=F.count("*"))
+        counted.write.mode("append").option(MARKER_OPTION, False).parquet(self._path)
+        self.earlier, self.rows = self.rows, spark.read.schema(schema).parquet(self._path)
+        known, self._files = self._files, set(self.rows.inputFiles())
+        self.latest = spark.read.schema(schema).parquet(*sorted(self._files - known))
+        self.added = observation.get["added"]
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, for several uses. They stay readable until the application ends."""
     return ScratchTable(rows).rows

@@ -167,6 +167,25 @@ def test_communities_are_followed_from_week_to_week(spark):
     )
 
 
+def test_a_large_clique_is_followed_past_a_bot_and_later_weeks_change_nothing(spark):
+    weeks = [date(2024, 2, 12) + timedelta(weeks=number) for number in range(3)]
+    chance, cliques = random.Random(1), [range(200), range(200, 232), range(232, 238)]
+    steady = [pair for clique in cliques for pair in itertools.combinations(clique, 2)]
+    steady += [(999, account) for account in range(400)]
+    rows = [(week, *pair) for week in weeks for pair in steady]
+    rows += [(week, *chance.sample(range(300, 360), 2)) for week in weeks for _ in range(60)]
+    weekly_edges = table(spark, "week date, src bigint, dst bigint", rows)
+
+    memberships = evolution.weekly_communities(weekly_edges)
+    events = evolution.track_communities(memberships).where(F.col("community") < 238)
+    fates = zip(weeks, ["formed", "continued", "continued"])
+    expected = [(week, clique[0], event, len(clique)) for week, event in fates for clique in cliques]
+    assert_rows(events.select("week", "community", "event", "members"), expected)
+
+    is_earlier = F.col("week") < weeks[-1]
+    assert_rows(evolution.weekly_communities(weekly_edges.where(is_earlier)), memberships.where(is_earlier).collect())
+
+
 @pytest.mark.parametrize(
     ("query", "definition"),
     [

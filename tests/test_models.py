@@ -97,19 +97,25 @@ def test_predictions_are_the_best_of_all_candidates(spark):
         return (dst in contacts[src]) / len(contacts[src])
 
     def score(src, dst):
-        popularity = senders[dst] / len(pairs)
-        onward = {via: popularity if len(contacts[via]) > 8 else step(via, dst) for via in contacts[src]}
-        return round((popularity + step(src, dst) + sum(step(src, via) * onward[via] for via in onward)) / 3, 14)
+        onward = max(step(src, via) * step(via, dst) for via in contacts[src])
+        return round((max(step(src, dst), onward) + senders[dst] / len(pairs)) / 3, 14)
 
     expected = []
     for src in {src for src, _ in pairs}:
         candidates = [dst for dst in senders if dst != src and (src, dst) not in pairs]
         best = sorted(candidates, key=lambda dst: (-score(src, dst), -senders[dst], dst))[:4]
         expected += [(src, rank, dst, score(src, dst)) for rank, dst in enumerate(best, 1)]
-    forecast = links.forecast(table(spark, "src bigint, dst bigint", pairs), length=4, hub_contacts=8)
+    forecast = links.forecast(table(spark, "src bigint, dst bigint", pairs), length=4)
     assert_rows(forecast.predictions, expected)
 
 
+def test_a_hub_does_not_pair_all_its_contacts(spark):
+    # Every walk through the hub would make 900 million pairs.
+    pairs = spark.range(1, 30_001).selectExpr("inline(array((id AS src, 0L AS dst), (0L AS src, id AS dst)))")
+    predictions = links.forecast(pairs, length=2).predictions
+    assert_rows(predictions.groupBy("dst").count(), [(1, 29_999), (2, 29_999), (3, 2)])
+
+
 def planted_texts(subjects: list[list[str]], count: int) -> list[tuple[int, str]]:
     chance = random.Random(4)
     return [(number, " ".join(chance.choices(subjects[number % len(subjects)], k=8))) for number in range(count)]
@@ -126,6 +132,15 @@ def test_planted_themes_are_found(spark):
         assert row.theme is None if row.id < 0 else sorted(row.leading_words) == subjects[row.id % 3]
 
 
+def test_a_theme_is_found_behind_twenty_thousand_commoner_words(spark):
+    def texts(stem, size, count):
+        return [" ".join(f"{stem}{n}" for n in range(size) if (n + turn) % count < count // 2) for turn in range(count)]
+
+    posts = enumerate([*texts("mar", 10_500, 16), *texts("sol", 10_500, 16), *texts("rio", 9_000, 14)])
+    found = themes.discover_themes(table(spark, "id bigint, text string", posts), themes=6, width=2**16, iterations=8)
+    assert {"rio"} in [{word[:3] for word in row.leading_words} for row in found.themes.collect()]
+
+
 def test_every_tweet_has_a_mix_that_sums_to_one(spark, data_dir):
     mixes = learning.discussion_themes(spark, data_dir).collect()
     assert len(mixes) == run_sql(data_dir, "SELECT count(DISTINCT id) FROM tweets").fetchone()[0]

@@ -10,12 +10,15 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from feedlens.functions.lexicon import Lexicon
+from feedlens.operators import expressions, reports, topics
 from feedlens.plans import overlap, workspace
 from feedlens.plans.joins import join_lookup
 from feedlens.plans.ranking import largest_first, running_totals, top, top_per_group
 from feedlens.plans.rows import explode_range
 from feedlens.plans.sizing import MAX_ROWS_PER_TASK, partitions_for, session_settings
 from feedlens.queries import activity, mentions
+from feedlens.sources.dataset import Dataset
 from tests.support import assert_rows, executed_plan, table
 
 AS_IF_LARGE = {
@@ -124,3 +127,29 @@ def test_scans_read_only_the_columns_and_rows_needed(spark, sample_dir):
     assert "ReadSchema: struct<text:string,user_id:bigint>" in degrees
     assert "ReadSchema: struct<id:bigint,screen_name:string>" in degrees
     assert "PushedFilters: [IsNotNull(place_id), Not(EqualTo(place_id,))]" in rollup
+
+
+def test_reports_shuffle_no_more_than_they_must(spark, sample_dir):
+    data = Dataset(spark, sample_dir)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for result, shuffles in [
+            (expressions.common_expressions(data.tweets), 2),
+            (reports.active_authors(data.users, data.tweets), 3),
+            (reports.tweets_per_name(data.users, data.tweets), 4),
+        ]:
+            assert executed_plan(result).count("Exchange ") <= shuffles
+
+
+def test_text_in_one_file_is_analysed_in_the_splits_of_its_scan(spark, sample_dir):
+    plan = executed_plan(topics.topic_daily_share(Dataset(spark, sample_dir).tweets, Lexicon.default()))
+    first_stage = plan.rpartition("Exchange ")[2]
+    assert "HashAggregate" in first_stage and "FileScan" in first_stage
+
+
+def test_a_long_log_is_looked_up_without_a_shuffle(spark):
+    log = workspace.ScratchLog(spark.range(100_000))
+    log.append(spark.range(99_999, 100_002))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        known = log.earlier.join(log.latest, "id", "left_semi")
+        assert "hashpartitioning" not in executed_plan(known)
+    assert (log.added, log.rows.count(), known.count()) == (3, 100_003, 1)
