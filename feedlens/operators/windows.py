@@ -41,16 +41,32 @@ class SlidingWindow:
         """The time at which a numbered window ends."""
         return F.timestamp_seconds(number * self.slide).alias("window_end")
 
+    def is_between(self, first: int, last: int) -> Column:
+        """Whether ``window_end`` is that of one of the windows numbered ``first`` to ``last``."""
+        return F.unix_seconds("window_end").between(first * self.slide, last * self.slide)
+
 
 def hashtag_uses(statuses: DataFrame, window: SlidingWindow) -> DataFrame:
-    """``pane``, ``hashtag`` and 1 as ``uses`` per use. A status without any gives a null one, to show the time."""
+    """``pane``, ``hashtag`` and 1 as ``uses`` per use. A status without any gives a null one, to show the time.
+
+    ``statuses`` is 1 in the first row of each status and 0 in the others.
+    """
     pane = interval_number("arrival_ts", window.slide).alias("pane")
-    return statuses.select(pane, F.explode_outer(hashtags("text")).alias("hashtag"), F.lit(1).alias("uses"))
+    uses = statuses.select(pane, F.posexplode_outer(hashtags("text")).alias("place", "hashtag"))
+    is_first = F.coalesce("place", F.lit(0)) == 0
+    return uses.select("pane", "hashtag", F.lit(1).alias("uses"), is_first.cast("int").alias("statuses"))
+
+
+def clock_ticks(beats: DataFrame, window: SlidingWindow) -> DataFrame:
+    """For each row of a stream, one like those of :func:`hashtag_uses` that only shows the time of its batch."""
+    pane = interval_number(F.current_timestamp(), window.slide)
+    ticks = beats.select(pane, F.lit(None).cast("string"), F.lit(1), F.lit(0))
+    return ticks.toDF("pane", "hashtag", "uses", "statuses")
 
 
 def count_panes(uses: DataFrame) -> DataFrame:
     """One row per ``pane`` and ``hashtag``."""
-    return uses.groupBy("pane", "hashtag").agg(F.sum("uses").alias("uses"))
+    return uses.groupBy("pane", "hashtag").agg(F.sum("uses").alias("uses"), F.sum("statuses").alias("statuses"))
 
 
 def top_hashtags(
@@ -88,7 +104,7 @@ def _count_contenders(held: DataFrame, size: int, length: int, first: int | None
         .agg(
             F.sum("uses").alias("most"),
             F.sum(F.when(is_throughout, F.col("uses")).otherwise(0)).alias("least"),
-            # At most one pane enters and one leaves per window of the block.
+            # At most one pane enters and one leaves per window of the block, each in a row or a few.
             F.collect_list(F.when(~is_throughout, F.struct(enters, leaves, "uses"))).alias("passing"),
         )
     )
@@ -110,10 +126,30 @@ def _standing(count: str) -> Column:
     return F.struct((-F.col(count)).alias("behind"), "hashtag")
 
 
-def count_changes(
-    panes: DataFrame, window: SlidingWindow, first: int | None = None, last: int | None = None
-) -> DataFrame:
-    """Each window from ``first`` to ``last`` in which a hashtag's ``cnt`` differs from the one before, by ``delta``.
+def hashtag_lists(panes: DataFrame, window: SlidingWindow, length: int, first: int, last: int) -> DataFrame:
+    """Every window from ``first`` to ``last``: the statuses ``received``, and its top ``hashtags`` and ``counts``."""
+    # The statuses are counted as one nameless hashtag, which a pane of no uses makes step in every window.
+    every_pane = panes.sparkSession.range(first - 1, last).select("id", F.lit(0))
+    arrivals = panes.select("pane", F.col("statuses").alias("uses")).union(every_pane).withColumn("hashtag", F.lit(""))
+    received = count_steps(arrivals, window).where(window.is_between(first, last))
+
+    ranked = top_hashtags(panes, window, length, first, last).groupBy("window_end")
+    lists = ranked.agg(F.sort_array(F.collect_list(F.struct("rank", "hashtag", "cnt"))).alias("top"))
+    return received.join(lists, "window_end", "left").select(
+        "window_end",
+        F.col("cnt").alias("received"),
+        F.coalesce("top.hashtag", F.array()).alias("hashtags"),
+        F.coalesce("top.cnt", F.array()).alias("counts"),
+    )
+
+
+def count_changes(panes: DataFrame, window: SlidingWindow) -> DataFrame:
+    """Each window in which a hashtag's ``cnt`` differs from the one before, by ``delta``."""
+    return count_steps(panes, window).where(F.col("delta") != 0)
+
+
+def count_steps(panes: DataFrame, window: SlidingWindow) -> DataFrame:
+    """Each window that a pane of a hashtag enters or leaves, with its ``cnt`` and the ``delta`` to the one before.
 
     Windows are taken in blocks of one span. A pane enters in one block and leaves in the next, where it is part of
     the opening count. So every block is summed on its own, and no more than a span of rows is sorted together.
@@ -124,7 +160,6 @@ def count_changes(
     )
     end = F.col("end")
     block = Window.partitionBy("hashtag", "block")
-    is_wanted = end.between(F.coalesce(F.lit(first), end), F.coalesce(F.lit(last), end))
     return (
         panes.where(F.isnotnull("hashtag"))
         .select("hashtag", steps)
@@ -132,6 +167,5 @@ def count_changes(
         .agg(F.sum(F.col("gained") - F.col("lost")).alias("delta"), F.sum("lost").alias("lost"))
         .withColumn("block", F.floor(end / window.span))
         .withColumn("cnt", F.sum("lost").over(block) + F.sum("delta").over(block.orderBy(end)))
-        .where((F.col("delta") != 0) & is_wanted)
         .select("hashtag", window.end_time(end), "cnt", "delta")
     )

@@ -14,7 +14,7 @@ from feedlens.streaming.interactions import MentionDegrees, ReplyJoin, TargetAle
 from feedlens.streaming.monitoring import ArrivalCounts, TopicCounts
 from feedlens.streaming.replay import land_in_waves, replay
 from feedlens.streaming.sessions import AuthorSessions
-from feedlens.streaming.trending import SlidingCounts, TrendingHashtags
+from feedlens.streaming.trending import SlidingCounts, TrendingHashtags, TrendingLists
 
 _PANES = f"""(
     SELECT hashtag, date_trunc('second', arrival_ts) AS pane, count(*) AS uses FROM {hashtags_of(FEED)} GROUP BY ALL)"""
@@ -34,6 +34,25 @@ QUALIFY rank <= 10
 """
 
 
+def trending_by_the_clock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every second without a gap, the statuses received and the trending list of the five minutes before it."""
+    job = TrendingLists(spark, scratch_path(spark, "lists"))
+    return replay(job, Dataset(spark, data_dir).statuses).finish().result()
+
+
+TRENDING_BY_THE_CLOCK_SQL = f"""
+WITH arrivals AS (SELECT date_trunc('second', arrival_ts) AS pane, count(*) AS n FROM {FEED} GROUP BY pane),
+seconds AS (SELECT unnest(range(min(pane), max(pane) + INTERVAL 300 SECOND, INTERVAL 1 SECOND)) AS pane FROM arrivals),
+lists AS (
+    SELECT window_end - INTERVAL 1 SECOND AS pane, list(hashtag ORDER BY rank) AS tags, list(cnt ORDER BY rank) AS uses
+    FROM ({TRENDING_HASHTAGS_SQL}) GROUP BY pane)
+SELECT pane + INTERVAL 1 SECOND AS window_end,
+    coalesce(sum(n) OVER (ORDER BY pane ROWS 299 PRECEDING), 0)::BIGINT AS received,
+    coalesce(tags, []) AS hashtags, coalesce(uses, []) AS counts
+FROM seconds LEFT JOIN arrivals USING (pane) LEFT JOIN lists USING (pane)
+"""
+
+
 def stream_sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change in every hashtag's five-minute count, second by second."""
     job = SlidingCounts(spark, scratch_path(spark, "sliding"))

@@ -4,16 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Keeps stream state on disk, so that the jobs that remember every id are not bounded by the heap.
-DISK_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 SETTINGS = {
-    **DISK_STATE,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",

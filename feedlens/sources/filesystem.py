@@ -1,5 +1,9 @@
 """Folder operations on any file system that Spark can reach: local, HDFS or an object store."""
 
+import json
+from contextlib import closing
+from typing import Any
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -29,6 +33,35 @@ def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
     return [marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or []]
 
 
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's partitions, the subfolders called ``<column>=<value>``."""
+    file_system, pattern = _resolve(spark, f"{folder}/*=*")
+    return [status.getPath().getName() for status in file_system.globStatus(pattern) or []]
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder and those above it."""
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+
+
+def write_note(spark: SparkSession, path: str, value: Any) -> None:
+    """Store a small value as a JSON file, unless that exists."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        with closing(file_system.create(location, False)) as stream:
+            stream.write(json.dumps(value).encode())
+
+
+def read_note(spark: SparkSession, path: str) -> Any:
+    """The value that :func:`write_note` stored, or None if it did not get that far."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location) or not file_system.getFileStatus(location).getLen():
+        return None
+    with closing(file_system.open(location)) as stream:
+        return json.loads(stream.readAllBytes())
+
+
 def claim_output(spark: SparkSession, folder: str, job: str) -> None:
     """Mark a new or empty folder as the output of a job that replaces its earlier results, and refuse any other.
 

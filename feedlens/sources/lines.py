@@ -3,6 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+# The setting that bounds the bytes of files in one batch, so that a backlog is worked off in several.
+BATCH_BYTES_SETTING = "spark.feedlens.maxBytesPerBatch"
+DEFAULT_BATCH_BYTES = 16 << 30
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of a file, or of all files under a folder, empty lines included."""
@@ -11,8 +15,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def landing_reader(spark: SparkSession) -> DataStreamReader:
     """A stream reader for all files that land under a folder."""
+    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, None) or DEFAULT_BATCH_BYTES
     # By default Spark passes over a file that is a week older than the newest, as one moved in late may well be.
-    return spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    return spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d", maxBytesPerTrigger=batch_bytes)
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:

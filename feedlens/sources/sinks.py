@@ -2,12 +2,15 @@
 
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from feedlens.plans.rows import empty_table
 from feedlens.plans.workspace import observe, scratch_path
-from feedlens.sources import filesystem
+from feedlens.sources import delimited, filesystem
+
+# Where in its output a stream job keeps its checkpoint.
+CHECKPOINT_FOLDER = "_checkpoint"
 
 _BATCH_PREFIX = "batch="
 
@@ -33,6 +36,11 @@ def write_report(rows: DataFrame, path: str, file_format: str = "parquet") -> No
         raise ValueError(f"reports are stored as 'parquet' or 'tsv', not {file_format!r}")
 
 
+def read_folders(spark: SparkSession, folders: list[str], schema: StructType, **options: str) -> DataFrame:
+    """The rows of any number of Parquet folders."""
+    return spark.read.options(**options).schema(schema).parquet(*folders) if folders else empty_table(spark, schema)
+
+
 class BatchTable:
     """A Parquet table of one folder per numbered batch, ``batch=<n>``.
 
@@ -50,6 +58,10 @@ class BatchTable:
         """The folder of one batch."""
         return f"{self.path}/{_BATCH_PREFIX}{batch_id}"
 
+    def has(self, batch_id: int) -> bool:
+        """Whether a batch is finished."""
+        return filesystem.is_finished(self.spark, self.folder(batch_id))
+
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the finished batches, ascending; with ``before``, only those below it."""
         names = filesystem.finished_subfolders(self.spark, self.path)
@@ -63,15 +75,15 @@ class BatchTable:
             rows, observation = observe(rows, **measures)
         folder = self.folder(batch_id)
         # A batch counts as finished by its marker, which a cluster's settings may have turned off.
-        writer = rows.write.option(filesystem.MARKER_OPTION, True)
+        writer = self._writer(rows).option(filesystem.MARKER_OPTION, True)
         if not filesystem.exists(self.spark, folder):
             self._own_folders[batch_id] = filesystem.OwnFolder(self.spark, folder)
-            writer.parquet(folder)
-        elif filesystem.is_finished(self.spark, folder):
+            writer.save(folder)
+        elif self.has(batch_id):
             # The rows are computed all the same: a stream stores its state only as they are consumed.
             rows.write.format("noop").mode("append").save()
         else:
-            writer.mode("overwrite").parquet(folder)
+            writer.mode("overwrite").save(folder)
         return observation.get if observation else {}
 
     def append(self, rows: DataFrame) -> None:
@@ -85,9 +97,7 @@ class BatchTable:
 
     def read_batches(self, batch_ids: list[int]) -> DataFrame:
         """The rows of the given batches."""
-        if not batch_ids:
-            return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(self.folder, batch_ids))
+        return read_folders(self.spark, list(map(self.folder, batch_ids)), self.schema)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all finished batches."""
@@ -95,4 +105,17 @@ class BatchTable:
 
     def read_latest(self, before: int | None = None) -> DataFrame:
         """The rows of the last finished batch, for tables in which each batch is a whole new version."""
-        return self.read_batches(self.batches(before)[-1:])
+        return self.read_batches([before - 1] if before and self.has(before - 1) else self.batches(before)[-1:])
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.format("parquet")
+
+
+class DelimitedBatchTable(BatchTable):
+    """A :class:`BatchTable` of text files in the unquoted comma format, which are read back as the column ``line``."""
+
+    def read_batches(self, batch_ids: list[int]) -> DataFrame:
+        return self.spark.read.text(list(map(self.folder, batch_ids))).toDF("line")
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return delimited.serialize(rows).write.format("text")

@@ -72,7 +72,7 @@ class AuthorVolumeRefresh(StreamJob):
         return stream
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        known_names = self._names.addends(batch_id).drop("seen")
+        known_names = self._names.unmerged(batch_id).drop("seen")
         batch.persist()
         try:
             self._volumes.write(rows_per_author(batch), batch_id)
@@ -81,5 +81,5 @@ class AuthorVolumeRefresh(StreamJob):
         finally:
             batch.unpersist()
         for_new_tweets = credit_names(known_names, self._volumes.changes(batch_id))
-        for_new_names = credit_names(self._names.changes(batch_id), self._volumes.addends(batch_id + 1))
+        for_new_names = credit_names(self._names.changes(batch_id), self._volumes.unmerged(batch_id + 1))
         self.report.write(for_new_tweets.union(for_new_names), batch_id)

@@ -7,6 +7,17 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from feedlens.plans.sizing import session_settings
+from feedlens.sources.sinks import CHECKPOINT_FOLDER
+
+# Keeps the state of every stream on disk, so that it is not bounded by the heap.
+_DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A streaming query whose micro-batches go to tables under ``output``.
@@ -30,6 +41,10 @@ class StreamJob(ABC):
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job."""
 
+    def prepare_live(self, stream: DataFrame) -> DataFrame:
+        """The streaming part of the job when it runs on an interval."""
+        return self.prepare(stream)
+
     @abstractmethod
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Store one micro-batch of the prepared stream."""
@@ -37,14 +52,10 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume: a batch every ``interval``, such as ``"30 seconds"``, or else up to what has landed."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
-            self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.write_batch)
-            .option("checkpointLocation", f"{self.output}/_checkpoint")
-            .trigger(**trigger)
-            .start()
-        )
+        prepared = self.prepare_live(stream) if interval else self.prepare(stream)
+        writer = prepared.writeStream.outputMode(self.output_mode).foreachBatch(self.write_batch).trigger(**trigger)
+        with session_settings(stream.sparkSession, _DISK_STATE):
+            return writer.start(checkpointLocation=f"{self.output}/{CHECKPOINT_FOLDER}")
 
     def run(self, stream: DataFrame, interval: str | None = None) -> Self:
         """:meth:`start`, and wait until the query has caught up or is stopped."""

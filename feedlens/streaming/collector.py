@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedlens import schemas
 from feedlens.functions.lexicon import Lexicon
 from feedlens.operators.statuses import flatten_places, flatten_tweets, flatten_users, matching
-from feedlens.sources.sinks import BatchTable
+from feedlens.sources.sinks import BatchTable, DelimitedBatchTable
 from feedlens.streaming.base import StreamJob
 
 
@@ -13,15 +13,19 @@ class Collector(StreamJob):
     """Writes the tables :attr:`tweets`, :attr:`users` and :attr:`places`, with one folder per table and batch.
 
     Nothing is deduplicated. After a stop between the three writes, the restarted batch adds only what is missing.
+    With ``delimited`` the files are comma-separated text, which the raw-file reports read, in place of Parquet.
     """
 
-    def __init__(self, spark: SparkSession, output: str, lexicon: Lexicon, phrases: bool = False):
+    def __init__(
+        self, spark: SparkSession, output: str, lexicon: Lexicon, phrases: bool = False, delimited: bool = False
+    ):
         super().__init__(spark, output)
         self.lexicon = lexicon
         self.phrases = phrases
-        self.tweets = BatchTable(spark, f"{output}/tweets", schemas.TWEETS)
-        self.users = BatchTable(spark, f"{output}/users", schemas.USERS)
-        self.places = BatchTable(spark, f"{output}/places", schemas.PLACES)
+        table = DelimitedBatchTable if delimited else BatchTable
+        self.tweets = table(spark, f"{output}/tweets", schemas.TWEETS)
+        self.users = table(spark, f"{output}/users", schemas.USERS)
+        self.places = table(spark, f"{output}/places", schemas.PLACES)
 
     def result(self) -> DataFrame:
         return self.tweets.read()

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.plans.workspace import ScratchTable
 from feedlens.schemas import STATUSES
 from feedlens.sources.feed import parse_json_lines, split_statuses
 from feedlens.sources.sinks import BatchTable
 from feedlens.streaming.base import StreamJob
-from feedlens.streaming.tables import UpsertTable
+from feedlens.streaming.tables import KeyedTable, range_of
 
 
 class FeedIngest(StreamJob):
@@ -36,27 +37,28 @@ class FeedIngest(StreamJob):
 class FirstDeliveries(StreamJob):
     """Writes each status once to :attr:`statuses`: the delivery that arrived first.
 
-    A redelivery may come at any time, so the state keeps every id. It keeps the best delivery, not only the id, so
-    that a better one in a later batch still wins and the table does not depend on where batches are cut.
+    A redelivery may come at any time. A batch finds its own by reading the stored ids and times of arrival, but no
+    texts, within the range of its ids, which rise with time. A delivery that arrived no later than the stored one
+    is written too, and the table settles between them, so it does not depend on where batches are cut.
     """
 
     reads = ("id", "arrival_ts", "created_at", "text", "author.id")
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        schema = "id bigint, arrival_ts timestamp, created_at timestamp, user_id bigint, text string"
-        self.statuses = UpsertTable(spark, f"{output}/statuses", schema, ["id"])
+        schema = "id bigint, first struct<arrival_ts timestamp, created_at timestamp, user_id bigint, text string>"
+        self.statuses = KeyedTable(spark, f"{output}/statuses", schema, ["id"], {"first": F.min}, ranged=["id"])
 
     def result(self) -> DataFrame:
-        return self.statuses.read()
+        return self.statuses.read().select("id", "first.*")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # On a stream this is the time of the batch, and it stays the same when the batch is repeated.
-        this_batch = F.current_timestamp()
-        delivery = F.struct("arrival_ts", "created_at", F.col("author.id").alias("user_id"), "text", "seen_in")
-        firsts = stream.withColumn("seen_in", this_batch).groupBy("id").agg(F.min(delivery).alias("first"))
-        return firsts.where(F.col("first.seen_in") == this_batch).select("id", "first.*")
+        delivery = F.struct("arrival_ts", "created_at", F.col("author.id").alias("user_id"), "text")
+        return stream.select("id", delivery.alias("first"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.statuses.write(batch, batch_id)
+        firsts = ScratchTable(batch.groupBy("id").agg(F.min("first").alias("first")), ids=range_of("id"))
+        stored = self.statuses.unmerged(batch_id, id=firsts.measured["ids"]).select("id", "first.arrival_ts")
+        came_before = (stored["id"] == firsts.rows["id"]) & (stored["arrival_ts"] < F.col("first.arrival_ts"))
+        self.statuses.write(firsts.rows.join(stored, came_before, "left_anti"), batch_id)
+        firsts.discard()

@@ -2,16 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedlens.functions.lexicon import Lexicon
-from feedlens.functions.times import HOUR, MICROS, MINUTE, floor_time, micros_between, whole_seconds
+from feedlens.functions.times import HOUR, MICROS, MINUTE, interval_number, whole_seconds
 from feedlens.operators.mentions import degrees, explode_mentions, handle_owners, resolve_mentions
-from feedlens.operators.statuses import matching
+from feedlens.plans.joins import join_lookup
 from feedlens.plans.ranking import top_per_group
+from feedlens.plans.rows import compute_once
 from feedlens.plans.workspace import materialize
 from feedlens.sources.sinks import BatchTable
 from feedlens.streaming.base import StreamJob
-from feedlens.streaming.tables import CounterTable, UpsertTable
+from feedlens.streaming.tables import CounterTable, KeyedTable, UpsertTable
 
 _NO_PARENT = -1
 
@@ -19,50 +21,51 @@ _NO_PARENT = -1
 class ReplyJoin(StreamJob):
     """Writes to :attr:`pairs` each reply posted within ``within_seconds`` of a matching status, once.
 
-    Either may arrive first and at any time, so neither side of the join has a watermark; their state holds ids and
-    times only. Replies are spread over ``salts`` copies of their parent, so that a viral one fills no partition.
-    That number is part of the state and must stay the same across restarts.
+    Either may arrive first and at any time, so the ids and times of replies and matching statuses are stored. A
+    batch is joined only to those posted within that many seconds of its own, however long ago they arrived.
     """
 
     reads = ("id", "created_at", "text", "author.id", "in_reply_to_status_id")
 
-    def __init__(self, spark: SparkSession, output: str, lexicon: Lexicon, within_seconds: int = HOUR, salts: int = 8):
+    def __init__(self, spark: SparkSession, output: str, lexicon: Lexicon, within_seconds: int = HOUR):
         super().__init__(spark, output)
         self.lexicon = lexicon
-        self.within_seconds = within_seconds
-        self.salts = salts
-        schema = (
+        self._within = within_seconds * MICROS
+        posts = StructType.fromDDL("id bigint, user_id bigint, at bigint, parent_id bigint, is_match boolean")
+        pairs = StructType.fromDDL(
             "reply_id bigint, parent_id bigint, reply_user_id bigint, parent_user_id bigint, delay_seconds bigint,"
-            " reply_matches boolean"
+            " reply_matches boolean, at bigint"
         )
-        self.pairs = BatchTable(spark, f"{output}/pairs", schema)
+        self._posts = KeyedTable(spark, f"{output}/posts", posts, posts.names, ranged=["at"])
+        self.pairs = KeyedTable(spark, f"{output}/pairs", pairs, pairs.names, ranged=["at"])
 
     def result(self) -> DataFrame:
-        return self.pairs.read()
+        return self.pairs.unmerged().drop("at").distinct()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        parents = matching(stream, self.lexicon).select(
-            F.col("id").alias("parent_id"),
-            F.col("author.id").alias("parent_user_id"),
-            F.col("created_at").alias("parent_at"),
-        )
         parent_id = F.col("in_reply_to_status_id")
-        replies = stream.where((parent_id != _NO_PARENT) & (parent_id != F.col("id"))).select(
-            parent_id.alias("parent_id"),
-            F.col("id").alias("reply_id"),
-            F.col("author.id").alias("reply_user_id"),
-            F.col("created_at").alias("reply_at"),
-            self.lexicon.matches("text").alias("reply_matches"),
+        posts = compute_once(
+            stream.select("id", F.col("author.id").alias("user_id"), "created_at", parent_id, "text"),
+            at=F.unix_micros("created_at"),
+            parent_id=F.when((parent_id != _NO_PARENT) & (parent_id != F.col("id")), parent_id),
+            is_match=self.lexicon.matches("text"),
         )
-        # Redeliveries go before the join, where those of a parent and of its replies would multiply.
-        parents = parents.dropDuplicates().withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1))))
-        replies = replies.dropDuplicates().withColumn("salt", F.pmod(F.hash("reply_id"), F.lit(self.salts)))
-        delay = micros_between("parent_at", "reply_at")
-        pairs = replies.join(parents, ["parent_id", "salt"]).where(delay.between(0, self.within_seconds * MICROS))
-        return pairs.withColumn("delay_seconds", whole_seconds(delay)).select(*self.pairs.schema.names).dropDuplicates()
+        return posts.where(F.isnotnull("parent_id") | F.col("is_match")).select(*self._posts.columns)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.pairs.write(batch, batch_id)
+        # Redeliveries go before the join, where those of a parent and of its replies would multiply.
+        posted = self._posts.write(batch.distinct(), batch_id)["at"]
+        reach = posted and (posted[0] - self._within, posted[1] + self._within)
+        fresh, earlier = self._posts.changes(batch_id), self._posts.unmerged(batch_id, at=reach)
+        found = self._pair(fresh, fresh.union(earlier)).union(self._pair(earlier, fresh))
+        self.pairs.write(found.subtract(self.pairs.unmerged(batch_id, at=reach)), batch_id)
+
+    def _pair(self, replies: DataFrame, parents: DataFrame) -> DataFrame:
+        parents = parents.where("is_match").select("id", "user_id", "at").toDF("parent_id", "parent_user_id", "since")
+        delay = F.col("at") - F.col("since")
+        pairs = join_lookup(replies, parents, "parent_id").where(delay.between(0, self._within))
+        columns = ("id", "parent_id", "user_id", "parent_user_id", whole_seconds(delay), "is_match", "at")
+        return pairs.select(*columns).toDF(*self.pairs.columns)
 
 
 class TargetAlerts(StreamJob):
@@ -71,25 +74,23 @@ class TargetAlerts(StreamJob):
     Each alert goes to :attr:`alerts` once, in the batch that reaches the threshold. :attr:`targets` has the same
     rows with their number of ``senders`` kept current. Retweets do not address anyone.
 
-    The state is who has addressed whom in the open intervals. An interval closes ``slack_seconds`` after arrivals
-    have passed its end; a status that lands later still counts as arriving in the first open one.
+    A status counts in its own interval whenever it lands: a batch stores who addressed whom, and reads back only
+    the intervals that it reaches into.
     """
 
     reads = ("arrival_ts", "text", "author.id", "retweeted_status")
-    _KEYS = ["handle", "window_start"]
+    _KEYS = ["handle", "interval"]
 
-    def __init__(
-        self, spark: SparkSession, output: str, min_senders: int = 5, seconds: int = 10 * MINUTE, slack_seconds: int = 0
-    ):
+    def __init__(self, spark: SparkSession, output: str, min_senders: int = 5, seconds: int = 10 * MINUTE):
         super().__init__(spark, output)
         self.min_senders = min_senders
         self.seconds = seconds
-        self.slack_seconds = slack_seconds
-        keys = "handle string, window_start timestamp"
-        alert = f"{keys}, alert_at timestamp"
+        alert = "handle string, window_start timestamp, alert_at timestamp"
         self.alerts = BatchTable(spark, f"{output}/alerts", alert)
-        self.targets = UpsertTable(spark, f"{output}/targets", f"{alert}, senders bigint", self._KEYS)
-        self._senders = BatchTable(spark, f"{output}/state", f"{keys}, user_id bigint, at timestamp, is_fresh boolean")
+        self.targets = UpsertTable(spark, f"{output}/targets", f"{alert}, senders bigint", ["window_start", "handle"])
+        sent = "handle string, `interval` bigint, user_id bigint, at timestamp"
+        keys = [*self._KEYS, "user_id"]
+        self._senders = KeyedTable(spark, f"{output}/senders", sent, keys, {"at": F.min}, ranged=["interval"])
 
     def result(self) -> DataFrame:
         return self.targets.read()
@@ -100,33 +101,25 @@ class TargetAlerts(StreamJob):
         return explode_mentions(posts, ["user_id", "at"]).where(F.col("handle") != "@")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        carried = self._senders.read_latest(before=batch_id)
-        self._senders.write(self._add_senders(carried, batch), batch_id)
-        senders = self._senders.read_batches([batch_id])
-
-        earliest = top_per_group(senders, self._KEYS, ["at"], self.min_senders)
-        reached = earliest.where(F.col("rank") == self.min_senders).select(*self._KEYS, F.col("at").alias("alert_at"))
-        totals = senders.groupBy(*self._KEYS).agg(F.count("*").alias("senders"), F.max("is_fresh").alias("is_fresh"))
-        self.targets.write(reached.join(totals.where("is_fresh"), self._KEYS), batch_id)
-
-        raised_before = carried.groupBy(*self._KEYS).count().where(F.col("count") >= self.min_senders)
-        self.alerts.write(self.targets.changes(batch_id).join(raised_before, self._KEYS, "left_anti"), batch_id)
-        self._senders.forget_before(batch_id - 1)
-
-    def _add_senders(self, carried: DataFrame, batch: DataFrame) -> DataFrame:
-        """Each sender's first arrival per handle and open interval, and whether this batch heard from them."""
-        clock = F.timestamp_micros(F.unix_micros(F.max("at")) - self.slack_seconds * MICROS)
-        first_open = carried.agg(F.unix_micros(floor_time(clock, self.seconds))).first()[0]
-        open_from = F.timestamp_micros(F.lit(first_open).cast("bigint"))
-        at = F.greatest("at", open_from)
-        fresh = batch.withColumns({"at": at, "window_start": floor_time(at, self.seconds), "is_fresh": F.lit(True)})
-        return (
-            carried.where(F.col("window_start") >= open_from)
-            .withColumn("is_fresh", F.lit(False))
-            .unionByName(fresh)
-            .groupBy(*self._KEYS, "user_id")
-            .agg(F.min("at").alias("at"), F.max("is_fresh").alias("is_fresh"))
-        )
+        sent = batch.groupBy("handle", interval_number("at", self.seconds).alias("interval"), "user_id")
+        intervals = self._senders.write(sent.agg(F.min("at").alias("at")), batch_id)["interval"]
+        touched = self._senders.changes(batch_id).select(*self._KEYS).distinct()
+
+        def targets_before(batches: int) -> DataFrame:
+            stored = self._senders.unmerged(batches, interval=intervals)
+            return self._targets(join_lookup(stored, touched, self._KEYS, "left_semi"))
+
+        self.targets.write(targets_before(batch_id + 1), batch_id)
+        raised = self.targets.changes(batch_id).join(targets_before(batch_id), self.targets.keys, "left_anti")
+        self.alerts.write(raised, batch_id)
+
+    def _targets(self, sent: DataFrame) -> DataFrame:
+        """The handles and intervals that have enough senders, and since when."""
+        senders = sent.groupBy(*self._KEYS, "user_id").agg(F.min("at").alias("alert_at"))
+        earliest = top_per_group(senders, self._KEYS, ["alert_at"], self.min_senders)
+        totals = senders.groupBy(*self._KEYS).agg(F.count("alert_at").alias("senders"))
+        reached = earliest.where(F.col("rank") == self.min_senders).join(totals, self._KEYS)
+        return reached.withColumn("window_start", F.timestamp_seconds(F.col("interval") * self.seconds))
 
 
 class MentionDegrees(StreamJob):

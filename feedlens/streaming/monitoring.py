@@ -8,50 +8,49 @@ from feedlens.functions.times import MICROS, floor_time, micros_between, whole_s
 from feedlens.schemas import STATUSES
 from feedlens.sources.sinks import BatchTable
 from feedlens.streaming.base import StreamJob
-from feedlens.streaming.tables import CounterTable, UpsertTable
+from feedlens.streaming.tables import CounterTable, KeyedTable
 
 
 class ArrivalCounts(StreamJob):
     """Keeps :attr:`counts` of the statuses received and matched, and their worst delay, per interval of arrival.
 
-    The feed comes in order of arrival, so an interval's state is freed once arrivals are ``keep_for`` past it.
+    Each batch stores its own counts, which are merged on reading, so a status counts whenever it lands.
     """
 
     reads = ("arrival_ts", "created_at", "text", "author.id", "place.id")
-    output_mode = "update"
 
-    def __init__(self, spark: SparkSession, output: str, lexicon: Lexicon, seconds: int = 30, keep_for: str = "7 days"):
+    def __init__(self, spark: SparkSession, output: str, lexicon: Lexicon, seconds: int = 30):
         super().__init__(spark, output)
         self.lexicon = lexicon
         self.seconds = seconds
-        self.keep_for = keep_for
         schema = (
             "batch_start timestamp, received bigint, matched bigint, with_author bigint, with_place bigint,"
             " max_delay_seconds bigint"
         )
-        self.counts = UpsertTable(spark, f"{output}/counts", schema, ["batch_start"])
+        self.counts = KeyedTable(spark, f"{output}/counts", schema, ["batch_start"], {"max_delay_seconds": F.max})
 
     def result(self) -> DataFrame:
         return self.counts.read()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        is_match = F.col("is_match")
-        return (
-            stream.withColumn("is_match", self.lexicon.matches("text"))
-            .withWatermark("arrival_ts", self.keep_for)
-            .groupBy(F.window("arrival_ts", f"{self.seconds} seconds"))
-            .agg(
-                F.count("*").alias("received"),
-                F.count_if(is_match).alias("matched"),
-                F.count_if(is_match & F.isnotnull("author")).alias("with_author"),
-                F.count_if(is_match & F.isnotnull("place")).alias("with_place"),
-                whole_seconds(F.max(micros_between("created_at", "arrival_ts"))).alias("max_delay_seconds"),
-            )
-            .withColumn("batch_start", F.col("window.start"))
+        return stream.select(
+            floor_time("arrival_ts", self.seconds).alias("batch_start"),
+            self.lexicon.matches("text").alias("is_match"),
+            F.isnotnull("author").alias("has_author"),
+            F.isnotnull("place").alias("has_place"),
+            micros_between("created_at", "arrival_ts").alias("delay"),
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.counts.write(batch, batch_id)
+        is_match = F.col("is_match")
+        counts = batch.groupBy("batch_start").agg(
+            F.count("*").alias("received"),
+            F.count_if(is_match).alias("matched"),
+            F.count_if(is_match & F.col("has_author")).alias("with_author"),
+            F.count_if(is_match & F.col("has_place")).alias("with_place"),
+            whole_seconds(F.max("delay")).alias("max_delay_seconds"),
+        )
+        self.counts.write(counts, batch_id)
 
 
 class TopicCounts(StreamJob):

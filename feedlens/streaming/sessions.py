@@ -5,8 +5,6 @@ into *cells* as long as the gap that ends a session. An author's posts in one ce
 sessions are found from one row per cell, however busy the author is. Times are microseconds since the epoch.
 """
 
-from typing import Any
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,9 +13,10 @@ from feedlens.functions.times import MICROS, MINUTE
 from feedlens.plans.joins import join_lookup
 from feedlens.plans.workspace import ScratchTable
 from feedlens.streaming.base import StreamJob
-from feedlens.streaming.tables import CounterTable
+from feedlens.streaming.tables import CounterTable, KeyedTable, Range
 
 _SESSION = ["user_id", "start", "end"]
+_FOR_EVER = 2**63 - 1
 
 
 class AuthorSessions(StreamJob):
@@ -36,12 +35,12 @@ class AuthorSessions(StreamJob):
         self._gap = gap_seconds * MICROS
         posts = "user_id bigint, id bigint, at bigint, matches bigint"
         sessions = "user_id bigint, start bigint, end bigint, statuses bigint, matched bigint"
-        self._posts = CounterTable(spark, f"{output}/posts", posts, ["user_id", "id", "at"])
-        self._sessions = CounterTable(spark, f"{output}/sessions", sessions, _SESSION)
+        self._posts = KeyedTable(spark, f"{output}/posts", posts, ["user_id", "id", "at"], ranged=["at", "id"])
+        self._sessions = CounterTable(spark, f"{output}/sessions", sessions, _SESSION, ranged=["end"])
 
     def result(self) -> DataFrame:
         """Every session so far, the open ones included, with its distinct statuses and how many of them match."""
-        return self._stored().select(
+        return self._sessions.read().select(
             "user_id",
             F.timestamp_micros("start").alias("session_start"),
             F.timestamp_micros("end").alias("session_end"),
@@ -59,20 +58,18 @@ class AuthorSessions(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         posts = batch.groupBy("user_id", "id", "at").agg(F.count_if("is_match").alias("matches"))
-        bounds = self._posts.write(posts, batch_id, earliest=F.min("at"), first_id=F.min("id"), last_id=F.max("id"))
-        nearby = self._stored(batch_id).where(F.col("end") >= F.lit(bounds["earliest"]).cast("bigint") - self._gap)
+        ranges = self._posts.write(posts, batch_id)
+        nearby = self._sessions.read(batch_id, end=ranges["at"] and (ranges["at"][0] - self._gap, _FOR_EVER))
         spans = ScratchTable(
             self._touched_spans(self._posts.changes(batch_id), nearby),
             recount_from=F.min(F.when(F.col("is_recounted"), F.col("start"))),
         )
-        successors = self._count(spans.rows, self._posts_to_count(batch_id, bounds | spans.measured))
+        counted = self._posts_to_count(batch_id, ranges["id"], spans.measured["recount_from"])
+        successors = self._count(spans.rows, counted)
         withdrawn = spans.rows.where(F.isnotnull("statuses")).select(*_SESSION, -F.col("statuses"), -F.col("matched"))
         self._sessions.write(successors.union(withdrawn), batch_id)
         spans.discard()
 
-    def _stored(self, before: int | None = None) -> DataFrame:
-        return self._sessions.read(before).where(F.col("statuses") > 0)
-
     def _cell(self, micros: str) -> Column:
         return F.col(micros) - F.pmod(micros, F.lit(self._gap))
 
@@ -93,17 +90,14 @@ class AuthorSessions(StreamJob):
             .drop("cell", "is_new_session", "is_touched")
         )
 
-    def _posts_to_count(self, batch_id: int, bounds: dict[str, Any]) -> DataFrame:
-        """The batch's posts, the earlier ones that they may repeat, and all that a recounted session may hold.
-
-        The bounds let the scan of earlier posts skip files.
-        """
+    def _posts_to_count(self, batch_id: int, ids: Range | None, recount_from: int | None) -> DataFrame:
+        """The batch's posts, the earlier ones that they may repeat, and all that a recounted session may hold."""
 
         def marked(posts: DataFrame, was_counted: bool = False, is_recounted: bool = False) -> DataFrame:
             return posts.withColumns({"was_counted": F.lit(was_counted), "is_recounted": F.lit(is_recounted)})
 
-        earlier = self._posts.addends(batch_id).where(F.col("id").between(bounds["first_id"], bounds["last_id"]))
-        recent = self._posts.addends(batch_id + 1).where(F.col("at") >= bounds["recount_from"])
+        earlier = self._posts.unmerged(batch_id, id=ids)
+        recent = self._posts.unmerged(batch_id + 1, at=None if recount_from is None else (recount_from, _FOR_EVER))
         fresh = marked(self._posts.changes(batch_id))
         return fresh.union(marked(earlier, was_counted=True)).union(marked(recent, is_recounted=True))
 

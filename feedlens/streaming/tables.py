@@ -1,81 +1,154 @@
-"""Keyed Parquet tables that a stream updates at a cost that goes by the batch, not by the table.
+"""Keyed Parquet tables that a stream updates and consults at a cost that goes by the batch, not by its history.
 
-Each batch writes only its changes, and readers merge them. Now and then the merged rows are stored as a snapshot,
-so a reader never needs more than one snapshot and the changes since.
+Each batch writes only its changes, and readers merge them. Every few batches are rolled up into one folder, every
+few of those into a larger one, and so on for a fixed number of levels. Which folders make up the table then follows
+from the number of batches, so a batch lists nothing, and no roll-up ever rewrites the whole table.
 """
 
-from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from typing import Any
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from feedlens.sources.sinks import BatchTable
+from feedlens.sources import filesystem
+from feedlens.sources.sinks import BatchTable, read_folders
+
+type Range = tuple[int, int]
 
 _BATCH = "batch_id"
+_ROLLUP_LEVELS = 4
+_RANGES_NOTE = "_ranges.json"
+
+
+def range_of(column: str) -> Column:
+    """The aggregate that gives a column's :data:`Range`, or null if it has no values."""
+    return F.when(F.count(column) > 0, F.array(F.min(column), F.max(column)))
 
 
-class KeyedTable(ABC):
-    """A table with one row per value of ``keys``, stored as ``changes`` and ``snapshots`` under ``path``."""
+class KeyedTable:
+    """A table under ``path`` with one row per value of ``keys``.
+
+    The values that batches write for a key are combined by the aggregate that ``merge`` names for their column,
+    else by their sum. Each folder notes the range of the integer columns ``ranged``, and a reader that asks for a
+    range of one opens only the folders that overlap it.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], snapshot_every: int = 100
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        merge: Mapping[str, Callable[[str], Column]] | None = None,
+        ranged: Sequence[str] = (),
+        rollup_every: int = 8,
     ):
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        stored = StructType([*schema.fields, StructField(_BATCH, LongType())])
+        self.spark = spark
         self.columns = schema.names
         self.keys = list(keys)
         self.values = [name for name in schema.names if name not in keys]
-        self._snapshot_every = snapshot_every
-        self._changes = BatchTable(spark, f"{path}/changes", stored)
-        self._snapshots = BatchTable(spark, f"{path}/snapshots", stored)
-
-    @abstractmethod
-    def _merge(self, rows: DataFrame) -> DataFrame:
-        """Reduce stored rows to one per key."""
-
-    def write(self, changes: DataFrame, batch_id: int, **measures: Column) -> dict[str, Any]:
-        """Apply the changes of a batch, at most once, and return the aggregates ``measures`` over them."""
-        stamp = F.lit(batch_id).cast("bigint")
-        measured = self._changes.write(changes.withColumn(_BATCH, stamp), batch_id, **measures)
-        if (batch_id + 1) % self._snapshot_every == 0:
-            self._snapshots.write(self.read(batch_id + 1).withColumn(_BATCH, stamp), batch_id)
-            # What the snapshot before this one replaced has had time to fall out of use.
-            previous = batch_id - self._snapshot_every
-            self._snapshots.forget_before(previous)
-            self._changes.forget_before(previous + 1)
-        return measured
+        self._aggregates = merge or {}
+        self._ranged = list(ranged)
+        self._rollup_every = rollup_every
+        self._schema = StructType([*schema.fields, StructField(_BATCH, LongType())])
+        names = ["changes", *(f"rollups-{level}" for level in range(1, _ROLLUP_LEVELS + 1))]
+        self._levels = [BatchTable(spark, f"{path}/{name}", self._schema) for name in names]
+        self._notes: dict[str, dict[str, Range | None]] = {}
+
+    def write(self, changes: DataFrame, batch_id: int) -> dict[str, Range | None]:
+        """Apply the changes of the next batch, at most once, and return their ranges; without rows these are None."""
+        ranges = self._write_folder(0, changes, batch_id)
+        for level in range(1, len(self._levels)):
+            size = self._rollup_every**level
+            if (batch_id + 1) % size:
+                break
+            below = self._levels[level - 1]
+            parts = below.read_batches(list(range(batch_id, batch_id - size, -size // self._rollup_every)))
+            self._write_folder(level, self._merge(parts).orderBy(*self._ranged, *self.keys), batch_id)
+            # What the roll-up before this one replaced has had time to fall out of use.
+            below.forget_before(batch_id + 1 - size)
+        in_use = {*self._folders(batch_id), *self._folders(batch_id + 1)}
+        self._notes = {folder: note for folder, note in self._notes.items() if folder in in_use}
+        return ranges
+
+    def batch_count(self) -> int:
+        """The number of batches that were applied. This lists folders, so running jobs go by their batch id instead."""
+        return max(self._levels[0].batches(), default=-1) + 1
 
     def changes(self, batch_id: int) -> DataFrame:
         """What a recent batch wrote."""
-        return self._changes.read_batches([batch_id]).select(*self.columns)
+        return self._levels[0].read_batches([batch_id]).select(*self.columns)
+
+    def read(self, before: int | None = None, **within: Range | None) -> DataFrame:
+        """The table as it is now, or as it was before a batch; only the rows ``within`` the named inclusive ranges."""
+        return self._merge(self._stored(before, within)).select(*self.columns)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before a batch."""
-        return self._merge(self._stored(before)).select(*self.columns)
+    def unmerged(self, before: int | None = None, **within: Range | None) -> DataFrame:
+        """Rows that merge to :meth:`read`, without its shuffle, for readers that filter or aggregate anyway."""
+        return self._stored(before, within).select(*self.columns)
 
-    def _stored(self, before: int | None) -> DataFrame:
-        snapshot = self._snapshots.batches(before)[-1:]
-        since = [batch_id for batch_id in self._changes.batches(before) if batch_id > max(snapshot, default=-1)]
-        return self._snapshots.read_batches(snapshot).union(self._changes.read_batches(since))
+    def greatest(self, column: str, before: int) -> int | None:
+        """The greatest value that a ranged column had before a batch."""
+        ranges = (self._note(folder)[column] for folder in self._folders(before))
+        return max((high for _, high in filter(None, ranges)), default=None)
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        if not self.values:
+            return rows.select(*self.keys).distinct()
+        merged = (self._aggregates.get(name, F.sum)(name).alias(name) for name in self.values)
+        return rows.groupBy(*self.keys).agg(*merged)
+
+    def _stored(self, before: int | None, within: Mapping[str, Range | None]) -> DataFrame:
+        def overlaps(folder: str, column: str) -> bool:
+            wanted, held = within[column], self._note(folder)[column]
+            return bool(wanted and held) and wanted[0] <= held[1] and held[0] <= wanted[1]
+
+        folders = self._folders(self.batch_count() if before is None else before)
+        needed = [folder for folder in folders if all(overlaps(folder, column) for column in within)]
+        rows = read_folders(self.spark, needed, self._schema)
+        for column in within if needed else ():
+            rows = rows.where(F.col(column).between(*within[column]))
+        return rows
+
+    def _folders(self, before: int) -> Iterator[str]:
+        """The fewest folders that hold the batches before one. Only the newest roll-ups can still be unfinished."""
+        end = before
+        while end:
+            levels = [level for level in range(len(self._levels)) if end % self._rollup_every**level == 0]
+            while end == before and levels[-1] and not self._levels[levels[-1]].has(end - 1):
+                levels.pop()
+            yield self._levels[levels[-1]].folder(end - 1)
+            end -= self._rollup_every ** levels[-1]
+
+    def _write_folder(self, level: int, rows: DataFrame, batch_id: int) -> dict[str, Range | None]:
+        table, stamped = self._levels[level], rows.withColumn(_BATCH, F.lit(batch_id).cast("bigint"))
+        ranges = table.write(stamped, batch_id, **{name: range_of(name) for name in self._ranged})
+        self._notes[table.folder(batch_id)] = ranges
+        if ranges:
+            filesystem.write_note(self.spark, f"{table.folder(batch_id)}/{_RANGES_NOTE}", ranges)
+        return ranges
+
+    def _note(self, folder: str) -> dict[str, Range | None]:
+        """A folder's ranges, measured afresh if a stop came before they were noted."""
+        if folder not in self._notes:
+            self._notes[folder] = filesystem.read_note(self.spark, f"{folder}/{_RANGES_NOTE}")
+        if self._notes[folder] is None:
+            measures = (range_of(name).alias(name) for name in self._ranged)
+            self._notes[folder] = read_folders(self.spark, [folder], self._schema).agg(*measures).first().asDict()
+        return self._notes[folder]
 
 
 class UpsertTable(KeyedTable):
     """A batch's row replaces the stored row of its key."""
 
     def _merge(self, rows: DataFrame) -> DataFrame:
-        latest = F.max_by(F.struct(*self.values), _BATCH).alias("latest")
-        return rows.groupBy(*self.keys).agg(latest).select(*self.keys, "latest.*")
+        return rows.groupBy(*self.keys).agg(*(F.max_by(name, _BATCH).alias(name) for name in self.values))
 
 
 class CounterTable(KeyedTable):
-    """A batch's values are added to the stored values of their key."""
+    """A batch's values are added to the stored values of their key. A key whose values all come to 0 is dropped."""
 
     def _merge(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in self.values))
-
-    def addends(self, before: int | None = None) -> DataFrame:
-        """Rows that sum to :meth:`read`, without its shuffle, for readers that filter or aggregate anyway."""
-        return self._stored(before).select(*self.columns)
+        return super()._merge(rows).where(F.array_max(F.array(*map(F.abs, self.values))) > 0)

@@ -1,62 +1,82 @@
 """Hashtags over a sliding window of arrival time, on the unfiltered feed."""
 
 from abc import abstractmethod
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.operators.windows import SlidingWindow, count_changes, count_panes, hashtag_uses, top_hashtags
+from feedlens.operators.windows import (
+    SlidingWindow,
+    clock_ticks,
+    count_panes,
+    count_steps,
+    hashtag_lists,
+    hashtag_uses,
+    top_hashtags,
+)
+from feedlens.plans.rows import empty_table
 from feedlens.sources.sinks import BatchTable
 from feedlens.streaming.base import StreamJob
+from feedlens.streaming.tables import CounterTable, UpsertTable
 
 
 class _HashtagWindows(StreamJob):
-    """Writes a summary of each window to :attr:`published`, once, when arrivals have passed its end.
+    """Writes a summary of each window to :attr:`published` when arrivals have passed its end.
 
-    The state is the pane counts that open windows still need. Each batch stores it anew, so hashtags that have
-    left the window are forgotten. Where files can land out of order, ``slack`` holds windows open for that many
-    more slides. A status that lands later still is not dropped: it counts as arriving in the first open window.
+    A batch stores its own counts in :attr:`panes` and reads back only the panes of the windows it publishes. A
+    status always counts at its own time of arrival: if it lands late, the windows since then are published again.
     """
 
     reads = ("arrival_ts", "text")
 
-    def __init__(self, spark: SparkSession, output: str, schema: str, window: SlidingWindow, slack: int):
+    def __init__(self, spark: SparkSession, output: str, schema: str, keys: list[str], window: SlidingWindow):
         super().__init__(spark, output)
         self.window = window
-        self.slack = slack
-        self.published = BatchTable(spark, f"{output}/windows", schema)
-        self.panes = BatchTable(spark, f"{output}/state", "pane bigint, hashtag string, uses bigint")
-        self._first_open_in: dict[int, int] = {}
+        self.published = UpsertTable(spark, f"{output}/windows", schema, keys)
+        counts = "pane bigint, hashtag string, uses bigint, statuses bigint"
+        self.panes = CounterTable(spark, f"{output}/panes", counts, ["pane", "hashtag"], ranged=["pane"])
+        self._remaining = BatchTable(spark, f"{output}/remaining", schema)
 
     @abstractmethod
-    def _summarize(self, panes: DataFrame, first: int | None, last: int | None) -> DataFrame:
+    def _summarize(self, panes: DataFrame, first: int, last: int) -> DataFrame:
         """The rows to publish for the windows numbered ``first`` to ``last``."""
 
-    def _first_open(self, panes: DataFrame) -> int | None:
-        latest = panes.agg(F.max("pane")).first()[0]
-        return None if latest is None else latest - self.slack + 1
-
     def prepare(self, stream: DataFrame) -> DataFrame:
         return hashtag_uses(stream, self.window)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        carried = self.panes.read_latest(before=batch_id)
-        first = self._first_open_in.pop(batch_id, None) or self._first_open(carried)
-        if first is not None:
-            # One pane more than the window holds, because its leaving is a change to publish.
-            carried = carried.where(F.col("pane") >= first - self.window.span - 1)
-            batch = batch.withColumn("pane", F.greatest("pane", F.lit(first - 1)))
-        last = self.panes.write(count_panes(carried.union(batch)), batch_id, last=F.max("pane") - self.slack)["last"]
-        self.published.write(self._summarize(self.panes.read_batches([batch_id]), first, last), batch_id)
-        self.panes.forget_before(batch_id - 1)
-        if last is not None:
-            # Spares the next batch of this run a look at the state.
-            self._first_open_in[batch_id + 1] = last + 1
+        closed = self.panes.greatest("pane", batch_id)
+        arrived = self.panes.write(count_panes(batch), batch_id)["pane"] or ()
+        passed = [pane for pane in (closed, *arrived) if pane is not None] or [0]
+        self.published.write(self._windows(batch_id + 1, min(passed) + 1, max(passed)), batch_id)
+
+    def finish(self) -> Self:
+        """Store the windows that are still open, as the feed has ended. If it does go on, they are superseded."""
+        batches = self.published.batch_count()
+        self._remaining.write(self._open_windows(batches), batches)
+        return self
 
     def result(self) -> DataFrame:
         """The published windows, and the open ones as they will be if nothing more arrives."""
-        panes = self.panes.read_latest(before=max(self.published.batches(), default=-1) + 1)
-        return self.published.read().union(self._summarize(panes, self._first_open(panes), None))
+        batches = self.published.batch_count()
+        rest = self._remaining.read_batches([batches]) if self._remaining.has(batches) else self._open_windows(batches)
+        return self.published.read(batches).union(rest)
+
+    def _open_windows(self, batches: int) -> DataFrame:
+        closed = self.panes.greatest("pane", batches)
+        if closed is None:
+            return empty_table(self.spark, self._remaining.schema)
+        return self._windows(batches, closed + 1, self._last_window(closed))
+
+    def _last_window(self, pane: int) -> int:
+        """The last window that a pane gives anything to publish for."""
+        return pane + self.window.span
+
+    def _windows(self, batches: int, first: int, last: int) -> DataFrame:
+        # One pane more than the first window holds, because its leaving is a change to publish.
+        panes = self.panes.unmerged(batches, pane=(first - self.window.span - 1, last - 1))
+        return self._summarize(panes, first, last)
 
 
 class TrendingHashtags(_HashtagWindows):
@@ -68,29 +88,70 @@ class TrendingHashtags(_HashtagWindows):
         output: str,
         window: SlidingWindow = SlidingWindow(),
         length: int = 10,
-        slack: int = 0,
         show: bool = False,
     ):
-        super().__init__(spark, output, "window_end timestamp, hashtag string, cnt bigint, rank int", window, slack)
+        schema = "window_end timestamp, hashtag string, cnt bigint, rank int"
+        super().__init__(spark, output, schema, ["window_end", "rank"], window)
         self.length = length
         self.show = show
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         super().write_batch(batch, batch_id)
         if self.show:
-            rankings = self.published.read_batches([batch_id])
+            rankings = self.published.changes(batch_id)
             latest = rankings.where(F.col("window_end") == rankings.agg(F.max("window_end")).scalar())
             latest.orderBy("rank").show(self.length, truncate=False)
 
-    def _summarize(self, panes: DataFrame, first: int | None, last: int | None) -> DataFrame:
+    def _summarize(self, panes: DataFrame, first: int, last: int) -> DataFrame:
         return top_hashtags(panes, self.window, self.length, first, last)
 
 
+class TrendingLists(_HashtagWindows):
+    """Publishes one row for every window, silent ones too: the statuses received and the list of top hashtags.
+
+    While it runs on an interval, the clock closes windows as well, so the lists move on and empty when nothing
+    arrives. The clock is then a source in the checkpoint: an output is resumed the way it was started. With
+    ``show``, a batch prints its lists, or the last ``show`` of them if it has a backlog to work off.
+    """
+
+    def __init__(
+        self, spark: SparkSession, output: str, window: SlidingWindow = SlidingWindow(), length: int = 10, show: int = 0
+    ):
+        schema = "window_end timestamp, received bigint, hashtags array<string>, counts array<bigint>"
+        super().__init__(spark, output, schema, ["window_end"], window)
+        self.length = length
+        self.show = show
+
+    def prepare_live(self, stream: DataFrame) -> DataFrame:
+        seconds = self.spark.readStream.format("rate").options(rowsPerSecond=1, numPartitions=1).load()
+        return self.prepare(stream).unionByName(clock_ticks(seconds, self.window))
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        super().write_batch(batch, batch_id)
+        if self.show:
+            for row in reversed(self.published.changes(batch_id).orderBy(F.desc("window_end")).take(self.show)):
+                ranking = ", ".join(f"{hashtag} {count}" for hashtag, count in zip(row.hashtags, row.counts))
+                print(f"{row.window_end}  {row.received} received  {ranking}".rstrip())
+
+    def _summarize(self, panes: DataFrame, first: int, last: int) -> DataFrame:
+        return hashtag_lists(panes, self.window, self.length, first, last)
+
+
 class SlidingCounts(_HashtagWindows):
-    """Publishes every change in every hashtag's count, down to the 0 with which it leaves the window."""
+    """Publishes every change in every hashtag's count, down to the 0 with which it leaves the window.
+
+    A published ``delta`` of 0 withdraws a change that a late status has cancelled; :meth:`result` has none.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, window: SlidingWindow = SlidingWindow()):
+        schema = "hashtag string, window_end timestamp, cnt bigint, delta bigint"
+        super().__init__(spark, output, schema, ["window_end", "hashtag"], window)
+
+    def result(self) -> DataFrame:
+        return super().result().where(F.col("delta") != 0)
 
-    def __init__(self, spark: SparkSession, output: str, window: SlidingWindow = SlidingWindow(), slack: int = 0):
-        super().__init__(spark, output, "hashtag string, window_end timestamp, cnt bigint, delta bigint", window, slack)
+    def _last_window(self, pane: int) -> int:
+        return pane + self.window.span + 1
 
-    def _summarize(self, panes: DataFrame, first: int | None, last: int | None) -> DataFrame:
-        return count_changes(panes, self.window, first, last)
+    def _summarize(self, panes: DataFrame, first: int, last: int) -> DataFrame:
+        return count_steps(panes, self.window).where(self.window.is_between(first, last))

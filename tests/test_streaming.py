@@ -1,6 +1,7 @@
 """Stream jobs across stops, failures and late rows. All posts here are made up for the tests."""
 
 import time
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -10,9 +11,12 @@ from pyspark.sql import functions as F
 from feedlens import schemas
 from feedlens.functions.lexicon import Lexicon
 from feedlens.operators.windows import SlidingWindow
+from feedlens.plans.sizing import session_settings
 from feedlens.queries import collection, streams
+from feedlens.sources import filesystem
 from feedlens.sources.dataset import Dataset
 from feedlens.sources.feed import stream_statuses
+from feedlens.sources.lines import BATCH_BYTES_SETTING
 from feedlens.streaming.authors import ProfileUpsert
 from feedlens.streaming.collector import Collector
 from feedlens.streaming.expressions import FrequentExpressions
@@ -21,7 +25,7 @@ from feedlens.streaming.interactions import MentionDegrees, ReplyJoin, TargetAle
 from feedlens.streaming.monitoring import ArrivalCounts, TopicCounts
 from feedlens.streaming.sessions import AuthorSessions
 from feedlens.streaming.tables import CounterTable, UpsertTable
-from feedlens.streaming.trending import SlidingCounts, TrendingHashtags
+from feedlens.streaming.trending import SlidingCounts, TrendingHashtags, TrendingLists
 from tests.support import assert_rows, at, run_sql, status, table
 
 LEXICON = Lexicon.default()
@@ -65,6 +69,7 @@ class Feed:
 JOBS = [
     (Collector, Dataset.lexicon, collection.COLLECT_MATCHING_SQL),
     (TrendingHashtags, None, streams.TRENDING_HASHTAGS_SQL),
+    (TrendingLists, None, streams.TRENDING_BY_THE_CLOCK_SQL),
     (SlidingCounts, None, streams.STREAM_SLIDING_COUNTS_SQL),
     (ArrivalCounts, Dataset.lexicon, streams.STREAM_BATCH_COUNTS_SQL),
     (TopicCounts, Dataset.lexicon, streams.STREAM_EVENT_TIME_TOPICS_SQL),
@@ -140,15 +145,32 @@ def test_windows_are_published_as_they_close_and_old_hashtags_are_forgotten(spar
     feed.process(status(3, 400))
     job = feed.process(status(4, 401))
     assert job.published.read().count() == 300
-    assert job.panes.read_latest().where("hashtag IS NOT NULL").isEmpty()
+    assert not any("panes/changes/batch=0" in path for path in job.result().inputFiles())
 
 
-@pytest.mark.parametrize(("slack", "enters"), [(0, 21), (10, 16)])
-def test_a_status_that_lands_out_of_order_still_counts(spark, tmp_path, slack, enters):
-    feed = Feed(spark, tmp_path, SlidingCounts, SlidingWindow(30), slack)
-    feed.process(status(1, 20))
-    job = feed.process(status(2, 15, "#late"))
-    assert_rows(job.result(), [("#late", at(enters), 1, 1), ("#late", at(enters + 30), 0, -1)])
+def test_a_status_that_lands_late_counts_at_its_own_time_and_can_cancel_a_change(spark, tmp_path):
+    feed = Feed(spark, tmp_path, SlidingCounts, SlidingWindow(30))
+    feed.process(status(1, 45, "#a"), status(2, 100))
+    job = feed.process(status(3, 15, "#a #late"))
+    expected = [("#a", at(16), 1, 1), ("#a", at(76), 0, -1), ("#late", at(16), 1, 1), ("#late", at(46), 0, -1)]
+    assert_rows(job.result(), expected)
+
+
+def test_lists_move_on_by_the_clock_and_empty_while_the_feed_is_silent(spark, tmp_path, capsys):
+    feed = Feed(spark, tmp_path, TrendingLists, SlidingWindow(3), show=1_000)
+    feed.land(status(1, 0, "#a #a") | {"arrival_ts": datetime.now()})
+    job = feed.new_job()
+    query = job.start(feed.stream(), "1 second")
+    try:
+        deadline = time.monotonic() + 120
+        while job.published.batch_count() < 4 and query.isActive and time.monotonic() < deadline:
+            time.sleep(0.2)
+    finally:
+        query.stop()
+    lists = sorted(job.published.read().collect())
+    assert [row[1:] for row in lists] == [(1, ["#a"], [2])] * 3 + [(0, [], [])] * (len(lists) - 3)
+    assert (lists[-1].window_end - lists[0].window_end).total_seconds() == len(lists) - 1 > 2
+    assert f"{lists[0].window_end}  1 received  #a 2" in capsys.readouterr().out
 
 
 def test_a_redelivery_is_not_written_again_however_late(spark, tmp_path):
@@ -176,6 +198,17 @@ def test_a_late_status_joins_two_sessions(spark, tmp_path):
     assert_rows(job.result(), [(7, at(0), at(3600), 2, 1), (7, at(5401), at(5401), 1, 0)])
 
 
+@pytest.mark.parametrize(("job_class", "argument", "sql"), JOBS[1:-1], ids=[job[0].__name__ for job in JOBS[1:-1]])
+def test_a_shuffled_backlog_gives_the_same_rows_in_several_batches(spark, tmp_path, odd_dir, job_class, argument, sql):
+    data = Dataset(spark, odd_dir)
+    feed = Feed(spark, tmp_path, job_class, *([argument(data)] if argument else []))
+    data.statuses.repartition(3).write.mode("append").parquet(str(feed.inbox))
+    with session_settings(spark, {BATCH_BYTES_SETTING: 1}):
+        job = feed.new_job().run(feed.stream())
+    assert (feed.output / "_checkpoint" / "commits" / "2").exists()
+    assert_rows(job.result(), run_sql(odd_dir, sql).fetchall())
+
+
 def test_sessions_do_not_depend_on_the_order_of_landing(spark, tmp_path, odd_dir):
     data = Dataset(spark, odd_dir)
     feed = Feed(spark, tmp_path, AuthorSessions, data.lexicon())
@@ -190,7 +223,7 @@ def test_a_reply_waits_for_its_parent_across_restarts(spark, tmp_path):
     feed.process(status(2, 3600, user=8, in_reply_to_status_id=1), status(3, 3600.5, in_reply_to_status_id=1))
     feed.process(status(1, YEAR, "estupro", user=7, created=0))
     job = feed.process(status(1, 2 * YEAR, "estupro", user=7, created=0))
-    assert_rows(job.pairs.read(), [(2, 1, 8, 7, 3600, False)])
+    assert_rows(job.pairs.unmerged().drop("at"), [(2, 1, 8, 7, 3600, False)])
 
 
 def test_copies_of_a_parent_and_its_reply_do_not_multiply(spark, tmp_path):
@@ -214,6 +247,13 @@ def test_an_alert_is_raised_at_once_and_only_once(spark, tmp_path):
     assert_rows(job.targets.read(), [("@ana", at(0), at(20), 6)])
 
 
+def test_a_late_sender_counts_in_their_own_interval_and_raises_no_false_alert(spark, tmp_path):
+    feed = Feed(spark, tmp_path, TargetAlerts)
+    feed.process(*(status(n, *post, user=n) for n in range(4) for post in [(5, "@bia"), (605, "@ana")]))
+    job = feed.process(status(9, 599, "@ana @bia", user=9))
+    assert_rows(job.alerts.read(), [("@bia", at(0), at(599))])
+
+
 def test_an_older_status_never_overwrites_a_profile(spark, tmp_path):
     feed = Feed(spark, tmp_path, ProfileUpsert)
     feed.process(status(2, 100, author={"id": 7, "name": "Newer"}))
@@ -242,9 +282,37 @@ def test_frequent_expressions_keep_bounded_state_and_their_error_bound(spark, tm
 
 
 @pytest.mark.parametrize(("kind", "expected"), [(CounterTable, [(0, 12), (1, 16)]), (UpsertTable, [(0, 6), (1, 7)])])
-def test_snapshots_keep_a_table_short_without_changing_it(spark, tmp_path, kind, expected):
-    keyed = kind(spark, str(tmp_path), "key bigint, value bigint", ["key"], snapshot_every=3)
+def test_rollups_keep_a_table_short_without_changing_it(spark, tmp_path, kind, expected):
+    keyed = kind(spark, str(tmp_path), "key bigint, value bigint", ["key"], rollup_every=3)
     for batch_id in [0, 1, 2, 2, 3, 4, 5, 6, 7, 7]:
         keyed.write(table(spark, "key bigint, value bigint", [(batch_id % 2, batch_id)]), batch_id)
     assert_rows(keyed.read(), expected)
     assert not (tmp_path / "changes" / "batch=2").exists()
+
+
+def test_a_batch_lists_nothing_and_opens_only_the_folders_in_its_range(spark, tmp_path, monkeypatch):
+    def restart():
+        return CounterTable(spark, str(tmp_path), "key bigint, value bigint", ["key"], ranged=["key"], rollup_every=2)
+
+    monkeypatch.delattr(filesystem, "finished_subfolders")
+    for batch_id in range(11):
+        if batch_id % 4 == 0:
+            keyed = restart()
+        keyed.write(spark.range(batch_id, batch_id + 1, 1, 1).selectExpr("id AS key", "1L AS value"), batch_id)
+    (tmp_path / "rollups-1" / "batch=9" / "_ranges.json").unlink()
+
+    recent = restart().read(11, key=(9, 20))
+    assert_rows(recent, [(9, 1), (10, 1)])
+    assert {Path(path).parent.name for path in recent.inputFiles()} == {"batch=9", "batch=10"}
+    assert_rows(restart().read(11), [(key, 1) for key in range(11)])
+
+    # A stop between a batch's changes and its roll-up.
+    (tmp_path / "rollups-1" / "batch=9" / "_SUCCESS").unlink()
+    assert_rows(restart().read(10), [(key, 1) for key in range(10)])
+
+
+def test_withdrawn_rows_leave_the_files_at_the_next_rollup(spark, tmp_path):
+    keyed = CounterTable(spark, str(tmp_path), "key bigint, value bigint", ["key"], rollup_every=2)
+    for batch_id, rows in enumerate([[(1, 5)], [(1, -5), (2, 6)]]):
+        keyed.write(table(spark, "key bigint, value bigint", rows), batch_id)
+    assert_rows(keyed.unmerged(), [(2, 6)])
