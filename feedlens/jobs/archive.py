@@ -4,68 +4,118 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from feedlens.functions.times import parse_date_text, utc_day
-from feedlens.operators.archive import merge_tweets, update_merged
-from feedlens.schemas import TWEETS
+from feedlens.operators.archive import daily_report, latest_rows, merge_tweets, update_merged, with_day
+from feedlens.plans.workspace import materialize
+from feedlens.schemas import TWEETS, USERS
 from feedlens.sources import delimited, quoted
 from feedlens.sources.dataset import Dataset
-from feedlens.sources.filesystem import claim_output
+from feedlens.sources.filesystem import claim_output, make_folder
 from feedlens.sources.lines import read_lines, write_lines
 from feedlens.sources.sinks import BatchTable
+from feedlens.sources.versions import VERSION, VersionedTable, in_partitions, partitions_of
+
+# Ids count milliseconds above their lowest 22 bits, so a range of 2 ** 48 of them spans about 19 hours.
+_ID_RANGE_BITS = 48
 
 
 def _read_tweets(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TWEETS).parquet(path, recursiveFileLookup=True)
 
 
-def _versions(spark: SparkSession, archive: str) -> BatchTable:
-    return BatchTable(spark, f"{archive}/tweets", StructType([*TWEETS, StructField("outcome", StringType())]))
+def _tweets_with(columns: str) -> StructType:
+    return StructType([*TWEETS, *StructType.fromDDL(columns)])
+
+
+def _merged(spark: SparkSession, archive: str) -> VersionedTable:
+    return VersionedTable(spark, f"{archive}/tweets", _tweets_with("outcome string, id_range bigint"))
+
+
+def _accept(spark: SparkSession, files: str, schema: StructType, quarantine: str) -> DataFrame:
+    """The valid lines of raw files as rows; those that are invalid or have no id are added to ``quarantine``."""
+    captured = delimited.validate_once(read_lines(spark, files), schema, required=["id"])
+    BatchTable(spark, quarantine, captured.rejected.schema).append(captured.rejected)
+    return captured.accepted
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
-    """Read the latest finished version of a merged archive."""
-    return _versions(spark, archive).read_latest()
+    """Read a merged archive, with the outcome of the last finished merge for each tweet."""
+    table = _merged(spark, archive)
+    outcome = F.when(F.col(VERSION) == max(table.versions(), default=0), F.col("outcome")).otherwise("unchanged")
+    return table.read().select(*TWEETS.names, outcome.alias("outcome"))
 
 
 def merge_archive(spark: SparkSession, tweet_files: str, archive: str, initial: str | None = None) -> DataFrame:
     """Merge raw tweet files into the archive, leaving one row per tweet with its highest counters.
 
-    Each run writes the next version under ``<archive>/tweets`` and touches no earlier one, so a run that stops
-    midway leaves the archive as it was and can be repeated. The first run starts from the table ``initial``. Lines
-    that are invalid or have no id go to ``<archive>/rejected``.
+    The archive is kept in ranges of ids. A run reads only the ranges that its files touch and writes new versions
+    of those, so one that stops midway leaves the archive as it was and can be repeated. The first run starts from
+    the table ``initial``. Lines that are invalid or have no id go to ``<archive>/rejected``.
+    """
+    table, id_range = _merged(spark, archive), {"id_range": F.shiftright("id", _ID_RANGE_BITS)}
+    captured = _accept(spark, tweet_files, TWEETS, f"{archive}/rejected")
+    touched = partitions_of(captured.withColumns(id_range), "id_range")
+    if initial and not table.versions():
+        merged = merge_tweets(_read_tweets(spark, initial), captured)
+    else:
+        merged = update_merged(in_partitions(table.read(), "id_range", touched), captured)
+    table.replace(merged.withColumns(id_range), "id_range", touched)
+    return read_archive(spark, archive)
+
+
+def report_captures(spark: SparkSession, data_dir: str, tweet_files: str, user_files: str, output: str) -> DataFrame:
+    """Validate raw files, merge them into an archive of one folder per day, and report on each day of it.
+
+    The first run starts from the tweets and users in ``data_dir``. Later runs write new versions of only the days
+    they touch, and one that stops midway can be repeated. ``output`` is itself a folder of tables for the analyses;
+    it also gets the refused lines, and each run's report as the next batch of ``reports``.
     """
-    versions = _versions(spark, archive)
-    captured = delimited.validate(read_lines(spark, tweet_files), TWEETS, required=["id"])
-    BatchTable(spark, f"{archive}/rejected", captured.rejected.schema).append(captured.rejected)
-    if initial and not versions.batches():
-        versions.append(merge_tweets(_read_tweets(spark, initial), captured.accepted))
+    initial = Dataset(spark, data_dir)
+    users = BatchTable(spark, f"{output}/users", USERS)
+    new_users = _accept(spark, user_files, USERS, f"{output}/rejected_users")
+    users.append(new_users.subtract(users.read()) if users.batches() else initial.users.union(new_users))
+
+    tweets = VersionedTable(spark, f"{output}/tweets", _tweets_with("is_added boolean, day date"))
+    rows = _accept(spark, tweet_files, TWEETS, f"{output}/rejected_tweets").withColumn("is_added", F.lit(True))
+    # A newer row can carry another date, so the days that hold the captured ids now are touched too.
+    superseded = tweets.read().join(rows, "id", "left_semi")
+    days = partitions_of(with_day(rows).select("day").union(superseded.select("day")), "day")
+    if tweets.versions():
+        stored = in_partitions(tweets.read(), "day", days).select(*rows.columns)
     else:
-        versions.append(update_merged(versions.read_latest(), captured.accepted))
-    return versions.read_latest()
+        stored = initial.tweets.withColumn("is_added", F.lit(False))
+    tweets.replace(with_day(latest_rows(stored.union(rows))), "day", days)
+
+    report = daily_report(tweets.read(), users.read())
+    reports = BatchTable(spark, f"{output}/reports", report.schema)
+    reports.append(report)
+    return reports.read_latest()
 
 
 def compact_archive(spark: SparkSession, tweets: str, output: str, day: str | None = None) -> DataFrame:
     """Rewrite many small files of tweets as one folder per UTC day without repeated rows, and count what each holds.
 
-    Under ``<output>/tweets`` only the days that the input has rows for are replaced, or only ``day`` (YYYY-MM-DD),
-    so the input must hold those days in full. Rows of unknown time are kept under the null day.
+    A run adds to ``<output>/tweets`` the rows that their day, or only ``day`` (YYYY-MM-DD), does not hold yet. It
+    replaces nothing, so stragglers and repeated runs do no harm. Rows of unknown time are kept under the null day.
     """
     claim_output(spark, output, "compact_archive")
-    rows = _read_tweets(spark, tweets).withColumn("day", utc_day(parse_date_text("created_at")))
+    folder = f"{output}/tweets"
+    make_folder(spark, folder)
+    rows = with_day(_read_tweets(spark, tweets))
     if day:
         rows = rows.where(F.col("day") == F.to_date(F.lit(day)))
-    # Rebalancing gives a small day one file and spreads a large one over many tasks.
-    compacted = rows.distinct().hint("rebalance", "day")
-    folder = f"{output}/tweets"
-    compacted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(folder)
+    read = materialize(rows.groupBy("day").agg(F.count("*").alias("rows_in")))
+    days = partitions_of(read, "day")
 
-    stored = spark.read.schema(StructType([*TWEETS, StructField("day", DateType())])).parquet(folder)
-    written = stored.groupBy(F.col("day").alias("stored_day")).agg(
+    def stored() -> DataFrame:
+        return in_partitions(spark.read.schema(_tweets_with("day date")).parquet(folder), "day", days)
+
+    # Rebalancing gives a small day one file and spreads a large one over many tasks.
+    rows.subtract(stored()).hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(folder)
+    written = stored().groupBy(F.col("day").alias("stored_day")).agg(
         F.count("*").alias("rows_written"), F.count_distinct("id").alias("tweets")
     )
-    read = rows.groupBy("day").agg(F.count("*").alias("rows_in"))
     return read.join(written, F.col("day").eqNullSafe(F.col("stored_day"))).drop("stored_day")
 
 

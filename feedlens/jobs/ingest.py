@@ -38,10 +38,10 @@ def _ingest(
 ) -> DataFrame:
     """Write both tables, and check from counts taken on the way that every line is in one of them."""
     output = output or scratch_path(spark, "ingest")
-    lines = read_lines(spark, files)
-    counted_lines, read = _counted(lines)
-    rejected, refused = _counted(validate(counted_lines).rejected)
-    accepted, taken = _counted(validate(lines).accepted)
+    lines, read = _counted(read_lines(spark, files))
+    validated = validate(lines)
+    rejected, refused = _counted(validated.rejected)
+    accepted, taken = _counted(validated.accepted)
     write_table(rejected, f"{output}/rejected")
     table = write_table(accepted, f"{output}/accepted")
 
@@ -56,14 +56,14 @@ def ingest_tweets(
     spark: SparkSession, tweet_files: str, output: str | None = None, null_token: str | None = None
 ) -> DataFrame:
     """Validate raw tweet files strictly and write them as a typed table."""
-    return _ingest(spark, tweet_files, lambda lines: delimited.validate(lines, schemas.TWEETS, null_token), output)
+    return _ingest(spark, tweet_files, lambda lines: delimited.validate_once(lines, schemas.TWEETS, null_token), output)
 
 
 def ingest_users(
     spark: SparkSession, user_files: str, output: str | None = None, null_token: str | None = None
 ) -> DataFrame:
     """Validate raw user files strictly and write them as a typed table."""
-    return _ingest(spark, user_files, lambda lines: delimited.validate(lines, schemas.USERS, null_token), output)
+    return _ingest(spark, user_files, lambda lines: delimited.validate_once(lines, schemas.USERS, null_token), output)
 
 
 def ingest_places(spark: SparkSession, place_files: str, output: str | None = None) -> DataFrame:

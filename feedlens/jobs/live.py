@@ -2,7 +2,7 @@
 
 A job takes a batch every ``interval`` until it is stopped; with ``once`` it works off what has landed and ends.
 Started again with the same ``output``, it resumes where it was. ``lexicon`` is the path of a Parquet table of
-``term`` and ``topic``; without it the built-in terms are used.
+``term`` and ``topic``; without it the built-in terms are used. One of more than ``max_terms`` is refused.
 """
 
 from functools import reduce
@@ -11,12 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens import schemas
-from feedlens.functions.lexicon import Lexicon
+from feedlens.functions.lexicon import MAX_TERMS, Lexicon
 from feedlens.operators.expressions import common_expressions
 from feedlens.operators.mentions import mentions_per_handle
 from feedlens.operators.reports import tweets_per_hour, tweets_per_name
 from feedlens.operators.windows import SlidingWindow
 from feedlens.plans.ranking import largest_first, top_per_group
+from feedlens.sources.dataset import Dataset
 from feedlens.sources.feed import stream_json_lines, stream_statuses
 from feedlens.sources.sinks import BatchTable
 from feedlens.streaming.authors import AuthorVolumeRefresh, ProfileUpsert
@@ -26,11 +27,13 @@ from feedlens.streaming.ingest import FeedIngest, FirstDeliveries
 from feedlens.streaming.interactions import MentionDegrees, ReplyJoin, TargetAlerts
 from feedlens.streaming.monitoring import ArrivalCounts, TopicCounts
 from feedlens.streaming.sessions import AuthorSessions
-from feedlens.streaming.trending import SlidingCounts, TrendingHashtags
+from feedlens.streaming.trending import SlidingCounts, TrendingHashtags, TrendingLists
 
 
-def _load_lexicon(spark: SparkSession, path: str | None) -> Lexicon:
-    return Lexicon.from_table(spark.read.schema(schemas.LEXICON).parquet(path)) if path else Lexicon.default()
+def _load_lexicon(spark: SparkSession, path: str | None, max_terms: int) -> Lexicon:
+    if not path:
+        return Lexicon.default()
+    return Lexicon.from_table(spark.read.schema(schemas.LEXICON).parquet(path), max_terms)
 
 
 def collect(
@@ -41,10 +44,15 @@ def collect(
     interval: str = "30 seconds",
     once: bool = False,
     phrases: bool = False,
+    delimited: bool = False,
     source_format: str = "parquet",
+    max_terms: int = MAX_TERMS,
 ) -> Collector:
-    """Keep the statuses that use a lexicon term and write them as tweets, users and places."""
-    job = Collector(spark, output, _load_lexicon(spark, lexicon), phrases)
+    """Keep the statuses that use a lexicon term and write them as tweets, users and places.
+
+    The output is a folder of tables for the analyses, or with ``delimited`` of raw files for the standard reports.
+    """
+    job = Collector(spark, output, _load_lexicon(spark, lexicon, max_terms), phrases, delimited)
     return job.run(stream_statuses(spark, source, source_format), None if once else interval)
 
 
@@ -55,13 +63,15 @@ def collect_and_report(
     lexicon: str | None = None,
     length: int = 10,
     source_format: str = "parquet",
+    max_terms: int = MAX_TERMS,
 ) -> DataFrame:
     """Collect what has landed, then rank the hours, authors, expressions and mentioned handles of all collected.
 
     Each run stores the four rankings as the next batch of ``<output>/reports``.
     """
-    collector = collect(spark, source, output, lexicon, once=True, source_format=source_format)
-    tweets, users = collector.tweets.read(), collector.users.read()
+    collect(spark, source, output, lexicon, once=True, source_format=source_format, max_terms=max_terms)
+    collected = Dataset(spark, output)
+    tweets, users = collected.tweets, collected.users
 
     def report(name: str, counts: DataFrame, item: Column | str, count: str) -> DataFrame:
         return counts.select(F.lit(name), item, count).toDF("report", "item", "cnt")
@@ -94,6 +104,27 @@ def trend(
     return job.run(stream_statuses(spark, source, source_format), None if once else f"{slide} seconds")
 
 
+def trend_by_clock(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    window: int = 300,
+    slide: int = 1,
+    length: int = 10,
+    once: bool = False,
+    max_printed: int = 60,
+    source_format: str = "parquet",
+) -> TrendingLists:
+    """Store and print the trending list every ``slide`` seconds by the clock, also while the feed is silent.
+
+    A batch that works off a backlog prints only its last ``max_printed`` lists. With ``once`` the feed is taken
+    to be a finished recording, whose remaining windows are stored at the end.
+    """
+    job = TrendingLists(spark, output, SlidingWindow(window, slide), length, max_printed)
+    stream = stream_statuses(spark, source, source_format)
+    return job.run(stream).finish() if once else job.run(stream, f"{slide} seconds")
+
+
 def ingest_feed(
     spark: SparkSession, source: str, output: str, interval: str = "30 seconds", once: bool = False
 ) -> FeedIngest:
@@ -117,13 +148,14 @@ def watch(
     interval: str = "30 seconds",
     once: bool = False,
     source_format: str = "parquet",
+    max_terms: int = MAX_TERMS,
 ) -> DataFrame:
     """Keep a table on one subject of the feed current, with that job's default settings.
 
     Subjects: arrivals, topics, hashtag-counts, expressions, first-deliveries, profiles, sessions, replies, targets,
     and degrees, which needs the path of a ``users`` table.
     """
-    terms = _load_lexicon(spark, lexicon)
+    terms = _load_lexicon(spark, lexicon, max_terms)
     jobs = {
         "arrivals": lambda: ArrivalCounts(spark, output, terms),
         "topics": lambda: TopicCounts(spark, output, terms),

@@ -14,8 +14,9 @@ from feedlens.functions.text import ASCII_WORD, UNICODE_WORD
 from feedlens.jobs.ingest import scan_tweets, scan_users
 from feedlens.operators import expressions, mentions, reports
 from feedlens.plans.ranking import largest_first, top
-from feedlens.plans.workspace import materialize, scratch_path
+from feedlens.plans.workspace import materialize, observe, scratch_path
 from feedlens.sources import delimited
+from feedlens.sources.dataset import Dataset
 from feedlens.sources.lines import read_lines
 from feedlens.sources.sinks import write_report, write_table
 
@@ -41,15 +42,16 @@ def active_authors(
     spark: SparkSession,
     tweet_files: str,
     user_files: str,
-    length: int | None = 10,
+    length: int = 10,
     output: str | None = None,
     output_format: str = "tsv",
 ) -> DataFrame:
-    """The users who wrote at least one tweet, once for each name they were seen with."""
-    authors = reports.active_authors(scan_users(spark, user_files), scan_tweets(spark, tweet_files))
-    if length is None and not output:
-        return authors
-    return _deliver(authors, authors.columns, length, output, output_format)
+    """The users who wrote at least one tweet, once for each name they were seen with; prints any ``length`` of them."""
+    authors = materialize(reports.active_authors(scan_users(spark, user_files), scan_tweets(spark, tweet_files)))
+    if output:
+        write_report(top(authors, authors.columns, None), output, output_format)
+    authors.limit(length).show(length, truncate=False)
+    return authors
 
 
 def author_volume(
@@ -95,21 +97,35 @@ def influence_ranking(
     Writes ``ranking`` and the tweet lines whose values do not parse, ``malformed_tweets``, and prints both.
     """
     output = output or scratch_path(spark, "influence")
-    tweets = delimited.validate(read_lines(spark, tweet_files), schemas.TWEETS, null_token)
+    tweet_lines = read_lines(spark, tweet_files)
+    tweets = delimited.validate_once(tweet_lines, schemas.TWEETS, null_token, keep=["user_id", "text"])
     users = delimited.validate(read_lines(spark, user_files), schemas.USERS, null_token)
     names = materialize(reports.account_names(users.accepted))
     edges = mentions.mention_edges(tweets.accepted, names)
     ranking = write_table(mentions.influence_ranking(edges, names, length), f"{output}/ranking")
-    malformed = write_table(tweets.rejected.where(F.isnotnull("bad_column")), f"{output}/malformed_tweets")
+    malformed, refused = observe(tweets.rejected.where(F.isnotnull("bad_column")), lines=F.count("*"))
+    malformed = write_table(malformed, f"{output}/malformed_tweets")
+    if not quiet:
+        print(f"Tweet lines with values that do not parse: {refused.get['lines']}")
+        for row in malformed.take(length):
+            print(f"  {row.bad_column}: {row.line}")
+        _print_ranking(ranking, length)
+    return ranking
+
+
+def rank_influence(
+    spark: SparkSession, data_dir: str, length: int = 10, output: str | None = None, quiet: bool = False
+) -> DataFrame:
+    """Print and store the influence ranking of a folder of tables, such as the output of the collector."""
+    data = Dataset(spark, data_dir)
+    names = materialize(reports.account_names(data.users.where(F.isnotnull("screen_name"))))
+    ranking = write_table(mentions.influence_ranking(mentions.mention_edges(data.tweets, names), names, length), output)
     if not quiet:
-        print("\n".join(_influence_report(ranking, malformed, length)))
+        _print_ranking(ranking, length)
     return ranking
 
 
-def _influence_report(ranking: DataFrame, malformed: DataFrame, length: int) -> list[str]:
-    report = [f"Tweet lines with values that do not parse: {malformed.count()}"]
-    report += [f"  {row.bad_column}: {row.line}" for row in malformed.take(length)]
+def _print_ranking(ranking: DataFrame, length: int) -> None:
     sentences = top(mentions.influence_sentences(ranking), ["rank"], 2 * length).collect()
     for name in ("influencers", "influenced"):
-        report += ["", f"Top {length} {name}:", *(row.line for row in sentences if row.list == name)]
-    return report
+        print(f"\nTop {length} {name}:", *(row.line for row in sentences if row.list == name), sep="\n")

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions.times import parse_date_text
-from feedlens.operators.mentions import handle_lookup
+from feedlens.functions.times import parse_date_text, utc_day
+from feedlens.operators.mentions import handle_lookup, mention_edges
 from feedlens.plans.joins import join_lookup
 from feedlens.plans.rows import one_row_each
 from feedlens.plans.workspace import materialize
@@ -38,6 +38,34 @@ def update_merged(merged: DataFrame, captured: DataFrame) -> DataFrame:
     return merge_tweets(touched, captured).union(untouched.select(*TWEETS.names, F.lit("unchanged")))
 
 
+def with_day(tweets: DataFrame) -> DataFrame:
+    """Add the UTC ``day`` of posting, which is null where the time cannot be read."""
+    return tweets.withColumn("day", utc_day(parse_date_text("created_at")))
+
+
+def latest_rows(tweets: DataFrame) -> DataFrame:
+    """One whole row per id, that with the highest counters. It ``is_added`` only if all rows of the id are."""
+    precedence = ["retweet_count", "favorite_count", "user_id", "text", "created_at"]
+    fields = [*precedence, *(name for name in TWEETS.names if name not in ("id", *precedence))]
+    merged = tweets.groupBy("id").agg(F.max(F.struct(*fields)).alias("winner"), F.min("is_added").alias("is_added"))
+    return merged.select("id", "winner.*", "is_added")
+
+
+def daily_report(tweets: DataFrame, users: DataFrame) -> DataFrame:
+    """Per ``day`` of a merged archive: its tweets, those added, their authors and mentions, and the most mentioned."""
+    volumes = tweets.groupBy("day").agg(
+        F.count("*").alias("tweets"),
+        F.count_if("is_added").alias("added"),
+        F.count_distinct("user_id").alias("authors"),
+    )
+    received = mention_edges(tweets, users, ["day"]).groupBy(F.col("day").alias("mentioned_on"), "dst").count()
+    mentions = received.groupBy("mentioned_on").agg(
+        F.sum("count").alias("mentions"), F.min(F.struct(-F.col("count"), "dst"))["dst"].alias("top_user_id")
+    )
+    report = volumes.join(mentions, F.col("day").eqNullSafe(F.col("mentioned_on")), "left")
+    return report.drop("mentioned_on").fillna(0, "mentions")
+
+
 def _checks(rows: DataFrame, checked: Column, **violations: Column) -> DataFrame:
     """One row per named check, all from a single aggregation, also if there are no rows."""
     counts = {"n": checked, **violations}

@@ -8,7 +8,7 @@ from feedlens.jobs import archive
 from feedlens.operators import accounts, places
 from feedlens.operators.archive import audit
 from feedlens.plans.workspace import scratch_path
-from feedlens.queries.sql_parts import POSTS, accepted
+from feedlens.queries.sql_parts import POSTS, accepted, edges_of, parsed_time
 from feedlens.sources.dataset import Dataset
 from feedlens.sources.sinks import write_table
 
@@ -70,6 +70,29 @@ FROM (SELECT *, count(*) AS copies FROM {POSTS} GROUP BY ALL) GROUP BY day
 """
 
 
+def captures_to_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each day of the archive holds once the raw files are validated and merged into it."""
+    data = Dataset(spark, data_dir)
+    files = data.unpack("tweet_lines"), data.unpack("user_lines")
+    return archive.report_captures(spark, data_dir, *files, scratch_path(spark, "daily"))
+
+
+CAPTURES_TO_DAILY_REPORT_SQL = f"""
+WITH accounts AS (FROM users UNION ALL FROM {accepted("user_lines", schemas.USERS)} WHERE id <> 0),
+posts AS (
+    SELECT *, ({parsed_time("created_at")})::DATE AS day, id NOT IN (SELECT id FROM tweets) AS is_added
+    FROM (FROM tweets UNION ALL FROM {accepted("tweet_lines", schemas.TWEETS)} WHERE id <> 0)
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY id ORDER BY retweet_count DESC, favorite_count DESC, user_id DESC, text DESC, created_at DESC)),
+received AS (SELECT day AS mentioned_on, dst, count(*) AS n FROM {edges_of("posts", "accounts")} GROUP BY ALL)
+SELECT day, tweets, added, authors, coalesce(sum(n), 0)::BIGINT AS mentions,
+    first(dst ORDER BY n DESC, dst) AS top_user_id
+FROM (SELECT day, count(*) AS tweets, count(*) FILTER (is_added) AS added, count(DISTINCT user_id) AS authors
+      FROM posts GROUP BY day)
+LEFT JOIN received ON day IS NOT DISTINCT FROM mentioned_on GROUP BY day, tweets, added, authors
+"""
+
+
 def archive_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven checks of the archive, each with its ``violations`` and the number of things ``checked``."""
     data = Dataset(spark, data_dir)

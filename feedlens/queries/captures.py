@@ -6,7 +6,7 @@ from feedlens import schemas
 from feedlens.jobs import ingest, reports
 from feedlens.operators.mentions import influence_sentences
 from feedlens.plans.workspace import scratch_path
-from feedlens.queries.sql_parts import ASCII_WORDS, accepted, edges_of, ngrams_of, scanned, validated
+from feedlens.queries.sql_parts import ASCII_WORDS, accepted, influence_ranking_of, ngrams_of, scanned, validated
 from feedlens.sources.dataset import Dataset
 from feedlens.sources.lines import read_lines
 
@@ -125,7 +125,7 @@ GROUP BY hour ORDER BY cnt DESC, hour LIMIT 10
 
 def active_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """All users in the raw files who wrote a tweet, once for each name they were seen with."""
-    return reports.active_authors(spark, _tweet_files(spark, data_dir), _user_files(spark, data_dir), length=None)
+    return reports.active_authors(spark, _tweet_files(spark, data_dir), _user_files(spark, data_dir))
 
 
 ACTIVE_AUTHORS_SQL = f"""
@@ -169,20 +169,12 @@ GROUP BY ngram HAVING cnt > 20 ORDER BY cnt DESC, ngram LIMIT 10
 
 def influence_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most mentioned and the ten most mentioning users of the raw files."""
-    return reports.influence_ranking(spark, _tweet_files(spark, data_dir), _user_files(spark, data_dir), quiet=True)
-
-
-INFLUENCE_RANKING_SQL = f"""
-WITH posts AS {accepted("tweet_lines", schemas.TWEETS)},
-accounts AS {accepted("user_lines", schemas.USERS)},
-edges AS {edges_of("posts", "accounts")},
-degrees AS (
-    SELECT 'influencers' AS list, dst AS id, count(*) AS degree FROM edges GROUP BY dst
-    UNION ALL SELECT 'influenced', src, count(*) FROM edges GROUP BY src)
-SELECT list, row_number() OVER (PARTITION BY list ORDER BY degree DESC, screen_name)::INT AS rank, screen_name, degree
-FROM (SELECT DISTINCT list, screen_name, degree FROM degrees JOIN accounts USING (id))
-QUALIFY rank <= 10
-"""
+    return reports.influence_ranking(spark, _tweet_files(spark, data_dir), _user_files(spark, data_dir))
+
+
+INFLUENCE_RANKING_SQL = influence_ranking_of(
+    accepted("tweet_lines", schemas.TWEETS), accepted("user_lines", schemas.USERS)
+)
 
 
 def influence_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:

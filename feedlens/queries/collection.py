@@ -1,12 +1,22 @@
 """From the feed to flat tables: flattening, the collector, and the ingest of landed JSON."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.jobs import live
+from feedlens.jobs import live, reports
 from feedlens.operators import statuses
 from feedlens.plans.workspace import scratch_path
-from feedlens.queries.sql_parts import ASCII_WORDS, MATCHES, date_text, mentions_of, ngrams_of, parsed_time
+from feedlens.queries.sql_parts import (
+    ASCII_WORDS,
+    MATCHES,
+    date_text,
+    influence_ranking_of,
+    mentions_of,
+    ngrams_of,
+    parsed_time,
+)
 from feedlens.sources.dataset import Dataset
 from feedlens.streaming.collector import Collector
 
@@ -50,9 +60,9 @@ def flatten_places(spark: SparkSession, data_dir: str) -> DataFrame:
 FLATTEN_PLACES_SQL = "SELECT place.* FROM statuses WHERE place NOTNULL"
 
 
-def _collect(spark: SparkSession, data_dir: str) -> Collector:
-    data = Dataset(spark, data_dir)
-    return live.collect(spark, data.feed_source, scratch_path(spark, "collected"), data.path("lexicon"), once=True)
+def _collect(spark: SparkSession, data_dir: str, delimited: bool = False) -> Collector:
+    data, output = Dataset(spark, data_dir), scratch_path(spark, "collected")
+    return live.collect(spark, data.feed_source, output, data.path("lexicon"), once=True, delimited=delimited)
 
 
 def collect_matching(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +89,37 @@ def collect_places(spark: SparkSession, data_dir: str) -> DataFrame:
 COLLECT_PLACES_SQL = f"SELECT place.* FROM {MATCHES} WHERE place NOTNULL"
 
 
+def collect_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of the comma-separated tweets, users and places files that the collector writes from the feed."""
+    collector = _collect(spark, data_dir, delimited=True)
+    tables = {"tweets": collector.tweets, "users": collector.users, "places": collector.places}
+    lines = (table.read().select(F.lit(entity).alias("entity"), "line") for entity, table in tables.items())
+    return reduce(DataFrame.union, lines)
+
+
+def _written_lines_sql(entity: str, rows: str) -> str:
+    record = "array_to_string([UNPACK(coalesce(COLUMNS(*)::VARCHAR, 'null'))], ',') || chr(10)"
+    lines = rf"regexp_extract_all({record}, '([^\r\n]*)(\r\n?|\n)', 1)"
+    return f"SELECT '{entity}' AS entity, unnest({lines}) AS line FROM ({rows})"
+
+
+COLLECT_DELIMITED_SQL = f"""
+{_written_lines_sql("tweets", COLLECT_MATCHING_SQL)}
+UNION ALL {_written_lines_sql("users", COLLECT_AUTHOR_SNAPSHOTS_SQL)}
+UNION ALL {_written_lines_sql("places", COLLECT_PLACES_SQL)}
+"""
+
+
+def collect_to_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most mentioned and the ten most mentioning users of what the collector writes from the feed."""
+    return reports.rank_influence(spark, _collect(spark, data_dir).output)
+
+
+COLLECT_TO_INFLUENCE_SQL = influence_ranking_of(
+    MATCHES, f"(SELECT author.* FROM {MATCHES} WHERE author.id NOTNULL AND author.screen_name NOTNULL)"
+)
+
+
 def feed_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top hours, authors, expressions and mentioned handles of what the collector writes from the feed."""
     data = Dataset(spark, data_dir)

@@ -40,6 +40,19 @@ def edges_of(posts: str, users: str = "users") -> str:
     return f"(SELECT *, user_id AS src FROM {mentions_of(posts)} JOIN {owners} USING (handle) WHERE user_id NOTNULL)"
 
 
+def influence_ranking_of(posts: str, accounts: str) -> str:
+    """The statement for the ten most mentioned and the ten most mentioning screen names."""
+    return f"""
+    WITH posts AS {posts}, accounts AS {accounts}, edges AS {edges_of("posts", "accounts")},
+    degrees AS (
+        SELECT 'influencers' AS list, dst AS id, count(*) AS degree FROM edges GROUP BY dst
+        UNION ALL SELECT 'influenced', src, count(*) FROM edges GROUP BY src)
+    SELECT list, row_number() OVER (PARTITION BY list ORDER BY degree DESC, screen_name)::INT AS rank,
+        screen_name, degree
+    FROM (SELECT DISTINCT list, screen_name, degree FROM degrees JOIN accounts USING (id))
+    QUALIFY rank <= 10"""
+
+
 def ngrams_of(posts: str, words: str) -> str:
     """The rows of a relation, once per distinct ``ngram`` of more than six characters."""
     grams = "list_distinct(words || [words[i] || ' ' || words[i + 1] FOR i IN range(1, len(words))])"

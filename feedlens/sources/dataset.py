@@ -1,6 +1,11 @@
-"""A folder of Parquet tables, each a file or a folder named ``<table>.parquet``."""
+"""A folder of tables: each a file or folder named ``<table>.parquet``, or a folder ``<table>`` as a job wrote it.
+
+So the output folder of the collector, of a merge or of a compaction is a study as it stands, and so is a folder
+whose ``tweets``, ``users`` and ``places`` were given to the ingest jobs as their output.
+"""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -8,7 +13,12 @@ from pyspark.sql.types import StructType
 from feedlens import schemas
 from feedlens.functions.lexicon import Lexicon
 from feedlens.plans.workspace import scratch_path
+from feedlens.sources import filesystem
 from feedlens.sources.lines import write_lines
+from feedlens.sources.sinks import CHECKPOINT_FOLDER, BatchTable
+from feedlens.sources.versions import VersionedTable
+
+_COLLECTED = {"tweets": schemas.TWEETS, "users": schemas.USERS, "places": schemas.PLACES}
 
 
 @dataclass(frozen=True)
@@ -19,11 +29,29 @@ class Dataset:
     folder: str
 
     def path(self, table: str) -> str:
-        """Where a table is stored."""
+        """Where a plain table is stored."""
         return f"{self.folder}/{table}.parquet"
 
     def _read(self, table: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(table))
+        """A table's rows, without any that a job has not finished writing."""
+        written, reader = f"{self.folder}/{table}", self.spark.read.schema(schema)
+        if filesystem.exists(self.spark, self.path(table)):
+            return reader.parquet(self.path(table))
+        if table in _COLLECTED and filesystem.exists(self.spark, f"{self.folder}/{CHECKPOINT_FOLDER}"):
+            return BatchTable(self.spark, written, schema).read_batches(self._collected_batches)
+        if filesystem.exists(self.spark, f"{written}/accepted"):
+            return reader.parquet(f"{written}/accepted")
+        layouts = {name.partition("=")[0] for name in filesystem.subfolders(self.spark, written)}
+        for layout, kind in {"batch": BatchTable, "version": VersionedTable}.items():
+            if layout in layouts:
+                return kind(self.spark, written, schema).read().select(*schema.names)
+        return reader.parquet(written).select(*schema.names)
+
+    @cached_property
+    def _collected_batches(self) -> list[int]:
+        """The batches that the collector had finished in all three tables when the first of them was read."""
+        tables = (BatchTable(self.spark, f"{self.folder}/{name}", schema) for name, schema in _COLLECTED.items())
+        return sorted(set.intersection(*(set(table.batches()) for table in tables)))
 
     @property
     def tweets(self) -> DataFrame:
@@ -51,7 +79,9 @@ class Dataset:
         return self._read("tweet_labels", schemas.TWEET_LABELS)
 
     def lexicon(self) -> Lexicon:
-        """Load the study's terms."""
+        """Load the study's terms, or the built-in ones if it has none."""
+        if not filesystem.exists(self.spark, self.path("lexicon")):
+            return Lexicon.default()
         return Lexicon.from_table(self._read("lexicon", schemas.LEXICON))
 
     @property

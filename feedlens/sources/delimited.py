@@ -13,6 +13,7 @@ from pyspark.sql.types import StringType, StructType
 
 from feedlens.functions.fields import digits_as_id, lenient_value, strict_value, unquote
 from feedlens.plans.rows import compute_once
+from feedlens.plans.workspace import materialize
 from feedlens.schemas import TWEETS
 
 _DATE_START = r"\A[A-Za-z]{3} [A-Za-z]{3} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
@@ -37,13 +38,44 @@ def scan(lines: DataFrame, schema: StructType) -> DataFrame:
 def validate(
     lines: DataFrame, schema: StructType, null_token: str | None = None, required: Sequence[str] = ()
 ) -> Validated:
-    """Accept the lines that have every field and whose numbers and flags all parse.
+    """Accept the lines that :func:`check` finds no fault with, and reject the others."""
+    checked = check(lines, schema, null_token, required)
+    return Validated(
+        accepted=checked.where(F.isnull("reject_reason")).select(*schema.names),
+        rejected=checked.where(F.isnotnull("reject_reason")).select("line", "reject_reason", "bad_column"),
+    )
+
+
+def validate_once(
+    lines: DataFrame,
+    schema: StructType,
+    null_token: str | None = None,
+    required: Sequence[str] = (),
+    keep: Sequence[str] | None = None,
+) -> Validated:
+    """:func:`validate` for a job that needs both outcomes: lines are parsed once, into a scratch table.
+
+    That holds the columns ``keep`` of an accepted line, by default all, and the text of a rejected one.
+    """
+    is_good = F.isnull("reject_reason")
+    outcomes = {
+        "accepted": F.when(is_good, F.struct(*(keep or schema.names))),
+        "rejected": F.when(~is_good, F.struct("line", "reject_reason", "bad_column")),
+    }
+    stored = materialize(check(lines, schema, null_token, required).withColumns(outcomes).select(*outcomes))
+    return Validated(**{name: stored.where(F.isnotnull(name)).select(f"{name}.*") for name in outcomes})
+
+
+def check(
+    lines: DataFrame, schema: StructType, null_token: str | None = None, required: Sequence[str] = ()
+) -> DataFrame:
+    """Each ``line`` with its typed values, and a ``reject_reason`` unless it has every field and all of them parse.
 
     Trailing empty fields do not count, extra fields are ignored, and a blank number or flag is 0 or false. A field
     equal to ``null_token`` counts as empty; pass ``"null"`` to read what :func:`serialize` wrote. The numbers
     named in ``required`` must not come out as 0.
 
-    A rejected line has the ``reject_reason`` ``too_few_fields``, or ``bad_value`` with the first ``bad_column``.
+    The reason is ``too_few_fields``, or ``bad_value`` with the first ``bad_column``.
     """
 
     def field_at(index: int) -> Column:
@@ -58,13 +90,9 @@ def validate(
 
     typed = [field.name for field in schema if not isinstance(field.dataType, StringType)]
     first_bad = F.coalesce(*(F.when(F.isnull(name), name) for name in typed), F.lit(None).cast("string"))
-    checked = parsed.withColumn("bad_column", F.when(F.col("is_complete"), first_bad)).withColumn(
+    return parsed.withColumn("bad_column", F.when(F.col("is_complete"), first_bad)).withColumn(
         "reject_reason", F.when(~F.col("is_complete"), "too_few_fields").when(F.isnotnull("bad_column"), "bad_value")
     )
-    return Validated(
-        accepted=checked.where(F.isnull("reject_reason")).select(*schema.names),
-        rejected=checked.where(F.isnotnull("reject_reason")).select("line", "reject_reason", "bad_column"),
-    )
 
 
 def serialize(rows: DataFrame) -> DataFrame:

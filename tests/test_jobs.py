@@ -10,6 +10,7 @@ import pytest
 from feedlens import cli, schemas
 from feedlens.catalog import all_jobs, all_queries
 from feedlens.jobs import archive, ingest, live, reports
+from feedlens.queries import mentions
 from feedlens.sources import quoted
 from feedlens.sources.dataset import Dataset
 from feedlens.sources.lines import read_lines
@@ -78,7 +79,7 @@ def test_a_stopped_merge_leaves_the_archive_readable_and_can_be_repeated(spark,
 
     assert_rows(merge(first), [(1, 1, "unchanged"), (2, 0, "inserted")])
     assert_rows(spark.read.parquet(f"{tmp_path}/archive/rejected").select("bad_column"), [("id",), (None,)])
-    write_file(tmp_path / "archive" / "tweets" / "batch=1" / "part-0.parquet", "half a file")
+    write_file(tmp_path / "archive" / "tweets" / "version=1" / "id_range=0" / "part-0.parquet", "half a file")
     assert_rows(archive.read_archive(spark, f"{tmp_path}/archive").select("id"), [(1,), (2,)])
     assert_rows(merge(second), [(1, 5, "updated"), (2, 0, "unchanged")])
     assert_rows(merge(second), [(1, 5, "unchanged"), (2, 0, "unchanged")])
@@ -105,6 +106,71 @@ def test_rewriting_one_day_leaves_the_others(spark, tmp_path):
     assert {path.parent.name for path in before ^ files()} == {"day=2024-03-16"}
 
 
+def test_stragglers_join_their_day_without_displacing_it(spark, tmp_path):
+    def compact(folder, ids):
+        posts = [{"id": id, "created_at": created_at} for id in ids for created_at in (date_text(0), "soon")]
+        table(spark, schemas.TWEETS, posts).write.parquet(f"{tmp_path}/{folder}")
+        return archive.compact_archive(spark, f"{tmp_path}/{folder}", f"{tmp_path}/out")
+
+    compact("first", range(100))
+    assert_rows(compact("second", [99, 100]), [(date(2024, 3, 15), 2, 101, 101), (None, 2, 101, 101)])
+    assert Dataset(spark, f"{tmp_path}/out").tweets.count() == 202
+
+
+def test_a_small_merge_rewrites_only_the_id_ranges_it_touches(spark, tmp_path):
+    old, new = 1 << 50, 1 << 60
+    first = write_file(tmp_path / "first.csv", tweet_line(old, 7), tweet_line(new, 7))
+    before = set(archive.merge_archive(spark, first, f"{tmp_path}/archive").inputFiles())
+    second = write_file(tmp_path / "second.csv", tweet_line(new + 1, 7))
+    merged = archive.merge_archive(spark, second, f"{tmp_path}/archive")
+    assert_rows(merged.select("id", "outcome"), [(old, "unchanged"), (new, "unchanged"), (new + 1, "inserted")])
+    assert [Path(path).parent.name for path in before & set(merged.inputFiles())] == ["id_range=4"]
+    assert Dataset(spark, f"{tmp_path}/archive").tweets.count() == 3
+
+
+def test_a_later_capture_keeps_every_day_and_can_move_a_tweet_out_of_one(spark, tmp_path):
+    posts = [{"id": id, "created_at": day} for id, day in [(1, date_text(0)), (2, date_text(DAY)), (3, "soon")]]
+    study = write_tables(tmp_path, {"tweets": posts, "users": [{"id": 8, "screen_name": "bia"}]})
+    users = write_file(tmp_path / "users.csv", user_line(7, "ana"), "short")
+
+    def report(name, *lines):
+        return archive.report_captures(spark, study, write_file(tmp_path / name, *lines), users, f"{tmp_path}/out")
+
+    assert report("first.csv", tweet_line(4, 7, "@bia @ana")).count() == 3
+    expected = [(date(2024, 3, 15), 3, 1, 2, 3, 8), (None, 1, 0, 0, 0, None)]
+    assert_rows(report("second.csv", tweet_line(2, 9, "@bia", retweets=3)), expected)
+    written = Dataset(spark, f"{tmp_path}/out")
+    assert (written.tweets.count(), written.users.count()) == (4, 2)
+
+
+def test_what_is_collected_is_ranked_exported_and_reported_as_it_stands(spark, tmp_path, capsys):
+    for number in (1, 2, 3):
+        posts = [status(number, 0, "estupro @user1", user=number)]
+        table(spark, schemas.STATUSES, posts).write.mode("append").parquet(f"{tmp_path}/feed")
+        live.collect(spark, f"{tmp_path}/feed", f"{tmp_path}/out", once=True)
+    # The third batch now looks as it would between the collector's writes.
+    (tmp_path / "out" / "places" / "batch=2" / "_SUCCESS").unlink()
+
+    assert_rows(mentions.top_influencers(spark, f"{tmp_path}/out").select("screen_name", "degree"), [("user1", 2)])
+    reports.rank_influence(spark, f"{tmp_path}/out")
+    assert "user1 influences 2" in capsys.readouterr().out
+    archive.export_delimited(spark, f"{tmp_path}/out", f"{tmp_path}/export")
+    assert_rows(reports.busiest_hours(spark, f"{tmp_path}/export/tweets"), [(22, 2)])
+
+    live.collect(spark, f"{tmp_path}/feed", f"{tmp_path}/raw", once=True, delimited=True)
+    assert_rows(reports.busiest_hours(spark, f"{tmp_path}/raw/tweets"), [(22, 3)])
+
+
+def test_ingested_files_are_a_study_and_ten_of_their_authors_are_shown(spark, tmp_path, capsys):
+    tweets = write_file(tmp_path / "tweets.csv", *(tweet_line(number, number) for number in range(12)))
+    users = write_file(tmp_path / "users.csv", *(user_line(number, "ana") for number in range(20)))
+    assert reports.active_authors(spark, tweets, users).count() == 12
+    assert capsys.readouterr().out.count("|ana") == 10
+
+    ingest.ingest_tweets(spark, tweets, f"{tmp_path}/study/tweets")
+    assert Dataset(spark, f"{tmp_path}/study").tweets.count() == 12
+
+
 def test_a_second_export_replaces_the_first(spark, odd_dir, tmp_path):
     archive.export_delimited(spark, odd_dir, f"{tmp_path}/export")
     smaller = write_tables(tmp_path, {"places": [{"id": "p", "name": "", "full_name": 'São "A", B'}]})
