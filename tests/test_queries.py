@@ -1,11 +1,12 @@
 """Every query that has SQL returns what the SQL does: on sample tables, on awkward ones and on empty ones."""
 
 import re
+import threading
 from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 import pytest
-from pyspark.sql import Row
+from pyspark.sql import DataFrameWriter, Row
 
 from feedlens.catalog import all_queries
 from tests.support import assert_same_rows, run_sql
@@ -30,16 +31,31 @@ def folders(sample_dir, odd_dir, empty_dir):
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, folders):
-    """The selected queries, run a few at a time in sessions of their own: one small query leaves most cores idle."""
+    """The selected queries, run a few at a time in sessions of their own: one small query leaves most cores idle.
+
+    The plan of an outcome includes those of all tables that the query's own thread wrote on the way.
+    """
+    running = threading.local()
+
+    def plan_of(rows):
+        return rows._jdf.queryExecution().sparkPlan().toString()
 
     def run(name, tables):
+        running.written = []
         result = QUERIES[name].run(spark.newSession(), folders[tables])
-        return Outcome(result.columns, result.collect(), result._jdf.queryExecution().executedPlan().toString())
+        return Outcome(result.columns, result.collect(), "".join([*running.written, plan_of(result)]))
+
+    def start_writing(writer, rows, start=DataFrameWriter.__init__):
+        if hasattr(running, "written"):
+            running.written.append(plan_of(rows))
+        start(writer, rows)
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(max_workers=4)
-    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", start_writing)
+        yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
