@@ -17,6 +17,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,10 @@ BLOCK_TEXTS = 256
 TYPICAL_BYTES = 2048
 
 _SHINGLES_PER_PRODUCT = 4096
+_FILTER_WORDS = 1 << 20
+
+# Signatures are dealt by value into these columns and matched one column at a time, which bounds the disk in use.
+_WAVES = [f"signatures_{wave}" for wave in range(4)]
 
 # Every step ends in a written table, so its shuffle files can go as soon as it is done.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
@@ -105,7 +110,10 @@ class _Similarity:
         rows = sets.rows()
         digests = np.frombuffer(b"".join(hashlib.blake2b(row, digest_size=16).digest() for row in rows), np.int64)
         needed = [scheme.matches_needed(len(row)) for row in rows]
-        return sets.sizes, digests[::2], digests[1::2], needed, [scheme.signatures(row) for row in rows]
+        shown = Ragged.from_arrow(pa.array([scheme.signatures(row) for row in rows], pa.list_(pa.int64())))
+        dealt = shown.values % len(_WAVES)
+        waves = (shown.where(dealt == wave).to_arrow() for wave in range(len(_WAVES)))
+        return sets.sizes, digests[::2], digests[1::2], needed, *waves
 
     def all_links(self, tile: Tile) -> tuple:
         one, other, jaccard = self._similar_pairs(tile)
@@ -171,15 +179,17 @@ def _candidates(docs: DataFrame, similarity: _Similarity) -> Iterator[_Candidate
         F.col("doc_id").cast("long"), text_or_empty("text").alias("text"), F.xxhash64("text").alias("text_hash")
     )
     with session_settings(docs.sparkSession, _FREE_SHUFFLE_FILES):
-        schema = "n_shingles long, fingerprint long, checksum long, needed long, signatures array<long>"
+        signatures = ", ".join(f"{wave} array<long>" for wave in _WAVES)
+        schema = f"n_shingles long, fingerprint long, checksum long, needed long, {signatures}"
         profiled = with_computed(docs, F.col("text"), similarity.profile, schema)
         profiles = ScratchTable(profiled.withColumn("n_bytes", F.octet_length("text")).drop("text"))
-        documents = materialize(_with_set_ids(profiles.rows.drop("signatures")))
+        documents = materialize(_with_set_ids(profiles.rows))
         sets = documents.where(F.col("doc_id") == F.col("set_id")).withColumnRenamed("doc_id", "id")
         members = materialize(_neighbourhoods(profiles.rows, sets))
         profiles.discard()
 
-        wanted = docs.withColumnRenamed("doc_id", "id").join(members, ["id", "text_hash"], "left_semi")
+        likely = _possibly_among(docs.withColumnRenamed("doc_id", "id"), members)
+        wanted = likely.join(members, ["id", "text_hash"], "left_semi")
         texts = ScratchTable(wanted.dropDuplicates(["id", "text_hash"]).select("id", "text"))
         try:
             yield _Candidates(similarity, documents, members, texts.rows)
@@ -196,15 +206,29 @@ def _with_set_ids(profiles: DataFrame) -> DataFrame:
     return join_lookup(documents, firsts, ["fingerprint", "checksum"]).withColumn("set_id", set_id)
 
 
-def _neighbourhoods(profiles: DataFrame, sets: DataFrame) -> DataFrame:
-    """The neighbourhoods, named by their pivot's fingerprint, of the sets that share enough signatures for a link."""
-    shown = profiles.select(F.col("doc_id").alias("id"), "fingerprint", F.explode("signatures").alias("signature"))
+def _possibly_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Spare most rows whose ``id`` is not wanted a shuffle, by a Bloom filter of ``_FILTER_WORDS`` words at most."""
+    place = F.xxhash64("id")
+    word = F.pmod(F.shiftright(place, 6), _FILTER_WORDS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(place, 64).cast("int"))
+    bits = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    return rows.join(F.broadcast(bits), (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0), "left_semi")
+
+
+def _matches(profiles: DataFrame, wave: str) -> DataFrame:
+    """Per ``id`` and pivot, named by its fingerprint as ``group``: the signatures that different sets show."""
+    shown = profiles.select(F.col("doc_id").alias("id"), "fingerprint", F.explode(wave).alias("signature"))
     holders = shown.groupBy("signature").agg(F.min("fingerprint").alias("group"), F.max("fingerprint").alias("last"))
     shared = materialize(holders.where(F.col("group") != F.col("last")).drop("last"))
+    return materialize(shown.join(shared, "signature").groupBy("id", "group").agg(F.count("*").alias("matches")))
+
+
+def _neighbourhoods(profiles: DataFrame, sets: DataFrame) -> DataFrame:
+    """The neighbourhoods of the sets that share enough signatures for a link."""
     return (
-        shown.join(shared, "signature")
+        reduce(DataFrame.union, (_matches(profiles, wave) for wave in _WAVES))
         .groupBy("id", "group")
-        .agg(F.count("*").alias("matches"))
+        .agg(F.sum("matches").alias("matches"))
         .join(sets, "id")
         .withColumn("all_matches", F.sum("matches").over(Window.partitionBy("id")))
         .where(F.col("all_matches") >= F.col("needed"))
