@@ -85,8 +85,8 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words:
     """One row, with all its columns, for the smallest ``doc_id`` of each component."""
     components = jaccard_components(docs, threshold, shingle_words)
     kept = components.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    row = F.min_by(F.struct("*"), F.xxhash64("text")).alias("row")
-    return docs.join(kept, "doc_id", "left_semi").groupBy("doc_id").agg(row).select("row.*").to(docs.schema)
+    rows = docs.select("doc_id", F.struct("*").alias("row")).join(kept, "doc_id", "left_semi")
+    return rows.groupBy("doc_id").agg(F.min_by("row", F.xxhash64("row.text")).alias("row")).select("row.*")
 
 
 @dataclass(frozen=True)

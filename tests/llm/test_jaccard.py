@@ -91,7 +91,8 @@ def test_one_row_stays_of_each_group_among_repeated_rows_null_ids_and_clashing_c
     kept = [(1, text, "a", None), (3, None, "c", 1), (4, None, None, 2)]
     rows = [*kept, kept[0], (2, f"{text} more", "b", 7), (None, "no id", "d", 3)]
     docs = table(spark, "doc_id long, text string, row string, component_id int", rows)
-    assert_rows(drop_near_duplicates(docs), kept)
+    result = drop_near_duplicates(docs.select(F.lit("first").alias("id"), "*"))
+    assert_rows(result, [("first", *row) for row in kept])
 
 
 def test_an_empty_table_has_no_components(spark):
