@@ -30,6 +30,7 @@ PIECE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The bytes that a vocabulary file writes as themselves; the others become the characters from U+0100 on.
 _PRINTABLE_BYTES = frozenset([*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)])
 
+_INDEXED_BYTES = 2 * BATCH_BYTES
 _NONE = -1
 
 
@@ -40,7 +41,7 @@ def encode(docs: DataFrame, tokenizer: "ByteBpe", text: str = "text") -> DataFra
     is kept, repeated ones too, and an earlier ``token_ids`` is replaced.
     """
     return with_computed(
-        docs, text_or_empty(text), lambda texts: [tokenizer.encode(texts)], "token_ids array<int>", 2 * BATCH_BYTES
+        docs, text_or_empty(text), lambda texts: [tokenizer.encode(texts)], "token_ids array<int>", _INDEXED_BYTES
     )
 
 
@@ -53,6 +54,16 @@ def decode(docs: DataFrame, tokenizer: "ByteBpe", token_ids: str = "token_ids")
     return with_computed(docs, F.col(token_ids), lambda ids: [tokenizer.decode(ids)], "decoded string")
 
 
+def round_trip(docs: DataFrame, tokenizer: "ByteBpe", text: str = "text") -> DataFrame:
+    """:func:`encode` and then :func:`decode` in one Python worker, so that the ids are not sent back to a second."""
+
+    def both_ways(texts: pa.Array) -> tuple:
+        token_ids = tokenizer.encode(texts)
+        return token_ids, tokenizer.decode(token_ids)
+
+    return with_computed(docs, text_or_empty(text), both_ways, "token_ids array<int>, decoded string", _INDEXED_BYTES)
+
+
 @dataclass(frozen=True)
 class ByteBpe:
     """A vocabulary: the bytes of each id, the id of each byte and special token, and the merges.

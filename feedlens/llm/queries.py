@@ -89,11 +89,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of their ids and of the text that they decode to."""
-    tokenizer = load_tokenizer()
-    return bpe.decode(bpe.encode(Corpus(spark, data_dir).documents, tokenizer), tokenizer).select(
+    return bpe.round_trip(Corpus(spark, data_dir).documents, load_tokenizer()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(F.btrim(F.to_json("token_ids"), F.lit("[]")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
