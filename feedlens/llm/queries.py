@@ -3,6 +3,8 @@
 Long outputs, such as token ids, are reported as digests, which makes two runs easy to compare.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,17 +27,14 @@ SITE_RULES = {"net/": BLOCK, "example.net/en/": ALLOW, "example.com/de/": BLOCK,
 # The notices whose places the licence report counts apart from the rest.
 BASE_NOTICES = ("cc by", "general public license", "all rights reserved")
 
-# The most hand-labelled documents that stand for trusted text in the likelihood ratios.
-MAX_TRUSTED_DOCUMENTS = 20_000
-
 QUALITY_FOLDS = 5
 QUALITY_CUTOFF = 0.3
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The expected severity of every document, and whether it is toxic."""
+def toxicity_scores(spark: SparkSession, data_dir: str, max_examples: int = 20_000) -> DataFrame:
+    """Every document's expected severity and whether it is toxic, learnt from at most ``max_examples`` labels."""
     corpus = Corpus(spark, data_dir)
-    scored = score_toxicity(corpus.documents, corpus.severity_model())
+    scored = score_toxicity(corpus.documents, corpus.severity_model(max_examples))
     return scored.select("doc_id", "severity", "grade", "p_toxic", "toxic")
 
 
@@ -60,11 +59,14 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's measures, its likeness to those labelled as good, and whether it is kept."""
+def quality_rule_verdicts(spark: SparkSession, data_dir: str, max_examples: int = 20_000) -> DataFrame:
+    """Every document's measures, its likeness to trusted text, and whether it is kept.
+
+    At most ``max_examples`` of the documents labelled as good are the trusted text; the raw counts cover all.
+    """
     corpus = Corpus(spark, data_dir)
     good = corpus.labels.where(F.col("quality") == 1)
-    trusted = labelled_sample(corpus.documents, good, "quality", MAX_TRUSTED_DOCUMENTS)
+    trusted = labelled_sample(corpus.documents, good, "quality", max_examples)
     judged = apply_quality_rules(corpus.documents, fit_likelihood_ratios(trusted, corpus.documents))
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *measures, "base_failed", "kept", "log_ratio")
@@ -115,11 +117,50 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# DuckDB SQL for every ``id`` of the table ``items`` with each smaller or equal ``root`` that ``links`` lead it to.
+_REACHED_SQL = """reached(id, root) AS (
+    SELECT id, id FROM items UNION SELECT other, root FROM reached JOIN links USING (id) WHERE root < other)"""
+
+
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector's links at a cosine of 0.95 or more, its group, and whether it is the one of its group to keep."""
     return embedding_duplicates(Corpus(spark, data_dir).embeddings)
 
 
+EMBEDDING_GROUPS_SQL = f"""
+WITH RECURSIVE items AS (SELECT vec_id AS id, embedding::DOUBLE[] AS vector FROM embeddings),
+usable AS MATERIALIZED (
+    FROM items WHERE len([x FOR x IN vector IF isfinite(x)]) = len(vector) AND len([x FOR x IN vector IF x <> 0]) > 0),
+links AS (
+    SELECT a.id, b.id AS other FROM usable a JOIN usable b ON a.id <> b.id
+    WHERE list_cosine_similarity(a.vector, b.vector) >= 0.95),
+{_REACHED_SQL}
+SELECT id AS vec_id, (SELECT count(*) FROM links WHERE links.id = reached.id) AS n_links, min(root) AS component_id,
+    id = min(root) AS kept
+FROM reached GROUP BY id
+"""
+
+
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies, by a Jaccard similarity of 0.8 or more on five-word shingles."""
     return jaccard_components(Corpus(spark, data_dir).documents)
+
+
+NEAR_COPY_GROUPS_SQL = rf"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id AS id, translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}') AS lowered,
+        regexp_extract_all(lowered, '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+places AS (SELECT id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
+shingles AS (
+    SELECT DISTINCT id,
+        string_agg(word, ' ') OVER (PARTITION BY id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
+    FROM places QUALIFY place <= greatest(n - 4, 1)),
+items AS (SELECT id, count(shingle) AS size FROM texts LEFT JOIN shingles USING (id) GROUP BY id),
+sized AS (FROM shingles JOIN items USING (id)),
+links AS (
+    SELECT a.id, b.id AS other FROM sized a JOIN sized b USING (shingle)
+    GROUP BY a.id, b.id, a.size, b.size HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))),
+{_REACHED_SQL}
+SELECT id AS doc_id, size AS n_shingles, min(root) AS component_id FROM items JOIN reached USING (id) GROUP BY ALL
+"""

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 from pathlib import Path
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -34,6 +35,21 @@ def corpus_of(folder, *texts):
     return str(folder)
 
 
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (queries.near_copy_groups, queries.NEAR_COPY_GROUPS_SQL),
+        (queries.embedding_groups, queries.EMBEDDING_GROUPS_SQL),
+    ],
+    ids=["near copies", "embeddings"],
+)
+def test_groups_equal_their_sql(spark, sample_dir, query, sql):
+    connection = duckdb.connect()
+    for name in ("documents", "embeddings"):
+        connection.register(name, read(sample_dir, name))
+    assert_rows(query(spark, sample_dir), connection.execute(sql).fetchall())
+
+
 def test_license_report_worked_by_hand(spark, tmp_path):
     folder = corpus_of(tmp_path, "Under CC BY-NC 4.0 or the MIT License; cc by.", None)
     expected = [(0, 12, 2, 1, 10, "cc-by", "cc-by,cc-by-nc,mit", 0.8), (1, 0, 0, None, None, "", "", 0.0)]
