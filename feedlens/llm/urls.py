@@ -91,17 +91,20 @@ def mine_token_rules(
 def apply_token_rules(pages: DataFrame, token_rules: DataFrame, url: str = "url") -> DataFrame:
     """Add the best mined rule whose tokens an address all has: ``mined_rule``, ``mined_verdict`` and ``confidence``.
 
-    An inverted index leads from each token to its rules, and a rule matches if as many lead to it as it has tokens.
+    An inverted index lists each rule under the token that fewest rules have, and an address is tested only against
+    the rules that its tokens lead to. The index is broadcast, as :func:`mine_token_rules` bounds their number.
     The highest confidence wins, then the highest support, then a block; without a match all three are null.
     Every page is returned, repeated ones too, and earlier columns of these names are replaced.
     """
-    addresses = _addresses(pages, url)
-    index = token_rules.select(
-        F.explode("tokens").alias("token"), F.struct("confidence", "support", "verdict", "tokens").alias("rule")
-    )
-    hits = join_lookup(_token_uses(addresses), index, "token").groupBy("digest", "rule").count()
-    matches = hits.where(F.col("count") == F.size("rule.tokens")).groupBy("digest").agg(F.max("rule").alias("best"))
-    best = addresses.withColumn("digest", _digest()).join(matches, "digest")
+    rules = token_rules.select(F.struct("confidence", "support", "verdict", "tokens").alias("rule"))
+    postings = rules.withColumn("token", F.explode("rule.tokens"))
+    rarest = F.min(F.struct("count", "token"))["token"].alias("token")
+    index = postings.join(postings.groupBy("token").count(), "token").groupBy("rule").agg(rarest)
+
+    addresses = _addresses(pages, url).withColumn("held", _tokens(F.col("address")))
+    candidates = addresses.withColumn("token", F.explode_outer("held")).join(F.broadcast(index), "token")
+    matches = candidates.where(F.size(F.array_except("rule.tokens", "held")) == 0)
+    best = matches.groupBy("address").agg(F.max("rule").alias("best"))
     rule, verdict = F.array_join("best.tokens", " ").alias("mined_rule"), F.col("best.verdict").alias("mined_verdict")
     return _attach(pages, url, best, F.struct(rule, verdict, "best.confidence"))
 
