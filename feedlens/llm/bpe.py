@@ -8,7 +8,9 @@ is indexed a few megabytes at a time, which bounds memory and cannot change the
 
 import heapq
 import json
+import sys
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import count
 from pathlib import Path
@@ -69,7 +71,7 @@ class ByteBpe:
     """A vocabulary: the bytes of each id, the id of each byte and special token, and the merges.
 
     ``pair_keys`` holds the pairs that merge, ascending, ``pair_ranks`` their ranks, and ``merged_ids`` what each
-    rank makes.
+    rank makes. ``newer_characters`` matches the letters and digits that the format treats as neither.
     """
 
     token_bytes: pa.Array
@@ -78,6 +80,7 @@ class ByteBpe:
     pair_keys: np.ndarray
     pair_ranks: np.ndarray
     merged_ids: np.ndarray
+    newer_characters: str | None
 
     @classmethod
     def from_file(cls, path: str | Path) -> "ByteBpe":
@@ -106,11 +109,12 @@ class ByteBpe:
             pair_keys=np.sort(keys),
             pair_ranks=np.argsort(keys).astype(np.int32),
             merged_ids=merged_ids,
+            newer_characters=_newer_characters(),
         )
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        pieces, uses = self._split(texts.to_pylist())
+        pieces, uses = self._split(texts)
         tokens = self._encode_pieces(pieces).take(uses.values)
         return pa.ListArray.from_arrays(tokens.offsets.take(uses.bounds), tokens.values)
 
@@ -128,14 +132,23 @@ class ByteBpe:
         places = np.searchsorted(self.pair_keys[:-1], keys)
         return np.where(self.pair_keys[places] == keys, self.pair_ranks[places], _NONE)
 
-    def _split(self, texts: list[str]) -> tuple[list[str], Ragged]:
+    def _piece_finders(self, texts: pa.Array) -> list[Callable[[str], list[str]]]:
+        """What splits each text. Ruling out the newer characters is slow, so only texts that have some pay."""
+        plain = regex.compile(PIECE_PATTERN).findall
+        if not self.newer_characters:
+            return [plain] * len(texts)
+        narrowed = regex.sub(r"\\p\{[LN]\}", lambda known: f"[{known[0]}--{self.newer_characters}]", PIECE_PATTERN)
+        exact = regex.compile(narrowed, regex.VERSION1).findall
+        has_newer = pc.match_substring_regex(texts, self.newer_characters).to_pylist()
+        return [exact if found else plain for found in has_newer]
+
+    def _split(self, texts: pa.Array) -> tuple[list[str], Ragged]:
         """The distinct pieces, and each text as the numbers of its pieces."""
-        find_pieces = regex.compile(PIECE_PATTERN).findall
         longest_first = sorted(self.special_ids, key=len, reverse=True)
         specials = regex.compile("(" + ("|".join(map(regex.escape, longest_first)) or "(?!)") + ")")
         numbers = defaultdict(count().__next__)
         uses, bounds = [], [0]
-        for text in texts:
+        for text, find_pieces in zip(texts.to_pylist(), self._piece_finders(texts)):
             for part in specials.split(text):
                 uses.extend(map(numbers.__getitem__, [part] if part in self.special_ids else find_pieces(part)))
             bounds.append(len(uses))
@@ -214,6 +227,20 @@ def _pair_keys(lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
     return lefts.astype(np.int64) << 32 | rights
 
 
+def _newer_characters() -> str | None:
+    """A character class of what ``regex`` knows as a letter or digit and the Unicode of ``tokenizers`` does not yet."""
+    # Imported here, so that executors, which are sent the loaded vocabulary, do not need the package.
+    from tokenizers import Regex, normalizers
+
+    known = "".join(regex.findall(r"[\p{L}\p{N}]+", "".join(map(chr, range(sys.maxunicode + 1)))))
+    newer = normalizers.Replace(Regex(r"[\p{L}\p{N}]+"), "").normalize_str(known)
+    if not newer:
+        return None
+    points = np.fromiter(map(ord, newer), np.int32)
+    runs = np.split(points, np.flatnonzero(np.diff(points) > 1) + 1)
+    return "[" + "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs) + "]"
+
+
 def _byte_characters() -> list[str]:
     substitutes = count(0x100)
     return [chr(byte if byte in _PRINTABLE_BYTES else next(substitutes)) for byte in range(256)]

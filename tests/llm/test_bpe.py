@@ -41,6 +41,13 @@ def test_runs_of_one_symbol_merge_from_the_left(tokenizer, library):
     assert tokenizer.encode(pa.array(texts)).to_pylist() == library_ids(library, texts)
 
 
+def test_letters_and_digits_of_every_unicode_version_split_as_in_the_tokenizers_library(tokenizer, library):
+    # An apostrophe starts a contraction after a letter or a digit, but joins any other sign.
+    points = [*range(0x80, 0x1000), *range(0x1000, 0xD800, 11), *range(0xE000, 0x40000, 11)]
+    texts = [f"{chr(point)}'s" for point in points]
+    assert tokenizer.encode(pa.array(texts)).to_pylist() == library_ids(library, texts)
+
+
 def test_arbitrary_ids_decode_as_in_the_tokenizers_library(tokenizer, library):
     rng = random.Random(0)
     lists = [[rng.randrange(rng.choice([256, 50_300])) for _ in range(rng.randrange(12))] for _ in range(500)]
