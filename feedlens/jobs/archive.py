@@ -11,7 +11,7 @@ from feedlens.plans.workspace import materialize
 from feedlens.schemas import TWEETS, USERS
 from feedlens.sources import delimited, quoted
 from feedlens.sources.dataset import Dataset
-from feedlens.sources.filesystem import claim_output, make_folder
+from feedlens.sources.filesystem import claim_output, make_folder, set_aside
 from feedlens.sources.lines import read_lines, write_lines
 from feedlens.sources.sinks import BatchTable
 from feedlens.sources.versions import VERSION, VersionedTable, in_partitions, partitions_of
@@ -128,12 +128,14 @@ def export_delimited(spark: SparkSession, data_dir: str, output: str) -> DataFra
     """Export tweets, users and places in the unquoted comma format, replacing an earlier export's three folders.
 
     Returns each record as ``entity`` and ``line``. The format is lossy: commas and line breaks in values stay bare.
+    The replaced folders are kept in ``<output>/_superseded``.
     """
     claim_output(spark, output, "export_delimited")
     records = []
     for entity, table in _tables(spark, data_dir).items():
         lines = delimited.serialize(table)
-        write_lines(lines, f"{output}/{entity}", mode="overwrite")
+        set_aside(spark, f"{output}/{entity}")
+        write_lines(lines, f"{output}/{entity}")
         records.append(lines.select(F.lit(entity).alias("entity"), "line"))
     return reduce(DataFrame.union, records)
 

@@ -1,6 +1,7 @@
 """Folder operations on any file system that Spark can reach: local, HDFS or an object store."""
 
 import json
+import uuid
 from contextlib import closing
 from typing import Any
 
@@ -10,6 +11,9 @@ from pyspark.sql import SparkSession
 # Whether a write leaves the file _SUCCESS in its folder when it is done.
 MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
+# Where replaced folders are kept. Spark's readers pass over a name that starts with an underscore.
+SUPERSEDED_FOLDER = "_superseded"
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -62,10 +66,22 @@ def read_note(spark: SparkSession, path: str) -> Any:
         return json.loads(stream.readAllBytes())
 
 
+def set_aside(spark: SparkSession, folder: str) -> None:
+    """Free a path for a new write. What an earlier run left there is kept in ``SUPERSEDED_FOLDER`` beside it."""
+    file_system, location = _resolve(spark, folder)
+    if not file_system.exists(location):
+        return
+    name = f"{location.getName()}-{uuid.uuid4().hex[:12]}"
+    _, kept = _resolve(spark, f"{location.getParent().toString()}/{SUPERSEDED_FOLDER}/{name}")
+    file_system.mkdirs(kept.getParent())
+    if not file_system.rename(location, kept):
+        raise OSError(f"{folder} could not be moved to {kept.toString()}")
+
+
 def claim_output(spark: SparkSession, folder: str, job: str) -> None:
     """Mark a new or empty folder as the output of a job that replaces its earlier results, and refuse any other.
 
-    A mistyped path then cannot make the job overwrite data that it did not write.
+    A mistyped path then cannot make the job displace data that it did not write.
     """
     file_system, location = _resolve(spark, folder)
     _, marker = _resolve(spark, f"{folder}/_{job}")

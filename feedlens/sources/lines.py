@@ -25,6 +25,6 @@ def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     return landing_reader(spark).text(folder).toDF("line")
 
 
-def write_lines(lines: DataFrame, folder: str, mode: str = "errorifexists") -> None:
-    """Write the column ``line`` as text files, one per partition."""
-    lines.select("line").write.mode(mode).text(folder)
+def write_lines(lines: DataFrame, folder: str) -> None:
+    """Write the column ``line`` to a new folder of text files, one per partition."""
+    lines.select("line").write.text(folder)

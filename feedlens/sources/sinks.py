@@ -73,17 +73,15 @@ class BatchTable:
         rows, observation = rows.select(*self.schema.names), None
         if measures:
             rows, observation = observe(rows, **measures)
-        folder = self.folder(batch_id)
-        # A batch counts as finished by its marker, which a cluster's settings may have turned off.
-        writer = self._writer(rows).option(filesystem.MARKER_OPTION, True)
-        if not filesystem.exists(self.spark, folder):
-            self._own_folders[batch_id] = filesystem.OwnFolder(self.spark, folder)
-            writer.save(folder)
-        elif self.has(batch_id):
+        if self.has(batch_id):
             # The rows are computed all the same: a stream stores its state only as they are consumed.
             rows.write.format("noop").mode("append").save()
         else:
-            writer.mode("overwrite").save(folder)
+            folder = self.folder(batch_id)
+            filesystem.set_aside(self.spark, folder)
+            self._own_folders[batch_id] = filesystem.OwnFolder(self.spark, folder)
+            # A batch counts as finished by its marker, which a cluster's settings may have turned off.
+            self._writer(rows).option(filesystem.MARKER_OPTION, True).save(folder)
         return observation.get if observation else {}
 
     def append(self, rows: DataFrame) -> None:

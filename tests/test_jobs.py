@@ -173,10 +173,12 @@ def test_ingested_files_are_a_study_and_ten_of_their_authors_are_shown(spark, tm
 
 def test_a_second_export_replaces_the_first(spark, odd_dir, tmp_path):
     archive.export_delimited(spark, odd_dir, f"{tmp_path}/export")
+    first = text_in(tmp_path / "export" / "places")
     smaller = write_tables(tmp_path, {"places": [{"id": "p", "name": "", "full_name": 'São "A", B'}]})
     archive.export_delimited(spark, smaller, f"{tmp_path}/export")
     assert text_in(tmp_path / "export" / "places") == 'p,,null,null,null,null,São "A", B\n'
     assert read_lines(spark, f"{tmp_path}/export").count() == 1
+    assert [text_in(kept) for kept in (tmp_path / "export" / "_superseded").glob("places-*")] == [first]
 
 
 def test_jobs_that_replace_their_output_refuse_a_folder_of_other_data(spark, odd_dir, tmp_path):

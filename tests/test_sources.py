@@ -162,6 +162,8 @@ def test_a_finished_batch_stays_and_an_unfinished_one_is_hidden_and_redone(spark
     batches.write(spark.range(2, 4), 1)
     assert_rows(batches.read(), [(0,), (1,), (2,), (3,)])
     assert_rows(batches.read_latest(before=1), [(0,), (1,)])
+    assert list(tmp_path.glob("_superseded/batch=1-*/*.parquet"))
+    assert spark.read.parquet(str(tmp_path), recursiveFileLookup=True).count() == 4
 
 
 def test_a_table_forgets_only_batches_it_wrote_itself(spark, tmp_path):
