@@ -47,18 +47,32 @@ def mix_sources(
 ) -> DataFrame:
     """The mix that :func:`plan_mix` describes: each document, with all its columns, once for every time it is taken.
 
-    One document per source at most is cut short, after the word at which the budget ends.
+    One document per source at most is cut short, after the word at which the budget ends. The plan is reduced to one
+    row per source, its whole epochs and the place of that cut, so a text finds its number of copies where it lies.
     """
     plan = _plan(docs, weights, budget_share, max_epochs, seed).where(F.col("taken") > 0)
-    wanted = plan.groupBy(F.struct("key", "doc_id").alias("identity"), "size").agg(F.sum("taken").alias("taken"))
-    rows = docs.select(F.struct(_key(seed).alias("key"), "doc_id").alias("identity"), F.struct("*").alias("row"))
-    chosen = rows.join(wanted, "identity").dropDuplicates(["identity"])
+    reached = F.when(F.col("words_left") > 0, F.struct(F.struct("key", "doc_id").alias("place"), "words_left", "size"))
+    cuts = materialize(plan.groupBy("origin").agg(F.max("epochs").alias("epochs"), F.max(reached).alias("cut")))
+    rows = docs.where(F.col("text").rlike(f"[^{BLANKS}]")).select(
+        F.struct("source").alias("origin"),
+        F.struct(_key(seed).alias("key"), "doc_id").alias("place"),
+        F.struct("*").alias("row"),
+    )
+    rows = join_lookup(rows, cuts, "origin")
+
+    place, cut = F.col("place"), F.col("cut.place")
+    copies = F.col("epochs") + F.when(place < cut, 1).otherwise(0)
+    whole = rows.select("row", F.explode(F.array_repeat(F.lit(0), copies.cast("int")))).select("row")
+    return whole.union(_up_to_budget(rows.where(place == cut))).select("row.*")
 
-    size, text = F.col("size"), F.col("row.text")
-    copies = chosen.withColumn("words_left", F.explode(F.sequence("taken", F.lit(1), -size)))
-    words_left = F.col("words_left")
-    cut = F.when(words_left >= size, text).otherwise(_first_words(text, words_left.cast("int")))
-    return copies.select(F.col("row").withField("text", cut).alias("row")).select("row.*")
+
+def _up_to_budget(at_cut: DataFrame) -> DataFrame:
+    """The last words of each source's budget, from the document at its cut, which may stand in many equal rows."""
+    size, text, words_left = F.col("cut.size"), F.col("row.text"), F.col("words_left")
+    steps = F.explode(F.sequence("cut.words_left", F.lit(1), -size))
+    copies = at_cut.dropDuplicates(["origin"]).withColumn("words_left", steps)
+    taken = F.when(words_left >= size, text).otherwise(_first_words(text, words_left.cast("int")))
+    return copies.select(F.col("row").withField("text", taken).alias("row"))
 
 
 def _key(seed: int) -> Column:
@@ -86,9 +100,12 @@ def _plan(docs: DataFrame, weights: DataFrame, budget_share: float, max_epochs:
 
     size, source_size, budget = F.col("size"), F.col("source_size"), F.round("target").cast("long")
     words_before = F.col("end") - size - (F.col("source_end") - source_size)
-    in_last_epoch = F.least(size, F.greatest(budget % source_size - words_before, F.lit(0)))
-    taken = F.when(size > 0, F.call_function("div", budget, source_size) * size + in_last_epoch).otherwise(0)
-    return join_lookup(ordered.select("*", origin), targets, "origin").withColumn("taken", taken)
+    # The source's whole epochs, and what remains of its budget when the unfinished one comes to this row.
+    epochs = F.when(size > 0, F.call_function("div", budget, source_size)).otherwise(0)
+    words_left = F.when(size > 0, F.greatest(budget % source_size - words_before, F.lit(0))).otherwise(0)
+    return join_lookup(ordered.select("*", origin), targets, "origin").withColumns(
+        {"epochs": epochs, "words_left": words_left, "taken": epochs * size + F.least(size, words_left)}
+    )
 
 
 def _with_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:

@@ -53,6 +53,19 @@ def test_the_mix_holds_exactly_its_budget_among_odd_rows(spark):
     assert sum(originals[row.doc_id] != row.text for row in mixed) <= 2
 
 
+@pytest.mark.parametrize("budget_share", [0.37, 1.0, 2.53])
+def test_the_mix_takes_of_each_document_what_the_plan_says(spark, budget_share):
+    rows = [(i, "word " * (i % 7), "varied") for i in range(60)] + [(99, "one two three", "copies")] * 40
+    docs = table(spark, DOCUMENTS, rows)
+    weights = table(spark, WEIGHTS, [("varied", 174.0), ("copies", 120.0)])
+    planned, taken = Counter(), Counter()
+    for row in plan_mix(docs, weights, budget_share).collect():
+        planned[row.doc_id] += row.taken
+    for row in mix_sources(docs, weights, budget_share).collect():
+        taken[row.doc_id] += len(words(row.text))
+    assert taken == planned
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     docs = table(spark, DOCUMENTS, [])
     assert not plan_mix(docs, cyclic_weights(docs, (1,))).collect()
