@@ -73,18 +73,19 @@ def _with_shard(rows: DataFrame, hubs: DataFrame, shard: Callable[[Column], Colu
 
 
 @contextmanager
-def indexed(edges: DataFrame) -> Iterator[EdgeIndex]:
+def indexed(edges: DataFrame, rows_per_vertex: int = 1) -> Iterator[EdgeIndex]:
     """Shuffle the edges once for all the iterations inside a ``with`` block.
 
     The edges of a hub, a vertex that would fill half a partition alone, are salted into shards, and its state is
     sent to each. So there are at most two hubs per partition, which is what makes their list safe to broadcast.
-    The cache is backed by a written table, from which a lost executor's part is rebuilt.
+    The cache is backed by a written table, from which a lost executor's part is rebuilt. Partitions are sized for
+    a state of ``rows_per_vertex`` rows, all of which pass along every edge.
     """
     spark = edges.sparkSession
     stored = ScratchTable(edges, edges=F.count("*"))
     size = stored.measured["edges"]
-    partitions = partitions_for(spark, size)
-    hubs = _find_hubs(stored.rows, size, max(MIN_ROWS_PER_TASK, size // partitions) // 2 + 1)
+    partitions = partitions_for(spark, size * rows_per_vertex)
+    hubs = _find_hubs(stored.rows, size, max(MIN_ROWS_PER_TASK // rows_per_vertex, size // partitions) // 2 + 1)
     if hubs is None:
         placed = stored.rows.repartition(partitions, "src")
     else:

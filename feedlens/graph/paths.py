@@ -1,10 +1,13 @@
-"""Directed paths: how far a vertex is from a set of targets, and how many vertices lead to it."""
+"""Directed paths: how far a vertex is from a set of targets or from its root, and how many vertices lead to it."""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.graph.edges import indexed, simple_edges, vertices_of
-from feedlens.plans.workspace import ScratchLog, materialize
+from feedlens.plans.joins import join_lookup
+from feedlens.plans.workspace import ScratchLog, ScratchTable, materialize
 
 
 def distances_to(edges: DataFrame, targets: DataFrame) -> DataFrame:
@@ -22,6 +25,29 @@ def distances_to(edges: DataFrame, targets: DataFrame) -> DataFrame:
     return arrivals.rows.groupBy("id").agg(F.min(F.struct("hops", "target")).alias("best")).select("id", "best.*")
 
 
+def climb_to_roots(children: DataFrame) -> DataFrame:
+    """The topmost ``ancestor`` and the ``depth`` of every ``id`` in a forest that is given by each one's ``parent``.
+
+    Each vertex jumps to its ancestor's ancestor, so a chain of length n takes about log2(n) iterations. Those that
+    have arrived are written once and only looked up from then on.
+    """
+    climbing = children.select("id", "parent", F.lit(1), F.lit(False)).toDF("id", "ancestor", "depth", "done")
+    arrived: list[DataFrame] = []
+    while True:
+        above = reduce(DataFrame.union, arrived, climbing).toDF("ancestor", "next", "further", "next_done")
+        jumped = join_lookup(climbing, above, "ancestor", "left").select(
+            "id",
+            F.coalesce("next", "ancestor").alias("ancestor"),
+            (F.col("depth") + F.coalesce("further", F.lit(0))).alias("depth"),
+            F.coalesce("next_done", F.lit(True)).alias("done"),
+        )
+        table = ScratchTable(jumped, climbing=F.count_if(~F.col("done")))
+        arrived.append(table.rows.where("done"))
+        if not table.measured["climbing"]:
+            return reduce(DataFrame.union, arrived).drop("done")
+        climbing = table.rows.where(~F.col("done"))
+
+
 def approximate_reach(edges: DataFrame, max_hops: int = 3, precision: int = 10) -> DataFrame:
     """For each ``id`` that another points to, ``reach_<h>``: the other vertices within ``h`` edges before it.
 

@@ -1,15 +1,16 @@
-"""How tweets hang together: threads of replies and cascades of retweets."""
-
-from functools import reduce
+"""How tweets hang together: threads of replies, cascades of retweets, and the accounts that these connect."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.fields import digits_as_id
+from feedlens.graph.paths import climb_to_roots
+from feedlens.operators.mentions import mention_edges
 from feedlens.operators.tweets import is_retweet, with_time
 from feedlens.plans.joins import join_lookup
 from feedlens.plans.ranking import running_totals
-from feedlens.plans.workspace import ScratchTable, materialize
+from feedlens.plans.rows import one_row_each
+from feedlens.plans.workspace import materialize
 
 
 def reply_threads(tweets: DataFrame) -> DataFrame:
@@ -21,36 +22,13 @@ def reply_threads(tweets: DataFrame) -> DataFrame:
     parent = F.min(F.when((named > 0) & (named < F.col("id")), named))
     posts = materialize(tweets.groupBy("id").agg(parent.alias("parent")))
     roots = posts.where(F.isnull("parent")).select("id", F.col("id").alias("root_id"), F.lit(0).alias("depth"))
-    placed = roots.union(_climb_to_roots(posts.where(F.isnotnull("parent"))))
+    placed = roots.union(climb_to_roots(posts.where(F.isnotnull("parent"))))
     threads = placed.groupBy("root_id").agg(
         (F.min("depth") == 0).alias("root_collected"), F.count("*").alias("thread_size")
     )
     return join_lookup(placed, threads, "root_id").select("id", "root_id", "depth", "root_collected", "thread_size")
 
 
-def _climb_to_roots(replies: DataFrame) -> DataFrame:
-    """The ``id``, topmost ``ancestor`` and ``depth`` of every reply.
-
-    Each reply jumps to its ancestor's ancestor, so a chain of length n takes about log2(n) iterations. Replies that
-    have arrived are written once and only looked up from then on.
-    """
-    climbing = replies.select("id", "parent", F.lit(1), F.lit(False)).toDF("id", "ancestor", "depth", "done")
-    arrived: list[DataFrame] = []
-    while True:
-        above = reduce(DataFrame.union, arrived, climbing).toDF("ancestor", "next", "further", "next_done")
-        jumped = join_lookup(climbing, above, "ancestor", "left").select(
-            "id",
-            F.coalesce("next", "ancestor").alias("ancestor"),
-            (F.col("depth") + F.coalesce("further", F.lit(0))).alias("depth"),
-            F.coalesce("next_done", F.lit(True)).alias("done"),
-        )
-        table = ScratchTable(jumped, climbing=F.count_if(~F.col("done")))
-        arrived.append(table.rows.where("done"))
-        if not table.measured["climbing"]:
-            return reduce(DataFrame.union, arrived).drop("done")
-        climbing = table.rows.where(~F.col("done"))
-
-
 def retweet_cascades(tweets: DataFrame, users: DataFrame) -> DataFrame:
     """Per retweeted original: its author, its retweets and retweeters, their followers, and how fast it spread."""
     rows = with_time(tweets.where(is_retweet())).withColumnRenamed("retweeted_status_id", "original_id")
@@ -94,3 +72,36 @@ def _pace(rows: DataFrame) -> DataFrame:
         .where(holds_middle | F.isnull("first_at"))
         .select("original_id", "retweets", "first_at", F.col("at").alias("half_at"), "last_at")
     )
+
+
+def interaction_graph(tweets: DataFrame, users: DataFrame) -> DataFrame:
+    """Per ``src`` and ``dst``, how many tweets of the one are ``replies`` to, ``retweets`` or ``quotes`` of the other.
+
+    ``tweets`` counts those that are any of the three, and ``unmentioned`` those of them that the mention graph
+    misses. A reply names its account. A retweet or quote leads to the original's smallest ``user_id``, or nowhere
+    if the original was not collected. Links of an account to itself count.
+    """
+    posts = tweets.where(F.isnotnull("user_id")).withColumnRenamed("user_id", "src")
+    answered = digits_as_id(F.col("in_reply_to_user_id_str")).alias("dst")
+    replies = posts.select("id", "src", answered, F.lit("replies").alias("kind")).where(F.col("dst") > 0)
+    originals = one_row_each(
+        {"original": F.col("retweeted_status_id"), "kind": F.lit("retweets")},
+        {"original": F.col("quoted_status_id"), "kind": F.lit("quotes")},
+    )
+    authors = posts.groupBy(F.col("id").alias("original")).agg(F.min("src").alias("dst"))
+    reposts = join_lookup(posts.select("id", "src", originals).where(F.col("original") > 0), authors, "original")
+    mentions = mention_edges(tweets, users, ["id"]).withColumn("kind", F.lit("mentions"))
+
+    kinds = ["replies", "retweets", "quotes"]
+    links = replies.unionByName(reposts.drop("original")).unionByName(mentions)
+    return (
+        links.groupBy("src", "dst", "id")
+        .agg(*(F.bool_or(F.col("kind") == kind).alias(kind) for kind in [*kinds, "mentions"]))
+        .where(F.greatest(*kinds))
+        .groupBy("src", "dst")
+        .agg(
+            *(F.count_if(kind).alias(kind) for kind in kinds),
+            F.count("*").alias("tweets"),
+            F.count_if(~F.col("mentions")).alias("unmentioned"),
+        )
+    )

@@ -4,11 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.fields import empty_as_null
+from feedlens.graph.edges import both_ways
+from feedlens.operators.mentions import mention_edges
 from feedlens.operators.tweets import tweets_and_authors
 from feedlens.plans.joins import join_lookup
+from feedlens.plans.workspace import materialize
 
 _DESCRIPTIVE = ["name", "place_type", "country", "country_code", "full_name"]
 
+# What an account's usual place can rest on, the most trusted first.
+_BASES = ["geotag", "profile", "neighbours", "unknown"]
+
 
 def place_dimension(places: DataFrame) -> DataFrame:
     """One record per place, in which each column has its most frequent spelling, the smallest on a tie."""
@@ -43,3 +49,44 @@ def geo_rollup(tweets: DataFrame, places: DataFrame) -> DataFrame:
     # Unlike an empty grouping set, a plain aggregate gives its row even when no tweet has a place.
     total = located.agg(F.lit("all").alias("level"), *tweets_and_authors())
     return parts.unionByName(total, allowMissingColumns=True)
+
+
+def author_places(tweets: DataFrame, users: DataFrame, places: DataFrame) -> DataFrame:
+    """The usual ``place_id`` of every known account and every sender, with the first ``basis`` that gives one.
+
+    ``geotag`` is the known place with most of its tweets. ``profile`` is a place that a location of the account
+    names, in any case, unless several places bear that name. ``neighbours`` is the place that those two rules give
+    to most of the accounts it mentions or is mentioned by. The rest are ``unknown``. Ties go to the smallest id.
+    """
+    known = places.where(F.col("id") != "").withColumnRenamed("id", "place_id")
+    tagged = tweets.where(F.isnotnull("user_id") & (F.col("place_id") != "")).groupBy("user_id", "place_id")
+    visits = tagged.agg(F.count_distinct("id").alias("votes"))
+    geotags = join_lookup(visits, known.select("place_id").distinct(), "place_id", "left_semi")
+    own = materialize(_best(_claims(geotags, "geotag").union(_claims(_profile_places(users, known), "profile"))))
+
+    links = both_ways(mention_edges(tweets, users)).toDF("neighbour", "user_id")
+    around = join_lookup(links, own.select(F.col("user_id").alias("neighbour"), "claim.place_id"), "neighbour")
+    votes = around.groupBy("user_id", "place_id").agg(F.count("*").alias("votes"))
+    accounts = tweets.select("user_id").union(users.select("id")).where(F.isnotnull("user_id"))
+    nowhere = accounts.withColumns({"place_id": F.lit(None).cast("string"), "votes": F.lit(0)})
+    chosen = _best(own.union(_claims(votes, "neighbours")).union(_claims(nowhere, "unknown")))
+    return chosen.select("user_id", "claim.place_id", F.get(F.lit(_BASES), F.col("claim.basis")).alias("basis"))
+
+
+def _profile_places(users: DataFrame, known: DataFrame) -> DataFrame:
+    names = known.select("place_id", F.explode(F.array(F.lower("name"), F.lower("full_name"))).alias("location"))
+    bearers = names.groupBy("location").agg(F.min("place_id").alias("place_id"), F.max("place_id").alias("last"))
+    unambiguous = bearers.where(F.col("place_id") == F.col("last"))
+    stated = users.where(F.col("location") != "").select("id", F.lower("location")).toDF("user_id", "location")
+    return join_lookup(stated.distinct(), unambiguous, "location").withColumn("votes", F.lit(1))
+
+
+def _claims(votes: DataFrame, basis: str) -> DataFrame:
+    """Each ``user_id`` with a ``claim`` to a place; the stronger of two claims is the smaller."""
+    weakness = (-F.col("votes")).cast("long").alias("weakness")
+    claim = F.struct(F.lit(_BASES.index(basis)).alias("basis"), weakness, "place_id")
+    return votes.select("user_id", claim.alias("claim"))
+
+
+def _best(claims: DataFrame) -> DataFrame:
+    return claims.groupBy("user_id").agg(F.min("claim").alias("claim"))

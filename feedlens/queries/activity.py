@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.operators import accounts, activity, places, reports
-from feedlens.queries.sql_parts import FEED, POSTS, TIMED_POSTS, parsed_time
+from feedlens.queries.sql_parts import FEED, LINKS, POSTS, TIMED_POSTS, parsed_time
 from feedlens.sources.dataset import Dataset
 
 
@@ -106,6 +106,40 @@ GROUP BY ROLLUP (country_code, place_id)
 """
 
 
+def author_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's usual place, from its geotags, else its profile, else its neighbours in the mention graph."""
+    data = Dataset(spark, data_dir)
+    return places.author_places(data.tweets, data.users, data.places)
+
+
+AUTHOR_PLACES_SQL = f"""
+WITH known AS (FROM places WHERE id <> ''),
+tagged AS (
+    SELECT user_id, first(place_id ORDER BY n DESC, place_id) AS by_tag
+    FROM (SELECT user_id, place_id, count(DISTINCT id) AS n FROM tweets
+          WHERE user_id NOTNULL AND place_id IN (SELECT id FROM known) GROUP BY ALL)
+    GROUP BY user_id),
+named AS (
+    SELECT spelling, min(id) AS place_id
+    FROM (SELECT id, unnest([lower(name), lower(full_name)]) AS spelling FROM known)
+    GROUP BY spelling HAVING count(DISTINCT id) = 1),
+stated AS (
+    SELECT id AS user_id, min(place_id) AS by_profile FROM users JOIN named ON lower(location) = spelling
+    WHERE location <> '' GROUP BY id),
+own AS (FROM tagged FULL JOIN stated USING (user_id)),
+voted AS (
+    SELECT dst AS user_id, first(place_id ORDER BY n DESC, place_id) AS by_vote
+    FROM (SELECT dst, coalesce(by_tag, by_profile) AS place_id, count(*) AS n FROM {LINKS} JOIN own ON user_id = src
+          GROUP BY ALL)
+    GROUP BY dst)
+SELECT user_id, coalesce(by_tag, by_profile, by_vote) AS place_id,
+    CASE WHEN by_tag NOTNULL THEN 'geotag' WHEN by_profile NOTNULL THEN 'profile'
+        WHEN by_vote NOTNULL THEN 'neighbours' ELSE 'unknown' END AS basis
+FROM (SELECT user_id FROM tweets WHERE user_id NOTNULL UNION SELECT id FROM users)
+LEFT JOIN own USING (user_id) LEFT JOIN voted USING (user_id)
+"""
+
+
 def author_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One activity profile per sender."""
     data = Dataset(spark, data_dir)

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlens.operators import conversations, coordination, targeting
+from feedlens.operators import conversations, coordination, diffusion, targeting
 from feedlens.operators.mentions import mention_edges
-from feedlens.queries.sql_parts import POSTS, SIMPLE_EDGES, TIMED_POSTS, edges_of
+from feedlens.queries.sql_parts import EDGES, POSTS, SIMPLE_EDGES, TIMED_POSTS, edges_of, hashtags_of
 from feedlens.sources.dataset import Dataset
+from feedlens.sources.sinks import write_table
 
 _ADDRESSED = f"(SELECT src, dst, id, posted_at, day FROM {edges_of(TIMED_POSTS)} WHERE src <> dst AND NOT is_retweet)"
 
@@ -131,3 +132,53 @@ climb AS (
 SELECT *, root_id IN (SELECT id FROM tweets) AS root_collected, count(*) OVER (PARTITION BY root_id) AS thread_size
 FROM (SELECT id, arg_max(reached, depth) AS root_id, max(depth) AS depth FROM climb GROUP BY id)
 """
+
+
+def interaction_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of who replies to, retweets and quotes whom, and how much of that the mention graph misses."""
+    data = Dataset(spark, data_dir)
+    return write_table(conversations.interaction_graph(data.tweets, data.users))
+
+
+INTERACTION_GRAPH_SQL = rf"""
+WITH authors AS (SELECT id AS original, min(user_id) AS dst FROM tweets GROUP BY id),
+links AS (
+    SELECT id, user_id AS src, try_cast(regexp_extract(in_reply_to_user_id_str, '^\d+$') AS BIGINT) AS dst,
+        'reply' AS kind
+    FROM tweets WHERE dst > 0
+    UNION SELECT id, user_id, dst, 'retweet' FROM tweets JOIN authors ON original = retweeted_status_id AND original > 0
+    UNION SELECT id, user_id, dst, 'quote' FROM tweets JOIN authors ON original = quoted_status_id AND original > 0)
+SELECT src, dst, count(*) FILTER (kind = 'reply') AS replies, count(*) FILTER (kind = 'retweet') AS retweets,
+    count(*) FILTER (kind = 'quote') AS quotes, count(DISTINCT id) AS tweets,
+    count(DISTINCT id) FILTER (is_mentioned ISNULL) AS unmentioned
+FROM links LEFT JOIN (SELECT DISTINCT id, src, dst, true AS is_mentioned FROM {EDGES}) USING (id, src, dst)
+WHERE src NOTNULL AND dst NOTNULL GROUP BY src, dst
+"""
+
+
+def hashtag_diffusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who took up each hashtag after whom, among the accounts they had mentioned, and who began each chain."""
+    data = Dataset(spark, data_dir)
+    return diffusion.hashtag_diffusion(data.tweets, data.users)
+
+
+HASHTAG_DIFFUSION_SQL = f"""
+WITH RECURSIVE adoptions AS (
+    SELECT hashtag, user_id, min(posted_at) AS adopted_at FROM {hashtags_of(TIMED_POSTS)}
+    WHERE user_id NOTNULL GROUP BY ALL),
+contacts AS (
+    SELECT DISTINCT own.hashtag, src AS user_id, dst, other.adopted_at
+    FROM {edges_of(TIMED_POSTS)} JOIN adoptions own ON own.user_id = src AND posted_at <= own.adopted_at
+    JOIN adoptions other ON other.user_id = dst AND other.hashtag = own.hashtag AND other.adopted_at < own.adopted_at),
+sources AS MATERIALIZED (
+    SELECT hashtag, user_id, count(*) AS n, first(dst ORDER BY adopted_at DESC, dst) AS source_id
+    FROM contacts GROUP BY ALL),
+chains AS (
+    SELECT hashtag, user_id, user_id AS seed_id, 0 AS generation
+    FROM adoptions ANTI JOIN sources USING (hashtag, user_id)
+    UNION ALL
+    SELECT sources.hashtag, sources.user_id, seed_id, generation + 1
+    FROM chains JOIN sources ON sources.hashtag = chains.hashtag AND source_id = chains.user_id)
+SELECT hashtag, user_id, adopted_at, coalesce(n, 0) AS exposures, source_id, seed_id, generation
+FROM adoptions JOIN chains USING (hashtag, user_id) LEFT JOIN sources USING (hashtag, user_id)
+"""

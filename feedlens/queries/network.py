@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.functions.times import utc_week
-from feedlens.graph import centrality, cohesion, communities, components, evolution, paths
+from feedlens.graph import betweenness, centrality, cohesion, communities, components, evolution, paths
 from feedlens.operators import targeting, topics
 from feedlens.operators.mentions import mention_edges
 from feedlens.operators.tweets import timed
@@ -33,6 +33,11 @@ def hubs_and_authorities(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_account(centrality.hubs_and_authorities(_edges(spark, data_dir)))
 
 
+def mention_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The brokers between communities: an estimate of each account's share of the shortest paths between others."""
+    return _per_account(betweenness.betweenness(_edges(spark, data_dir)))
+
+
 def mention_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every known account and every sender, with the group of accounts it is connected to at all."""
     edges = materialize(_edges(spark, data_dir).distinct())

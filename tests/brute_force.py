@@ -3,6 +3,8 @@
 from collections import Counter, defaultdict
 from collections.abc import Iterable
 
+import numpy as np
+
 Edges = list[tuple[int, int]]
 
 
@@ -130,3 +132,23 @@ def reach(edges: Edges) -> dict[int, list[int]]:
     backward = predecessors(edges)
     distances = {vertex: hops_from(vertex, backward).values() for vertex in backward}
     return {v: [sum(0 < hops <= limit for hops in found) for limit in (1, 2, 3)] for v, found in distances.items()}
+
+
+def betweenness(edges: Edges) -> dict[int, float]:
+    adjacent = neighbours(edges)
+    vertices = list(adjacent)
+    size = len(vertices)
+    hops, paths = np.full((size, size), np.inf), np.zeros((size, size))
+    for row, start in enumerate(vertices):
+        distance, counts = hops_from(start, adjacent), {start: 1}
+        for vertex in list(distance)[1:]:
+            counts[vertex] = sum(counts[other] for other in adjacent[vertex] if distance[other] < distance[vertex])
+        hops[row] = [distance.get(vertex, np.inf) for vertex in vertices]
+        paths[row] = [counts.get(vertex, 0) for vertex in vertices]
+    np.fill_diagonal(paths, 0)
+
+    def share(via: int) -> float:
+        is_on_the_way = (hops[via][:, None] + hops[via] == hops) & (paths > 0)
+        return float((np.outer(paths[via], paths[via])[is_on_the_way] / paths[is_on_the_way]).sum())
+
+    return {vertex: share(via) / max((size - 1) * (size - 2), 1) for via, vertex in enumerate(vertices)}

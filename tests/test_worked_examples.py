@@ -195,3 +195,33 @@ def test_a_handle_belongs_to_its_largest_id(run):
     names = [(1, "Ana"), (1, "ana"), (2, "ANA"), (1, " ana"), (3, None)]
     users = [{"id": id, "screen_name": name} for id, name in names]
     assert_rows(run(mentions.handle_lookup, users=users), [("@ana", 2, 2), ("@ ana", 1, 1)])
+
+
+def test_a_tweet_that_replies_and_quotes_is_one_interaction(run):
+    both = tweet(3, 7, "@u2 sim", in_reply_to_user_id_str="002", quoted_status_id=1)
+    tweets = [tweet(1, 5), tweet(1, 2), tweet(2, None), both, both, tweet(4, 7, "RT @u5: oi", retweeted_status_id=1)]
+    tweets += [tweet(5, 7, retweeted_status_id=2, quoted_status_id=99, in_reply_to_user_id_str="+2")]
+    tweets += [tweet(6, 80, in_reply_to_user_id_str="80"), tweet(7, None, in_reply_to_user_id_str="2")]
+    tweets += [tweet(8, 7, "@u2", in_reply_to_user_id_str="0")]
+    assert_rows(run(behaviour.interaction_graph, tweets=tweets), [(7, 2, 1, 1, 1, 2, 1), (80, 80, 1, 0, 0, 1, 1)])
+
+
+def test_a_hashtag_comes_from_the_last_earlier_adopter_already_mentioned(run):
+    tweets = [tweet(1, 1, "#a #b #c"), tweet(2, 2, "#a @u1"), tweet(3, 3, "#a @u2 @u1 @u1", second=10)]
+    tweets += [tweet(4, 4, "@u3 @u1", second=5), tweet(5, 4, "#a", second=20), tweet(6, 4, "#a", second=99)]
+    tweets += [tweet(7, 5, "#a", second=30), tweet(8, 5, "@u4", second=31), tweet(9, 5, "@u4", created_at="soon")]
+    seeds = [(tag, 1, at(0), 0, None, 1, 0) for tag in ("#a", "#b", "#c")]
+    seeds += [("#a", 2, at(0), 0, None, 2, 0), ("#a", 5, at(30), 0, None, 5, 0)]
+    followers = [("#a", 3, at(10), 2, 1, 1, 1), ("#a", 4, at(20), 2, 3, 1, 2)]
+    assert_rows(run(behaviour.hashtag_diffusion, tweets=tweets), seeds + followers)
+
+
+def test_a_usual_place_comes_from_geotags_then_the_profile_then_neighbours(run):
+    places = [{"id": "a", "name": "Porto", "full_name": "Porto, Sul"}, {"id": "b", "name": "porto"}]
+    locations = {1: "porto, sul", 2: "PORTO, SUL", 3: "Porto", 4: " Porto, Sul"}
+    users = [{"id": id, "screen_name": f"U{id}", "location": location} for id, location in locations.items()]
+    tweets = [*[tweet(1, 1, place_id="a")] * 3, tweet(2, 1, place_id="b"), tweet(3, 1, "@u3 @u3", place_id="b")]
+    tweets += [tweet(4, 3, "@u1 @u2 @u4", place_id="missing"), tweet(5, 9, "@u1")]
+    expected = [(1, "b", "geotag"), (2, "a", "profile"), (3, "a", "neighbours"), (9, "b", "neighbours")]
+    result = run(activity.author_places, tweets=tweets, users=users, places=places)
+    assert_rows(result, [*expected, (4, None, "unknown")])
