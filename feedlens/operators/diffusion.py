@@ -31,8 +31,8 @@ def hashtag_diffusion(tweets: DataFrame, users: DataFrame) -> DataFrame:
     def adoption_by(account: str) -> Column:
         return F.struct("hashtag", F.col(account).alias("user_id"))
 
-    chains = climb_to_roots(exposed.select(adoption_by("user_id").alias("id"), adoption_by("source_id").alias("parent")))
-    seeds = chains.select("id.*", F.col("ancestor.user_id").alias("seed_id"), "depth")
+    followers = exposed.select(adoption_by("user_id").alias("id"), adoption_by("source_id").alias("parent"))
+    seeds = climb_to_roots(followers).select("id.*", F.col("ancestor.user_id").alias("seed_id"), "depth")
     traced = adoptions.join(exposed, _ADOPTION, "left").join(seeds, _ADOPTION, "left")
     return traced.select(
         *_ADOPTION,
