@@ -2,19 +2,18 @@
 
 The host of an address runs from after the first ``://`` up to ``/``, ``?``, ``#`` or the end, with A-Z lower-cased.
 Its path runs on from there up to ``?``, ``#`` or the end. Both are empty for null and for text without ``://``.
-Everything here is made of Spark's own functions and its FP-growth.
+Everything here is made of Spark's own functions.
 """
 
 import string
 from collections.abc import Mapping
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.llm.columns import text_or_empty
 from feedlens.plans.joins import join_lookup
-from feedlens.plans.workspace import ScratchTable, materialize
+from feedlens.plans.workspace import ScratchLog, ScratchTable, materialize
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -56,7 +55,6 @@ def mine_token_rules(
     min_support: float = 0.01,
     min_confidence: float = 0.95,
     min_examples: int = 3,
-    max_tokens: int = 8,
     url: str = "url",
 ) -> DataFrame:
     """Mine the combinations of ``tokens`` that imply a ``verdict``, with their ``confidence`` and ``support``.
@@ -66,8 +64,8 @@ def mine_token_rules(
     examples and at least ``min_examples``. It names every token that its examples share, so that a domain which
     was only ever seen with one blocked path is not blocked as a whole.
 
-    FP-growth lists every subset of a frequent combination, so each example enters with its ``max_tokens`` most
-    telling tokens. That bounds the rules by ``2 ** max_tokens / min_support``, whatever the data.
+    Every token of every example counts. The work goes by the number of such closed combinations, not by that of
+    their subsets, so long addresses that share many tokens stay cheap.
     """
     known = labelled.where(F.col("verdict").isin(ALLOW, BLOCK)).select(text_or_empty(url).alias("address"), "verdict")
     examples = ScratchTable(known.distinct(), size=F.count("*"))
@@ -77,22 +75,20 @@ def mine_token_rules(
         return labelled.limit(0).select(F.inline(F.lit(None).cast(_MINED_RULES)))
 
     uses = _token_uses(examples.rows)
-    blocks = F.count_if(F.col("verdict") == BLOCK)
-    frequent = uses.groupBy("token").agg(F.count("*").alias("uses"), blocks.alias("blocks"))
-    frequent = frequent.where(F.col("uses") >= needed)
-    baskets = materialize(_baskets(join_lookup(uses, frequent, "token", "left"), max_tokens))
-    model = FPGrowth(itemsCol="items", minSupport=(needed - 1e-6) / size, minConfidence=min_confidence).fit(baskets)
-    rules = model.associationRules.select(
-        F.sort_array("antecedent").alias("tokens"), F.col("consequent")[0].alias("verdict"), "confidence", "support"
-    )
-    return materialize(_closed(materialize(rules.where(F.col("verdict").isin(ALLOW, BLOCK)))))
+    frequent = uses.groupBy("token").agg(F.count("*").alias("uses")).where(F.col("uses") >= needed)
+    baskets = materialize(_baskets(join_lookup(uses, frequent, "token", "left")))
+    holders = _holders(baskets.drop("verdict"), _closed_combinations(baskets, needed), "tokens")
+    confidence = (F.col("agreeing") / F.sum("examples")).alias("confidence")
+    rules = holders.groupBy("tokens", "verdict", "agreeing").agg(confidence)
+    rules = rules.select("tokens", "verdict", "confidence", (F.col("agreeing") / size).alias("support"))
+    return materialize(rules.where(F.col("confidence") >= min_confidence))
 
 
 def apply_token_rules(pages: DataFrame, token_rules: DataFrame, url: str = "url") -> DataFrame:
     """Add the best mined rule whose tokens an address all has: ``mined_rule``, ``mined_verdict`` and ``confidence``.
 
     An inverted index lists each rule under the token that fewest rules have, and an address is tested only against
-    the rules that its tokens lead to. The index is broadcast, as :func:`mine_token_rules` bounds their number.
+    the rules that its tokens lead to. The index is broadcast if it is small.
     The highest confidence wins, then the highest support, then a block; without a match all three are null.
     Every page is returned, repeated ones too, and earlier columns of these names are replaced.
     """
@@ -102,9 +98,7 @@ def apply_token_rules(pages: DataFrame, token_rules: DataFrame, url: str = "url"
     index = postings.join(postings.groupBy("token").count(), "token").groupBy("rule").agg(rarest)
 
     addresses = _addresses(pages, url).withColumn("held", _tokens(F.col("address")))
-    candidates = addresses.withColumn("token", F.explode_outer("held")).join(F.broadcast(index), "token")
-    matches = candidates.where(F.size(F.array_except("rule.tokens", "held")) == 0)
-    best = matches.groupBy("address").agg(F.max("rule").alias("best"))
+    best = _holders(addresses, materialize(index), "rule.tokens").groupBy("address").agg(F.max("rule").alias("best"))
     rule, verdict = F.array_join("best.tokens", " ").alias("mined_rule"), F.col("best.verdict").alias("mined_verdict")
     return _attach(pages, url, best, F.struct(rule, verdict, "best.confidence"))
 
@@ -170,17 +164,58 @@ def _attach(pages: DataFrame, url: str, by_address: DataFrame, found: Column) ->
     return joined.select(*(F.col("page")[name].alias(name) for name in kept), "found.*")
 
 
-def _baskets(uses: DataFrame, max_tokens: int) -> DataFrame:
-    """The ``items`` of each example: its verdict, and the frequent tokens that most often come with that verdict."""
-    agreeing = F.when(F.col("verdict") == BLOCK, F.col("blocks")).otherwise(F.col("uses") - F.col("blocks"))
-    ranked = F.when(F.isnotnull("uses"), F.struct(agreeing / F.col("uses"), "uses", "token"))
-    tokens = F.slice(F.sort_array(F.collect_list(ranked), asc=False), 1, max_tokens)["token"]
-    items = F.array_append(tokens, F.col("verdict"))
-    return uses.groupBy("digest", "verdict").agg(items.alias("items")).select("items")
+def _holders(rows: DataFrame, index: DataFrame, tokens: str, *same: str) -> DataFrame:
+    """Pair each row with the entries of ``index`` whose ``tokens`` it all has ``held``, looked up by one ``token``."""
+    candidates = join_lookup(rows.withColumn("token", F.explode_outer("held")), index, ["token", *same])
+    return candidates.where(F.size(F.array_except(tokens, "held")) == 0)
+
+
+def _baskets(uses: DataFrame) -> DataFrame:
+    """Each set of frequent tokens ``held`` with a verdict, and by how many ``examples``."""
+    held = F.sort_array(F.collect_list(F.when(F.isnotnull("uses"), F.col("token"))))
+    by_example = uses.groupBy("digest", "verdict").agg(held.alias("held"))
+    return by_example.groupBy("verdict", "held").agg(F.count("*").alias("examples"))
+
+
+def _closed_combinations(baskets: DataFrame, needed: float) -> DataFrame:
+    """Per verdict, the frequent sets of ``tokens`` to which none can be added without losing ``agreeing`` examples.
 
+    As in FP-growth, a combination grows by one ``chosen`` token at a time, rarest first, within the baskets that hold
+    it. Spark's FP-growth would list all its subsets, though. Here it takes in at once all that these baskets share.
+    """
+    nothing = F.array().cast("array<string>")
+    roots = _token_counts(baskets.withColumn("chosen", nothing), needed)
+    grown = ScratchLog(roots.withColumns({"tokens": nothing, "open": F.col("counts.token")}).drop("counts"))
+    while grown.added:
+        grown.append(_grow(grown.latest, baskets, needed))
+    found = grown.rows.where(F.size("chosen") > 0)
+    return found.select("verdict", "tokens", "agreeing", F.get("chosen", 0).alias("token"))
+
+
+def _grow(stems: DataFrame, baskets: DataFrame, needed: float) -> DataFrame:
+    """Extend each combination by each of its ``open`` tokens, and by all that its examples then share.
 
-def _closed(rules: DataFrame) -> DataFrame:
-    """The rules to which no token can be added without losing support."""
-    shorter = F.explode(F.transform("tokens", lambda token: F.array_except("tokens", F.array(token))))
-    extendable = rules.withColumn("tokens", shorter)
-    return rules.join(extendable, ["tokens", "verdict", "support"], "left_anti").select(*rules.columns)
+    Only the tokens after the chosen one stay open. A branch whose examples all share any other new token is
+    dropped, because the branch that chose that token finds the same combinations.
+    """
+    branches = stems.select("*", F.posexplode("open").alias("place", "token")).select(
+        "verdict",
+        "token",
+        F.array_append("chosen", F.col("token")).alias("chosen"),
+        F.concat("tokens", F.slice("open", F.col("place") + 1, F.size("open"))).alias("within"),
+    )
+    counted = _token_counts(_holders(baskets, branches.drop("within"), "chosen", "verdict"), needed)
+    shared = F.filter("counts", lambda count: count["agreeing"] == F.col("agreeing"))["token"]
+    unshared = F.filter("counts", lambda count: count["agreeing"] < F.col("agreeing"))["token"]
+    still_open = F.filter(unshared, lambda token: F.array_contains("within", token))
+    new = counted.join(branches, ["verdict", "chosen"]).where(F.size(F.array_except(shared, "within")) == 0)
+    return new.select("verdict", "chosen", "agreeing", shared.alias("tokens"), still_open.alias("open"))
+
+
+def _token_counts(baskets: DataFrame, needed: float) -> DataFrame:
+    """Per verdict and ``chosen`` tokens, the ``agreeing`` examples and the rising ``counts`` of frequent tokens."""
+    uses = baskets.select("verdict", "chosen", "examples", F.explode("held").alias("token"))
+    counts = uses.groupBy("verdict", "chosen", "token").agg(F.sum("examples").alias("agreeing"))
+    rising = F.sort_array(F.collect_list(F.struct("agreeing", "token")))
+    frequent = counts.where(F.col("agreeing") >= needed)
+    return frequent.groupBy("verdict", "chosen").agg(F.max("agreeing").alias("agreeing"), rising.alias("counts"))

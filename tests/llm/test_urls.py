@@ -1,6 +1,8 @@
 import itertools
 import random
 
+import pytest
+
 from feedlens.llm.queries import SITE_RULES
 from feedlens.llm.urls import apply_site_rules, apply_token_rules, filter_urls, mine_token_rules, site_rule_table
 from tests.llm.support import in_order
@@ -51,6 +53,35 @@ def test_mined_rules_equal_brute_force_and_need_all_their_tokens(spark):
     assert [row.mined_verdict for row in in_order(judged, "page_id")] == ["block", None, None, None]
 
 
+def scattered_paths():
+    rng = random.Random(0)
+    paths = [rng.sample(range(13), 10) for _ in range(40)]
+    return [(path, "block" if {0, 1} <= set(path) or rng.random() < 0.1 else "allow") for path in paths]
+
+
+def nested_paths():
+    # No two of the forty tokens stand in the same examples.
+    return [(range(depth), "block" if depth > 20 else "allow") for depth in range(1, 41)]
+
+
+@pytest.mark.parametrize("paths", [scattered_paths(), nested_paths()], ids=["scattered", "nested"])
+def test_rules_of_addresses_with_many_frequent_tokens_equal_brute_force(spark, paths):
+    examples = [(frozenset(["host:test", *(f"path:{part}" for part in path)]), given) for path, given in paths]
+    expected = []
+    for verdict in ("allow", "block"):
+        closed = set()
+        for tokens in (tokens for tokens, given in examples if given == verdict):
+            closed |= {tokens, *(tokens & other for other in closed)}
+        for combination in closed:
+            verdicts = [given for tokens, given in examples if tokens >= combination]
+            agreeing = verdicts.count(verdict)
+            if agreeing >= 3 and agreeing / len(verdicts) >= 0.95:
+                expected.append((sorted(combination), verdict, agreeing / len(verdicts), agreeing / len(examples)))
+    labelled = [("http://test/" + "/".join(map(str, path)), given) for path, given in paths]
+    assert any(len(tokens) > 8 for tokens, *_ in expected)
+    assert_rows(mine_token_rules(table(spark, "url string, verdict string", labelled)), expected)
+
+
 def test_the_list_is_extended_to_similar_addresses_among_odd_rows(spark):
     # Sixty shared tokens would have more subsets than could ever be listed.
     tail = "/".join(f"part{number}" for number in range(60))
