@@ -9,6 +9,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from string import ascii_lowercase
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -28,12 +29,16 @@ class KnownForm(NamedTuple):
 
 
 class CharacterClass(NamedTuple):
-    """Characters, as inside a pattern's brackets, and the bits per character from which a window of them is random."""
+    """Characters, as inside a pattern's brackets, and the bits per character from which a window of them is random.
+
+    Without ``digits_suffice``, a random stretch must be spelled unlike words even if it has digits among its letters.
+    """
 
     kind: str
     characters: str
     window: int
     min_entropy: float
+    digits_suffice: bool = True
 
 
 # Values assigned to a telling name, cloud access key ids, and long hexadecimal keys.
@@ -48,6 +53,10 @@ CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", "0-9A-Fa-f", 20, 3.0),
     CharacterClass("entropy_base32", "A-Z2-7", 20, 3.5),
     CharacterClass("entropy_base64", "A-Za-z0-9+/_-", 24, 4.0),
+    CharacterClass("entropy_lower", "a-z0-9", 20, 3.5),
+    CharacterClass("entropy_upper", "A-Z0-9", 20, 3.5),
+    # Names such as ``readUtf8StringFromBlock`` reach this limit too.
+    CharacterClass("entropy_mixed", "A-Za-z0-9+/_-", 20, 3.7, digits_suffice=False),
 )
 
 # What looks random but is no secret: UUIDs, integrity hashes, placeholders and spelled-out alphabets.
@@ -58,6 +67,13 @@ ALLOW_LIST = (
     r"(?i)abcdefghij|0123456789",
 )
 
+# Rough uses of a to z in a thousand letters of English, German, French and Spanish.
+_LETTER_USES = (83, 15, 33, 45, 143, 14, 18, 31, 70, 4, 6, 45, 27, 76, 62, 19, 6, 67, 74, 68, 41, 12, 11, 2, 8, 5)
+_LETTER_BITS = {letter: math.log2(1000 / 26 / uses) for letter, uses in zip(ascii_lowercase, _LETTER_USES)}
+# Where words seldom go on: to a capital, between a letter and a digit, and to a fourth consonant in a row.
+_BREAKS = re.compile("(?=[a-z][A-Z]|[A-Za-z][0-9]|[0-9][A-Za-z]|(?i:[b-df-hj-np-tv-xz]{4}))")
+_MIN_ODDNESS = 8
+
 _CANDIDATE_CHARACTERS = "A-Za-z0-9+/_-"
 _SPANS = "secrets array<struct<kind: string, start: long, end: long, value_start: long>>"
 
@@ -91,7 +107,8 @@ class SecretRules:
     """What counts as a secret.
 
     Known forms always do. A random stretch does if it switches between letters and digits more than once, which
-    words with a number attached do not, and if no pattern of ``allow_list`` is found in the string around it.
+    words with a number attached do not, or if it is spelled unlike words. Either way, no pattern of ``allow_list``
+    may be found in the string around it.
     """
 
     forms: Sequence[KnownForm] = KNOWN_FORMS
@@ -124,7 +141,7 @@ class SecretRules:
     def _random_spans(self, text: str) -> Iterator[Span]:
         shortest = min((kind.window for kind in self.classes), default=len(text) + 1)
         for candidate in re.finditer(f"[{_CANDIDATE_CHARACTERS}]{{{shortest},}}", text):
-            if not _is_mixed(candidate[0]) or any(re.search(allowed, candidate[0]) for allowed in self.allow_list):
+            if any(re.search(allowed, candidate[0]) for allowed in self.allow_list):
                 continue
             for kind in self.classes:
                 for run in re.compile(_run_pattern(kind)).finditer(text, *candidate.span()):
@@ -166,6 +183,15 @@ def _is_mixed(stretch: str) -> bool:
     return re.search("[A-Za-z][0-9]+[A-Za-z]|[0-9][A-Za-z]+[0-9]", stretch) is not None
 
 
+def _oddness(stretch: str) -> float:
+    """By how many bits its letters are likelier drawn at random than taken from words, plus one for each break."""
+    return sum(_LETTER_BITS.get(letter, 0) for letter in stretch.lower()) + len(_BREAKS.findall(stretch))
+
+
+def _is_key(stretch: str, kind: CharacterClass) -> bool:
+    return (kind.digits_suffice and _is_mixed(stretch)) or _oddness(stretch) >= _MIN_ODDNESS
+
+
 def _random_stretches(run: str, kind: CharacterClass) -> list[list[int]]:
     """Where the windows of high entropy start and end, joined where they overlap."""
     stretches = []
@@ -181,7 +207,7 @@ def _random_stretches(run: str, kind: CharacterClass) -> list[list[int]]:
         stretches[0][0] = 0
     if stretches and len(run) - stretches[-1][1] < kind.window:
         stretches[-1][1] = len(run)
-    return [[start, end] for start, end in stretches if _is_mixed(run[start:end])]
+    return [[start, end] for start, end in stretches if _is_key(run[start:end], kind)]
 
 
 def _masked(text: str, spans: list[Span], mask: str) -> str:

@@ -6,6 +6,7 @@ import re
 import string
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -39,12 +40,28 @@ def test_random_keys_are_found_whole(alphabet):
     assert sum(any((span.start, span.end) == (4, 44) for span in spans) for spans in findings) >= 294
 
 
+@pytest.mark.parametrize(("length", "recall"), [(20, 0.9), (23, 0.95), (24, 0.95), (32, 0.99), (40, 0.99)])
+@pytest.mark.parametrize("characters", ["a-z0-9", "A-Z0-9", "A-Za-z0-9", "A-Za-z0-9_-", "A-Za-z"])
+def test_recall_of_whole_keys_by_alphabet_and_length(characters, length, recall):
+    rng, alphabet = random.Random(0), re.findall(f"[{characters}]", string.printable)
+    texts = pa.array([f"use {''.join(rng.choices(alphabet, k=length))} here" for _ in range(1000)])
+    findings = SecretRules().find_all(texts)
+    assert sum(any((span.start, span.end) == (4, 4 + length) for span in spans) for spans in findings) >= recall * 1000
+
+
+@pytest.mark.parametrize("key", ["qzplxvmkdtnbsycrwhgfjue", "QZPLXVMKDTNBSYCRWHGFJUE"])
+def test_keys_of_one_case_need_no_digit(key):
+    assert [(span.start, span.end) for span in SecretRules().find(key)] == [(0, len(key))]
+
+
 @pytest.mark.parametrize(
     "text",
     [
         "Donaudampfschifffahrtsgesellschaft2024 AbstractSingletonProxyFactoryBean 40260839775313324026",
         "a1" * 11 + " 3f2b8c1e-9d47-4a60-b5e3-7c1f0a9d2e68",
         f"sha256-{RANDOM_KEY} {RANDOM_KEY}EXAMPLE",
+        "readUtf8StringFromBlock JOIN_TYPE_RIGHT_OUTER /usr/local/share/fonts/truetype",
+        "rechtsschutzversicherungsgesellschaften comment-choisir-un-bon-fromage",
     ],
 )
 def test_words_patterns_and_allowed_strings_are_left_alone(text):
