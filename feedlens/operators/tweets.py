@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.times import parse_date_text
 from feedlens.plans.rows import compute_once
+from feedlens.plans.sizing import partitions_for
+
+# A word and the blank after it take at least this many bytes.
+_MIN_WORD_BYTES = 2
 
 
 def with_time(tweets: DataFrame) -> DataFrame:
@@ -30,13 +34,22 @@ def is_reply() -> Column:
     return F.coalesce(~F.col("in_reply_to_status_id_str").isin("", "-1"), F.lit(False))
 
 
-def by_tweet(tweets: DataFrame) -> DataFrame:
-    """The rows that have an id, with those of one id in the same partition.
+def word_partitions(tweets: DataFrame) -> int:
+    """Measure the ``text``, and return enough partitions for all the words that it can hold.
+
+    Adaptive execution would size them by compressed bytes, which take many times the memory once split into words.
+    """
+    text_bytes = tweets.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return partitions_for(tweets.sparkSession, text_bytes // _MIN_WORD_BYTES)
+
+
+def by_tweet(tweets: DataFrame, partitions: int | None = None) -> DataFrame:
+    """The rows that have an id, with those of one id in the same partition, of :func:`word_partitions` by default.
 
     A distinct count of ids per word would shuffle every word of every text. After this one shuffle of the texts,
     each tweet's words are made distinct where they lie, and only their counts move on.
     """
-    return tweets.where(F.isnotnull("id")).repartition("id")
+    return tweets.where(F.isnotnull("id")).repartition(partitions or word_partitions(tweets), "id")
 
 
 def tweets_and_authors() -> tuple[Column, Column]:

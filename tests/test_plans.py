@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.lexicon import Lexicon
 from feedlens.operators import expressions, reports, topics
-from feedlens.plans import overlap, workspace
+from feedlens.operators.tweets import by_tweet
+from feedlens.plans import overlap, sizing, workspace
 from feedlens.plans.joins import join_lookup
 from feedlens.plans.ranking import largest_first, running_totals, top, top_per_group
 from feedlens.plans.rows import explode_range
@@ -120,6 +121,15 @@ def test_partitions_grow_with_the_rows(spark):
     assert partitions_for(spark, 50_000 * MAX_ROWS_PER_TASK) == 50_000
 
 
+@pytest.mark.parametrize("count", [1_000, 4_000])
+def test_the_words_in_one_task_do_not_grow_with_the_archive(spark, monkeypatch, count):
+    monkeypatch.setattr(sizing, "MAX_ROWS_PER_TASK", 5_000)
+    tweets = spark.range(count).withColumn("text", F.lit("mar sol " * 10))
+    tasks = by_tweet(tweets).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(task["count"] for task in tasks) == count
+    assert max(task["count"] for task in tasks) * 20 <= 5_000
+
+
 def test_scans_read_only_the_columns_and_rows_needed(spark, sample_dir):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         degrees = executed_plan(mentions.vertex_degrees(spark, sample_dir))
