@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.text import ASCII_WORD, UNICODE_WORD, ngrams, tokens, words
-from feedlens.operators.tweets import by_tweet
+from feedlens.operators.tweets import by_tweet, word_partitions
+from feedlens.plans.sizing import session_settings
+from feedlens.plans.workspace import materialize
 
 
 def explode_ngrams(
@@ -32,10 +34,11 @@ def common_expressions(
 
 def ngram_frequencies(tweets: DataFrame, longer_than: int = 6, more_than: int = 20) -> DataFrame:
     """The common n-grams of whole words in any script, with their length in words, their tweets and authors."""
-    held = explode_ngrams(by_tweet(tweets.select("id", "user_id", "text")), ["id", "user_id"], longer_than)
+    partitions = word_partitions(tweets)
+    held = explode_ngrams(by_tweet(tweets.select("id", "user_id", "text"), partitions), ["id", "user_id"], longer_than)
     # The rows of one id can name different authors: all of these count, but the tweet only once.
     is_first = F.row_number().over(Window.partitionBy("id", "ngram").orderBy("user_id")) == 1
-    return (
+    counts = (
         held.withColumn("is_first", is_first)
         .groupBy("ngram", "user_id")
         .agg(F.count_if("is_first").alias("tweets"))
@@ -44,3 +47,7 @@ def ngram_frequencies(tweets: DataFrame, longer_than: int = 6, more_than: int =
         .where(F.col("cnt") > more_than)
         .select("ngram", F.size(tokens("ngram")).alias("n_words"), "cnt", "authors")
     )
+    # There are nearly as many pairs of n-gram and author as there are words, so they need small partitions too.
+    sizes = {"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
+    with session_settings(tweets.sparkSession, sizes):
+        return materialize(counts)
