@@ -2,13 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.text import content_words
+from feedlens.models.lda import with_mixes
 from feedlens.plans.ranking import largest_first, top_per_group
 from feedlens.plans.sizing import partitions_for
 from feedlens.plans.workspace import ScratchTable, materialize
@@ -50,14 +48,7 @@ def discover_themes(
     # The work of fitting goes by words, not by the much smaller bytes of the table. The order makes it repeatable.
     partitions = partitions_for(tweets.sparkSession, table.measured["words"])
     documents = _without_common_words(table.rows, table.measured["tweets"]).repartition(partitions, "id")
-    hashing = HashingTF(numFeatures=width, inputCol="words", outputCol="features")
-    counted = hashing.transform(documents.sortWithinPartitions("id"))
-    model = LDA(
-        k=themes, maxIter=iterations, seed=seed, subsamplingRate=1.0, learningOffset=1.0, optimizeDocConcentration=False
-    ).fit(counted)
-
-    mix = vector_to_array(F.col("topicDistribution")).alias("mix")
-    inferred = materialize(model.transform(counted).select("id", "words", mix))
+    inferred = with_mixes(documents.sortWithinPartitions("id"), themes, width, iterations, seed)
     return _describe(inferred, _leading_words(inferred, themes, leading_words))
 
 

@@ -5,12 +5,14 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
 from feedlens import schemas
 from feedlens.functions.lexicon import Lexicon
 from feedlens.jobs import models
-from feedlens.models import hostility, links, segments, themes, vocabulary
+from feedlens.models import hostility, lda, links, segments, themes, vocabulary
 from feedlens.queries import learning, network
 from feedlens.queries.sql_parts import TIMED_POSTS, edges_of
 from tests import brute_force
@@ -141,6 +143,19 @@ def test_a_theme_is_found_behind_twenty_thousand_commoner_words(spark):
     assert {"rio"} in [{word[:3] for word in row.leading_words} for row in found.themes.collect()]
 
 
+@pytest.mark.parametrize(("count", "seed"), [(200, 0), (1, 3)])
+def test_texts_inferred_together_get_the_mixes_that_mllib_gives_them_one_by_one(spark, monkeypatch, count, seed):
+    monkeypatch.setattr(lda, "_WORDS_PER_SLICE", 300)
+    chance = random.Random(2)
+    texts = [(n, [f"w{chance.randrange(30) + 20 * (n % 3)}" for _ in range((n + 5) % 25)]) for n in range(count)]
+    documents = table(spark, "id bigint, words array<string>", texts)
+    counted = HashingTF(numFeatures=64, inputCol="words", outputCol="features").transform(documents)
+    plain = LDA(k=3, maxIter=5, seed=seed, subsamplingRate=1.0, learningOffset=1.0, optimizeDocConcentration=False)
+    expected = {row.id: list(row.topicDistribution) for row in plain.fit(counted).transform(counted).collect()}
+    found = {row.id: row.mix for row in lda.with_mixes(documents, 3, 64, 5, seed).collect()}
+    assert found == {number: pytest.approx(mix, abs=1e-7) for number, mix in expected.items()}
+
+
 def test_every_tweet_has_a_mix_that_sums_to_one(spark, data_dir):
     mixes = learning.discussion_themes(spark, data_dir).collect()
     assert len(mixes) == run_sql(data_dir, "SELECT count(DISTINCT id) FROM tweets").fetchone()[0]
