@@ -31,8 +31,8 @@ from feedlens.llm.columns import text_or_empty
 from feedlens.llm.partenum import PartEnum
 from feedlens.llm.tiles import Tile, compare_in_tiles, place_in_tiles
 from feedlens.llm.words import Ragged, Words, ngrams, text_bytes
-from feedlens.plans.joins import join_lookup
-from feedlens.plans.sizing import session_settings
+from feedlens.plans.joins import join_lookup, possibly_among
+from feedlens.plans.sizing import FREE_SHUFFLE_FILES, SMALL_BROADCASTS, session_settings
 from feedlens.plans.workspace import ScratchTable, materialize
 
 # A block holds about this many texts, or fewer if they are longer than TYPICAL_BYTES.
@@ -40,14 +40,10 @@ BLOCK_TEXTS = 256
 TYPICAL_BYTES = 2048
 
 _SHINGLES_PER_PRODUCT = 4096
-_FILTER_WORDS = 1 << 20
 
 # Signatures are dealt by value into these columns and matched one column at a time, which bounds the disk in use.
 _WAVES = [f"signatures_{wave}" for wave in range(4)]
 
-# Every step ends in a written table, so its shuffle files can go as soon as it is done.
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
-
 
 def jaccard_components(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
     """Per ``doc_id``: its ``n_shingles``, and as ``component_id`` the smallest id that links lead to.
@@ -63,8 +59,8 @@ def jaccard_components(docs: DataFrame, threshold: float = 0.8, shingle_words: i
         strays = _strays(_within_reach(_divided(found.members.join(labels, "id")), found))
         bridges = with_ends(found.links(strays, F.col("is_stray")), labels, "component")
         second = _components(bridges.select(F.col("src_component").alias("src"), F.col("dst_component").alias("dst")))
-    documents = _relabel(_relabel(found.documents.withColumn("component", F.col("set_id")), first), second)
-    return documents.select("doc_id", "n_shingles", F.col("component").alias("component_id"))
+        documents = _relabel(_relabel(found.documents.withColumn("component", F.col("set_id")), first), second)
+        return materialize(documents.select("doc_id", "n_shingles", F.col("component").alias("component_id")))
 
 
 def jaccard_links(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> tuple[DataFrame, DataFrame]:
@@ -85,7 +81,8 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words:
     """One row, with all its columns, for the smallest ``doc_id`` of each component."""
     components = jaccard_components(docs, threshold, shingle_words)
     kept = components.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(kept, "doc_id", "left_semi")
+    # The rows are shuffled by id in any case, so broadcasting the ids would save nothing.
+    rows = docs.select("doc_id", F.struct("*").alias("row")).join(kept.hint("merge"), "doc_id", "left_semi")
     return rows.groupBy("doc_id").agg(F.min_by("row", F.xxhash64("row.text")).alias("row")).select("row.*")
 
 
@@ -178,7 +175,7 @@ def _candidates(docs: DataFrame, similarity: _Similarity) -> Iterator[_Candidate
     docs = docs.where(F.isnotnull("doc_id")).select(
         F.col("doc_id").cast("long"), text_or_empty("text").alias("text"), F.xxhash64("text").alias("text_hash")
     )
-    with session_settings(docs.sparkSession, _FREE_SHUFFLE_FILES):
+    with session_settings(docs.sparkSession, FREE_SHUFFLE_FILES | SMALL_BROADCASTS):
         signatures = ", ".join(f"{wave} array<long>" for wave in _WAVES)
         schema = f"n_shingles long, fingerprint long, checksum long, needed long, {signatures}"
         profiled = with_computed(docs, F.col("text"), similarity.profile, schema)
@@ -188,7 +185,7 @@ def _candidates(docs: DataFrame, similarity: _Similarity) -> Iterator[_Candidate
         members = materialize(_neighbourhoods(profiles.rows, sets))
         profiles.discard()
 
-        likely = _possibly_among(docs.withColumnRenamed("doc_id", "id"), members)
+        likely = possibly_among(docs.withColumnRenamed("doc_id", "id"), members)
         wanted = likely.join(members, ["id", "text_hash"], "left_semi")
         texts = ScratchTable(wanted.dropDuplicates(["id", "text_hash"]).select("id", "text"))
         try:
@@ -206,15 +203,6 @@ def _with_set_ids(profiles: DataFrame) -> DataFrame:
     return join_lookup(documents, firsts, ["fingerprint", "checksum"]).withColumn("set_id", set_id)
 
 
-def _possibly_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Spare most rows whose ``id`` is not wanted a shuffle, by a Bloom filter of ``_FILTER_WORDS`` words at most."""
-    place = F.xxhash64("id")
-    word = F.pmod(F.shiftright(place, 6), _FILTER_WORDS)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(place, 64).cast("int"))
-    bits = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-    return rows.join(F.broadcast(bits), (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0), "left_semi")
-
-
 def _matches(profiles: DataFrame, wave: str) -> DataFrame:
     """Per ``id`` and pivot, named by its fingerprint as ``group``: the signatures that different sets show."""
     shown = profiles.select(F.col("doc_id").alias("id"), "fingerprint", F.explode(wave).alias("signature"))

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 _KEY_HASH = "_key_hash"
 
+# A Bloom filter has at most this many rows of 64 words of 64 bits, which take about 10 MB.
+_FILTER_ROWS = 1 << 14
+
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows whose key may be hot to a lookup that has few rows per key.
@@ -20,3 +23,19 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     key_hash = F.xxhash64(*keys)
     joined = rows.withColumn(_KEY_HASH, key_hash).join(lookup.withColumn(_KEY_HASH, key_hash), [*keys, _KEY_HASH], how)
     return joined.drop(_KEY_HASH)
+
+
+def possibly_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All rows of every ``id`` that is wanted, and of a few others, found without shuffling the rows.
+
+    What is broadcast is a Bloom filter of bounded size. Its words are packed, since a broadcast row takes several
+    times the memory of a word.
+    """
+    place = F.xxhash64("id")
+    row = F.pmod(F.shiftright(place, 12), _FILTER_ROWS)
+    word = F.pmod(F.shiftright(place, 6), 64).cast("byte")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(place, 64).cast("int"))
+    words = wanted.groupBy(row.alias("_row"), word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    packed = words.groupBy("_row").agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("_words"))
+    is_set = bit.bitwiseAND(F.try_element_at("_words", word)) != 0
+    return rows.join(F.broadcast(packed), (row == F.col("_row")) & is_set, "left_semi")

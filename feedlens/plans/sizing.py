@@ -9,6 +9,12 @@ from pyspark.sql import SparkSession
 MIN_ROWS_PER_TASK = 50_000
 MAX_ROWS_PER_TASK = 2_000_000
 
+# Where every step ends in a written table, its shuffle files can go as soon as it is done.
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
+
+# A table of ids takes many times more memory as a broadcast than as a file, so only its measured size may decide.
+SMALL_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.autoBroadcastJoinThreshold": "256k"}
+
 
 def partitions_for(spark: SparkSession, rows: int) -> int:
     """One partition per core, but fewer if they would be nearly empty and more if they would be too full."""

@@ -4,14 +4,16 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from feedlens.llm import jaccard
 from feedlens.llm.jaccard import drop_near_duplicates, jaccard_components, jaccard_links
 from feedlens.llm.partenum import PartEnum
 from feedlens.llm.tiles import place_in_tiles
+from feedlens.plans.joins import possibly_among
 from tests.llm.support import AWKWARD_TEXTS, documents, lower, smallest_reachable, words
-from tests.support import assert_rows, table
+from tests.support import assert_rows, executed_plan, table
 
 
 def shingles(text, size=5):
@@ -105,3 +107,23 @@ def test_a_huge_group_with_one_probe_is_split_without_being_multiplied(spark):
     tiles = place_in_tiles(members, F.lit(1 / 100), F.col("id") == 0).groupBy("left_block", "right_block").count()
     sizes = [row["count"] for row in tiles.collect()]
     assert max(sizes) < 150 and sum(sizes) < 20_300
+
+
+def test_no_table_of_ids_is_broadcast_for_being_a_small_file(spark, monkeypatch):
+    plans = []
+
+    def start_writing(writer, rows, start=DataFrameWriter.__init__):
+        plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+        start(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", start_writing)
+    text = " ".join(f"w{number}" for number in range(60))
+    kept = drop_near_duplicates(documents(spark, [text, f"{text} more", "another"])).select("doc_id")
+    assert "Broadcast" not in executed_plan(kept)
+    assert ["_words" in line for line in "".join(plans).splitlines() if "BroadcastHashJoin" in line] == [True]
+    assert_rows(kept, [(0,), (2,)])
+
+
+def test_the_filter_of_ids_keeps_all_wanted_rows_and_few_others(spark):
+    kept = possibly_among(spark.range(-100_000, 100_000), spark.range(-100_000, 100_000, 2))
+    assert kept.where("id % 2 = 0").count() == 100_000 and kept.count() < 100_500
