@@ -3,14 +3,28 @@
 Direction, parallel edges and loops are ignored.
 """
 
+import math
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.graph.edges import EdgeIndex, both_ways, indexed, vertices_of
+from feedlens.graph import sheets
+from feedlens.graph.edges import both_ways, vertices_of, with_ends
+from feedlens.plans.sizing import (
+    FREE_SHUFFLE_FILES,
+    MAX_ROWS_PER_TASK,
+    SMALL_BROADCASTS,
+    partitions_for,
+    session_settings,
+)
 from feedlens.plans.workspace import ScratchLog, ScratchTable, materialize
 
+# So many pairs of a vertex and a pivot are on disk at a time, or those of one lane if that has more.
+PAIRS_PER_WAVE = 2**28
+
 
 def betweenness(edges: DataFrame, pivots: int = 1_024, seed: int = 0) -> DataFrame:
     """Each ``id`` with a neighbour, and its ``betweenness``: its mean share of the shortest paths of two others.
@@ -19,52 +33,94 @@ def betweenness(edges: DataFrame, pivots: int = 1_024, seed: int = 0) -> DataFra
     their shares are then gathered inwards (Brandes and Pich, 2007). The work is that of ``pivots`` searches, run
     side by side. Whatever the size of the graph, the standard error of a value p is about sqrt(p / pivots) at
     most. A vertex on no shortest path gets exactly 0, and with a pivot for every vertex all values are exact.
+
+    The vertices are cut into blocks of bounded size and the pivots into lanes. A step moves one packed matrix per
+    lane and pair of blocks, not a row per pivot and link. The lanes run in waves, each of which removes its files.
     """
     if pivots < 1:
         raise ValueError("at least one pivot is needed")
-    links = materialize(both_ways(edges))
-    vertices = ScratchTable(vertices_of(links), size=F.count("*"))
+    links = ScratchTable(both_ways(edges), size=F.count("*"))
+    blocks = max(2, math.ceil(links.measured["size"] / MAX_ROWS_PER_TASK))
+    placed = vertices_of(links.rows).withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
+    slot = F.row_number().over(Window.partitionBy("block").orderBy("id")) - 1
+    vertices = ScratchTable(placed.withColumn("slot", slot), size=F.count("*"), width=F.max("slot") + 1)
     size = vertices.measured["size"]
-    no_shares = vertices.rows.withColumn("share", F.lit(0.0))
     if size < 3:
-        return no_shares.toDF("id", "betweenness")
+        return vertices.rows.select("id", F.lit(0.0).alias("betweenness"))
 
     pivots = min(pivots, size)
-    drawn = vertices.rows.orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(pivots)
-    shares = ScratchLog(no_shares)
-    with indexed(links, rows_per_vertex=pivots) as graph:
-        *inner, outer = _count_paths(graph, drawn)
-        beyond = outer.rows.withColumn("share", F.lit(0.0))
-        for level in reversed(inner):
-            level.save(_gather_shares(graph, level.rows, beyond))
-            shares.append(level.rows.groupBy("id").agg(F.sum("share").alias("share")))
-            outer.discard()
-            outer, beyond = level, level.rows
-        outer.discard()
+    starts = materialize(_starts(vertices.rows, pivots, seed))
+    lanes = math.ceil(pivots / sheets.PIVOTS_PER_LANE)
+    at_once = min(lanes, max(1, PAIRS_PER_WAVE // (size * sheets.PIVOTS_PER_LANE)))
+    spark = edges.sparkSession
+    with session_settings(spark, FREE_SHUFFLE_FILES | SMALL_BROADCASTS):
+        tiles = materialize(_tiles(links.rows, vertices.rows))
+    partitions = partitions_for(spark, links.measured["size"] * at_once)
+    settings = {"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.enabled": False}
+    shares = ScratchLog(vertices.rows.select("block", "slot", F.lit(0.0).alias("share")))
+    with session_settings(spark, settings | FREE_SHUFFLE_FILES):
+        # Every lane has its copy of the tiles, which stays in place through all steps and waves.
+        tiles = tiles.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(at_once - 1))))
+        search = _Search(tiles.repartition(partitions, "block", "lane").persist(), vertices.measured["width"])
+        try:
+            for first in range(0, lanes, at_once):
+                wave = starts.withColumn("lane", F.col("lane") - first).where(F.col("lane").between(0, at_once - 1))
+                search.add_shares(wave, shares)
+        finally:
+            search.tiles.unpersist()
     scale = size / pivots / ((size - 1) * (size - 2))
-    return shares.rows.groupBy("id").agg(F.least(F.sum("share") * scale, F.lit(1.0)).alias("betweenness"))
-
-
-def _count_paths(graph: EdgeIndex, pivots: DataFrame) -> list[ScratchTable]:
-    """For each distance from 1 on, every ``id`` that far from a ``pivot`` with its number of shortest ``paths``."""
-    levels = [ScratchTable(pivots.select("id", F.col("id").alias("pivot"), F.lit(1.0).alias("paths")))]
-    while True:
-        sent = graph.send(levels[-1].rows).select(F.col("dst").alias("id"), "pivot", "paths", F.lit(True).alias("new"))
-        # Links go both ways, so a step can lead back one level at most.
-        known = (level.rows.withColumn("new", F.lit(False)) for level in levels[-2:])
-        arrivals = reduce(DataFrame.union, known, sent).groupBy("id", "pivot")
-        reached = arrivals.agg(F.sum("paths").alias("paths"), F.every("new").alias("new")).where("new").drop("new")
-        level = ScratchTable(reached, size=F.count("*"))
-        if not level.measured["size"]:
-            return levels[1:]
-        levels.append(level)
-
-
-def _gather_shares(graph: EdgeIndex, level: DataFrame, beyond: DataFrame) -> DataFrame:
-    """Add to a level each vertex's ``share`` of the pivot's paths to all vertices behind it, given the next level's."""
-    per_path = ((1 + F.col("share")) / F.col("paths")).alias("per_path")
-    sent = graph.send(beyond.select("id", "pivot", per_path)).select(F.col("dst").alias("id"), "pivot", "per_path")
-    gathered = level.withColumn("per_path", F.lit(0.0)).unionByName(sent, allowMissingColumns=True)
-    paths = F.max("paths")
-    totals = gathered.groupBy("id", "pivot").agg(paths.alias("paths"), (paths * F.sum("per_path")).alias("share"))
-    return totals.where(F.isnotnull("paths"))
+    totals = shares.rows.groupBy("block", "slot").agg(F.least(F.sum("share") * scale, F.lit(1.0)).alias("betweenness"))
+    return totals.join(vertices.rows.hint("merge"), ["block", "slot"]).select("id", "betweenness")
+
+
+def _starts(vertices: DataFrame, pivots: int, seed: int) -> DataFrame:
+    order = [F.xxhash64("id", F.lit(seed)), "id"]
+    drawn = vertices.orderBy(*order).limit(pivots).withColumn("number", F.row_number().over(Window.orderBy(*order)) - 1)
+    number, rows = F.col("number"), sheets.PIVOTS_PER_LANE
+    dealt = drawn.select("block", "slot", (number / rows).cast("int").alias("lane"), (number % rows).alias("row"))
+    return dealt.groupBy("block", "lane").applyInArrow(sheets.start, sheets.SHEETS)
+
+
+def _tiles(links: DataFrame, vertices: DataFrame) -> DataFrame:
+    ends = with_ends(links, vertices.withColumn("place", F.struct("block", "slot")), "place")
+    placed = ends.select("src_place.*", "dst_place.*").toDF("block", "sender", "target", "receiver")
+    return placed.groupBy("block", "target").applyInArrow(sheets.tile, sheets.TILES)
+
+
+@dataclass(frozen=True)
+class _Search:
+    """Searches along the links of ``tiles``, between blocks of at most ``width`` vertices."""
+
+    tiles: DataFrame
+    width: int
+
+    def add_shares(self, starts: DataFrame, shares: ScratchLog) -> None:
+        """Append each vertex's ``share`` of the paths from the pivots of ``starts``."""
+        levels = self._count_paths(starts)
+        received = starts.limit(0)
+        for level in reversed(levels):
+            level.save(self._apply(sheets.gather, received, level.rows, sheets.SHARES))
+            received = self._apply(sheets.send, level.rows.drop("slot", "share"), self.tiles)
+        gathered = reduce(DataFrame.union, (level.rows for level in levels))
+        found = gathered.select("block", F.inline(F.arrays_zip("slot", "share")))
+        shares.append(found.groupBy("block", "slot").agg(F.sum("share").alias("share")))
+        for level in levels:
+            level.discard()
+
+    def _count_paths(self, starts: DataFrame) -> list[ScratchTable]:
+        """For each distance from 1 on, the numbers of shortest paths to the vertices that far from a pivot."""
+        levels = [ScratchTable(starts, size=F.count("*"))]
+        while levels[-1].measured["size"]:
+            received = self._apply(sheets.send, levels[-1].rows, self.tiles)
+            # Links go both ways, so a step can lead back one level at most.
+            known = reduce(DataFrame.union, (level.rows for level in levels[-2:]))
+            levels.append(ScratchTable(self._apply(sheets.reach, received, known), size=F.count("*")))
+        levels.pop(0).discard()
+        levels.pop().discard()
+        return levels
+
+    def _apply(self, step: Callable, one: DataFrame, other: DataFrame, schema: str = sheets.SHEETS) -> DataFrame:
+        width = self.width
+        # Renaming gives each side columns of its own, also where both read the same table.
+        left, right = (side.toDF(*side.columns).groupBy(F.col("block"), F.col("lane")) for side in (one, other))
+        return left.cogroup(right).applyInArrow(lambda key, first, second: step(width, key, first, second), schema)

@@ -3,6 +3,7 @@
 import pytest
 
 from feedlens.graph.betweenness import betweenness
+from feedlens.plans.workspace import ScratchTable
 from feedlens.queries.sql_parts import SIMPLE_EDGES
 from tests import brute_force
 from tests.support import assert_rows, run_sql
@@ -34,3 +35,23 @@ def test_fewer_pivots_than_vertices_give_a_close_estimate(spark, sample_dir):
     assert all(abs(found[vertex] - value) <= 0.01 + 0.15 * value for vertex, value in exact.items())
     assert all(found[vertex] == 0 for vertex, value in exact.items() if value == 0)
     assert sum(found.values()) == pytest.approx(sum(exact.values()), rel=0.1)
+
+
+def test_betweenness_is_exact_over_several_blocks_and_waves(spark, monkeypatch):
+    monkeypatch.setattr("feedlens.graph.betweenness.MAX_ROWS_PER_TASK", 20)
+    monkeypatch.setattr("feedlens.graph.betweenness.PAIRS_PER_WAVE", 1)
+    edges = [(vertex, vertex // 4) for vertex in range(40)] + [(vertex, vertex % 3) for vertex in range(20, 40)]
+    assert_rows(betweenness(edge_table(spark, edges)), brute_force.betweenness(edges).items())
+
+
+def test_no_table_has_a_row_per_vertex_and_pivot(spark, monkeypatch):
+    sizes = []
+
+    def save_and_count(state, rows, save=ScratchTable.save, **measures):
+        save(state, rows, **measures)
+        sizes.append(state.rows.count())
+
+    monkeypatch.setattr(ScratchTable, "save", save_and_count)
+    edges = [(hub, vertex) for hub in (0, 1) for vertex in range(2, 200)]
+    assert_rows(betweenness(edge_table(spark, edges)), brute_force.betweenness(edges).items())
+    assert max(sizes) <= 2 * len(edges)
