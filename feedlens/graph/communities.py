@@ -3,16 +3,22 @@
 import itertools
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.graph.components import connected_components
 from feedlens.graph.edges import EdgeIndex, both_ways, indexed, legs, neighbour_counts, repeat, with_ends
-from feedlens.plans.joins import join_lookup
-from feedlens.plans.workspace import ScratchTable, materialize
+from feedlens.plans.joins import join_lookup, possibly_among
+from feedlens.plans.ranking import running_totals
+from feedlens.plans.rows import one_row_each
+from feedlens.plans.workspace import ScratchLog, ScratchTable, materialize
 
 _VOTES_PER_SAVE = 5
 
+# Sending only the changes takes more jobs per vote. It pays in a graph of this size once this share wants to move.
+_MANY_VERTICES = 50_000
+_FEW_RESTLESS = 0.3
+
 
 def propagate_labels(edges: DataFrame, iterations: int = 10, max_voter_neighbours: int = 100) -> DataFrame:
     """Each ``id`` that has a neighbour, with its ``community`` by label propagation and that one's ``members``.
@@ -46,34 +52,90 @@ def settle_labels(edges: DataFrame) -> DataFrame:
     does not swallow the groups around it, while a dense group of any size holds together. The weights are the same
     both ways, so a change made alone always adds agreement; a hashed quarter of the vertices sits out each vote,
     which ends any swapping. The result for one part of the graph does not depend on parts not connected with it.
+
+    Most vertices settle within a few votes and the rest take many, in which only the changed ballots are sent.
     """
     links = materialize(both_ways(edges))
-    vertices = materialize(neighbour_counts(links))
+    # Small numbers stand in for the ids, in the hashed order that breaks ties.
+    counts = materialize(neighbour_counts(links)).withColumn("luck", F.xxhash64("id"))
+    numbered, totals = running_totals(counts, ["luck", "id"], number=F.lit(1))
+    vertices, size = materialize(numbered), totals["number"]
+    ends = with_ends(links, vertices.withColumn("end", F.struct("number", "neighbours")), "end")
     # Whole numbers add up the same in any order.
-    weight = F.ceil(2**30 / (F.sqrt("src_neighbours") * F.sqrt("dst_neighbours"))).alias("weight")
-    ballots = with_ends(links, vertices, "neighbours").select("src", "dst", weight)
-    labels = ScratchTable(vertices.select("id", F.col("id").alias("community"), F.xxhash64("id").alias("luck")))
-    with indexed(ballots.union(vertices.select("id", "id", F.lit(0)))) as graph:
-        while labels.measured.get("restless", True):
+    weight = F.ceil(2**30 / (F.sqrt("src_end.neighbours") * F.sqrt("dst_end.neighbours")))
+    ballots = ends.select("src_end.number", "dst_end.number", weight).toDF("src", "dst", "weight")
+    labels = ScratchTable(vertices.select("number", "number", "luck").toDF("id", "community", "luck"))
+    restless, few = size, _FEW_RESTLESS * size if size >= _MANY_VERTICES else 0
+    with indexed(ballots.union(vertices.select("number", "number", F.lit(0)))) as graph:
+        while restless > few:
             voted = repeat(partial(_weighted_vote, graph), labels.rows, _VOTES_PER_SAVE)
             labels.save(voted, restless=F.count_if("is_restless"))
-    return labels.rows.select("id", "community")
+            restless = labels.measured["restless"]
+        if restless:
+            labels.save(_settle_by_changes(graph, labels.rows))
+    ids = vertices.select("number", "id")
+    named = labels.rows.select("id", "community").toDF("number", "label").join(ids, "number")
+    return join_lookup(named, ids.toDF("label", "community"), "label").select("id", "community")
 
 
 def _weighted_vote(graph: EdgeIndex, labels: DataFrame) -> DataFrame:
     """A vertex's ballot to itself has no weight; it brings along the label and the luck that the vertex has."""
-    options = graph.send(labels).groupBy(F.col("dst").alias("id"), "community")
-    own_luck = F.max(F.when(F.col("weight") == 0, F.col("luck")))
-    tallies = options.agg(F.sum("weight").alias("votes"), own_luck.alias("luck")).groupBy("id")
-    best = F.max(F.struct("votes", F.xxhash64("community"), "community"))["community"]
-    home, luck = F.max_by("community", "luck"), F.max("luck")
+    best, home, luck = _best_option(), F.max_by("community", "luck"), F.max("luck")
+    tallies = _tally(graph, labels).groupBy("id")
     return tallies.agg(
-        F.when(F.pmod(luck, 4) > 0, best).otherwise(home).alias("community"),
+        F.when(_takes_part(luck), best).otherwise(home).alias("community"),
         F.xxhash64(luck).alias("luck"),
         (best != home).alias("is_restless"),
     )
 
 
+def _tally(graph: EdgeIndex, labels: DataFrame) -> DataFrame:
+    """The ``votes`` that each ``id`` receives for a ``community``; the row of its own one has its ``luck``."""
+    options = graph.send(labels).groupBy(F.col("dst").alias("id"), "community")
+    own_luck = F.max(F.when(F.col("weight") == 0, F.col("luck")))
+    return options.agg(F.sum("weight").alias("votes"), own_luck.alias("luck"))
+
+
+def _best_option() -> Column:
+    return F.max(F.struct("votes", "community"))["community"]
+
+
+def _takes_part(luck: Column) -> Column:
+    return F.pmod(luck, 4) > 0
+
+
+def _settle_by_changes(graph: EdgeIndex, labels: DataFrame) -> DataFrame:
+    """The labels that repeating :func:`_weighted_vote` ends in, at the cost of what changes on the way.
+
+    The tallies are written once. A vertex that moves appends corrections to those of its neighbours and to its own
+    mark of ``home``. Only these are added up again, and those of the restless vertices that sat out.
+    """
+    tallies = ScratchLog(_tally(graph, labels).withColumn("home", F.isnotnull("luck").cast("int")))
+
+    def find_restless(rows: DataFrame) -> DataFrame:
+        sums = (F.sum("votes").alias("votes"), F.sum("home").alias("home"), F.max("luck").alias("luck"))
+        choice = (_best_option().alias("best"), F.max_by("community", "home").alias("own"), F.max("luck").alias("luck"))
+        choices = rows.groupBy("id", "community").agg(*sums).groupBy("id").agg(*choice)
+        return choices.where(F.col("best") != F.col("own"))
+
+    sign, weight = F.col("sign"), F.col("weight")
+    change = one_row_each(
+        {"community": F.col("best"), "sign": F.lit(1)}, {"community": F.col("own"), "sign": F.lit(-1)}
+    )
+    correction = ("dst", "community", sign * weight, F.lit(None).cast("long"), F.when(weight == 0, sign).otherwise(0))
+    restless = ScratchTable(find_restless(tallies.rows), restless=F.count("*"))
+    for votes_held in itertools.count():
+        if not restless.measured["restless"]:
+            break
+        luck = F.aggregate(F.array_repeat(F.lit(0), votes_held), F.col("luck"), lambda earlier, _: F.xxhash64(earlier))
+        moves = restless.rows.where(_takes_part(luck)).select("id", change)
+        tallies.append(graph.send(moves).select(*correction).toDF(*tallies.rows.columns))
+        unsettled = tallies.latest.select("id").union(restless.rows.select("id"))
+        restless.save(find_restless(possibly_among(tallies.rows, unsettled)), restless=F.count("*"))
+    homes = tallies.rows.where(F.col("home") != 0).groupBy("id", "community").agg(F.sum("home").alias("home"))
+    return homes.where(F.col("home") > 0).drop("home")
+
+
 def connected_pieces(edges: DataFrame, assignment: DataFrame) -> DataFrame:
     """Split each ``community`` into the pieces that its inner edges hold together, named after their smallest id."""
     inner = with_ends(edges, assignment, "community").where(F.col("src_community") == F.col("dst_community"))

@@ -142,6 +142,26 @@ def test_modularity_finds_cliques_in_a_ring(spark):
     assert_rows(communities.modularity_communities(edge_table(spark, graph)), expected)
 
 
+def test_sending_only_changed_ballots_ends_in_the_same_labels(spark, monkeypatch):
+    sent = []
+
+    def send_and_note(index, state, send=graph_edges.EdgeIndex.send):
+        sent.append("changes" if "sign" in state.columns else "all")
+        return send(index, state)
+
+    monkeypatch.setattr(graph_edges.EdgeIndex, "send", send_and_note)
+    chance = random.Random(5)
+    graph = edge_table(spark, awkward_edges() + [tuple(chance.sample(range(300), 2)) for _ in range(600)])
+    expected = communities.settle_labels(graph).collect()
+    full_votes = sent.count("all")
+    sent.clear()
+    monkeypatch.setattr(communities, "_MANY_VERTICES", 0)
+    monkeypatch.setattr(graph_edges, "MIN_ROWS_PER_TASK", 10)
+    monkeypatch.setattr(graph_edges, "partitions_for", lambda spark, rows: 16)
+    assert_rows(communities.settle_labels(graph), expected)
+    assert "changes" in sent and sent.count("all") < full_votes
+
+
 def test_communities_are_followed_from_week_to_week(spark):
     first, second = date(2024, 2, 12), date(2024, 2, 12) + timedelta(weeks=1)
     groups = {
