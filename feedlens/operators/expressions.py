ngram_doc_frequency: count authors where their texts lie

Symptom: The n-gram table shuffled 283 MB for 25 MB of tweets.
Evidence: Texts were partitioned by tweet id, so 8.1 million pairs of n-gram and author (174 MB) had to be shuffled just to count each author once.
Fix: Partition the texts by author and count the pairs in place. Prolific and unknown authors, and ids whose rows disagree on the author, are still counted by tweet; the existing Bloom filter of bounded size marks them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 730 -> 630 s, shuffle 3.13 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.81 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 201 -> 126 MB; at 6 GB of input CPU 2670 -> 2757 s, shuffle 19.39 -> 8.21 GB, spill 0.00 -> 0.00 GB, read 2.21 -> 4.87 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 285 -> 185 MB; with hot keys, at 1 GB of input CPU 584 -> 707 s, shuffle 2.95 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.81 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 201 -> 126 MB.

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.text import ASCII_WORD, UNICODE_WORD, ngrams, tokens, words
-from feedlens.operators.tweets import by_tweet, word_partitions
+from feedlens.operators.tweets import by_tweet, disputed_tweets, prolific_authors, word_partitions
+from feedlens.plans.joins import mark_possibly_among
 from feedlens.plans.sizing import session_settings
 from feedlens.plans.workspace import materialize
 
@@ -32,22 +33,52 @@ def common_expressions(
     return counts.where(F.col("cnt") > more_than)
 
 
-def ngram_frequencies(tweets: DataFrame, longer_than: int = 6, more_than: int = 20) -> DataFrame:
-    """The common n-grams of whole words in any script, with their length in words, their tweets and authors."""
-    partitions = word_partitions(tweets)
-    held = explode_ngrams(by_tweet(tweets.select("id", "user_id", "text"), partitions), ["id", "user_id"], longer_than)
+def _counted_by_author(posts: DataFrame, partitions: int, longer_than: int) -> DataFrame:
+    """Parts of each ``ngram``'s ``tweets`` and ``authors``, from one shuffle of the texts and none of their words.
+
+    A row that ``is_disputed`` counts for its author only, since other rows of its tweet can lie in other tasks.
+    """
+    held = explode_ngrams(posts.repartition(partitions, "user_id"), ["id", "user_id", "is_disputed"], longer_than)
+    previous = F.lag("id").over(Window.partitionBy("ngram", "user_id").orderBy("id"))
+    is_new_tweet = ~F.col("id").eqNullSafe(F.col("previous")) & ~F.col("is_disputed")
+    return held.withColumn("previous", previous).select(
+        "ngram", is_new_tweet.cast("long").alias("tweets"), F.isnull("previous").cast("long").alias("authors")
+    )
+
+
+def _counted_by_tweet(posts: DataFrame, partitions: int, longer_than: int) -> DataFrame:
+    """Parts of each ``ngram``'s ``tweets`` and ``authors``, from a shuffle of all pairs of n-gram and author."""
+    held = explode_ngrams(by_tweet(posts.select("id", "user_id", "text"), partitions), ["id", "user_id"], longer_than)
     # The rows of one id can name different authors: all of these count, but the tweet only once.
     is_first = F.row_number().over(Window.partitionBy("id", "ngram").orderBy("user_id")) == 1
+    flagged = held.withColumn("is_first", is_first)
+    pairs = flagged.groupBy("ngram", "user_id").agg(F.count_if("is_first").alias("tweets"))
+    return pairs.select("ngram", "tweets", F.isnotnull("user_id").cast("long").alias("authors"))
+
+
+def ngram_frequencies(tweets: DataFrame, longer_than: int = 6, more_than: int = 20) -> DataFrame:
+    """The common n-grams of whole words in any script, with their length in words, their tweets and authors.
+
+    There are nearly as many pairs of n-gram and author as there are words. So each author's texts are brought
+    together, and the pairs are counted where they arise. Only what that cannot settle is counted by tweet: the rows
+    of prolific and unknown authors, and the tweets whose rows disagree on the author.
+    """
+    partitions = word_partitions(tweets)
+    posts = tweets.select("id", "user_id", "text").where(F.isnotnull("id"))
+    marked = mark_possibly_among(posts, prolific_authors(posts), "user_id", "is_prolific")
+    marked = mark_possibly_among(marked, disputed_tweets(posts, partitions), "id", "is_disputed")
+    is_spread = F.col("is_prolific") | F.isnull("user_id")
+    # Each author is counted on one side only, so a disputed row that is on both leaves its author out here.
+    rest = marked.where(is_spread | F.col("is_disputed")).withColumn("user_id", F.when(is_spread, F.col("user_id")))
     counts = (
-        held.withColumn("is_first", is_first)
-        .groupBy("ngram", "user_id")
-        .agg(F.count_if("is_first").alias("tweets"))
+        _counted_by_author(marked.where(~is_spread), partitions, longer_than)
+        .union(_counted_by_tweet(rest, partitions, longer_than))
         .groupBy("ngram")
-        .agg(F.sum("tweets").alias("cnt"), F.count("user_id").alias("authors"))
+        .agg(F.sum("tweets").alias("cnt"), F.sum("authors").alias("authors"))
         .where(F.col("cnt") > more_than)
         .select("ngram", F.size(tokens("ngram")).alias("n_words"), "cnt", "authors")
     )
-    # There are nearly as many pairs of n-gram and author as there are words, so they need small partitions too.
+    # N-grams and their pairs with authors grow in number with the words, so they need small partitions too.
     sizes = {"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
     with session_settings(tweets.sparkSession, sizes):
         return materialize(counts)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.times import parse_date_text
 from feedlens.plans.rows import compute_once
-from feedlens.plans.sizing import partitions_for
+from feedlens.plans.sizing import crowds_a_task, partitions_for
 
 # A word and the blank after it take at least this many bytes.
 _MIN_WORD_BYTES = 2
@@ -52,6 +52,19 @@ def by_tweet(tweets: DataFrame, partitions: int | None = None) -> DataFrame:
     return tweets.where(F.isnotnull("id")).repartition(partitions or word_partitions(tweets), "id")
 
 
+def prolific_authors(tweets: DataFrame) -> DataFrame:
+    """Each ``user_id`` whose texts can hold too many words to be sent to one task."""
+    authors = tweets.groupBy("user_id").agg(F.sum(F.octet_length("text")).alias("text_bytes"))
+    return authors.where(crowds_a_task(F.col("text_bytes") / _MIN_WORD_BYTES)).select("user_id")
+
+
+def disputed_tweets(tweets: DataFrame, partitions: int) -> DataFrame:
+    """Each ``id`` whose rows name different authors, or an author and none."""
+    is_disputed = (F.min("user_id") != F.max("user_id")) | F.count("user_id").between(1, F.count("*") - 1)
+    ids = by_tweet(tweets.select("id", "user_id"), partitions).groupBy("id").agg(is_disputed.alias("is_disputed"))
+    return ids.where("is_disputed").select("id")
+
+
 def tweets_and_authors() -> tuple[Column, Column]:
     """The aggregates ``tweets`` and ``authors``. Spark spreads distinct counts by value, so hot groups do no harm."""
     return F.count_distinct("id").alias("tweets"), F.count_distinct("user_id").alias("authors")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _KEY_HASH = "_key_hash"
@@ -25,17 +25,26 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     return joined.drop(_KEY_HASH)
 
 
-def possibly_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """All rows of every ``id`` that is wanted, and of a few others, found without shuffling the rows.
+def _bloom_filter(wanted: DataFrame, key: str) -> tuple[DataFrame, Column]:
+    """A broadcast filter of the wanted keys, and the condition on which a row with such a key joins one row of it.
 
-    What is broadcast is a Bloom filter of bounded size. Its words are packed, since a broadcast row takes several
-    times the memory of a word.
+    Its size is bounded. Its words are packed, since a broadcast row takes several times the memory of a word.
     """
-    place = F.xxhash64("id")
+    place = F.xxhash64(key)
     row = F.pmod(F.shiftright(place, 12), _FILTER_ROWS)
     word = F.pmod(F.shiftright(place, 6), 64).cast("byte")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(place, 64).cast("int"))
     words = wanted.groupBy(row.alias("_row"), word.alias("word")).agg(F.bit_or(bit).alias("bits"))
     packed = words.groupBy("_row").agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("_words"))
     is_set = bit.bitwiseAND(F.try_element_at("_words", word)) != 0
-    return rows.join(F.broadcast(packed), (row == F.col("_row")) & is_set, "left_semi")
+    return F.broadcast(packed), (row == F.col("_row")) & is_set
+
+
+def possibly_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All rows of every ``id`` that is wanted, and of a few others, found without shuffling the rows."""
+    return rows.join(*_bloom_filter(wanted, "id"), "left_semi")
+
+
+def mark_possibly_among(rows: DataFrame, wanted: DataFrame, key: str, mark: str) -> DataFrame:
+    """Add the flag ``mark``, true in all rows of every wanted ``key`` and of a few others, without shuffling them."""
+    return rows.join(*_bloom_filter(wanted, key), "left").select(*rows.columns, F.isnotnull("_row").alias(mark))

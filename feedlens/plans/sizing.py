@@ -4,11 +4,14 @@ import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 
 MIN_ROWS_PER_TASK = 50_000
 MAX_ROWS_PER_TASK = 2_000_000
 
+# Hashing fills tasks evenly only if each gets many keys; with a hundred, they differ by about a tenth.
+_MIN_KEYS_PER_TASK = 100
+
 # Where every step ends in a written table, its shuffle files can go as soon as it is done.
 FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
 
@@ -22,6 +25,11 @@ def partitions_for(spark: SparkSession, rows: int) -> int:
     return max(2, worthwhile, math.ceil(rows / MAX_ROWS_PER_TASK))
 
 
+def crowds_a_task(rows: Column) -> Column:
+    """Whether keys of this many rows would make the partitions of :func:`partitions_for` uneven."""
+    return rows > MAX_ROWS_PER_TASK / _MIN_KEYS_PER_TASK
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> Iterator[None]:
     """Apply settings for the length of a ``with`` block."""

@@ -77,3 +77,18 @@ def executed_plan(rows: DataFrame) -> str:
     """The physical plan as it was finally run."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def shuffled_rows(rows: DataFrame) -> int:
+    """Run the plan, and return how many rows its shuffles wrote in all."""
+
+    def written_under(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return written_under(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return written_under(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(written_under(node.children().apply(index)) for index in range(node.children().size()))
+
+    rows.collect()
+    return written_under(rows._jdf.queryExecution().executedPlan())

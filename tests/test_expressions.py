@@ -1,10 +1,19 @@
-"""The table of n-grams is counted in tasks of bounded size."""
+"""The table of n-grams is counted exactly, in tasks of bounded size. All posts here are made up for the tests."""
 
+import random
+from collections import defaultdict
+from itertools import pairwise
+
+import pytest
 from pyspark.sql import functions as F
 
+from feedlens.operators import expressions
 from feedlens.operators.expressions import ngram_frequencies
+from feedlens.operators.tweets import disputed_tweets, prolific_authors
 from feedlens.plans import sizing
-from tests.support import assert_rows
+from tests.support import assert_rows, shuffled_rows, table
+
+POSTS = "id bigint, user_id bigint, text string"
 
 
 def test_authors_are_counted_in_as_many_tasks_as_the_words_need(spark, monkeypatch):
@@ -15,3 +24,48 @@ def test_authors_are_counted_in_as_many_tasks_as_the_words_need(spark, monkeypat
         counts = ngram_frequencies(tweets)
         assert_rows(counts, [(f"palavra{number}", 1, 30, 7) for number in range(200)])
         assert counts.select(F.input_file_name()).distinct().count() > 10
+
+
+def test_pairs_of_ngram_and_author_are_not_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(expressions, "materialize", lambda rows: rows)
+    text = " ".join(f"palavra{number}" for number in range(20))
+    tweets = table(spark, POSTS, [(id, id, text) for id in range(1_000)])
+    # Each of these authors has 39 n-grams.
+    assert shuffled_rows(ngram_frequencies(tweets)) < 4 * 1_000
+
+
+@pytest.mark.parametrize("rows_per_task", [2_500, 50_000, 2_000_000], ids=["most prolific", "one prolific", "none"])
+def test_repeated_ids_and_nulls_count_alike_however_authors_are_spread(spark, monkeypatch, rows_per_task):
+    monkeypatch.setattr(sizing, "MAX_ROWS_PER_TASK", rows_per_task)
+    pick = random.Random(1)
+    vocabulary = ["de", *(f"palavra{number}" for number in range(8))]
+    texts = [None, "", *(" ".join(pick.choices(vocabulary, k=4)) for _ in range(40))]
+    ids, user_ids = [None] * 20 + [*range(300)], [None, 7] * 10 + [*range(50)]
+    posts = [(pick.choice(ids), pick.choice(user_ids), pick.choice(texts)) for _ in range(400)]
+    posts += posts[::5] + [(id, user_id, pick.choice(texts)) for id, user_id, _ in posts[::7]]
+
+    holders, authors = defaultdict(set), defaultdict(set)
+    for id, user_id, text in posts:
+        words = text.split() if text and id is not None else []
+        for ngram in [*words, *map(" ".join, pairwise(words))]:
+            holders[ngram].add(id)
+            authors[ngram].add(user_id)
+    expected = [
+        (ngram, len(ngram.split()), len(held), len(authors[ngram] - {None}))
+        for ngram, held in holders.items()
+        if len(ngram) > 6 and len(held) > 20
+    ]
+    assert len(expected) > 8
+    assert_rows(ngram_frequencies(table(spark, POSTS, posts)), expected)
+
+
+def test_an_author_is_prolific_by_the_amount_of_text(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "MAX_ROWS_PER_TASK", 2_000)
+    posts = [(1, 7, "mar " * 100), *[(2, 8, "mar ")] * 100, (3, 9, "mar"), (4, 10, None)]
+    assert_rows(prolific_authors(table(spark, POSTS, posts)), [(7,), (8,)])
+
+
+def test_a_tweet_is_disputed_only_if_its_rows_differ_in_their_author(spark):
+    authors = {1: [7, 7], 2: [7, 8], 3: [7, None], 4: [None, None], 5: [7], None: [7, 8]}
+    posts = [(id, user_id, "oi") for id, user_ids in authors.items() for user_id in user_ids]
+    assert_rows(disputed_tweets(table(spark, POSTS, posts), 2), [(2,), (3,)])
