compact_archive_by_day: drop repeats and lay out files in one shuffle

Symptom: Compacting 25 MB of tweets shuffled 118 MB.
Evidence: Every whole row moved twice, 58 MB to drop the repeats and 58 MB more to gather each day for writing.
Fix: The counting pass now also measures each day, so a row goes straight to its day's file, chosen by a hash of the whole row, and the sort before the write drops the copies. Days that already hold rows, or are flooded with copies of one row, keep the earlier plan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 279 -> 310 s, shuffle 1.24 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.52 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 151 -> 109 MB; at 6 GB of input CPU 692 -> 741 s, shuffle 7.43 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 1.76 -> 3.11 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 369 -> 235 MB; with hot keys, at 1 GB of input CPU 247 -> 304 s, shuffle 1.24 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.52 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 151 -> 109 MB.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedlens.operators.archive import daily_report, latest_rows, merge_tweets, update_merged, with_day
+from feedlens.operators.compaction import distinct_in_files, measure_days
 from feedlens.plans.workspace import materialize
 from feedlens.schemas import TWEETS, USERS
 from feedlens.sources import delimited, quoted
@@ -105,18 +106,25 @@ def compact_archive(spark: SparkSession, tweets: str, output: str, day: str | No
     rows = with_day(_read_tweets(spark, tweets))
     if day:
         rows = rows.where(F.col("day") == F.to_date(F.lit(day)))
-    read = materialize(rows.groupBy("day").agg(F.count("*").alias("rows_in")))
+    read = materialize(measure_days(rows))
     days = partitions_of(read, "day")
 
     def stored() -> DataFrame:
         return in_partitions(spark.read.schema(_tweets_with("day date")).parquet(folder), "day", days)
 
-    # Rebalancing gives a small day one file and spreads a large one over many tasks.
-    rows.subtract(stored()).hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(folder)
+    def append(added: DataFrame) -> None:
+        added.write.mode("append").partitionBy("day").parquet(folder)
+
+    # If a day is stored already or crowded with copies, its new files can be sized only once the repeats are gone.
+    unsized = partitions_of(stored().select("day").union(read.where("is_crowded").select("day")), "day")
+    if unsized:
+        # Rebalancing gives a small day one file and spreads a large one over many tasks.
+        append(in_partitions(rows, "day", unsized).subtract(stored()).hint("rebalance", "day"))
+    append(distinct_in_files(rows, read.subtract(in_partitions(read, "day", unsized))))
     written = stored().groupBy(F.col("day").alias("stored_day")).agg(
         F.count("*").alias("rows_written"), F.count_distinct("id").alias("tweets")
     )
-    return read.join(written, F.col("day").eqNullSafe(F.col("stored_day"))).drop("stored_day")
+    return read.select("day", "rows_in").join(written, F.col("day").eqNullSafe(F.col("stored_day"))).drop("stored_day")
 
 
 def _tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

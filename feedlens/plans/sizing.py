@@ -30,6 +30,12 @@ def crowds_a_task(rows: Column) -> Column:
     return rows > MAX_ROWS_PER_TASK / _MIN_KEYS_PER_TASK
 
 
+def advised_partition_bytes(spark: SparkSession) -> int:
+    """The size to which adaptive execution would bring a partition in this session."""
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> Iterator[None]:
     """Apply settings for the length of a ``with`` block."""
