@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from feedlens.operators.archive import daily_report, latest_rows, merge_tweets, update_merged, with_day
 from feedlens.operators.compaction import distinct_in_files, measure_days
-from feedlens.plans.workspace import materialize
+from feedlens.plans.workspace import materialize, observe
 from feedlens.schemas import TWEETS, USERS
 from feedlens.sources import delimited, quoted
 from feedlens.sources.dataset import Dataset
@@ -155,8 +155,9 @@ def export_quoted(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     """
     read_back = {}
     for entity, table in _tables(spark, data_dir).items():
-        write_lines(quoted.serialize(table), f"{output}/{entity}")
+        rows, table_fingerprint = observe(table, **quoted.fingerprint_measures(table.columns))
+        write_lines(quoted.serialize(rows), f"{output}/{entity}")
         read_back[entity] = quoted.read(spark, f"{output}/{entity}", table.schema)
-        if quoted.fingerprint(read_back[entity]) != quoted.fingerprint(table):
+        if quoted.fingerprint(read_back[entity]).asDict() != table_fingerprint.get:
             raise RuntimeError(f"{output}/{entity} does not read back as the table it was written from")
     return read_back["tweets"]

@@ -6,7 +6,7 @@ writer quotes all text and writes null as nothing, so null, empty text and the t
 
 import uuid
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -56,8 +56,13 @@ def read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     ).csv(path, schema)
 
 
+def fingerprint_measures(columns: list[str]) -> dict[str, Column]:
+    """The aggregates of :func:`fingerprint` by name, so that a write can compute them on its way."""
+    # Hashing skips nulls, so where they stand is hashed as well.
+    row_hash = F.xxhash64(*columns, *(F.isnull(name) for name in columns))
+    return {"row_count": F.count("*"), "checksum": F.sum(row_hash.cast("decimal(38,0)"))}
+
+
 def fingerprint(rows: DataFrame) -> Row:
     """The number of rows and a checksum of their values that ignores their order. It needs no shuffle of them."""
-    # Hashing skips nulls, so where they stand is hashed as well.
-    row_hash = F.xxhash64(*rows.columns, *(F.isnull(name) for name in rows.columns))
-    return rows.agg(F.count("*").alias("rows"), F.sum(row_hash.cast("decimal(38,0)")).alias("checksum")).first()
+    return rows.agg(*(measure.alias(name) for name, measure in fingerprint_measures(rows.columns).items())).first()

@@ -13,7 +13,7 @@ from feedlens.jobs import archive, ingest, live, reports
 from feedlens.queries import mentions
 from feedlens.sources import quoted
 from feedlens.sources.dataset import Dataset
-from feedlens.sources.lines import read_lines
+from feedlens.sources.lines import read_lines, write_lines
 from tests.odd_tables import write_tables
 from tests.support import assert_rows, date_text, status, table, write_file
 
@@ -203,6 +203,30 @@ def test_a_quoted_export_that_loses_values_fails(spark, odd_dir, tmp_path, monke
         archive.export_quoted(spark, odd_dir, str(tmp_path))
 
 
+def test_a_quoted_export_that_loses_repeated_rows_fails(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(archive, "write_lines", lambda lines, folder: write_lines(lines.distinct(), folder))
+    with pytest.raises(RuntimeError, match="does not read back"):
+        archive.export_quoted(spark, odd_dir, str(tmp_path))
+
+
+def test_a_quoted_export_reads_each_table_only_to_write_it(spark, tmp_path, monkeypatch):
+    posts = [{"id": id, "text": text} for id in (1, 1, None) for text in (None, "", "null", ' "a",\r\nb')]
+    study = write_tables(tmp_path, {"tweets": posts, "users": [{"id": 7}], "places": [{"id": "p"}]})
+
+    def write_and_lose_the_table(lines, folder):
+        write_lines(lines, folder)
+        (tmp_path / f"{Path(folder).name}.parquet").unlink()
+
+    monkeypatch.setattr(archive, "write_lines", write_and_lose_the_table)
+    expected = [tuple(map(post.get, schemas.TWEETS.names)) for post in posts]
+    assert_rows(archive.export_quoted(spark, study, f"{tmp_path}/export"), expected)
+
+
+def test_a_collection_without_a_finished_batch_is_exported_as_empty(spark, tmp_path):
+    (tmp_path / "collected" / "_checkpoint").mkdir(parents=True)
+    assert_rows(archive.export_quoted(spark, f"{tmp_path}/collected", f"{tmp_path}/export"), [])
+
+
 def test_a_refresh_reads_only_new_files_and_credits_late_names(spark, tmp_path):
     def refresh():
         return live.refresh_author_volume(spark, f"{tmp_path}/tweets", f"{tmp_path}/users", f"{tmp_path}/out")
